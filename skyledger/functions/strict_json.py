@@ -5,7 +5,7 @@ value into a string field and accepts "NaN" as a number. These expressions parse
 remembers the JSON type of every value, and then convert to an explicit schema.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,11 @@ _ACCEPTED = {
 }
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Make the session's VARIANT parser keep the last of a repeated key rather than refuse valid JSON."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def whole_json(text: Column) -> Column:
     """The VARIANT that `text` spells, or null unless all of it is exactly one JSON value.
 

@@ -47,19 +47,24 @@ def score_fetches(history: DataFrame, locations: DataFrame, threshold: float) ->
 def _departures(history: DataFrame, locations: DataFrame) -> DataFrame:
     """Each revision's distance in kelvin from the `revision` before and from its `neighbour` places.
 
-    The nearer of the two preceding revisions counts, so the sound fetch that follows a faulty one
-    is not blamed for the jump back.
+    One earlier revision cannot say which of the two is wrong, so a possible temperature is compared
+    with the nearer of two. The sound fetch that follows a faulty one is thus not blamed for the jump.
     """
     revised = distinct_revisions(history, ["temperature"])
     temperature = F.col("temperature")
     last, before_last = (temperature - F.lag(possible("temperature"), n).over(oldest_first()) for n in (1, 2))
+    from_earlier = (
+        F.when(~is_possible("temperature"), F.coalesce(last, before_last))
+        .when(F.abs(last) <= F.abs(before_last), last)
+        .when(F.abs(last) > F.abs(before_last), before_last)
+    )
     return (
-        revised.withColumns({"last": last, "before_last": before_last})
+        revised.withColumn("revision", from_earlier)
         .join(_expected_from_neighbours(revised, locations), list(SLOT_KEY), "left")
         .select(
             *FETCH_KEY,
             F.greatest(F.least(lead_day(), F.lit(HORIZON_DAYS)), F.lit(0)).alias("lead"),
-            F.expr("IF(last IS NULL OR abs(before_last) < abs(last), before_last, last) AS revision"),
+            "revision",
             (temperature - F.col("expected")).alias("neighbour"),
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.clock import local_time
 from skyledger.functions.status import is_success
-from skyledger.functions.strict_json import strict_cast, whole_json
+from skyledger.functions.strict_json import accept_repeated_keys, strict_cast, whole_json
 from skyledger.schemas import (
     CITY_PAYLOAD,
     DAILY_PAYLOAD,
@@ -60,6 +60,7 @@ def parse_payloads(responses: DataFrame, schema: StructType, unwrap: bool = Fals
     With `unwrap`, a body may also be a JSON string that holds the object's text. `encodings` says
     which of the two a payload was, as 1 or 2.
     """
+    accept_repeated_keys(responses.sparkSession)
     text, is_wrapped = F.when(is_success(), F.col("body")), F.lit(False)
     if unwrap:
         is_wrapped = F.col("body").rlike(r'\A\s*"')

@@ -32,8 +32,8 @@ OUTLOOK_MEASURES = (
 # The least changes that are worth a notice, in kelvin and in probability.
 NOTICEABLE_CHANGE = {"temperature": 2.0, "pop": 0.3}
 
-# What makes a forecast severe, in millimetres, metres per second and kelvin.
-HAZARDS = {"heavy_rain": "rain_3h >= 10", "gale": "gust_speed >= 17", "heat": "feels_like >= 308.15"}
+# The measure that makes a forecast severe, and from what value: in mm, m/s and kelvin.
+HAZARDS = {"heavy_rain": ("rain_3h", 10), "gale": ("gust_speed", 17), "heat": ("feels_like", 308.15)}
 
 
 def project_results(history: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -223,7 +223,7 @@ def outlook_changes(history: DataFrame, day: date) -> DataFrame:
 
 def raised_hazards(history: DataFrame, day: date) -> DataFrame:
     """One row for each hazard that a forecast for `day` or later raises."""
-    raised = F.array([F.when(F.expr(condition), hazard) for hazard, condition in HAZARDS.items()])
+    raised = F.array([F.when(F.col(name) >= least, hazard) for hazard, (name, least) in HAZARDS.items()])
     return slot_times.from_day(history, day).select(
         "location_id",
         date_of("dates").alias("forecast_date"),

@@ -9,11 +9,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.runtime import estimated_bytes
 from skyledger.schemas import PAIR_KEY
 from skyledger.sources.tables import Tables
 
 IS_ACTIVE = "is_activated = 1"
 SUBSCRIBERS_PER_SHARD = 50_000
+# A subscription table below this size is light work even for one task, and is joined without shards.
+SHARD_FROM_BYTES = 1024 * 1024
 # Bounds the broadcast list of sharded locations. A location that misses the list is joined without
 # shards, and holds less than one part in this many of all subscriptions.
 MOST_SHARDED_LOCATIONS = 10_000
@@ -31,6 +34,7 @@ class Audience:
     subscriptions: DataFrame
     locations: DataFrame
     subscribers_per_shard: int = SUBSCRIBERS_PER_SHARD
+    shard_from_bytes: int = SHARD_FROM_BYTES
 
     @classmethod
     def of(cls, tables: Tables) -> "Audience":
@@ -79,6 +83,10 @@ class Audience:
         into shards, and only that location's rows are repeated for each shard.
         """
         pairs = self.pairs() if pairs is None else pairs
+        columns = [*pairs.columns, *per_location.drop("location_id").columns]
+        if estimated_bytes(self.subscriptions) < self.shard_from_bytes:
+            return pairs.join(per_location, "location_id", how).select(columns)
+
         popular = F.broadcast(self._popular_locations())
         shards = F.coalesce("shards", F.lit(1))
         dealt = pairs.join(popular, "location_id", "left").select(
@@ -87,8 +95,7 @@ class Audience:
         repeated = per_location.join(popular, "location_id", "left").select(
             *per_location.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
         )
-        added = [name for name in per_location.columns if name != "location_id"]
-        return dealt.join(repeated, ["location_id", "shard"], how).select(*pairs.columns, *added)
+        return dealt.join(repeated, ["location_id", "shard"], how).select(columns)
 
     def _known(self, pairs: DataFrame) -> DataFrame:
         return pairs.join(self.locations, "location_id").join(self.users, "user_id")

@@ -34,7 +34,8 @@ def build_outbox(
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
     audience = Audience.of(tables)
     envelopes = digest.envelopes(audience.recipients(), day)
-    _post(envelopes, digest.render_digests(digest.as_known_now(tables.history, day)), audience, warehouse)
+    pages = digest.render_digests(digest.as_known_now(tables.history, day))
+    _post(envelopes, pages, audience, warehouse, day)
     return warehouse.outbox.read().where(F.col("report_date") == day).select(*envelopes.columns, "html")
 
 
@@ -69,7 +70,7 @@ def daily_digest_run(
 
     pages = checkpoint(digest.render_digests(digest.as_known_now(newest, day)).drop("report_date"))
     envelopes = digest.envelopes(audience.recipients(), day)
-    _post(envelopes, pages, audience, warehouse)
+    _post(envelopes, pages, audience, warehouse, day)
     return audience.fan_out(pages, envelopes).selectExpr(
         "message_id",
         *PAIR_KEY,
@@ -98,7 +99,7 @@ def digest_catch_up(
     `only_missing`, days that are stored already stay too. Returns the digests of all the days.
     """
     tables = Tables(spark, data_dir)
-    stored = Warehouse(spark, out_dir).snapshot_table("digests", _STORED_DIGESTS, bulky=True)
+    stored = Warehouse(spark, out_dir).snapshot_table("digests", _STORED_DIGESTS, rebalance=False)
     days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
     done = stored.days() if only_missing else []
     due = [day for day in days if day not in done]
@@ -109,7 +110,7 @@ def digest_catch_up(
     return stored.read(days).select("report_date", *PAIR_KEY, *_PAGE_OF_A_DAY.names)
 
 
-def _post(envelopes: DataFrame, pages: DataFrame, audience: Audience, warehouse: Warehouse) -> None:
+def _post(envelopes: DataFrame, pages: DataFrame, audience: Audience, warehouse: Warehouse, day: date) -> None:
     """Add the messages that the outbox lacks. Pages are attached last, so none is shuffled per user."""
-    new = warehouse.outbox.unseen(envelopes, one_per_key=lambda rows: rows)
+    new = warehouse.outbox.unseen(envelopes, among=F.col("report_date") == day)
     warehouse.outbox.append(audience.fan_out(pages.select("location_id", "html"), new))

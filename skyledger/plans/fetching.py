@@ -4,14 +4,14 @@ import time
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import intake
 from skyledger.functions.clock import date_of
 from skyledger.functions.geo import has_coordinates
 from skyledger.functions.status import is_success
-from skyledger.functions.strict_json import whole_json
+from skyledger.functions.strict_json import accept_repeated_keys, whole_json
 from skyledger.operators import probes
 from skyledger.plans import DEFAULT_DAY
 from skyledger.runtime import checkpoint
@@ -63,6 +63,7 @@ def fetch_slot_feed(
     An answer counts only if its body is valid JSON. Without a `service`, the day's recorded
     responses are replayed. Returns each location's outcome.
     """
+    accept_repeated_keys(spark)
     is_usable = is_success() & whole_json(F.col("body")).isNotNull()
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
     return _fetch(tables, warehouse, service, Request("slot"), is_usable, day, retries)
@@ -105,7 +106,7 @@ def land_raw(spark: SparkSession, data_dir: str, *, out_dir: str | None = None)
 
 def _probes(tables: Tables, warehouse: Warehouse) -> AppendTable:
     given = tables.probes.withColumn("probe_date", date_of("probed_at"))
-    return warehouse.append_table("probes", record(PROBES, probe_date=DATE), ("probe_id",), base=given, bulky=True)
+    return warehouse.append_table("probes", record(PROBES, probe_date=DATE), ("probe_id",), base=given, rebalance=False)
 
 
 def _fetch(
@@ -124,7 +125,7 @@ def _fetch(
     """
     service = service or ReplayService(tables.responses(request.feed), day, 1 + retries)
     journal = warehouse.append_table(
-        f"requests/{request.feed}", _JOURNAL, ("location_id", "run", "attempt"), bulky=True
+        f"requests/{request.feed}", _JOURNAL, ("location_id", "run", "attempt"), rebalance=False
     )
 
     def requests_made() -> DataFrame:
@@ -141,10 +142,11 @@ def _fetch(
     run = {"run": F.lit(time.time_ns()), "fetch_date": F.lit(day), "succeeded": is_usable}
     for attempt in range(1, retries + 2):
         pending = ready.join(requests_made().where("succeeded"), "location_id", "left_anti")
-        if pending.isEmpty():
-            break
         answers = service.answer(pending, replace(request, attempt=attempt))
-        journal.append(answers.withColumns({**run, "attempt": F.lit(attempt)}))
+        entries, tally = answers.withColumns({**run, "attempt": F.lit(attempt)}), Observation()
+        journal.append(entries.observe(tally, F.count_if(~F.col("succeeded")).alias("failures")))
+        if not tally.get.get("failures"):
+            break
     intake.land(requests_made().where("succeeded"), request.feed, warehouse)
     return _outcomes(tables.locations, requests_made())
 

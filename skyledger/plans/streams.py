@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators import reports
 from skyledger.operators.subscriptions import Audience
 from skyledger.plans import DEFAULT_DAY
+from skyledger.schemas import SLOT_KEY
 from skyledger.sources.tables import Tables
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import forecasts, probes, runner
@@ -62,7 +63,8 @@ def stream_subscriber_alerts(
 ) -> DataFrame:
     """Warn each subscriber once for each location, date from `day` on, and hazard that is forecast."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
-    hazards = reports.raised_hazards(runner.read_stream(tables, "forecast_history", warehouse), day)
+    columns = [*SLOT_KEY, *(measure for measure, _ in reports.HAZARDS.values())]
+    hazards = reports.raised_hazards(runner.read_stream(tables, "forecast_history", warehouse, columns), day)
     return runner.run(hazards, forecasts.Alerts(warehouse, Audience.of(tables)), warehouse, every)
 
 
@@ -89,6 +91,6 @@ def stream_probe_match(
 ) -> DataFrame:
     """Match each three-hour response to the probe that cleared it, exposing fetches made without one."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
-    responses = runner.read_stream(tables, "slot_responses", warehouse)
+    responses = runner.read_stream(tables, "slot_responses", warehouse, probes.ProbeMatches.RESPONSE.names)
     events = probes.ProbeMatches.events(responses, runner.read_stream(tables, "feed_probes", warehouse))
     return runner.run(events, probes.ProbeMatches(warehouse), warehouse, every)

@@ -53,6 +53,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of `rows`; for a scan, the size of its files. Runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work on each row.
 
@@ -60,5 +65,4 @@ def spread(rows: DataFrame) -> DataFrame:
     have enough tasks already and are returned as they are, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if size < cores * SMALL_INPUT_BYTES_PER_CORE else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * SMALL_INPUT_BYTES_PER_CORE else rows

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.schemas import DOUBLE
+from skyledger.schemas import DOUBLE, STRING
 
 _COMMON = {
     "header": True,
@@ -40,16 +40,22 @@ def export_result_csv(rows: DataFrame, folder: str) -> None:
     rows.withColumns(decimals).write.options(**_RESULT).csv(folder, mode="overwrite")
 
 
-def read_result_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read result CSV into `schema` by position, failing on the first malformed record."""
-    return _read(spark, folder, schema, _RESULT)
+def read_result_csv(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+    """Read result CSV into `schema` by position, failing on the first malformed record.
+
+    Without a schema, names come from the header and types are inferred in an extra pass.
+    """
+    rows = _read(spark, folder, schema, {**_RESULT, "inferSchema": schema is None})
+    # The writer puts a CR before every LF, also inside quoted text, and the reader leaves it there.
+    texts = (field.name for field in rows.schema if field.dataType == STRING)
+    return rows.withColumns({name: F.replace(name, F.lit("\r\n"), F.lit("\n")) for name in texts})
 
 
 def _two_decimals(name: str) -> Column:
     return F.expr(f"coalesce(string(try_cast({name} AS DECIMAL(38, 2))), string({name}))")
 
 
-def _read(spark: SparkSession, folder: str, schema: StructType, dialect: dict) -> DataFrame:
+def _read(spark: SparkSession, folder: str, schema: StructType | None, dialect: dict) -> DataFrame:
     # Spark reads a field equal to `nullValue` as null. With a value that no field has, only a
     # field with nothing in it is null and "" stays the empty text.
     reader = spark.read.options(**dialect, nullValue=uuid.uuid4().hex, multiLine=True, mode="FAILFAST")

@@ -1,4 +1,8 @@
-"""Stored tables that a stopped job can safely write to again. Each has one writer at a time."""
+"""Stored tables that a stopped job can safely write to again. Each has one writer at a time.
+
+With `rebalance`, rows are shuffled into evenly sized files before they are written. That pays when
+a write covers many days, and not for wide rows or for the compact result of an aggregation.
+"""
 
 import json
 import uuid
@@ -27,6 +31,17 @@ def distinct_days(rows: DataFrame, column: Column | str) -> list[date]:
     return sorted(day for (day,) in rows.select(column).distinct().collect())
 
 
+def spanned_by(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """A filter for values between the least and the greatest that `rows` have in each of `columns`."""
+    condition = F.lit(True)
+    if columns:
+        spans = rows.selectExpr(*(f"array(string(min({name})), string(max({name})))" for name in columns))
+        for name, span in zip(columns, spans.first()):
+            low, high = (F.lit(bound).cast(rows.schema[name].dataType) for bound in span)
+            condition &= F.col(name).between(low, high)
+    return condition
+
+
 def rewrite(
     rows: DataFrame, folder: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -44,8 +59,7 @@ class AppendTable:
     exactly the rows that are missing, even if the stop left part of a write behind.
 
     `base` holds earlier rows that count as stored but stay where they are, so that a large table
-    can be extended without copying it. `bulky` rows are written where they were computed rather
-    than shuffled into fewer files.
+    can be extended without copying it.
     """
 
     spark: SparkSession
@@ -55,7 +69,7 @@ class AppendTable:
     partition_by: Sequence[str] = ()
     base: DataFrame | None = None
     format: str = "parquet"
-    bulky: bool = False
+    rebalance: bool = True
 
     def appended(self) -> DataFrame:
         """The rows in the folder itself."""
@@ -72,37 +86,29 @@ class AppendTable:
     def append(self, rows: DataFrame) -> None:
         """Add all of `rows`, whatever is stored."""
         rows = rows.select(self.schema.names)
-        if not self.bulky:
+        if self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.save(self.path, self.format, "append", list(self.partition_by))
 
     def append_new(self, rows: DataFrame, one_per_key: Reduce | None = None) -> None:
-        """Add one row for each key that is not stored yet, as `unseen` finds them."""
-        self.append(self.unseen(rows, one_per_key))
-
-    def unseen(self, rows: DataFrame, one_per_key: Reduce | None = None) -> DataFrame:
-        """One row for each key of `rows` that is not stored yet.
+        """Add one row for each key of `rows` that is not stored yet.
 
         `one_per_key` turns `rows` into one row for each key; without it, rows that share a key are
-        taken to be copies. `rows` are read twice, so cache whatever is costly about them.
+        taken to be copies. Only the partitions and times that `rows` span are searched. Finding
+        that span reads `rows` a second time, so cache whatever is costly about them.
         """
+        new = one_per_key(rows) if one_per_key else rows.dropDuplicates(list(self.key))
+        if self.base is not None or files.exists(self.spark, self.path):
+            times = [name for name in self.key if self.schema[name].dataType == TIME]
+            new = self.unseen(new, spanned_by(rows, [*self.partition_by, *times]))
+        self.append(new)
+
+    def unseen(self, rows: DataFrame, among: Column) -> DataFrame:
+        """The rows whose key is not among the stored rows that meet a condition."""
         key = list(self.key)
-        candidates = one_per_key(rows) if one_per_key else rows.dropDuplicates(key)
-        if self.base is None and not files.exists(self.spark, self.path):
-            return candidates
-        # The optimizer would move an anti join ahead of `one_per_key`, where copies still skew it.
-        stored = self._overlapping(rows).select(key).distinct().withColumn("is_stored", F.lit(True))
-        return candidates.join(stored, key, "left").where("is_stored IS NULL").drop("is_stored")
-
-    def _overlapping(self, rows: DataFrame) -> DataFrame:
-        """The stored rows within the partitions and times that `rows` span."""
-        names = [*self.partition_by, *(name for name in self.key if self.schema[name].dataType == TIME)]
-        spans = rows.selectExpr(*(f"array(string(min({name})), string(max({name})))" for name in names))
-        stored = self.read()
-        for name, span in zip(names, spans.first()):
-            low, high = (F.lit(bound).cast(self.schema[name].dataType) for bound in span)
-            stored = stored.where(F.col(name).between(low, high))
-        return stored
+        stored = self.read().where(among).select(key).distinct().withColumn("is_stored", F.lit(True))
+        # The optimizer would move an anti join ahead of the step that removed the copies in `rows`.
+        return rows.join(stored, key, "left").where("is_stored IS NULL").drop("is_stored")
 
 
 @dataclass(frozen=True)
@@ -112,14 +118,13 @@ class SnapshotTable:
     An update writes its days to a new folder and then publishes a small version file that says
     which folder holds each day. Readers follow the newest version file, so they see an update
     entirely or not at all, and days that an update does not touch are neither read nor rewritten.
-    `bulky` rows are written where they were computed rather than shuffled into fewer files.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     day_column: str
-    bulky: bool = False
+    rebalance: bool = True
 
     def exists(self) -> bool:
         """Whether any update has been published."""
@@ -147,7 +152,7 @@ class SnapshotTable:
         """Make `rows` the whole content of their days. Any of `days` without rows becomes empty."""
         version, folder = self._version(), uuid.uuid4().hex
         by_day = rows.select(*self.schema.names, F.col(self.day_column).alias("day"))
-        if not self.bulky:
+        if self.rebalance:
             by_day = by_day.hint("rebalance", "day")
         by_day.write.partitionBy("day").parquet(f"{self.path}/data/{folder}")
 
@@ -158,13 +163,11 @@ class SnapshotTable:
         content = json.dumps({"number": number, "batch_id": batch_id, "folders": folders})
         files.publish_text(self.spark, f"{self.path}/versions/{number:012d}.json", content)
 
-    def merge(self, rows: DataFrame, combine: Reduce, batch_id: int | None = None) -> list[date]:
-        """Rewrite the days that `rows` touch as `combine` of their stored and new rows, and name them."""
-        days = distinct_days(rows, self.day_column)
-        if days:
-            both = self.read(days).unionByName(rows.select(self.schema.names))
-            self.replace(combine(both), days, batch_id)
-        return days
+    def merge(
+        self, rows: DataFrame, days: Sequence[date], combine: Reduce, batch_id: int | None = None
+    ) -> None:
+        """Rewrite `days` as `combine` of their stored rows and `rows`, which must all fall on them."""
+        self.replace(combine(self.read(days).unionByName(rows.select(self.schema.names))), days, batch_id)
 
     def superseded(self) -> list[str]:
         """Folders that the newest version no longer uses, for a retention job to clear."""

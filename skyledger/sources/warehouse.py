@@ -25,7 +25,7 @@ MESSAGES = record(
 def raw_folder(spark: SparkSession, path: str) -> AppendTable:
     """Responses as JSON lines with their bodies verbatim, laid out by feed and retrieval date."""
     layout = ("feed", "retrieval_date")
-    return AppendTable(spark, path, RAW_RESPONSES, ("feed", "response_id"), layout, format="json", bulky=True)
+    return AppendTable(spark, path, RAW_RESPONSES, ("feed", "response_id"), layout, format="json", rebalance=False)
 
 
 class Warehouse:
@@ -75,7 +75,7 @@ class Warehouse:
     def quarantine(self, feed: str) -> AppendTable:
         """The rejected responses of a feed, whole and with their verdict."""
         name = f"quarantine/{feed}_responses"
-        return self.append_table(name, QUARANTINED_RESPONSES, ("response_id",), bulky=True)
+        return self.append_table(name, QUARANTINED_RESPONSES, ("response_id",), rebalance=False)
 
     @property
     def raw(self) -> AppendTable:
@@ -85,4 +85,4 @@ class Warehouse:
     @property
     def outbox(self) -> AppendTable:
         """The addressed digests that wait for a mailer."""
-        return self.append_table("outbox", MESSAGES, ("message_id",), bulky=True)
+        return self.append_table("outbox", MESSAGES, ("message_id",), rebalance=False)

@@ -5,16 +5,30 @@ another order, therefore gives the same table.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from skyledger import intake
+from skyledger.functions.clock import date_of
 from skyledger.functions.measures import exact_sum, measured_rain
 from skyledger.operators import payloads, summaries
 from skyledger.operators.revisions import current_daily_forecasts, current_forecasts, with_forecast_date
 from skyledger.operators.subscriptions import Audience
 from skyledger.runtime import cached
-from skyledger.schemas import DAILY_FORECASTS, DATE, DAY_KEY, DOUBLE, HISTORY, INT, LONG, STRING, record
+from skyledger.schemas import (
+    DAILY_FORECASTS,
+    DATE,
+    DAY_KEY,
+    DOUBLE,
+    HISTORY,
+    INT,
+    LONG,
+    SLOT_KEY,
+    STRING,
+    record,
+)
+from skyledger.sources.stores import distinct_days
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -52,9 +66,10 @@ class CurrentSlots:
 
     def merge(self, batch: DataFrame) -> list[date]:
         """Apply a batch and return the days that it touched."""
-        return self.table.merge(
-            with_forecast_date(batch), lambda rows: with_forecast_date(current_forecasts(rows))
-        )
+        days = distinct_days(batch, date_of("dates"))
+        keep_current = partial(current_forecasts, keys=(*SLOT_KEY, "forecast_date"))
+        self.table.merge(with_forecast_date(batch), days, keep_current)
+        return days
 
     def read(self) -> DataFrame:
         """One history row for each slot."""
@@ -69,12 +84,13 @@ class CurrentDays:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._table = warehouse.snapshot_table(self.name, self._SCHEMA)
+        self._table = warehouse.snapshot_table(self.name, self._SCHEMA, rebalance=False)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Let the days of the accepted responses replace older ones."""
         with intake.screened(batch, "daily", self._warehouse) as judged:
-            self._table.merge(with_forecast_date(payloads.flatten_daily(judged)), current_daily_forecasts)
+            arrived = with_forecast_date(payloads.flatten_daily(judged))
+            self._table.merge(arrived, distinct_days(arrived, "forecast_date"), current_daily_forecasts)
 
     def read(self) -> DataFrame:
         """One daily forecast for each location and `forecast_date`."""
@@ -93,7 +109,7 @@ class DayExtremes:
 
     def __init__(self, warehouse: Warehouse):
         self._slots = CurrentSlots(warehouse, f"state/{self.name}")
-        self._table = warehouse.snapshot_table(self.name, self._SCHEMA)
+        self._table = warehouse.snapshot_table(self.name, self._SCHEMA, rebalance=False)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Update the slots, then the days that they belong to."""

@@ -19,24 +19,22 @@ class ProbeLog:
 
     def __init__(self, warehouse: Warehouse, sink_name: str):
         schema = record(PROBES, batch_id=LONG, probe_date=DATE)
-        self._table = warehouse.append_table(f"state/{sink_name}", schema, ("probe_id", "probed_at"))
+        self._table = warehouse.append_table(f"state/{sink_name}", schema, ("probe_id",), rebalance=False)
 
-    def record(self, batch: DataFrame, batch_id: int) -> None:
-        """Log the probes of a batch that are new."""
-        self._table.append_new(
-            batch.select(*PROBES.names, date_of("probed_at").alias("probe_date")).withColumn(
-                "batch_id", F.lit(batch_id).cast("bigint")
-            )
-        )
+    def add(self, batch: DataFrame, days: list[date], batch_id: int) -> DataFrame:
+        """Log the new probes of a batch, which fall on `days`, and return the whole log of those days.
 
-    def first_seen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Log a batch and return the probes that no earlier batch had; the same ones if it is repeated."""
-        self.record(batch, batch_id)
-        return self.read(distinct_days(batch, date_of("probed_at"))).where(F.col("batch_id") == batch_id)
+        The new probes are the ones logged with this `batch_id`, even if the batch is being repeated.
+        """
+        on_days = F.col("probe_date").isin(days)
+        new = self._table.unseen(batch.select(PROBES.names).distinct(), among=on_days)
+        stamps = {"batch_id": F.lit(batch_id).cast("bigint"), "probe_date": date_of("probed_at")}
+        self._table.append(new.withColumns(stamps))
+        return self._table.read().where(on_days)
 
-    def read(self, days: list[date]) -> DataFrame:
-        """The probes made on the given days."""
-        return self._table.read().where(F.col("probe_date").isin(days))
+
+def _with_eves(days: list[date]) -> list[date]:
+    return sorted({*days, *(day - timedelta(1) for day in days)})
 
 
 class HealthWindows:
@@ -48,14 +46,16 @@ class HealthWindows:
 
     def __init__(self, warehouse: Warehouse):
         self._log = ProbeLog(warehouse, self.name)
-        self._table = warehouse.snapshot_table(self.name, self._SCHEMA)
+        self._table = warehouse.snapshot_table(self.name, self._SCHEMA, rebalance=False)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Add the new probes to their windows, unless this batch has been added already."""
         if self._table.has_batch(batch_id):
             return
-        counts = probes.window_counts(self._log.first_seen(batch, batch_id))
-        self._table.merge(counts.withColumn("window_date", date_of("window_start")), self._add_up, batch_id)
+        days = distinct_days(batch, date_of("probed_at"))
+        new = self._log.add(batch, days, batch_id).where(F.col("batch_id") == batch_id)
+        counts = probes.window_counts(new).withColumn("window_date", date_of("window_start"))
+        self._table.merge(counts, _with_eves(days), self._add_up, batch_id)
 
     def read(self) -> DataFrame:
         """One row for each feed and window, with its `failure_share`."""
@@ -83,20 +83,18 @@ class ProbeSessions:
 
     def __init__(self, warehouse: Warehouse):
         self._log = ProbeLog(warehouse, self.name)
-        self._table = warehouse.snapshot_table(self.name, self._SCHEMA)
+        self._table = warehouse.snapshot_table(self.name, self._SCHEMA, rebalance=False)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the new probes with the sessions that end late enough to reach one of them."""
         if self._table.has_batch(batch_id):
             return
-        reach = plus_seconds(F.min("probed_at"), -probes.SESSION_GAP_SECONDS)
-        first_day = batch.select(date_of(reach)).first()[0]
-        if first_day is None:
-            return
-        days = [day for day in self._table.days() if day >= first_day]
-        new = probes.single_probe_sessions(self._log.first_seen(batch, batch_id))
-        merged = probes.merge_sessions(self._table.read(days).drop("end_date").unionByName(new))
-        self._table.replace(merged.withColumn("end_date", date_of("last_probe")), days, batch_id)
+        days = distinct_days(batch, date_of("probed_at"))
+        new = self._log.add(batch, days, batch_id).where(F.col("batch_id") == batch_id)
+        in_reach = [day for day in self._table.days() if day >= min(_with_eves(days), default=date.max)]
+        stored = self._table.read(in_reach).drop("end_date")
+        merged = probes.merge_sessions(stored.unionByName(probes.single_probe_sessions(new)))
+        self._table.replace(merged.withColumn("end_date", date_of("last_probe")), in_reach, batch_id)
 
     def read(self) -> DataFrame:
         """One row for each session, with the seconds that it waited for its first success."""
@@ -108,31 +106,29 @@ class ProbeMatches:
     """Each three-hour response with the probe that cleared it. It is fed what `events` gives."""
 
     name = "probe_matches"
-    _RESPONSE = record(response_id=LONG, location_id=LONG, status=INT, retrieval_time=TIME)
-    _SCHEMA = record(_RESPONSE, probe_id=LONG, lag_seconds=INT, retrieval_date=DATE)
+    RESPONSE = record(response_id=LONG, location_id=LONG, status=INT, retrieval_time=TIME)
+    _SCHEMA = record(RESPONSE, probe_id=LONG, lag_seconds=INT, retrieval_date=DATE)
 
     def __init__(self, warehouse: Warehouse):
         self._log = ProbeLog(warehouse, self.name)
-        self._table = warehouse.snapshot_table(self.name, self._SCHEMA)
+        self._table = warehouse.snapshot_table(self.name, self._SCHEMA, rebalance=False)
 
     @classmethod
     def events(cls, responses: DataFrame, feed_probes: DataFrame) -> DataFrame:
         """One stream of the responses and of the probes that could clear one."""
         clearances = feed_probes.where((F.col("feed") == "slot") & is_success())
-        return responses.select(cls._RESPONSE.names).unionByName(clearances, allowMissingColumns=True)
+        return responses.select(cls.RESPONSE.names).unionByName(clearances, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Match again the days that gained a response, or a probe that may clear a stored one."""
-        self._log.record(batch.where("probe_id IS NOT NULL"), batch_id)
         times = F.array("retrieval_time", "probed_at", plus_seconds("probed_at", probes.CLEARANCE_SECONDS))
         days = distinct_days(batch, F.explode(F.array_compact(times).cast("array<date>")))
-        eves = [day - timedelta(1) for day in days]
+        clearances = self._log.add(batch.where("probe_id IS NOT NULL"), _with_eves(days), batch_id)
 
-        columns = self._RESPONSE.names
+        columns = self.RESPONSE.names
         arrived = batch.where("response_id IS NOT NULL").select(columns)
         responses = self._table.read(days).select(columns).unionByName(arrived).distinct()
-        matched = probes.match_clearances(responses, self._log.read(days + eves))
-        self._table.replace(intake.with_retrieval_date(matched))
+        self._table.replace(intake.with_retrieval_date(probes.match_clearances(responses, clearances)))
 
     def read(self) -> DataFrame:
         """One row for each response; `probe_id` is null if nothing cleared it."""

@@ -1,6 +1,7 @@
 """Reading an input table as a stream, and running a stream into a sink."""
 
 import math
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -27,20 +28,21 @@ class Sink(Protocol):
         """The table as the last finished batch left it."""
 
 
-def read_stream(tables: Tables, name: str, warehouse: Warehouse) -> DataFrame:
-    """An input table as a stream, with its backlog divided into several batches.
+def read_stream(tables: Tables, name: str, warehouse: Warehouse, columns: Sequence[str] = ()) -> DataFrame:
+    """An input table, or only `columns` of it, as a stream whose backlog comes in several batches.
 
     A table that is a folder is followed where it lies, so files added later flow in as well. Spark
     cannot divide a single file among batches, so such a table is first cut into pieces, once.
     """
     spark, folder = tables.spark, tables.path(name)
-    table = tables.read(name)
+    table = tables.read(name).select(list(columns) or "*")
     if not files.is_folder(spark, folder):
-        folder = warehouse.path(f"inbox/{name}")
+        folder = warehouse.path("inbox/" + "-".join([name, *columns]))
         if not files.exists(spark, f"{folder}/_SUCCESS"):
             rows_per_piece = math.ceil(table.count() / PIECES_OF_A_SINGLE_FILE)
             table.write.option("maxRecordsPerFile", rows_per_piece).parquet(folder, mode="overwrite")
-    per_batch = min(max(math.ceil((files.file_count(spark, folder) - 1) / BACKLOG_BATCHES), 1), MOST_FILES_PER_BATCH)
+    share_of_backlog = math.ceil(files.file_count(spark, folder) / BACKLOG_BATCHES)
+    per_batch = max(min(share_of_backlog, MOST_FILES_PER_BATCH), 1)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
 
 
