@@ -81,7 +81,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session()
     if options.get("database"):
-        login = {option: os.environ[name] for option, name in DATABASE_VARIABLES.items() if name in os.environ}
+        login = {
+            option: os.environ[name] for option, name in DATABASE_VARIABLES.items() if name in os.environ
+        }
         options["database"] = Database(spark, options["database"], login)
 
     result = job(spark, **options)

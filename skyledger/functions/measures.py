@@ -33,6 +33,11 @@ def possible(measure: str) -> Column:
     return F.when(is_possible(measure), F.col(measure))
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """A value that is never null, limited to a range."""
+    return F.greatest(F.least(value, F.lit(high)), F.lit(low))
+
+
 def measured_rain() -> Column:
     """`rain_3h`, or null where a negative value stands for a missing reading."""
     rain = F.col("rain_3h")

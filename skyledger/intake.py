@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import date_of
 from skyledger.operators import payloads
 from skyledger.operators.revisions import distinct_revisions, with_forecast_date
-from skyledger.runtime import cached, spread
+from skyledger.runtime import cached
 from skyledger.schemas import RESPONSES
 from skyledger.sources.stores import AppendTable
 from skyledger.sources.warehouse import Warehouse
@@ -32,7 +32,7 @@ def land(responses: DataFrame, feed: str, warehouse: Warehouse) -> None:
 
 def judge(responses: DataFrame, feed: str) -> DataFrame:
     """A feed's responses with their `payload` and `verdict`. Only rejected ones keep their body."""
-    judged = _JUDGES[feed](spread(responses.select(RESPONSES.names)))
+    judged = _JUDGES[feed](responses.select(RESPONSES.names))
     return judged.withColumn("body", F.when(F.col("verdict") != payloads.OK, F.col("body")))
 
 

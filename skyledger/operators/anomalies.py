@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import lead_day
-from skyledger.functions.measures import possible
+from skyledger.functions.measures import clamp, is_possible, possible
 from skyledger.operators.revisions import distinct_revisions
 from skyledger.operators.summaries import on_the_globe
 from skyledger.operators.verification import HORIZON_DAYS, oldest_first
@@ -35,6 +35,7 @@ def score_fetches(history: DataFrame, locations: DataFrame, threshold: float) ->
         spread = F.greatest((upper - lower) / NORMAL_QUARTILE_RANGE, F.lit(LEAST_SPREAD_KELVIN))
         return F.sqrt(F.avg(((F.col(signal) - median) / spread) ** 2)).alias(f"{signal}_surprise")
 
+    # Lead is clamped to five values, which bounds the broadcast.
     return (
         departures.join(F.broadcast(norms), "lead")
         .groupBy(*FETCH_KEY)
@@ -63,7 +64,7 @@ def _departures(history: DataFrame, locations: DataFrame) -> DataFrame:
         .join(_expected_from_neighbours(revised, locations), list(SLOT_KEY), "left")
         .select(
             *FETCH_KEY,
-            F.greatest(F.least(lead_day(), F.lit(HORIZON_DAYS)), F.lit(0)).alias("lead"),
+            clamp(lead_day(), 0, HORIZON_DAYS).alias("lead"),
             "revision",
             (temperature - F.col("expected")).alias("neighbour"),
         )
@@ -83,7 +84,9 @@ def _expected_from_neighbours(revised: DataFrame, locations: DataFrame) -> DataF
             *SLOT_KEY, "level", "utc_second", "floor(lat) AS cell_lat", "floor(lon) AS cell_lon"
         )
     )
-    totals = checkpoint(placed.groupBy(area).agg(F.sum("level").alias("total"), F.count("level").alias("places")))
+    totals = checkpoint(
+        placed.groupBy(area).agg(F.sum("level").alias("total"), F.count("level").alias("places"))
+    )
     others = "try_divide(total - coalesce(level, 0), places - int(level IS NOT NULL)) AS others"
     compared = placed.join(totals, area).selectExpr(*SLOT_KEY, "level", others)
     usual = compared.groupBy("location_id").agg(F.expr("percentile_approx(level - others, 0.5) AS usual"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import DAY, date_of, seconds_between
 from skyledger.functions.measures import RANGES
 from skyledger.operators.sequences import in_blocks
+from skyledger.runtime import broadcast_if_few
 from skyledger.schemas import FETCH_KEY, HISTORY, REVISION_KEY, SLOTS_PER_FETCH
 
 
@@ -79,7 +80,8 @@ def reconcile(landed: DataFrame, history: DataFrame) -> DataFrame:
 
     `landed` is read more than once, so checkpoint whatever is costly about it.
     """
-    stored = history.join(landed.select(*FETCH_KEY).distinct(), list(FETCH_KEY), "left_semi")
+    fetches = broadcast_if_few(landed.select(*FETCH_KEY).distinct())
+    stored = history.join(fetches, list(FETCH_KEY), "left_semi")
     same_key = stored.select(*REVISION_KEY).distinct().withColumn("has_key", F.lit(True))
     same_row = stored.select(HISTORY.names).distinct().withColumn("has_row", F.lit(True))
     return (

@@ -73,13 +73,12 @@ def as_known_now(history: DataFrame, day: date) -> DataFrame:
 
 def as_known_then(history: DataFrame, days: Sequence[date]) -> DataFrame:
     """Each history row once for every `report_date` whose digest shows it and could have known it."""
-
-    def draws_on_row(report_date: Column) -> Column:
-        is_shown = F.datediff(date_of("dates"), report_date).between(0, OUTLOOK_DAYS - 1)
-        return is_shown & (date_of("retrieval_time") <= report_date)
-
-    shown = within_days(history, min(days), (max(days) - min(days)).days + OUTLOOK_DAYS)
-    return shown.withColumn("report_date", F.explode(F.filter(F.lit(list(days)), draws_on_row)))
+    is_shown = F.datediff(date_of("dates"), "report_date").between(0, OUTLOOK_DAYS - 1)
+    return (
+        within_days(history, min(days), (max(days) - min(days)).days + OUTLOOK_DAYS)
+        .withColumn("report_date", F.explode(F.lit(list(days))))
+        .where(is_shown & (date_of("retrieval_time") <= F.col("report_date")))
+    )
 
 
 def render_digests(known: DataFrame) -> DataFrame:

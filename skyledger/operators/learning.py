@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, epoch_seconds, seconds_between
-from skyledger.functions.measures import exact_mean, is_possible, is_wet
+from skyledger.functions.measures import clamp, exact_mean, is_possible, is_wet
 from skyledger.operators.revisions import current_forecasts
 from skyledger.operators.verification import HORIZON_DAYS, pop_bin
 from skyledger.runtime import checkpoint
@@ -69,7 +69,7 @@ def correct_temperatures(training: DataFrame, examples: DataFrame) -> DataFrame:
 
 def _correction_features() -> list[Column]:
     """A bias for each day of lead, a trend with lead, and a daily cycle that grows with lead."""
-    lead = F.greatest(F.least(seconds_between("retrieval_time", "dates") / DAY, F.lit(HORIZON_DAYS + 1)), F.lit(0))
+    lead = clamp(seconds_between("retrieval_time", "dates") / DAY, 0, HORIZON_DAYS + 1)
     angle = F.pmod(epoch_seconds("dates"), DAY) * (math.tau / DAY)
     steps = [(lead >= day).cast("double") for day in range(1, HORIZON_DAYS + 1)]
     return [*steps, lead, F.sin(angle), F.cos(angle), lead * F.sin(angle), lead * F.cos(angle)]
@@ -84,7 +84,7 @@ def calibrate_rain(training: DataFrame, examples: DataFrame) -> DataFrame:
     """
     situation = {
         "pop_bin": pop_bin(),
-        "lead": F.greatest(F.least("lead_day", F.lit(HORIZON_DAYS)), F.lit(0)),
+        "lead": clamp(F.col("lead_day"), 0, HORIZON_DAYS),
         "says_rain": F.coalesce(is_wet(), F.lit(False)),
     }
     situations = (

@@ -100,12 +100,29 @@ def _verdict(items: str, required: Iterable[str], fewest_items: int, too_short:
     )
 
 
+def faulty_fields(judged: DataFrame, feed: str) -> DataFrame:
+    """One row for each 'bad_field' response and each `field`, by column name, that it lacks or mistypes."""
+    items, fields = (_FETCHED_SLOTS, SLOT_FIELDS) if feed == "slot" else ("payload.list", DAILY_FIELDS)
+    tests = {
+        "location_id": "payload.city.id IS NULL",
+        "dates": f"exists({items}, item -> ({_IS_REAL_TIME}) IS NOT TRUE)",
+        **{name: f"exists({items}, item -> {path} IS NULL)" for name, path in fields.items()},
+    }
+    names = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in tests.items())
+    return judged.where("verdict = 'bad_field'").selectExpr(
+        f"'{feed}' AS feed",
+        "response_id",
+        "retrieval_time",
+        f"explode(array_compact(array({names}))) AS field",
+    )
+
+
 def accepted(judged: DataFrame) -> DataFrame:
     """The judged responses that are complete."""
     return judged.where(F.col("verdict") == OK)
 
 
-def _explode(judged: DataFrame, items: str, position: str) -> DataFrame:
+def explode_items(judged: DataFrame, items: str, position: str) -> DataFrame:
     """One row for each item of an accepted response, placed where the payload says it is."""
     return (
         accepted(judged)
@@ -127,7 +144,7 @@ def flatten_slots(judged: DataFrame) -> DataFrame:
 
     All 40 carry the response's retrieval time, so a fetch cannot straddle two seconds.
     """
-    return _explode(judged, _FETCHED_SLOTS, "slot_no").selectExpr(
+    return explode_items(judged, _FETCHED_SLOTS, "slot_no").selectExpr(
         "response_id",
         "landed_at",
         "slot_no",
@@ -141,7 +158,7 @@ def flatten_slots(judged: DataFrame) -> DataFrame:
 
 def flatten_daily(judged: DataFrame) -> DataFrame:
     """One row for each day of each accepted daily response, led by `response_id` and `day_no`."""
-    return _explode(judged, "payload.list", "day_no").selectExpr(
+    return explode_items(judged, "payload.list", "day_no").selectExpr(
         "response_id",
         "day_no",
         "location_id",

@@ -12,6 +12,8 @@ REQUEST_KEY = ("location_id", "feed")
 LATE_LANDING_SECONDS = HOUR
 SESSION_GAP_SECONDS = 300
 CLEARANCE_SECONDS = 300
+# No window holds more than this stretch of one location's probes.
+BLOCK_SECONDS = HOUR // 2
 
 
 def readiness(locations: DataFrame, probes: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def outages(probes: DataFrame) -> DataFrame:
         pieces,
         REQUEST_KEY,
         order=("started_at", "first_probe_id"),
-        block_seconds=HOUR,
+        block_seconds=BLOCK_SECONDS,
         continues=lambda previous: previous("recovered_at").isNull(),
         aggregates={
             "first_probe_id": F.min_by("first_probe_id", F.struct("started_at", "first_probe_id")),
@@ -121,8 +123,8 @@ def single_probe_sessions(probes: DataFrame) -> DataFrame:
 def merge_sessions(sessions: DataFrame) -> DataFrame:
     """Merge the sessions of a location and feed that overlap or lie at most five minutes apart.
 
-    Sessions that start in the same hour merge first. That leaves at most twelve for each hour,
-    however many probes a location has, before all hours of a location meet in one window.
+    Sessions that start in the same half hour merge first. That leaves at most six for each half hour,
+    however many probes a location has, before all sessions of a location meet in one window.
     """
 
     def merge(rows: DataFrame, block: Column) -> DataFrame:
@@ -143,8 +145,8 @@ def merge_sessions(sessions: DataFrame) -> DataFrame:
             .drop("block", "session")
         )
 
-    hourly = merge(sessions, F.floor(epoch_seconds("first_probe") / HOUR))
-    return merge(hourly, F.lit(0))
+    within_blocks = merge(sessions, F.floor(epoch_seconds("first_probe") / BLOCK_SECONDS))
+    return merge(within_blocks, F.lit(0))
 
 
 def match_clearances(responses: DataFrame, clearances: DataFrame) -> DataFrame:
@@ -160,7 +162,7 @@ def match_clearances(responses: DataFrame, clearances: DataFrame) -> DataFrame:
     latest = F.max(F.when(F.col("probe_id").isNotNull(), F.struct("second", "probe_id"))).over(up_to_now)
     lag = F.col("second") - F.col("latest.second")
     return (
-        in_blocks(events, "retrieval_time", HOUR, back=CLEARANCE_SECONDS)
+        in_blocks(events, "retrieval_time", BLOCK_SECONDS, back=CLEARANCE_SECONDS)
         .withColumn("latest", latest)
         .where("is_own AND response_id IS NOT NULL")
         .select(

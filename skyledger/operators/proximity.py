@@ -144,7 +144,9 @@ def _cube_of(point: Column, edge: float) -> Column:
     return _along_axes(lambda axis: F.floor(point[axis] / edge))
 
 
-def _join_around(rows: DataFrame, own: Column, cubes: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+def _join_around(
+    rows: DataFrame, own: Column, cubes: DataFrame, keys: Sequence[str], reach: int
+) -> DataFrame:
     """Join each row to the cubes around its `own`, including all within `reach` along every axis.
 
     Rows and cubes meet in blocks of `2 * reach` cubes a side. Each cube is sent to the eight blocks

@@ -48,8 +48,7 @@ def order_results(report: DataFrame) -> DataFrame:
 
 def for_subscribers(forecasts: DataFrame, measures: Sequence[str], audience: Audience) -> DataFrame:
     """A report for every active pair, arranged so that each pair's rows are written together in order."""
-    report = audience.fan_out(project_results(forecasts, measures))
-    return report.repartition(*PAIR_KEY).sortWithinPartitions(*PAIR_KEY, "dates")
+    return audience.fan_out(project_results(forecasts, measures)).sortWithinPartitions(*PAIR_KEY, "dates")
 
 
 def newest_across(history: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -77,12 +77,13 @@ def join_back_latest(history: DataFrame, newest: DataFrame) -> DataFrame:
 
 
 def latest_forecasts(history: DataFrame) -> DataFrame:
-    """Every row that has its slot's greatest retrieval time, ties and repeats included.
+    """Every row that has its slot's greatest retrieval time, ties and repeats included, in one scan.
 
-    The ties of a slot are unbounded. A ranking window would gather them in one task, whereas
-    adaptive execution can split this join.
+    The ties of a slot meet in one task, which suits a report that keeps them together anyway.
+    Elsewhere use `join_back_latest` with `newest_retrieval`, which adaptive execution can split.
     """
-    return join_back_latest(history, newest_retrieval(history))
+    rank = F.rank().over(Window.partitionBy(*SLOT_KEY).orderBy(F.desc("retrieval_time")))
+    return history.withColumn("rank", rank).where("rank = 1").drop("rank")
 
 
 def upsert(rows: DataFrame) -> DataFrame:

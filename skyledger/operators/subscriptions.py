@@ -14,9 +14,10 @@ from skyledger.schemas import PAIR_KEY
 from skyledger.sources.tables import Tables
 
 IS_ACTIVE = "is_activated = 1"
-SUBSCRIBERS_PER_SHARD = 50_000
+SUBSCRIBERS_PER_SHARD = 2_000
+MOST_SHARDS_PER_TASK = 4
 # A subscription table below this size is light work even for one task, and is joined without shards.
-SHARD_FROM_BYTES = 1024 * 1024
+SHARD_FROM_BYTES = 128 * 1024
 # Bounds the broadcast list of sharded locations. A location that misses the list is joined without
 # shards, and holds less than one part in this many of all subscriptions.
 MOST_SHARDED_LOCATIONS = 10_000
@@ -78,24 +79,27 @@ class Audience:
     ) -> DataFrame:
         """Give each of `pairs`, by default all active ones, the rows of its location.
 
-        Adaptive execution judges skew by the bytes that enter a join, while here a few bytes of
-        subscription come out as a whole report. So the subscribers of a popular location are dealt
-        into shards, and only that location's rows are repeated for each shard.
+        Adaptive execution sizes tasks by the bytes that enter a join, while here a few bytes of
+        subscription come out as a whole report. So the number of tasks is fixed, the subscribers of
+        a popular location are dealt into shards, and only that location's rows are repeated for
+        each shard. All rows of a pair come out in the same partition.
         """
         pairs = self.pairs() if pairs is None else pairs
         columns = [*pairs.columns, *per_location.drop("location_id").columns]
-        if estimated_bytes(self.subscriptions) < self.shard_from_bytes:
-            return pairs.join(per_location, "location_id", how).select(columns)
-
-        popular = F.broadcast(self._popular_locations())
-        shards = F.coalesce("shards", F.lit(1))
-        dealt = pairs.join(popular, "location_id", "left").select(
-            *pairs.columns, F.pmod(F.xxhash64("user_id"), shards).alias("shard")
-        )
-        repeated = per_location.join(popular, "location_id", "left").select(
-            *per_location.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
-        )
-        return dealt.join(repeated, ["location_id", "shard"], how).select(columns)
+        spark = pairs.sparkSession
+        tasks, keys = spark.sparkContext.defaultParallelism, ["location_id"]
+        if estimated_bytes(self.subscriptions) >= self.shard_from_bytes:
+            tasks, keys = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), [*keys, "shard"]
+            popular = F.broadcast(self._popular_locations())
+            shards = F.least(F.coalesce("shards", F.lit(1)), F.lit(MOST_SHARDS_PER_TASK * tasks))
+            pairs = pairs.join(popular, "location_id", "left").select(
+                *pairs.columns, F.pmod(F.xxhash64("user_id"), shards).alias("shard")
+            )
+            per_location = per_location.join(popular, "location_id", "left").select(
+                *per_location.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
+            )
+        joined = pairs.repartition(tasks, *keys).join(per_location.repartition(tasks, *keys), keys, how)
+        return joined.select(columns)
 
     def _known(self, pairs: DataFrame) -> DataFrame:
         return pairs.join(self.locations, "location_id").join(self.users, "user_id")

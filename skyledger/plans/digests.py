@@ -110,7 +110,9 @@ def digest_catch_up(
     return stored.read(days).select("report_date", *PAIR_KEY, *_PAGE_OF_A_DAY.names)
 
 
-def _post(envelopes: DataFrame, pages: DataFrame, audience: Audience, warehouse: Warehouse, day: date) -> None:
+def _post(
+    envelopes: DataFrame, pages: DataFrame, audience: Audience, warehouse: Warehouse, day: date
+) -> None:
     """Add the messages that the outbox lacks. Pages are attached last, so none is shuffled per user."""
     new = warehouse.outbox.unseen(envelopes, among=F.col("report_date") == day)
     warehouse.outbox.append(audience.fan_out(pages.select("location_id", "html"), new))

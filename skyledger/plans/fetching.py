@@ -26,7 +26,9 @@ RETRIES = 2
 _JOURNAL = record(RESPONSES, run=LONG, attempt=INT, succeeded=BOOLEAN, fetch_date=DATE)
 
 
-def probe_feeds(spark: SparkSession, data_dir: str, *, service: Service, out_dir: str | None = None) -> DataFrame:
+def probe_feeds(
+    spark: SparkSession, data_dir: str, *, service: Service, out_dir: str | None = None
+) -> DataFrame:
     """Ask both feeds once for every location, and store whether they answered.
 
     Fetch jobs that are given the same `out_dir` consider these probes beside the input table's.
@@ -106,7 +108,9 @@ def land_raw(spark: SparkSession, data_dir: str, *, out_dir: str | None = None)
 
 def _probes(tables: Tables, warehouse: Warehouse) -> AppendTable:
     given = tables.probes.withColumn("probe_date", date_of("probed_at"))
-    return warehouse.append_table("probes", record(PROBES, probe_date=DATE), ("probe_id",), base=given, rebalance=False)
+    return warehouse.append_table(
+        "probes", record(PROBES, probe_date=DATE), ("probe_id",), base=given, rebalance=False
+    )
 
 
 def _fetch(
@@ -135,10 +139,10 @@ def _fetch(
         _probes(tables, warehouse)
         .read()
         .where((F.col("feed") == request.feed) & (F.col("probe_date") == day) & is_success())
+        .select("location_id")
+        .distinct()
     )
-    ready = checkpoint(
-        tables.locations.where(has_coordinates()).join(cleared.select("location_id").distinct(), "location_id")
-    )
+    ready = checkpoint(tables.locations.where(has_coordinates()).join(cleared, "location_id"))
     run = {"run": F.lit(time.time_ns()), "fetch_date": F.lit(day), "succeeded": is_usable}
     for attempt in range(1, retries + 2):
         pending = ready.join(requests_made().where("succeeded"), "location_id", "left_anti")

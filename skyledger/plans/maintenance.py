@@ -21,7 +21,8 @@ _MERGED = record(HISTORY, change=STRING, forecast_date=DATE)
 
 def latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest revision of every slot of the whole history, ties and repeats included."""
-    return revisions.latest_forecasts(Tables(spark, data_dir).history.select(HISTORY.names))
+    history = Tables(spark, data_dir).history.select(HISTORY.names)
+    return revisions.join_back_latest(history, revisions.newest_retrieval(history))
 
 
 def merge_current_forecasts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -66,7 +67,9 @@ def archive_old_revisions(
     history = Tables(spark, data_dir).history
     past = revisions.mark_superseded(slot_times.before_day(history, day))
     marked = past.unionByName(slot_times.from_day(history, day).withColumn("superseded", F.lit(False)))
-    tiered = with_forecast_date(marked.selectExpr(*HISTORY.names, "IF(superseded, 'archive', 'live') AS tier"))
+    tiered = with_forecast_date(
+        marked.selectExpr(*HISTORY.names, "IF(superseded, 'archive', 'live') AS tier")
+    )
     stored = rewrite(tiered, Warehouse(spark, out_dir).path("tiered_history"), ["tier", "forecast_date"])
     is_archived = F.col("tier") == "archive"
     return stored.groupBy(*DAY_KEY).agg(

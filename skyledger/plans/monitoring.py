@@ -1,4 +1,4 @@
-"""Jobs that check the feeds and what was loaded from them."""
+"""Jobs that check the feeds, what was loaded from them and whom it reaches."""
 
 from datetime import date
 from functools import reduce
@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import intake
-from skyledger.operators import audits, payloads, probes
+from skyledger.operators import audits, delivery, payloads, probes
+from skyledger.operators.slot_times import filter_day_slots
 from skyledger.operators.subscriptions import Audience
 from skyledger.plans import DEFAULT_DAY
 from skyledger.runtime import checkpoint
+from skyledger.schemas import FEEDS
 from skyledger.sources.tables import Tables
 
 # Each table and column that holds an id, and the table that should list the id.
@@ -68,3 +70,41 @@ def feed_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each stretch of failed readiness probes and the time that it took to recover."""
     return probes.outages(Tables(spark, data_dir).probes)
+
+
+def payload_field_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count which absent or mistyped fields get responses rejected, to notice a feed changing its shape."""
+    tables = Tables(spark, data_dir)
+    faults = (payloads.faulty_fields(intake.judge(tables.responses(feed), feed), feed) for feed in FEEDS)
+    return (
+        reduce(DataFrame.unionByName, faults)
+        .groupBy("feed", "field")
+        .agg(
+            F.count_distinct("response_id").alias("responses"),
+            F.min("retrieval_time").alias("first_seen"),
+            F.max("retrieval_time").alias("last_seen"),
+        )
+    )
+
+
+def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the subscribed locations whose latest three-hour response was rejected, to fetch them again."""
+    tables = Tables(spark, data_dir)
+    judged = intake.judge(tables.responses("slot"), "slot")
+    return delivery.refetch_queue(judged, Audience.of(tables).subscriber_counts())
+
+
+def unreached_subscriptions(spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY) -> DataFrame:
+    """Explain each active subscription that the outbox leaves out.
+
+    The reason is 'no_address', 'no_forecast' for the day, or 'off_report_hours' where a location's
+    slots all fall between the eight report times.
+    """
+    tables = Tables(spark, data_dir)
+    return delivery.unreached(tables.history, Audience.of(tables), day)
+
+
+def single_user_rule_impact(spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY) -> DataFrame:
+    """Count for every user how the single-user day report would differ from the one by location."""
+    tables = Tables(spark, data_dir)
+    return delivery.single_user_rule_impact(filter_day_slots(tables.history, day), Audience.of(tables))

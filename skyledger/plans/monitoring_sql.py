@@ -1,6 +1,16 @@
 """What the monitoring jobs return, as DuckDB SQL."""
 
-from skyledger.plans.shared_sql import ALL_RESPONSES, HISTORY_LIST, IS_OK, SLOT_ROWS, SUBSCRIBERS
+from skyledger.plans.shared_sql import (
+    ALL_RESPONSES,
+    DAILY_LIST,
+    DAILY_ROWS,
+    HISTORY_LIST,
+    IN_DAY_REPORT,
+    IS_OK,
+    PAIRS,
+    SLOT_ROWS,
+    SUBSCRIBERS,
+)
 
 LOAD_AUDIT = """
 WITH per_slot AS (
@@ -104,3 +114,50 @@ SELECT location_id, feed, first(probe_id ORDER BY probed_at, probe_id) AS first_
     min(probed_at) AS started_at, max(probed_at) AS last_failed_at, count(*) AS failures,
     recovery['at'] AS recovered_at, date_diff('second', min(probed_at), recovery['at']) AS outage_seconds
 FROM followed WHERE NOT {IS_OK} GROUP BY location_id, feed, recovery"""
+
+
+def _field_faults(feed: str, columns: str) -> str:
+    faults = ", ".join(f"CASE WHEN f.{name} IS NULL THEN '{name}' END" for name in columns.split(", "))
+    return f"""SELECT '{feed}' AS feed, f.response_id, f.retrieval_time, unnest([{faults}]) AS field
+    FROM {feed}_fields f JOIN {feed}_verdicts USING (delivery) WHERE verdict = 'bad_field'"""
+
+
+PAYLOAD_FIELD_FAULTS = f"""
+WITH {SLOT_ROWS}, {DAILY_ROWS},
+faults AS ({_field_faults("slot", HISTORY_LIST)} UNION {_field_faults("daily", DAILY_LIST)})
+SELECT feed, field, count(*) AS responses, min(retrieval_time) AS first_seen, max(retrieval_time) AS last_seen
+FROM faults WHERE field IS NOT NULL GROUP BY ALL"""
+
+REFETCH_QUEUE = f"""
+WITH {SLOT_ROWS}, {SUBSCRIBERS}
+SELECT location_id, subscribers, verdict, retrieval_time AS rejected_at,
+    max(retrieval_time) FILTER (verdict = 'ok') OVER (PARTITION BY location_id) AS last_accepted_at
+FROM slot_verdicts JOIN subscribed USING (location_id)
+QUALIFY verdict != 'ok' AND row_number() OVER (
+    PARTITION BY location_id ORDER BY retrieval_time DESC, verdict != 'ok', response_id DESC) = 1"""
+
+UNREACHED_SUBSCRIPTIONS = f"""
+WITH {PAIRS},
+explained AS (
+    SELECT user_id, location_id, CASE
+        WHEN coalesce(trim(email, ' '), '') = '' THEN 'no_address'
+        WHEN location_id IN (SELECT location_id FROM forecast_history WHERE {IN_DAY_REPORT}) THEN NULL
+        WHEN location_id IN (SELECT location_id FROM forecast_history WHERE dates::DATE = DATE '2024-01-20')
+            THEN 'off_report_hours'
+        ELSE 'no_forecast' END AS reason
+    FROM pairs JOIN user_detail USING (user_id))
+SELECT * FROM explained WHERE reason IS NOT NULL"""
+
+SINGLE_USER_RULE_IMPACT = f"""
+WITH {PAIRS},
+today AS (SELECT DISTINCT location_id, dates, retrieval_time FROM forecast_history WHERE {IN_DAY_REPORT}),
+own AS (
+    SELECT DISTINCT user_id, location_id, dates, true AS is_own FROM pairs JOIN today USING (location_id)),
+newest AS (
+    SELECT user_id, dates, max(retrieval_time) AS retrieval_time
+    FROM pairs JOIN today USING (location_id) GROUP BY ALL),
+shown AS (
+    SELECT user_id, location_id, dates, true AS is_shown FROM newest JOIN today USING (dates, retrieval_time))
+SELECT user_id, count(*) FILTER (is_own AND is_shown) AS kept_slots,
+    count(*) FILTER (is_shown IS NULL) AS dropped_slots, count(*) FILTER (is_own IS NULL) AS leaked_slots
+FROM own FULL JOIN shown USING (user_id, location_id, dates) GROUP BY ALL"""

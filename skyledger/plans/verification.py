@@ -5,12 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import intake
+from skyledger.functions.clock import date_of
 from skyledger.operators import payloads, verification
+from skyledger.operators.revisions import current_forecasts
 from skyledger.operators.slot_times import before_day
 from skyledger.plans import DEFAULT_DAY
 from skyledger.sources.tables import Tables
 
 
+def forecast_as_of(spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY) -> DataFrame:
+    """Restore the current row of every slot as it stood when `day` began, to retrace what readers saw."""
+    history = Tables(spark, data_dir).history
+    return current_forecasts(history.where(date_of("retrieval_time") < day))
+
+
 def forecast_at_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover what was being forecast for every slot 24, 48, 72 and 96 hours before it."""
     return verification.at_horizons(Tables(spark, data_dir).history)

@@ -1,9 +1,11 @@
 """What the verification jobs return, as DuckDB SQL."""
 
-from skyledger.plans.shared_sql import CURRENT, CURRENT_DAYS, EARLY_REVISIONS, REVISIONS, cents
+from skyledger.plans.shared_sql import CURRENT, CURRENT_DAYS, EARLY_REVISIONS, REVISIONS, cents, current_of
 
 _SLOT = "PARTITION BY location_id, dates"
 
+FORECAST_AS_OF = current_of("(SELECT * FROM forecast_history WHERE retrieval_time < TIMESTAMP '2024-01-20')")
+
 FORECAST_AT_HORIZONS = f"""
 WITH {REVISIONS}
 SELECT location_id, dates, horizon_hours, retrieval_time, temperature, pop, rain_3h, weather_description

@@ -6,8 +6,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SMALL_INPUT_BYTES_PER_CORE = 32 * 1024 * 1024
+MOST_BROADCAST_KEYS = 1_000_000
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -53,6 +55,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count narrow rows and mark them for broadcast if they are few; many are left to be shuffled.
+
+    Adaptive execution would find that out too, but only after shuffling the other side of the join.
+    """
+    return F.broadcast(keys) if keys.count() <= MOST_BROADCAST_KEYS else keys
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of `rows`; for a scan, the size of its files. Runs no job."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

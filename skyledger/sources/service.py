@@ -125,5 +125,6 @@ class ReplayService:
 
     def answer(self, places: DataFrame, request: Request) -> DataFrame:
         """The recorded response of each place to this attempt."""
-        answers = self._answers.where(F.col("attempt") == request.attempt)
+        # Bodies are many times larger than their files suggest, so they must not be broadcast.
+        answers = self._answers.where(F.col("attempt") == request.attempt).hint("merge")
         return places.join(answers, "location_id", "left").select(RESPONSES.names)

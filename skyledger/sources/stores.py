@@ -6,6 +6,7 @@ a write covers many days, and not for wide rows or for the compact result of an
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -161,7 +162,7 @@ class SnapshotTable:
         folders.update(dict.fromkeys(self._days_in(folder), folder))
         number = version["number"] + 1
         content = json.dumps({"number": number, "batch_id": batch_id, "folders": folders})
-        files.publish_text(self.spark, f"{self.path}/versions/{number:012d}.json", content)
+        files.publish_text(self.spark, self._version_file(number), content)
 
     def merge(
         self, rows: DataFrame, days: Sequence[date], combine: Reduce, batch_id: int | None = None
@@ -183,9 +184,19 @@ class SnapshotTable:
         names = files.names_in(self.spark, f"{self.path}/data/{folder}")
         return [name.removeprefix("day=") for name in names if name.startswith("day=")]
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number}.json"
+
     def _version(self) -> dict:
-        folder = f"{self.path}/versions"
-        published = [name for name in files.names_in(self.spark, folder) if name.endswith(".json")]
-        if not published:
+        """The newest version. They are numbered without gaps, so it is found without listing them all."""
+
+        def is_absent(number: int) -> bool:
+            return not files.exists(self.spark, self._version_file(number))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        newest = bisect_left(range(1, beyond), True, key=is_absent)
+        if newest == 0:
             return {"number": 0, "batch_id": None, "folders": {}}
-        return json.loads(files.read_text(self.spark, f"{folder}/{published[-1]}"))
+        return json.loads(files.read_text(self.spark, self._version_file(newest)))

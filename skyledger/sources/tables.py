@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.runtime import spread
 from skyledger.schemas import FEEDS, TABLES
 
 
@@ -27,13 +28,13 @@ class Tables:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
     def responses(self, feed: str) -> DataFrame:
-        """The answers of the 'slot' or the 'daily' feed."""
-        return self.read(f"{feed}_responses")
+        """The answers of the 'slot' or the 'daily' feed, spread over all cores for work on their bodies."""
+        return spread(self.read(f"{feed}_responses"))
 
     @property
     def all_responses(self) -> DataFrame:
         """The answers of both feeds, told apart by a `feed` column."""
-        slot, daily = (self.responses(feed).withColumn("feed", F.lit(feed)) for feed in FEEDS)
+        slot, daily = (self.read(f"{feed}_responses").withColumn("feed", F.lit(feed)) for feed in FEEDS)
         return slot.unionByName(daily)
 
     @property

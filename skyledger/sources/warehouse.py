@@ -25,7 +25,9 @@ MESSAGES = record(
 def raw_folder(spark: SparkSession, path: str) -> AppendTable:
     """Responses as JSON lines with their bodies verbatim, laid out by feed and retrieval date."""
     layout = ("feed", "retrieval_date")
-    return AppendTable(spark, path, RAW_RESPONSES, ("feed", "response_id"), layout, format="json", rebalance=False)
+    return AppendTable(
+        spark, path, RAW_RESPONSES, ("feed", "response_id"), layout, format="json", rebalance=False
+    )
 
 
 class Warehouse:

@@ -15,7 +15,7 @@ from skyledger.functions.measures import exact_sum, measured_rain
 from skyledger.operators import payloads, summaries
 from skyledger.operators.revisions import current_daily_forecasts, current_forecasts, with_forecast_date
 from skyledger.operators.subscriptions import Audience
-from skyledger.runtime import cached
+from skyledger.runtime import cached, spread
 from skyledger.schemas import (
     DAILY_FORECASTS,
     DATE,
@@ -44,7 +44,7 @@ class IngestedHistory:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Append the slots of the responses that are new."""
-        with intake.screened(batch, "slot", self._warehouse) as judged:
+        with intake.screened(spread(batch), "slot", self._warehouse) as judged:
             self._history.append_new(with_forecast_date(payloads.flatten_slots(judged)))
 
     def read(self) -> DataFrame:
@@ -88,7 +88,7 @@ class CurrentDays:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Let the days of the accepted responses replace older ones."""
-        with intake.screened(batch, "daily", self._warehouse) as judged:
+        with intake.screened(spread(batch), "daily", self._warehouse) as judged:
             arrived = with_forecast_date(payloads.flatten_daily(judged))
             self._table.merge(arrived, distinct_days(arrived, "forecast_date"), current_daily_forecasts)
 
@@ -105,7 +105,9 @@ class DayExtremes:
     """
 
     name = "day_extremes"
-    _SCHEMA = record(location_id=LONG, slots=INT, low_k=DOUBLE, high_k=DOUBLE, rain_mm=DOUBLE, forecast_date=DATE)
+    _SCHEMA = record(
+        location_id=LONG, slots=INT, low_k=DOUBLE, high_k=DOUBLE, rain_mm=DOUBLE, forecast_date=DATE
+    )
 
     def __init__(self, warehouse: Warehouse):
         self._slots = CurrentSlots(warehouse, f"state/{self.name}")

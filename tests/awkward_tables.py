@@ -10,7 +10,17 @@ from pathlib import Path
 from random import Random
 
 from skyledger.schemas import MEASURES
-from tests.builders import at, csv_line, daily_payload, forecast, location, probe, response, slot_payload, write_tables
+from tests.builders import (
+    at,
+    csv_line,
+    daily_payload,
+    forecast,
+    location,
+    probe,
+    response,
+    slot_payload,
+    write_tables,
+)
 
 HUGE = 2**63 - 1
 LOCATIONS = [
@@ -127,7 +137,9 @@ def _responses(random: Random, feed: str) -> list[dict]:
             item["weather"][0]["description"] = random.choice(TEXTS[1:])
             item["weather"] += random.choice([[], [], [None], [4, {"id": "5", "main": 6, "icon": "x"}]])
         if payload["list"] and random.random() < 0.3:
-            name, value = random.choice([("pop", "1"), ("pop", True), ("dt", 1.5), ("weather", []), ("weather", {})])
+            name, value = random.choice(
+                [("pop", "1"), ("pop", True), ("dt", 1.5), ("weather", []), ("weather", {})]
+            )
             random.choice(payload["list"])[name] = value
         body = json.dumps(payload, indent=random.choice([None, 1]), ensure_ascii=random.random() < 0.5)
         if feed == "daily" and random.random() < 0.6:

@@ -110,12 +110,26 @@ def response(response_id: int, body: object, **changes) -> dict:
 
 def probe(probe_id: int, probed_at: datetime, **changes) -> dict:
     """A successful probe of the three-hour feed."""
-    return {"probe_id": probe_id, "location_id": 1, "feed": "slot", "probed_at": probed_at, "status": 200} | changes
+    return {
+        "probe_id": probe_id,
+        "location_id": 1,
+        "feed": "slot",
+        "probed_at": probed_at,
+        "status": 200,
+        **changes,
+    }
 
 
 def location(location_id: int = 1, lat: float | None = 10.0, lon: float | None = 100.0, **changes) -> dict:
     """A listed place."""
-    return {"location_id": location_id, "country": "Norland", "lat": lat, "lon": lon, "utc_offset": UTC_OFFSET} | changes
+    return {
+        "location_id": location_id,
+        "country": "Norland",
+        "lat": lat,
+        "lon": lon,
+        "utc_offset": UTC_OFFSET,
+        **changes,
+    }
 
 
 def one_subscriber() -> dict[str, list[dict]]:

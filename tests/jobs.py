@@ -20,7 +20,16 @@ from skyledger.plans import (
 )
 
 JOBS = cli.jobs()
-SQL_MODULES = (fetching_sql, loading_sql, reporting_sql, digests_sql, maintenance_sql, monitoring_sql, verification_sql, weather_sql)
+SQL_MODULES = (
+    fetching_sql,
+    loading_sql,
+    reporting_sql,
+    digests_sql,
+    maintenance_sql,
+    monitoring_sql,
+    verification_sql,
+    weather_sql,
+)
 
 STATEMENTS = {
     name: getattr(module, name.upper())

@@ -12,7 +12,20 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, tmp_path, out_dir)
     data_dir = write_tables(tmp_path, forecast_history=history, **one_subscriber())
     saved = str(tmp_path / "saved")
 
-    cli.main(["today_detail", data_dir, "--day", "2024-01-21", "--user-name", "Ash", "--out-dir", out_dir, "--save", saved])
+    cli.main(
+        [
+            "today_detail",
+            data_dir,
+            "--day",
+            "2024-01-21",
+            "--user-name",
+            "Ash",
+            "--out-dir",
+            out_dir,
+            "--save",
+            saved,
+        ]
+    )
 
     assert rows(spark.read.parquet(saved), "user_id", "dates") == [(1, at("10:00", 21))]
 

@@ -10,7 +10,17 @@ from skyledger.operators.csv_records import parse_history_lines
 from skyledger.plans import loading, reporting
 from skyledger.schemas import HISTORY
 from skyledger.sources import csv_files
-from tests.builders import at, csv_line, forecast, frame, one_subscriber, response, settings, slot_payload, write_tables
+from tests.builders import (
+    at,
+    csv_line,
+    forecast,
+    frame,
+    one_subscriber,
+    response,
+    settings,
+    slot_payload,
+    write_tables,
+)
 from tests.comparing import rows
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -47,15 +57,19 @@ def test_every_short_mix_of_special_characters_reads_back(spark, out_dir, write,
 def test_result_csv_has_two_decimals_and_crlf_and_is_replaced_by_a_rerun(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path, forecast_history=[forecast()], **one_subscriber())
     reporting.today_detail(spark, data_dir, out_dir=out_dir)
-    newer = forecast(temperature=286.6, weather_description='a, "b"', humidity=None, retrieval_time=at("01:02:03"))
+    newer = forecast(
+        temperature=286.6, weather_description='a, "b"', humidity=None, retrieval_time=at("01:02:03")
+    )
     write_tables(tmp_path, forecast_history=[newer])
 
     reporting.today_detail(spark, data_dir, out_dir=out_dir)
 
-    assert [path.read_bytes() for path in exported_files(out_dir, "today_detail")] == [
-        b"user_id,location_id,temperature,weather_description,humidity,dates,retrieval_time\r\n"
-        b'1,1,286.60,"a, ""b""",,2024-01-20 07:00:00,2024-01-20 01:02:03\r\n'
-    ]
+    parts = [path.read_bytes().split(b"\r\n", 1) for path in exported_files(out_dir, "today_detail")]
+    headers, records = zip(*parts)
+    assert {*headers} == {
+        b"user_id,location_id,temperature,weather_description,humidity,dates,retrieval_time"
+    }
+    assert b"".join(records) == b'1,1,286.60,"a, ""b""",,2024-01-20 07:00:00,2024-01-20 01:02:03\r\n'
     inferred = csv_files.read_result_csv(spark, f"{out_dir}/exports/today_detail")
     assert rows(inferred, "user_id", "temperature") == [(1, 286.6)]
 
@@ -85,7 +99,9 @@ def test_single_user_export_is_in_time_order(spark, sample, out_dir):
 
 def test_ordered_export_follows_position_and_divides_a_flood_of_equal_rows(spark, tmp_path, out_dir):
     for hour in range(4):
-        write_tables(tmp_path, forecast_history=[forecast(dates=at(f"{6 * hour:02d}:00"))] + [forecast()] * 249)
+        write_tables(
+            tmp_path, forecast_history=[forecast(dates=at(f"{6 * hour:02d}:00"))] + [forecast()] * 249
+        )
 
     with settings(spark, UNCOALESCED | {"spark.sql.files.minPartitionNum": "4"}):
         reporting.ordered_result_export(spark, str(tmp_path), out_dir=out_dir)
@@ -93,7 +109,8 @@ def test_ordered_export_follows_position_and_divides_a_flood_of_equal_rows(spark
     records = exported_records(out_dir, "ordered_history")
     assert [int(record["position"]) for record in records] == list(range(1, 1001))
     assert records == sorted(records, key=lambda record: record["dates"])
-    assert max(len(path.read_bytes().splitlines()) for path in exported_files(out_dir, "ordered_history")) < 300
+    sizes = [len(path.read_bytes().splitlines()) for path in exported_files(out_dir, "ordered_history")]
+    assert max(sizes) < 300
 
 
 def test_each_faulty_line_is_named(spark):
@@ -137,7 +154,9 @@ def test_a_folder_of_files_loads_each_whole_or_not_at_all_and_only_once(spark, t
             history = loading.load_clean_csv(spark, data_dir, csv_dir=str(inbox), out_dir=out_dir)
 
     assert rows(history, "location_id") == [(1,)] * 30 + [(9,)]
-    [(path, line_no, fault)] = rows(spark.read.parquet(f"{out_dir}/quarantine/csv_files"), "file_path", "line_no", "fault")
+    [(path, line_no, fault)] = rows(
+        spark.read.parquet(f"{out_dir}/quarantine/csv_files"), "file_path", "line_no", "fault"
+    )
     assert (Path(path).name, line_no, fault) == ("faulty.csv", 27, "mistyped pop")
 
 

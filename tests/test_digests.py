@@ -48,7 +48,9 @@ def test_a_page_shows_current_values_in_their_own_places(spark, tmp_path):
 def test_messages_carry_their_locations_page_under_ids_that_never_change(spark, awkward):
     pages = dict(rows(digests.render_digests(spark, awkward), "location_id", "html"))
 
-    first, second = (rows(digests.build_outbox(spark, awkward), "message_id", "location_id", "html") for _ in range(2))
+    first, second = (
+        rows(digests.build_outbox(spark, awkward), "message_id", "location_id", "html") for _ in range(2)
+    )
 
     assert first == second
     assert len({message_id for message_id, _, _ in first}) == len(first)
@@ -58,7 +60,10 @@ def test_messages_carry_their_locations_page_under_ids_that_never_change(spark,
 def test_catching_up_replaces_only_the_days_asked_for(spark, tmp_path, out_dir):
     def history(temperature: float, fetched: int) -> list[dict]:
         retrieved = at("12:00", fetched)
-        return [forecast(dates=at("07:00", day), temperature=temperature, retrieval_time=retrieved) for day in (18, 19, 20)]
+        return [
+            forecast(dates=at("07:00", day), temperature=temperature, retrieval_time=retrieved)
+            for day in (18, 19, 20)
+        ]
 
     def mornings(first: int, last: int, **options) -> dict[int, str]:
         days = {"first_day": date(2024, 1, first), "last_day": date(2024, 1, last)}

@@ -15,7 +15,7 @@ from tests.comparing import rows, run_sql
 
 
 def revised_history(seed: int = 1) -> list[dict]:
-    """Twelve places fetched daily. Early forecasts run warm, and the stated chance of rain is twice too high."""
+    """Twelve places fetched daily. Early forecasts run warm, and rain is half as likely as stated."""
     random = Random(seed)
     history = []
     for place in range(12):
@@ -48,18 +48,23 @@ def test_quantiles_are_values_near_their_rank(request, spark, tables):
         assert row.p05 <= row.p50 <= row.p95 <= row.p99
         for name, quantile in sketches.QUANTILES.items():
             positions = range(bisect_left(values, row[name]) + 1, bisect_right(values, row[name]) + 1)
-            assert min(abs(position - quantile * len(values)) for position in positions) <= 0.002 * len(values) + 1
+            rank_error = min(abs(position - quantile * len(values)) for position in positions)
+            assert rank_error <= 0.002 * len(values) + 1
     assert not groups
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_reach_is_near_the_exact_count(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
-    exact = sorted(tuple(row.values()) for row in run_sql(weather_sql.EXACT_CONDITION_REACH, data_dir).to_pylist())
+    exact = sorted(
+        tuple(row.values()) for row in run_sql(weather_sql.EXACT_CONDITION_REACH, data_dir).to_pylist()
+    )
 
     estimated = rows(weather.approx_condition_reach(spark, data_dir))
 
-    assert estimated == [(group, period, pytest.approx(users, rel=0.05, abs=2)) for group, period, users in exact]
+    assert estimated == [
+        (group, period, pytest.approx(users, rel=0.05, abs=2)) for group, period, users in exact
+    ]
 
 
 def test_reach_counts_a_large_audience_once_across_places(spark):
@@ -97,7 +102,12 @@ def test_fewer_places_than_clusters_each_get_their_own(spark, tmp_path):
 MODELS = pytest.mark.parametrize(
     ("job", "baseline", "prediction", "outcome"),
     [
-        (learning.temperature_correction_model, learning_sql.TEMPERATURE_BASELINE, "predicted", "final_temperature"),
+        (
+            learning.temperature_correction_model,
+            learning_sql.TEMPERATURE_BASELINE,
+            "predicted",
+            "final_temperature",
+        ),
         (learning.rain_probability_model, learning_sql.RAIN_BASELINE, "probability", "wet"),
     ],
     ids=["temperature", "rain"],
@@ -114,16 +124,15 @@ def test_a_model_beats_its_baseline_on_held_out_days(spark, sample, job, baselin
 
 @MODELS
 def test_a_prediction_does_not_depend_on_its_own_outcome(spark, tmp_path, job, baseline, prediction, outcome):
-    history = revised_history()
-    other_outcomes = [
-        row | {"temperature": 200.0, "rain_3h": 9.0} if row["retrieval_time"].day == row["dates"].day >= 18 else row
-        for row in history
-    ]
+    def predictions(name: str, **final_values: float):
+        history = [
+            row | final_values if row["retrieval_time"].day == row["dates"].day >= 18 else row
+            for row in revised_history()
+        ]
+        data_dir = write_tables(tmp_path / name, forecast_history=history)
+        return job(spark, data_dir).orderBy("location_id", "dates", "retrieval_time").toArrow()
 
-    first, second = (
-        job(spark, write_tables(tmp_path / name, forecast_history=table)).orderBy("location_id", "dates", "retrieval_time").toArrow()
-        for name, table in [("first", history), ("second", other_outcomes)]
-    )
+    first, second = predictions("first"), predictions("second", temperature=200.0, rain_3h=9.0)
 
     assert first[outcome] != second[outcome]
     assert first[prediction].to_pylist() == pytest.approx(second[prediction].to_pylist())
@@ -140,7 +149,9 @@ def test_exactly_the_planted_faults_are_suspect(spark, tmp_path):
     history.append(forecast(location_id=404, temperature=None))
     places = [location(place, 10 + place / 100) for place in range(12)]
 
-    scores = learning.suspect_fetch_scores(spark, write_tables(tmp_path, forecast_history=history, locations=places))
+    scores = learning.suspect_fetch_scores(
+        spark, write_tables(tmp_path, forecast_history=history, locations=places)
+    )
 
     found = scores.collect()
     assert {(row.location_id, row.retrieval_time) for row in found if row.suspect} == set(shifts)

@@ -41,7 +41,8 @@ def test_only_ready_places_are_fetched_and_a_restart_repeats_no_success(spark, t
         outcomes = fetching.fetch_slot_feed(spark, data_dir, service=service, out_dir=out_dir)
         return rows(outcomes, "location_id", "outcome", "attempts", "status")
 
-    landed, skipped = [(1, "landed", 1, 200), (2, "landed", 3, 200)], [(4, "not_ready", 0, None), (5, "no_coordinates", 0, None)]
+    landed = [(1, "landed", 1, 200), (2, "landed", 3, 200)]
+    skipped = [(4, "not_ready", 0, None), (5, "no_coordinates", 0, None)]
     assert fetch() == [*landed, (3, "failed", 3, 500), *skipped]
     assert len(log.read_text().splitlines()) == 7
 
@@ -75,5 +76,6 @@ def test_what_a_fetch_lands_reaches_the_outbox_of_the_daily_run(spark, tmp_path,
     messages = digests.daily_digest_run(spark, data_dir, since=date(2024, 1, 20), out_dir=out_dir)
 
     assert rows(messages, "recipient", "headline", "days_shown") == [("ash@mail.example", "patchy cloud", 5)]
-    assert rows(Warehouse(spark, out_dir).outbox.read(), "message_id", "html") == rows(messages, "message_id", "html")
+    outbox = Warehouse(spark, out_dir).outbox.read()
+    assert rows(outbox, "message_id", "html") == rows(messages, "message_id", "html")
     assert {path.name for path in Path(out_dir, "exports").iterdir()} == {"today_detail", "five_day_outlook"}

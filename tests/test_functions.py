@@ -69,7 +69,9 @@ def test_local_time_ignores_the_session_zone_and_its_summer_time(spark, zone):
 
 def test_only_one_whole_json_value_parses(spark):
     valid = ["{}", ' \n{"a": [1]}\t', "null", '"text"', "7", '{"a": 1, "a": 2}']
-    invalid = ["", " ", "{} x", "{}{}", "{},{}", "{}]", "{},1]", "[{}", "{'a': 1}", "[NaN]", "[01]", "[1,]", None]
+    invalid = [
+        "", " ", "{} x", "{}{}", "{},{}", "{}]", "{},1]", "[{}", "{'a': 1}", "[NaN]", "[01]", "[1,]", None
+    ]
 
     accept_repeated_keys(spark)
     parses = evaluate(spark, lambda value: whole_json(value).isNotNull(), valid + invalid)
@@ -93,4 +95,6 @@ def test_strict_cast_coerces_nothing(spark):
 
     parsed = spark.createDataFrame(pa.table({"text": texts})).withColumn("json", whole_json(F.col("text")))
 
-    assert [tuple(row[0]) for row in parsed.select(strict_cast("json", schema)).collect()] == [*expected.values()]
+    assert [tuple(row[0]) for row in parsed.select(strict_cast("json", schema)).collect()] == [
+        *expected.values()
+    ]

@@ -1,14 +1,16 @@
 """Judging and flattening responses. The broken bodies are made up for these tests."""
 
 import json
+import os
 
 import pytest
 
 from skyledger.operators import payloads
-from skyledger.plans import loading
+from skyledger.plans import fetching, loading
 from skyledger.schemas import DAILY_FORECASTS, HISTORY
+from skyledger.sources.payload_files import read_payload_files
 from skyledger.sources.warehouse import Warehouse
-from tests.builders import at, daily_payload, forecast, frame, response, slot_payload, write_tables
+from tests.builders import at, daily_payload, epoch, forecast, frame, response, slot_payload, write_tables
 from tests.comparing import rows
 
 
@@ -75,7 +77,9 @@ def test_daily_payloads_give_the_same_rows_encoded_once_or_twice(spark):
     judged = payloads.judge_daily_responses(responses(spark, once, f"\n{twice} ", json.dumps(twice)))
 
     day = (1, at("11:00"), 295.5, 285.0, 70, 2.5, "soft rain", 1.0, at("00:30"))
-    assert rows(judged, "response_id", "verdict", "encodings") == [(0, "ok", 1), (1, "ok", 2), (2, "bad_json", None)]
+    assert rows(judged, "response_id", "verdict", "encodings") == [
+        (0, "ok", 1), (1, "ok", 2), (2, "bad_json", None)
+    ]
     assert rows(payloads.flatten_daily(judged), *DAILY_FORECASTS.names) == [day, day]
 
 
@@ -97,3 +101,27 @@ def test_rejected_responses_are_quarantined_once_and_verbatim(spark, tmp_path, o
 
     kept = rows(Warehouse(spark, out_dir).quarantine(feed).read(), "response_id", "verdict", "body")
     assert kept == [(2, "bad_json", broken["body"]), (3, "http_error", None)]
+
+
+def test_a_payload_file_is_stamped_with_its_own_time_unless_one_is_given(spark, tmp_path, empty):
+    saved = tmp_path / "daily.json"
+    saved.write_text(json.dumps(json.dumps(daily_payload(days=1), indent=2)) + "\n")
+    os.utime(saved, (0, epoch(at("15:58:41"))))
+
+    converted = loading.daily_json_to_clean_csv(spark, empty, json_dir=str(tmp_path))
+    stamped = read_payload_files(spark, str(saved), retrieved_at=at("09:00:00.5"))
+
+    assert rows(converted, "dates", "retrieval_time") == [(at("11:00"), at("15:58:41"))]
+    assert rows(stamped, "body", "retrieval_time") == [(saved.read_text(), at("09:00"))]
+
+
+def test_a_raw_archive_converts_only_the_wanted_feed(spark, tmp_path, out_dir, empty):
+    tables = {
+        "slot_responses": [response(1, slot_payload())], "daily_responses": [response(1, daily_payload())]
+    }
+    fetching.land_raw(spark, write_tables(tmp_path, **tables), out_dir=out_dir)
+
+    converted = loading.slot_json_to_clean_csv(spark, empty, json_dir=f"{out_dir}/raw", out_dir=out_dir)
+
+    assert converted.count() == 40
+    assert Warehouse(spark, out_dir).quarantine("slot").read().isEmpty()

@@ -16,7 +16,9 @@ METRES_PER_DEGREE = 6_371_000 * np.pi / 180
 
 def distances(these: list[dict], those: list[dict]) -> np.ndarray:
     """Haversine distances in whole metres between all pairs."""
-    (lat, lon), (to_lat, to_lon) = (np.radians([(p["lat"], p["lon"]) for p in side]).T for side in (these, those))
+    (lat, lon), (to_lat, to_lon) = (
+        np.radians([(p["lat"], p["lon"]) for p in side]).T for side in (these, those)
+    )
     along = np.sin((lat[:, None] - to_lat) / 2) ** 2
     across = np.cos(lat[:, None]) * np.cos(to_lat) * np.sin((lon[:, None] - to_lon) / 2) ** 2
     return np.rint(2 * 6_371_000 * np.arcsin(np.sqrt(np.minimum(along + across, 1)))).astype(int)
@@ -33,7 +35,7 @@ def least_connected(linked: np.ndarray) -> np.ndarray:
 
 
 def scatter(seed: int, *clouds: tuple[float, float, float, int]) -> list[dict]:
-    """Places numbered at random, in square clouds given as latitude, longitude, half width in metres and size."""
+    """Places numbered at random, in square clouds of (latitude, longitude, half width in metres, size)."""
     random = Random(seed)
     spots = []
     for lat, lon, metres, size in clouds:
@@ -68,7 +70,9 @@ def test_nearest_equals_brute_force_among_dense_and_tied_targets(spark):
     seekers = scatter(4, (0, 180, 90_000, 200), (90, 0, 90_000, 40), (20, 20, 50_000, 60), (-5, 5, 0, 2))
     apart = distances(seekers, targets)
 
-    nearest = proximity.nearest_within(frame(spark, "locations", seekers), frame(spark, "locations", targets), 50_000)
+    nearest = proximity.nearest_within(
+        frame(spark, "locations", seekers), frame(spark, "locations", targets), 50_000
+    )
 
     expected = zip(range(len(seekers)), apart.argmin(axis=1), apart.min(axis=1))
     assert rows(nearest) == [row for row in expected if row[2] <= 50_000]
@@ -92,7 +96,9 @@ def test_components_are_whole_when_each_task_sees_only_a_few_edges(spark):
     edge_rows = spark.createDataFrame(pa.table(list(np.transpose(edges)), ["node", "other"]))
 
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
-        labelled = rows(with_component(spark.range(400).toDF("node"), edge_rows, edges_per_chunk=10), "node", "component")
+        labelled = rows(
+            with_component(spark.range(400).toDF("node"), edge_rows, edges_per_chunk=10), "node", "component"
+        )
 
     first_member = {}
     found = [first_member.setdefault(component, node) for node, component in labelled]

@@ -61,7 +61,7 @@ def test_current_rows_are_reduced_before_their_one_shuffle_and_read_no_spare_mea
 
 
 def test_flattening_parses_each_body_once_and_shuffles_nothing(spark, sample, plan_of):
-    flat = payloads.flatten_slots(payloads.judge_slot_responses(Tables(spark, sample).responses("slot")))
+    flat = payloads.flatten_slots(payloads.judge_slot_responses(Tables(spark, sample).read("slot_responses")))
 
     plan = plan_of(flat.where("humidity > 50 AND location_id > 0"))
 
@@ -71,7 +71,11 @@ def test_flattening_parses_each_body_once_and_shuffles_nothing(spark, sample, pl
 
 def test_a_history_laid_out_by_date_is_pruned_and_gives_the_same_reports(spark, awkward, tmp_path, plan_of):
     plain = Tables(spark, awkward)
-    rewrite(revisions.with_forecast_date(plain.history), str(tmp_path / "forecast_history.parquet"), ["forecast_date"])
+    rewrite(
+        revisions.with_forecast_date(plain.history),
+        str(tmp_path / "forecast_history.parquet"),
+        ["forecast_date"],
+    )
     for name in ("locations", "user_detail", "user_location"):
         (tmp_path / f"{name}.parquet").symlink_to(plain.path(name))
 

@@ -24,7 +24,9 @@ def two_of_three_places(tmp_path) -> str:
         locations=[location(place) for place in fetches],
         user_detail=one_subscriber()["user_detail"],
         user_location=[{"user_id": 1, "location_id": place, "is_activated": 1} for place in (1, 2, 2)],
-        forecast_history=[forecast(location_id=place, retrieval_time=at(time)) for place, time in fetches.items()],
+        forecast_history=[
+            forecast(location_id=place, retrieval_time=at(time)) for place, time in fetches.items()
+        ],
     )
 
 
@@ -39,7 +41,8 @@ def test_the_single_user_rule_decides_newest_across_places(spark, two_of_three_p
 
 
 @pytest.mark.parametrize(
-    ("user_name", "country", "pairs"), [("Ash", "Norland", 2), ("ash", None, 0), (None, "Norland ", 0), ("", None, 0)]
+    ("user_name", "country", "pairs"),
+    [("Ash", "Norland", 2), ("ash", None, 0), (None, "Norland ", 0), ("", None, 0)],
 )
 def test_user_and_country_filters_match_exactly(spark, two_of_three_places, user_name, country, pairs):
     listing = reporting.active_subscriptions(spark, two_of_three_places, user_name=user_name, country=country)
@@ -63,7 +66,9 @@ def test_sharding_popular_places_changes_no_row(spark, sample, how):
     tables = Tables(spark, sample)
     plain = Audience.of(tables)
     sharded = replace(plain, subscribers_per_shard=5, shard_from_bytes=0)
-    per_location = tables.history.where("dates = TIMESTAMP_NTZ '2024-01-24 07:00:00'").select("location_id", "pop")
+    per_location = tables.history.where("dates = TIMESTAMP_NTZ '2024-01-24 07:00:00'").select(
+        "location_id", "pop"
+    )
 
     assert rows(sharded.fan_out(per_location, how=how)) == rows(plain.fan_out(per_location, how=how))
 
@@ -92,7 +97,11 @@ def test_published_documents_parse_back_to_the_current_forecasts(request, spark,
 
     published = reporting.publish_current_json(spark, data_dir, out_dir=out_dir).collect()
 
-    lines = [line for path in Path(out_dir).glob("exports/current_json/*.txt") for line in path.read_bytes().splitlines()]
+    lines = [
+        line
+        for path in Path(out_dir).glob("exports/current_json/*.txt")
+        for line in path.read_bytes().splitlines()
+    ]
     assert sorted(lines) == sorted(row.document.encode() for row in published)
     found = Counter()
     for row in published:

@@ -57,7 +57,9 @@ def test_a_second_writer_cannot_replace_a_published_file(spark, tmp_path):
 
 def test_the_database_returns_what_the_last_load_sent(spark, out_dir):
     texts = ["é" * 40_000, "", " padded ", None]
-    history = frame(spark, "forecast_history", [forecast(location_id=-(2**63), weather_main=text) for text in texts])
+    history = frame(
+        spark, "forecast_history", [forecast(location_id=-(2**63), weather_main=text) for text in texts]
+    )
     database = Database.embedded(spark, out_dir)
 
     for _ in range(2):
@@ -65,6 +67,7 @@ def test_the_database_returns_what_the_last_load_sent(spark, out_dir):
 
     assert database.read("history").dtypes == history.dtypes
     assert rows(database.read("history")) == rows(history)
+    assert rows(database.read("history", split_by="location_id", bounds=(0, 100))) == rows(history)
 
 
 def test_a_cluster_gets_neither_a_local_folder_nor_an_embedded_database():

@@ -9,7 +9,9 @@ def test_a_revision_can_raise_a_low_and_an_older_one_changes_nothing(spark, tmp_
     def after(day: int, temp_min: float, rain: float) -> list[tuple]:
         row = forecast(retrieval_time=at(day=day), temp_min=temp_min, rain_3h=rain)
         data_dir = write_tables(tmp_path, forecast_history=[row])
-        return rows(streams.stream_daily_low_high(spark, data_dir, out_dir=out_dir), "slots", "low_k", "rain_mm")
+        return rows(
+            streams.stream_daily_low_high(spark, data_dir, out_dir=out_dir), "slots", "low_k", "rain_mm"
+        )
 
     assert after(18, 270.0, 9.0) == [(1, 270.0, 9.0)]
     assert after(19, 280.0, 1.0) == [(1, 280.0, 1.0)]
@@ -18,7 +20,9 @@ def test_a_revision_can_raise_a_low_and_an_older_one_changes_nothing(spark, tmp_
 
 def test_a_late_probe_joins_two_sessions_across_midnight(spark, tmp_path, out_dir):
     def after(*probes: dict) -> list[tuple]:
-        sessions = streams.stream_probe_sessions(spark, write_tables(tmp_path, feed_probes=probes), out_dir=out_dir)
+        sessions = streams.stream_probe_sessions(
+            spark, write_tables(tmp_path, feed_probes=probes), out_dir=out_dir
+        )
         return rows(sessions, "first_probe", "probes", "wait_seconds")
 
     failed, succeeded = probe(1, at("23:55", 19), status=None), probe(2, at("00:05"))
