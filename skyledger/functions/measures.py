@@ -34,7 +34,7 @@ def possible(measure: str) -> Column:
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
-    """A value that is never null, limited to a range."""
+    """A value limited to a range. Null gives `high`, so rule it out first."""
     return F.greatest(F.least(value, F.lit(high)), F.lit(low))
 
 

@@ -1,74 +1,103 @@
-"""JSON parsing that tells a mistyped field from a good one.
+"""JSON parsing that tells a whole document from a broken one, and a mistyped field from a good one.
 
-`from_json` is too forgiving to validate with: it ignores text after the first value, reads any
-value into a string field and accepts "NaN" as a number. These expressions parse to VARIANT, which
-remembers the JSON type of every value, and then convert to an explicit schema.
+`from_json` alone cannot validate. It ignores whatever follows the first value, reads any value into
+a string field, and may lose good fields along with a mistyped one. The functions here take the
+name of a text column and close those gaps.
 """
 
-from pyspark.sql import Column, SparkSession
+import uuid
+from collections.abc import Collection
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+from skyledger.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, record
+
+# A text is parsed as the first element of an array whose second and last element holds this word.
+# No text can know the word, so it is found in that place only if the text is exactly one value.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
+_OPTIONS = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt'
+)"""
 
 # What `schema_of_variant` must say of a value for it to be read as each type. Objects, arrays and
 # nulls need no mention for doubles, because their cast gives null anyway.
 _ACCEPTED = {
-    T.IntegerType(): "= 'BIGINT'",
-    T.LongType(): "= 'BIGINT'",
-    T.DoubleType(): "NOT IN ('STRING', 'BOOLEAN')",
-    T.StringType(): "= 'STRING'",
+    INT: "= 'BIGINT'",
+    LONG: "= 'BIGINT'",
+    DOUBLE: "NOT IN ('STRING', 'BOOLEAN')",
+    STRING: "= 'STRING'",
 }
 
 
-def accept_repeated_keys(spark: SparkSession) -> None:
-    """Make the session's VARIANT parser keep the last of a repeated key rather than refuse valid JSON."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
+def is_json(text: str) -> Column:
+    """Whether all of the text is exactly one JSON value, of any shape."""
+    return F.expr(f"{_sealed(text)} IS NOT NULL")
 
-def whole_json(text: Column) -> Column:
-    """The VARIANT that `text` spells, or null unless all of it is exactly one JSON value.
 
-    Spark's parser stops at the end of the first value. To make it read on, the text is parsed as
-    the first element of an array whose second and last element must be the text's own hash.
-    """
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+def unquote(text: str) -> Column:
+    """The content of a text that is one JSON string; null if the text is no JSON."""
+    return F.expr(f"get({_sealed(text)}, 0)")
 
-    def unwrap(parts: Column) -> Column:
-        is_sealed = (F.array_size(parts) == 2) & (F.get(parts, 1).try_cast("string") == seal)
-        return F.when(is_sealed, F.get(parts, 0))
 
-    return F.transform(F.array(wrapped.try_cast("array<variant>")), unwrap)[0]
+def parse_object(text: str, schema: StructType) -> Column:
+    """A text that is one JSON object as `schema`; null for any other text.
 
+    Nothing is coerced: "60" and 60.0 are no integers, and 60 is no string. A value that is absent
+    or mistyped makes only its own field null.
 
-def strict_cast(variant: str, schema: T.StructType) -> Column:
-    """The named VARIANT column as `schema`, null wherever a value is absent or of another type.
-
-    Nothing is coerced: "60" and 60.0 are no integers, and 60 is no string. A mistyped value makes
-    only its own field null.
+    Most documents fit the schema and take the direct route. The others are parsed again as VARIANT,
+    which is several times slower but remembers the JSON type of every single value.
     """
-    skeleton = f"try_cast({variant} AS {_skeleton_type(schema)})"
-    return F.expr(f"transform(array({skeleton}), root -> {_checked('root', schema, 0)})[0]")
-
-
-def _skeleton_type(kind: T.DataType) -> str:
-    """`kind` with VARIANT in place of every plain value."""
-    if isinstance(kind, T.StructType):
-        fields = ", ".join(f"`{field.name}`: {_skeleton_type(field.dataType)}" for field in kind)
-        return f"STRUCT<{fields}>"
-    if isinstance(kind, T.ArrayType):
-        return f"ARRAY<{_skeleton_type(kind.elementType)}>"
-    return "VARIANT"
-
-
-def _checked(value: str, kind: T.DataType, depth: int) -> str:
-    """SQL that converts the skeleton at `value` to `kind`."""
-    if isinstance(kind, T.StructType):
-        fields = ", ".join(
-            f"'{field.name}', " + _checked(f"{value}.`{field.name}`", field.dataType, depth) for field in kind
+    parts = ArrayType(record(schema, **{_SEAL: BOOLEAN}))
+    direct = f"""from_json(
+        concat('{{"{_SEAL}": [', {text}, ', {{"{_SEAL}": true}}]}}'),
+        '{_SEAL} {_with_variants(parts, [STRING])}, corrupt STRING',
+        {_OPTIONS}
+    )"""
+    fits = f"read.corrupt IS NULL AND array_size(read.{_SEAL}) = 2 AND get(read.{_SEAL}, 1).{_SEAL}"
+    as_read = _checked(f"get(read.{_SEAL}, 0)", schema, [STRING])
+
+    variant = f"IF({_sealed(text)} IS NULL, NULL, try_parse_json({text}))"
+    loose = f"try_cast({variant} AS {_with_variants(schema, _ACCEPTED)})"
+    value_by_value = _let("loose", loose, _checked("loose", schema, _ACCEPTED))
+    return F.expr(_let("read", direct, f"IF({fits}, {as_read}, {value_by_value})"))
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that evaluates `value` once, however often `body` mentions it by `name`."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _sealed(text: str) -> str:
+    """SQL for the text's one value followed by the seal, or null."""
+    parts = f"""from_json(concat('[', {text}, ', "{_SEAL}"]'), 'ARRAY<STRING>', {_OPTIONS})"""
+    return _let("parts", parts, f"IF(array_size(parts) = 2 AND get(parts, 1) = '{_SEAL}', parts, NULL)")
+
+
+def _with_variants(kind: DataType, variants: Collection[DataType]) -> str:
+    """The SQL type of `kind` with VARIANT in place of the given plain types."""
+    if isinstance(kind, StructType):
+        fields = (f"`{field.name}`: {_with_variants(field.dataType, variants)}" for field in kind)
+        return f"STRUCT<{', '.join(fields)}>"
+    if isinstance(kind, ArrayType):
+        return f"ARRAY<{_with_variants(kind.elementType, variants)}>"
+    return "VARIANT" if kind in variants else kind.simpleString()
+
+
+def _checked(value: str, kind: DataType, variants: Collection[DataType]) -> str:
+    """SQL that converts a value of the type `_with_variants(kind, variants)` to `kind`."""
+    if isinstance(kind, StructType):
+        fields = (
+            f"{_checked(f'{value}.`{field.name}`', field.dataType, variants)} AS `{field.name}`"
+            for field in kind
         )
-        return f"IF({value} IS NULL, NULL, named_struct({fields}))"
-    if isinstance(kind, T.ArrayType):
-        item = f"item{depth}"
-        return f"transform({value}, {item} -> {_checked(item, kind.elementType, depth + 1)})"
+        return f"IF({value} IS NULL, NULL, struct({', '.join(fields)}))"
+    if isinstance(kind, ArrayType):
+        return f"transform({value}, item -> {_checked('item', kind.elementType, variants)})"
+    if kind not in variants:
+        return value
     cast = f"try_cast({value} AS {kind.simpleString()})"
     return f"IF(schema_of_variant({value}) {_ACCEPTED[kind]}, {cast}, NULL)"

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import lead_day
-from skyledger.functions.measures import clamp, is_possible, possible
+from skyledger.functions.measures import RANGES, clamp, is_possible, possible
 from skyledger.operators.revisions import distinct_revisions
 from skyledger.operators.summaries import on_the_globe
 from skyledger.operators.verification import HORIZON_DAYS, oldest_first
@@ -50,12 +50,14 @@ def _departures(history: DataFrame, locations: DataFrame) -> DataFrame:
 
     One earlier revision cannot say which of the two is wrong, so a possible temperature is compared
     with the nearer of two. The sound fetch that follows a faulty one is thus not blamed for the jump.
+    An impossible temperature needs no witness: failing all else, it is compared with its range.
     """
     revised = distinct_revisions(history, ["temperature"])
     temperature = F.col("temperature")
     last, before_last = (temperature - F.lag(possible("temperature"), n).over(oldest_first()) for n in (1, 2))
+    beyond_range = temperature - clamp(temperature, *RANGES["temperature"])
     from_earlier = (
-        F.when(~is_possible("temperature"), F.coalesce(last, before_last))
+        F.when(~is_possible("temperature"), F.coalesce(last, before_last, beyond_range))
         .when(F.abs(last) <= F.abs(before_last), last)
         .when(F.abs(last) > F.abs(before_last), before_last)
     )

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.clock import local_time
 from skyledger.functions.status import is_success
-from skyledger.functions.strict_json import accept_repeated_keys, strict_cast, whole_json
+from skyledger.functions.strict_json import parse_object, unquote
 from skyledger.schemas import (
     CITY_PAYLOAD,
     DAILY_PAYLOAD,
@@ -60,17 +60,15 @@ def parse_payloads(responses: DataFrame, schema: StructType, unwrap: bool = Fals
     With `unwrap`, a body may also be a JSON string that holds the object's text. `encodings` says
     which of the two a payload was, as 1 or 2.
     """
-    accept_repeated_keys(responses.sparkSession)
-    text, is_wrapped = F.when(is_success(), F.col("body")), F.lit(False)
+    text, is_wrapped = F.col("body"), F.lit(False)
     if unwrap:
-        is_wrapped = F.col("body").rlike(r'\A\s*"')
-        text = F.when(is_wrapped, whole_json(text).try_cast("string")).otherwise(text)
+        is_wrapped = text.rlike(r'\A\s*"')
+        text = F.when(is_wrapped, unquote("body")).otherwise(text)
     # Exploding a one-element array keeps the parse in one place. After a plain projection, the
     # optimizer would copy it into every later filter, once for each mention of `payload`.
     return (
-        responses.withColumn("text", text)
-        .withColumn("document", whole_json(F.col("text")))
-        .select(*responses.columns, F.explode(F.array(strict_cast("document", schema))).alias("payload"))
+        responses.withColumn("text", F.when(is_success(), text))
+        .select(*responses.columns, F.explode(F.array(parse_object("text", schema))).alias("payload"))
         .withColumn("encodings", F.when(F.col("payload").isNotNull(), is_wrapped.cast("int") + 1))
     )
 

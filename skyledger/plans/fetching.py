@@ -11,7 +11,7 @@ from skyledger import intake
 from skyledger.functions.clock import date_of
 from skyledger.functions.geo import has_coordinates
 from skyledger.functions.status import is_success
-from skyledger.functions.strict_json import accept_repeated_keys, whole_json
+from skyledger.functions.strict_json import is_json
 from skyledger.operators import probes
 from skyledger.plans import DEFAULT_DAY
 from skyledger.runtime import checkpoint
@@ -65,8 +65,7 @@ def fetch_slot_feed(
     An answer counts only if its body is valid JSON. Without a `service`, the day's recorded
     responses are replayed. Returns each location's outcome.
     """
-    accept_repeated_keys(spark)
-    is_usable = is_success() & whole_json(F.col("body")).isNotNull()
+    is_usable = is_success() & is_json("body")
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
     return _fetch(tables, warehouse, service, Request("slot"), is_usable, day, retries)
 

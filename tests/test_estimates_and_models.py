@@ -146,7 +146,7 @@ def test_exactly_the_planted_faults_are_suspect(spark, tmp_path):
         row | {"temperature": row["temperature"] + shifts.get((row["location_id"], row["retrieval_time"]), 0)}
         for row in revised_history()
     ]
-    history.append(forecast(location_id=404, temperature=None))
+    history += [forecast(location_id=404, temperature=None), forecast(location_id=405, temperature=17.0)]
     places = [location(place, 10 + place / 100) for place in range(12)]
 
     scores = learning.suspect_fetch_scores(
@@ -154,6 +154,7 @@ def test_exactly_the_planted_faults_are_suspect(spark, tmp_path):
     )
 
     found = scores.collect()
-    assert {(row.location_id, row.retrieval_time) for row in found if row.suspect} == set(shifts)
+    suspects = {(row.location_id, row.retrieval_time) for row in found if row.suspect}
+    assert suspects == {*shifts, (405, at("00:30"))}
     assert len(found) == len({(row["location_id"], row["retrieval_time"]) for row in history})
     assert 0.7 < np.median([row.score for row in found]) < 1.4

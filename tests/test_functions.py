@@ -1,15 +1,18 @@
 """Column expressions agree with plain Python on every value of their range."""
 
 import html
+import json
 import unicodedata
 from datetime import datetime
+from random import Random
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from skyledger.functions import clock, text, units
-from skyledger.functions.strict_json import accept_repeated_keys, strict_cast, whole_json
+from skyledger.functions.strict_json import is_json, parse_object, unquote
 from skyledger.schemas import DOUBLE, INT, LONG, STRING, record
 from tests.builders import settings
 
@@ -68,33 +71,57 @@ def test_local_time_ignores_the_session_zone_and_its_summer_time(spark, zone):
 
 
 def test_only_one_whole_json_value_parses(spark):
-    valid = ["{}", ' \n{"a": [1]}\t', "null", '"text"', "7", '{"a": 1, "a": 2}']
-    invalid = [
-        "", " ", "{} x", "{}{}", "{},{}", "{}]", "{},1]", "[{}", "{'a': 1}", "[NaN]", "[01]", "[1,]", None
-    ]
-
-    accept_repeated_keys(spark)
-    parses = evaluate(spark, lambda value: whole_json(value).isNotNull(), valid + invalid)
-
-    assert parses == [True] * len(valid) + [False] * len(invalid)
-
-
-def test_strict_cast_coerces_nothing(spark):
-    schema = record(i=INT, l=LONG, d=DOUBLE, s=STRING)
-    expected = {
-        "60": (60, 60, 60.0, None),
-        "60.0": (None, None, 60.0, None),
-        "6e1": (None, None, 60.0, None),
-        "3000000000": (None, 3000000000, 3e9, None),
-        "10000000000000000000": (None, None, 1e19, None),
-        '"60"': (None, None, None, "60"),
-        '"NaN"': (None, None, None, "NaN"),
-        **dict.fromkeys(["true", "null", "[60]", "{}"], (None,) * 4),
-    }
-    texts = ["{" + ", ".join(f'"{name}": {value}' for name in schema.names) + "}" for value in expected]
-
-    parsed = spark.createDataFrame(pa.table({"text": texts})).withColumn("json", whole_json(F.col("text")))
-
-    assert [tuple(row[0]) for row in parsed.select(strict_cast("json", schema)).collect()] == [
-        *expected.values()
-    ]
+    objects = ["{}", ' \n{"a": [1]}\t', '{"a": 1, "a": 2}']
+    other_values = ["null", '"text"', "7", "[{}]"]
+    unfinished = [None, "", " ", "[{}", '{"a": 1']
+    followed = ["{} x", "{}{}", "{},{}", "{}]", "{},1]", "{},{}]}", '{}],"x":[1']
+    misspelled = ["{'a': 1}", '{"b": NaN}', '{"b": 01}', '{"b": [1,]}', '{"b": "\t"}', '{"b": "\\x"}']
+    texts = objects + other_values + unfinished + followed + misspelled
+
+    valid = evaluate(spark, lambda _: is_json("value"), texts)
+    parsed = evaluate(spark, lambda _: parse_object("value", record(a=INT)), texts)
+
+    assert valid == [value in objects + other_values for value in texts]
+    assert parsed == [{"a": None}, {"a": None}, {"a": 2}] + [None] * (len(texts) - 3)
+
+
+def test_unquote_undoes_json_encoding(spark):
+    texts = ["", '{"a": "\\n"}', "é\n\U0001f326"]
+
+    assert evaluate(spark, lambda _: unquote("value"), [*map(json.dumps, texts), '"a" x']) == [*texts, None]
+
+
+def strictly(value: object, kind) -> object:
+    """What `parse_object` should make of a value that Python parsed."""
+    if isinstance(kind, StructType) and isinstance(value, dict):
+        return {field.name: strictly(value.get(field.name), field.dataType) for field in kind}
+    if isinstance(kind, ArrayType) and isinstance(value, list):
+        return [strictly(item, kind.elementType) for item in value]
+    if kind in (INT, LONG) and type(value) is int:
+        limit = 2**31 if kind == INT else 2**63
+        return value if -limit <= value < limit else None
+    if kind == DOUBLE and type(value) in (int, float):
+        return float(value)
+    return value if kind == STRING and isinstance(value, str) else None
+
+
+def test_a_mistyped_value_is_not_coerced_and_spoils_no_other(spark):
+    plain = record(i=INT, l=LONG, d=DOUBLE, s=STRING)
+    schema = record(record(items=ArrayType(record(plain, inner=plain))), plain)
+    oddities = [60, 60.0, 1e21, 2**31, 2**63, "60", "", "NaN", "Infinity", True, None, [], [60], {}, {"I": 1}]
+    random = Random(1)
+
+    def value_of(kind) -> object:
+        if random.random() < 0.04:
+            return random.choice(oddities)
+        if isinstance(kind, StructType):
+            return {field.name: value_of(field.dataType) for field in kind}
+        if isinstance(kind, ArrayType):
+            return [value_of(kind.elementType) for _ in range(2)]
+        return {DOUBLE: random.random(), STRING: "é"}.get(kind, -7)
+
+    documents = [value_of(schema) for _ in range(3000)]
+
+    parsed = evaluate(spark, lambda _: parse_object("value", schema), [*map(json.dumps, documents)])
+
+    assert parsed == [strictly(document, schema) for document in documents]
