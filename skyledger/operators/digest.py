@@ -73,11 +73,12 @@ def as_known_now(history: DataFrame, day: date) -> DataFrame:
 
 def as_known_then(history: DataFrame, days: Sequence[date]) -> DataFrame:
     """Each history row once for every `report_date` whose digest shows it and could have known it."""
-    is_shown = F.datediff(date_of("dates"), "report_date").between(0, OUTLOOK_DAYS - 1)
+    report_date = F.col("report_date")
     return (
         within_days(history, min(days), (max(days) - min(days)).days + OUTLOOK_DAYS)
-        .withColumn("report_date", F.explode(F.lit(list(days))))
-        .where(is_shown & (date_of("retrieval_time") <= F.col("report_date")))
+        .withColumn("days_ahead", F.explode(F.lit(list(range(OUTLOOK_DAYS)))))
+        .withColumn("report_date", F.date_sub(date_of("dates"), "days_ahead"))
+        .where(report_date.isin(list(days)) & (date_of("retrieval_time") <= report_date))
     )
 
 

@@ -59,7 +59,8 @@ def newest_across(history: DataFrame, chosen: DataFrame) -> DataFrame:
     in the same second comes in. `history` must be filtered to a report's handful of times, which
     is what bounds the broadcast.
     """
-    newest = revisions.newest_retrieval(history.join(chosen, "location_id", "left_semi"), ["dates"])
+    of_chosen = revisions.newest_retrieval(history).join(chosen, "location_id", "left_semi")
+    newest = revisions.newest_retrieval(of_chosen, ["dates"])
     return revisions.join_back_latest(history, F.broadcast(newest))
 
 
@@ -93,11 +94,8 @@ def outlook_display_units(report: DataFrame) -> DataFrame:
 def day_buckets(history: DataFrame, day: date) -> DataFrame:
     """One forecast for each three-hour `bucket` of the day, whatever hours a location's slots fall on."""
     bucketed = slot_times.within_days(history, day).withColumn("bucket", F.expr("int(hour(dates) div 3)"))
-    order = [
-        F.desc("retrieval_time"),
-        F.asc("dates"),
-        *revisions.descending(*revisions.deciding_measures(DAY_MEASURES)),
-    ]
+    tie_break = revisions.descending(*revisions.deciding_measures(DAY_MEASURES))
+    order = ["retrieval_time DESC", "dates", *tie_break]
     chosen = revisions.first_per_group(bucketed, ["location_id", "bucket"], order)
     return chosen.select("location_id", "bucket", *DAY_MEASURES, "dates", "retrieval_time")
 
@@ -139,8 +137,7 @@ def nest_outlook(history: DataFrame, day: date) -> DataFrame:
 
 def calendar_gaps(history: DataFrame, audience: Audience, day: date) -> DataFrame:
     """The digest times for which a subscribed location has no forecast."""
-    times = [*slot_times.day_times(day), *slot_times.outlook_times(day)]
-    filled = slot_times.at_times(history, times).select(*SLOT_KEY).distinct()
+    filled = slot_times.at_times(history, slot_times.digest_times(day)).select(*SLOT_KEY).distinct()
     return (
         slot_times.slot_calendar(audience.subscriber_counts(), day)
         .join(filled, list(SLOT_KEY), "left_anti")
@@ -163,7 +160,7 @@ def extended_outlook(history: DataFrame, daily: DataFrame, day: date, days: int)
         .withColumn("source", F.lit("daily"))
         .select(*columns)
     )
-    return revisions.first_per_group(from_slots.unionByName(from_days), DAY_KEY, [F.col("source") != "slot"])
+    return revisions.first_per_group(from_slots.unionByName(from_days), DAY_KEY, ["source = 'slot' DESC"])
 
 
 def user_day_overview(history: DataFrame, audience: Audience, day: date) -> DataFrame:

@@ -30,15 +30,15 @@ def precedence(measures: Sequence[str] = MEASURES) -> Column:
     return F.struct("retrieval_time", *deciding_measures(measures))
 
 
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first row of each group in the given order."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where("place = 1").drop("place")
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of each group, in an order given as the terms of an SQL ORDER BY."""
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{place} AS place").where("place = 1").drop("place")
 
 
-def descending(*names: str) -> list[Column]:
-    """A sort order with the greatest values first and nulls last."""
-    return [F.desc(name) for name in names]
+def descending(*names: str) -> list[str]:
+    """An order with the greatest values first and nulls last."""
+    return [f"{name} DESC NULLS LAST" for name in names]
 
 
 def with_forecast_date(rows: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def current_forecasts(
 ) -> DataFrame:
     """The current row of each slot: its keys, `measures` and `retrieval_time`."""
     order = descending("retrieval_time", *deciding_measures(measures))
-    return first_per_group(history, keys, order).select(*keys, *measures, "retrieval_time")
+    return first_per_group(history, keys, order).selectExpr(*keys, *measures, "retrieval_time")
 
 
 def distinct_revisions(history: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:

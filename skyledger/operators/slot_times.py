@@ -29,6 +29,11 @@ def outlook_times(day: date, days: int = OUTLOOK_DAYS, hour: int = OUTLOOK_HOUR)
     return [datetime.combine(day + timedelta(offset), time(hour)) for offset in range(days)]
 
 
+def digest_times(day: date) -> list[datetime]:
+    """The twelve times that either report shows."""
+    return sorted({*day_times(day), *outlook_times(day)})
+
+
 def from_day(history: DataFrame, day: date) -> DataFrame:
     """Rows forecast for `day` or later. A history laid out by date is pruned by partition."""
     if "forecast_date" in history.columns:
@@ -76,6 +81,6 @@ def slot_calendar(rows: DataFrame, day: date) -> DataFrame:
             F.lit(moment in today).alias("in_today"),
             F.lit(moment in outlook).alias("in_outlook"),
         )
-        for moment in sorted({*today, *outlook})
+        for moment in digest_times(day)
     ]
     return rows.select("*", F.inline(F.array(entries)))

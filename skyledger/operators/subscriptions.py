@@ -70,6 +70,10 @@ class Audience:
         """The active pairs that can be mailed, with the trimmed address as `recipient`."""
         return self.pairs("email").selectExpr(*PAIR_KEY, "trim(email) AS recipient").where("recipient != ''")
 
+    def followed_locations(self) -> DataFrame:
+        """The `location_id` of each location that has an active pair."""
+        return self.pairs().select("location_id").distinct()
+
     def subscriber_counts(self) -> DataFrame:
         """The number of `subscribers` of each location that has any."""
         return self.pairs().groupBy("location_id").agg(F.count("*").alias("subscribers"))

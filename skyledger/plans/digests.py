@@ -59,16 +59,14 @@ def daily_digest_run(
     history = warehouse.history(tables.history)
     intake.ingest(warehouse.raw.read().where((F.col("feed") == "slot") & is_due), history, warehouse)
 
-    # Both reports and the pages draw on these rows, so the history is read for them only once.
-    newest = checkpoint(
-        revisions.latest_forecasts(slot_times.within_days(history.read(), day, slot_times.OUTLOOK_DAYS))
-    )
-    audience = Audience.of(tables)
+    audience, known = Audience.of(tables), history.read()
+    # Both reports draw on these rows, so the history is read for them only once.
+    newest = checkpoint(revisions.latest_forecasts(slot_times.at_times(known, slot_times.digest_times(day))))
     today, outlook = slot_times.filter_day_slots(newest, day), slot_times.filter_outlook_slots(newest, day)
     warehouse.export("today_detail", reports.for_subscribers(today, reports.DAY_MEASURES, audience))
     warehouse.export("five_day_outlook", reports.for_subscribers(outlook, reports.OUTLOOK_MEASURES, audience))
 
-    pages = checkpoint(digest.render_digests(digest.as_known_now(newest, day)).drop("report_date"))
+    pages = checkpoint(digest.render_digests(digest.as_known_now(known, day)).drop("report_date"))
     envelopes = digest.envelopes(audience.recipients(), day)
     _post(envelopes, pages, audience, warehouse, day)
     return audience.fan_out(pages, envelopes).selectExpr(

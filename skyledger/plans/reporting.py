@@ -39,8 +39,8 @@ def today_detail(
 ) -> DataFrame:
     """Export every subscriber's newest forecasts for the eight times of `day`, ties included."""
     tables = Tables(spark, data_dir)
-    newest = revisions.latest_forecasts(filter_day_slots(tables.history, day))
-    report = reports.for_subscribers(newest, DAY_MEASURES, Audience.of(tables).matching(user_name, country))
+    history = filter_day_slots(tables.history, day)
+    report = _subscriber_report(history, DAY_MEASURES, Audience.of(tables), user_name, country)
     return Warehouse(spark, out_dir).export("today_detail", report)
 
 
@@ -55,9 +55,8 @@ def five_day_outlook(
 ) -> DataFrame:
     """Export every subscriber's newest 07:00 forecasts for `day` and the four days after, ties included."""
     tables = Tables(spark, data_dir)
-    newest = revisions.latest_forecasts(filter_outlook_slots(tables.history, day))
-    audience = Audience.of(tables).matching(user_name, country)
-    report = reports.for_subscribers(newest, OUTLOOK_MEASURES, audience)
+    history = filter_outlook_slots(tables.history, day)
+    report = _subscriber_report(history, OUTLOOK_MEASURES, Audience.of(tables), user_name, country)
     return Warehouse(spark, out_dir).export("five_day_outlook", report)
 
 
@@ -178,9 +177,22 @@ def publish_current_json(
     return documents
 
 
+def _subscriber_report(
+    history: DataFrame,
+    measures: Sequence[str],
+    audience: Audience,
+    user_name: str | None,
+    country: str | None,
+) -> DataFrame:
+    if user_name is not None or country is not None:
+        audience = audience.matching(user_name, country)
+        history = history.join(broadcast_if_few(audience.followed_locations()), "location_id", "left_semi")
+    return reports.for_subscribers(revisions.latest_forecasts(history), measures, audience)
+
+
 def _single_user_report(history: DataFrame, measures: Sequence[str], audience: Audience) -> DataFrame:
-    chosen = audience.pairs().select("location_id").distinct()
-    return reports.order_results(project_results(reports.newest_across(history, chosen), measures))
+    newest = reports.newest_across(history, audience.followed_locations())
+    return reports.order_results(project_results(newest, measures))
 
 
 def _current_report(history: DataFrame, measures: Sequence[str], audience: Audience) -> DataFrame:

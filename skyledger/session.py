@@ -4,6 +4,10 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Every re-plan renders the plan as text, whether or not anything shows it.
+    "spark.sql.ui.explainMode": "simple",
+    # One micro-batch or daily run compiles more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

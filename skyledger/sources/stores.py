@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.schemas import TIME
 from skyledger.sources import files
 
 Reduce = Callable[[DataFrame], DataFrame]
@@ -76,7 +75,7 @@ class AppendTable:
         """The rows in the folder itself."""
         if not files.exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
-        return self.spark.read.load(self.path, self.format, self.schema).select(self.schema.names)
+        return self.spark.read.load(self.path, self.format, self.schema).selectExpr(self.schema.names)
 
     def read(self) -> DataFrame:
         """All rows, those of `base` included."""
@@ -86,7 +85,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add all of `rows`, whatever is stored."""
-        rows = rows.select(self.schema.names)
+        rows = rows.selectExpr(self.schema.names)
         if self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.save(self.path, self.format, "append", list(self.partition_by))
@@ -95,12 +94,12 @@ class AppendTable:
         """Add one row for each key of `rows` that is not stored yet.
 
         `one_per_key` turns `rows` into one row for each key; without it, rows that share a key are
-        taken to be copies. Only the partitions and times that `rows` span are searched. Finding
-        that span reads `rows` a second time, so cache whatever is costly about them.
+        taken to be copies. Only the partitions and retrieval times that `rows` span are searched.
+        Finding that span reads `rows` a second time, so cache whatever is costly about them.
         """
         new = one_per_key(rows) if one_per_key else rows.dropDuplicates(list(self.key))
         if self.base is not None or files.exists(self.spark, self.path):
-            times = [name for name in self.key if self.schema[name].dataType == TIME]
+            times = ["retrieval_time"] if "retrieval_time" in self.schema.names else []
             new = self.unseen(new, spanned_by(rows, [*self.partition_by, *times]))
         self.append(new)
 
@@ -152,7 +151,7 @@ class SnapshotTable:
     def replace(self, rows: DataFrame, days: Iterable[date] = (), batch_id: int | None = None) -> None:
         """Make `rows` the whole content of their days. Any of `days` without rows becomes empty."""
         version, folder = self._version(), uuid.uuid4().hex
-        by_day = rows.select(*self.schema.names, F.col(self.day_column).alias("day"))
+        by_day = rows.selectExpr(*self.schema.names, f"{self.day_column} AS day")
         if self.rebalance:
             by_day = by_day.hint("rebalance", "day")
         by_day.write.partitionBy("day").parquet(f"{self.path}/data/{folder}")
@@ -168,7 +167,7 @@ class SnapshotTable:
         self, rows: DataFrame, days: Sequence[date], combine: Reduce, batch_id: int | None = None
     ) -> None:
         """Rewrite `days` as `combine` of their stored rows and `rows`, which must all fall on them."""
-        self.replace(combine(self.read(days).unionByName(rows.select(self.schema.names))), days, batch_id)
+        self.replace(combine(self.read(days).unionByName(rows.selectExpr(self.schema.names))), days, batch_id)
 
     def superseded(self) -> list[str]:
         """Folders that the newest version no longer uses, for a retention job to clear."""

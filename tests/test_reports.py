@@ -45,9 +45,8 @@ def test_the_single_user_rule_decides_newest_across_places(spark, two_of_three_p
     [("Ash", "Norland", 2), ("ash", None, 0), (None, "Norland ", 0), ("", None, 0)],
 )
 def test_user_and_country_filters_match_exactly(spark, two_of_three_places, user_name, country, pairs):
-    listing = reporting.active_subscriptions(spark, two_of_three_places, user_name=user_name, country=country)
-
-    assert listing.count() == pairs
+    for job in (reporting.active_subscriptions, reporting.today_detail):
+        assert job(spark, two_of_three_places, user_name=user_name, country=country).count() == pairs
 
 
 def test_a_report_keeps_ties_and_only_the_exact_times_of_its_day(spark, tmp_path):
