@@ -12,7 +12,7 @@ from skyledger.operators.reports import DAY_MEASURES, OUTLOOK_MEASURES, project_
 from skyledger.operators.slot_times import filter_day_slots, filter_outlook_slots
 from skyledger.operators.subscriptions import Audience
 from skyledger.plans import DEFAULT_DAY
-from skyledger.runtime import checkpoint
+from skyledger.runtime import broadcast_if_few, checkpoint
 from skyledger.sources.tables import Tables
 from skyledger.sources.warehouse import Warehouse
 
