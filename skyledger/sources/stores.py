@@ -88,7 +88,10 @@ class AppendTable:
         rows = rows.selectExpr(self.schema.names)
         if self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.save(self.path, self.format, "append", list(self.partition_by))
+        # Hadoop publishes all finished tasks that it finds under the write's attempt number. With the
+        # default number, that would include the leftovers of an earlier write that was killed.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+        writer.save(self.path, self.format, "append", list(self.partition_by))
 
     def append_new(self, rows: DataFrame, one_per_key: Reduce | None = None) -> None:
         """Add one row for each key of `rows` that is not stored yet.
@@ -170,7 +173,7 @@ class SnapshotTable:
         self.replace(combine(self.read(days).unionByName(rows.selectExpr(self.schema.names))), days, batch_id)
 
     def superseded(self) -> list[str]:
-        """Folders that the newest version no longer uses, for a retention job to clear."""
+        """Folders that the newest version no longer uses, for a retention job to clear between updates."""
         folders = self._version()["folders"]
         return [
             f"{self.path}/data/{folder}/day={day}"

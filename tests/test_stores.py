@@ -27,6 +27,19 @@ def test_a_history_keeps_replays_only_when_asked_to(spark, out_dir):
     assert rows(history.read(), "humidity") == [(1,), (2,), (3,), (4,), (4,)]
 
 
+def test_the_finished_tasks_of_a_killed_append_are_not_published_by_the_next(spark, out_dir):
+    history = Warehouse(spark, out_dir).history()
+    batch = frame(spark, "forecast_history", [forecast()])
+    # Where Hadoop leaves a task's files if the process dies before the whole write is committed.
+    batch.write.parquet(
+        f"{history.path}/_temporary/0/task_202401200000_0001_m_000000/forecast_date=2024-01-20"
+    )
+
+    intake.append_history(batch, history)
+
+    assert history.read().count() == 1
+
+
 def test_a_snapshot_update_touches_only_its_days_and_disturbs_no_reader(spark, out_dir):
     def days(humidity: int, *numbers: int):
         forecasts = [forecast(dates=at(day=number), humidity=humidity) for number in numbers]
