@@ -7,20 +7,16 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, date_of, seconds_between
 from skyledger.functions.measures import RANGES
+from skyledger.operators.copies import count_copies
 from skyledger.operators.sequences import in_blocks
 from skyledger.runtime import broadcast_if_few
 from skyledger.schemas import FETCH_KEY, HISTORY, REVISION_KEY, SLOTS_PER_FETCH
 
 
-def count_copies(history: DataFrame) -> DataFrame:
-    """Each distinct history row once, with the number of its `copies`."""
-    return history.groupBy(HISTORY.names).agg(F.count("*").alias("copies"))
-
-
 def audit_fetches(history: DataFrame) -> DataFrame:
     """For each fetch, its repeated rows, its contradicted slots and the `shape` of what arrived."""
     fetches = (
-        count_copies(history)
+        count_copies(history.select(HISTORY.names))
         .groupBy(*REVISION_KEY)
         .agg(F.sum("copies").alias("copies"), F.count("*").alias("variants"))
         .groupBy(*FETCH_KEY)

@@ -6,8 +6,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.runtime import checkpoint
+from skyledger.runtime import checkpoint, is_small, task_count
 
+# Part files are numbered with five digits; any more of them would no longer sort by name.
+MOST_RANGES = 100_000
 # `monotonically_increasing_id` counts a partition's rows in its low bits and names the partition above.
 _ROW_BITS = 33
 
@@ -19,9 +21,11 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     are collected, to shift those numbers. The input split is a last sort key, so that a flood of
     equal rows is divided among ranges too. The result keeps the order when it is written.
     """
+    tasks = min(task_count(rows.sparkSession, is_small(rows)), MOST_RANGES)
     ranges = checkpoint(
         rows.withColumn("split", F.spark_partition_id())
-        .orderBy(*order, "split")
+        .repartitionByRange(tasks, *order, "split")
+        .sortWithinPartitions(*order)
         .select(*rows.columns, F.monotonically_increasing_id().alias("row_id"))
     )
     range_no = F.shiftright("row_id", _ROW_BITS).cast("int")

@@ -11,6 +11,7 @@ from skyledger.functions.measures import hundredths, possible
 from skyledger.functions.text import display_description
 from skyledger.functions.units import to_celsius, to_kilometres, to_percent
 from skyledger.operators import revisions, slot_times
+from skyledger.operators.copies import repeat_copies
 from skyledger.operators.revisions import current_forecasts
 from skyledger.operators.slot_times import DAY_HOURS, OUTLOOK_DAYS
 from skyledger.operators.subscriptions import Audience
@@ -46,9 +47,13 @@ def order_results(report: DataFrame) -> DataFrame:
     return report.orderBy("dates", F.desc("retrieval_time"), "location_id")
 
 
-def for_subscribers(forecasts: DataFrame, measures: Sequence[str], audience: Audience) -> DataFrame:
-    """A report for every active pair, arranged so that each pair's rows are written together in order."""
-    return audience.fan_out(project_results(forecasts, measures)).sortWithinPartitions(*PAIR_KEY, "dates")
+def for_subscribers(history: DataFrame, measures: Sequence[str], audience: Audience) -> DataFrame:
+    """The newest rows of each slot, ties included, for every active pair.
+
+    Each pair's rows are written together and in time order. Repeats travel as a count until then.
+    """
+    newest = revisions.latest_with_copies(project_results(history, measures))
+    return repeat_copies(audience.fan_out(newest).sortWithinPartitions(*PAIR_KEY, "dates"))
 
 
 def newest_across(history: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import date_of
+from skyledger.operators.copies import count_copies
 from skyledger.schemas import DAY_KEY, MEASURES, REVISION_KEY, SLOT_KEY
 
 
@@ -77,13 +78,18 @@ def join_back_latest(history: DataFrame, newest: DataFrame) -> DataFrame:
 
 
 def latest_forecasts(history: DataFrame) -> DataFrame:
-    """Every row that has its slot's greatest retrieval time, ties and repeats included, in one scan.
+    """Every row that has its slot's greatest retrieval time, ties and repeats included.
 
-    The ties of a slot meet in one task, which suits a report that keeps them together anyway.
-    Elsewhere use `join_back_latest` with `newest_retrieval`, which adaptive execution can split.
+    The repeats of a slot are unbounded. A ranking window would gather them in one task, whereas
+    adaptive execution can split this join.
     """
+    return join_back_latest(history, newest_retrieval(history))
+
+
+def latest_with_copies(history: DataFrame) -> DataFrame:
+    """The distinct rows of `latest_forecasts` with their number of `copies`, in a single scan."""
     rank = F.rank().over(Window.partitionBy(*SLOT_KEY).orderBy(F.desc("retrieval_time")))
-    return history.withColumn("rank", rank).where("rank = 1").drop("rank")
+    return count_copies(history).withColumn("rank", rank).where("rank = 1").drop("rank")
 
 
 def upsert(rows: DataFrame) -> DataFrame:

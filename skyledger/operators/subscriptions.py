@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.runtime import estimated_bytes
+from skyledger.runtime import estimated_bytes, task_count
 from skyledger.schemas import PAIR_KEY
 from skyledger.sources.tables import Tables
 
@@ -90,10 +90,10 @@ class Audience:
         """
         pairs = self.pairs() if pairs is None else pairs
         columns = [*pairs.columns, *per_location.drop("location_id").columns]
-        spark = pairs.sparkSession
-        tasks, keys = spark.sparkContext.defaultParallelism, ["location_id"]
-        if estimated_bytes(self.subscriptions) >= self.shard_from_bytes:
-            tasks, keys = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), [*keys, "shard"]
+        small = estimated_bytes(self.subscriptions) < self.shard_from_bytes
+        tasks, keys = task_count(pairs.sparkSession, small), ["location_id"]
+        if not small:
+            keys.append("shard")
             popular = F.broadcast(self._popular_locations())
             shards = F.least(F.coalesce("shards", F.lit(1)), F.lit(MOST_SHARDS_PER_TASK * tasks))
             pairs = pairs.join(popular, "location_id", "left").select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import intake
-from skyledger.operators import digest, reports, revisions, slot_times
+from skyledger.operators import digest, reports, slot_times
 from skyledger.operators.subscriptions import Audience
 from skyledger.plans import DEFAULT_DAY
 from skyledger.runtime import checkpoint
@@ -60,9 +60,7 @@ def daily_digest_run(
     intake.ingest(warehouse.raw.read().where((F.col("feed") == "slot") & is_due), history, warehouse)
 
     audience, known = Audience.of(tables), history.read()
-    # Both reports draw on these rows, so the history is read for them only once.
-    newest = checkpoint(revisions.latest_forecasts(slot_times.at_times(known, slot_times.digest_times(day))))
-    today, outlook = slot_times.filter_day_slots(newest, day), slot_times.filter_outlook_slots(newest, day)
+    today, outlook = slot_times.filter_day_slots(known, day), slot_times.filter_outlook_slots(known, day)
     warehouse.export("today_detail", reports.for_subscribers(today, reports.DAY_MEASURES, audience))
     warehouse.export("five_day_outlook", reports.for_subscribers(outlook, reports.OUTLOOK_MEASURES, audience))
 

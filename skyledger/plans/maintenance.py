@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from skyledger import intake
 from skyledger.functions.clock import date_of
-from skyledger.operators import audits, payloads, revisions, slot_times
+from skyledger.operators import payloads, revisions, slot_times
+from skyledger.operators.copies import count_copies
 from skyledger.operators.revisions import current_forecasts, with_forecast_date
 from skyledger.plans import DEFAULT_DAY
 from skyledger.runtime import new_run_folder
@@ -21,8 +22,7 @@ _MERGED = record(HISTORY, change=STRING, forecast_date=DATE)
 
 def latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest revision of every slot of the whole history, ties and repeats included."""
-    history = Tables(spark, data_dir).history.select(HISTORY.names)
-    return revisions.join_back_latest(history, revisions.newest_retrieval(history))
+    return revisions.latest_forecasts(Tables(spark, data_dir).history.select(HISTORY.names))
 
 
 def merge_current_forecasts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def merge_current_forecasts(spark: SparkSession, data_dir: str, *, out_dir: str
 
 def compact_history(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Rewrite the history by forecast date with each distinct row once, counting its `copies`."""
-    compacted = with_forecast_date(audits.count_copies(Tables(spark, data_dir).history))
+    compacted = with_forecast_date(count_copies(Tables(spark, data_dir).history.select(HISTORY.names)))
     folder = Warehouse(spark, out_dir).path("compacted_history")
     stored = rewrite(compacted, folder, ["forecast_date"], sort_by=REVISION_KEY)
     return stored.select(*HISTORY.names, "forecast_date", "copies")

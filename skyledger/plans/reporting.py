@@ -187,7 +187,7 @@ def _subscriber_report(
     if user_name is not None or country is not None:
         audience = audience.matching(user_name, country)
         history = history.join(broadcast_if_few(audience.followed_locations()), "location_id", "left_semi")
-    return reports.for_subscribers(revisions.latest_forecasts(history), measures, audience)
+    return reports.for_subscribers(history, measures, audience)
 
 
 def _single_user_report(history: DataFrame, measures: Sequence[str], audience: Audience) -> DataFrame:

@@ -68,11 +68,22 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def task_count(spark: SparkSession, small: bool) -> int:
+    """A fixed number of tasks, for a stage whose shuffled bytes understate its work."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if small else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether one task for each core is enough for `rows`."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return estimated_bytes(rows) < cores * SMALL_INPUT_BYTES_PER_CORE
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work on each row.
 
     A few megabytes of compressed JSON make one scan task but many seconds of parsing. Large inputs
     have enough tasks already and are returned as they are, without a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * SMALL_INPUT_BYTES_PER_CORE else rows
+    return rows.repartition(task_count(rows.sparkSession, small=True)) if is_small(rows) else rows

@@ -21,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.default.parallelism": "8",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -103,7 +103,7 @@ def test_ordered_export_follows_position_and_divides_a_flood_of_equal_rows(spark
             tmp_path, forecast_history=[forecast(dates=at(f"{6 * hour:02d}:00"))] + [forecast()] * 249
         )
 
-    with settings(spark, UNCOALESCED | {"spark.sql.files.minPartitionNum": "4"}):
+    with settings(spark, {"spark.sql.files.minPartitionNum": "4"}):
         reporting.ordered_result_export(spark, str(tmp_path), out_dir=out_dir)
 
     records = exported_records(out_dir, "ordered_history")

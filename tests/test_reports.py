@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from skyledger.operators.copies import COPIES_PER_ARRAY, count_copies, repeat_copies
 from skyledger.operators.subscriptions import Audience
 from skyledger.plans import reporting, reporting_sql
 from skyledger.sources.tables import Tables
@@ -60,6 +61,13 @@ def test_a_report_keeps_ties_and_only_the_exact_times_of_its_day(spark, tmp_path
     assert rows(report, "dates", "retrieval_time") == [(at("07:00", 21), at("00:30"))] * 2
 
 
+def test_counted_copies_are_restored_exactly_across_array_boundaries(spark):
+    counts = [1, COPIES_PER_ARRAY, COPIES_PER_ARRAY + 1, 3 * COPIES_PER_ARRAY - 1]
+    counted = spark.createDataFrame(list(enumerate(counts)), "id long, copies long")
+
+    assert rows(count_copies(repeat_copies(counted))) == list(enumerate(counts))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_sharding_popular_places_changes_no_row(spark, sample, how):
     tables = Tables(spark, sample)
