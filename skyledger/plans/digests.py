@@ -56,7 +56,7 @@ def daily_digest_run(
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
     is_due = F.col("retrieval_date") >= since if since else F.lit(True)
     intake.land(intake.with_retrieval_date(tables.responses("slot")).where(is_due), "slot", warehouse)
-    history = warehouse.history(tables.history)
+    history = warehouse.history(tables)
     intake.ingest(warehouse.raw.read().where((F.col("feed") == "slot") & is_due), history, warehouse)
 
     audience, known = Audience.of(tables), history.read()

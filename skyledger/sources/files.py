@@ -16,10 +16,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether an existing path is a folder rather than a file."""
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a glob pattern."""
+    system, target = _locate(spark, pattern)
+    return bool(system.globStatus(target))
+
+
+def is_same(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths name the same place once they are made absolute."""
+    one, two = (
+        system.makeQualified(target) for system, target in (_locate(spark, path), _locate(spark, other))
+    )
+    return one.equals(two)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, rather than a folder or nothing, is there."""
     system, target = _locate(spark, path)
-    return system.getFileStatus(target).isDirectory()
+    return system.exists(target) and system.getFileStatus(target).isFile()
 
 
 def file_count(spark: SparkSession, folder: str) -> int:

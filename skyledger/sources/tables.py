@@ -13,7 +13,7 @@ from skyledger.schemas import FEEDS, TABLES
 class Tables:
     """A folder that holds each table as `<name>.parquet`, either one file or a folder of files.
 
-    Tables are read with their declared schema and are never written to.
+    Tables are read with their declared schema, so no job starts by inferring one.
     """
 
     spark: SparkSession

@@ -6,8 +6,9 @@ from pyspark.sql.types import StructType
 from skyledger.functions.clock import date_of
 from skyledger.runtime import new_run_folder
 from skyledger.schemas import DATE, HISTORY, LONG, RESPONSES, REVISION_KEY, STRING, record
-from skyledger.sources import csv_files
+from skyledger.sources import csv_files, files
 from skyledger.sources.stores import AppendTable, SnapshotTable
+from skyledger.sources.tables import Tables
 
 RAW_RESPONSES = record(RESPONSES, feed=STRING, retrieval_date=DATE)
 QUARANTINED_RESPONSES = record(RESPONSES, verdict=STRING, retrieval_date=DATE)
@@ -62,17 +63,26 @@ class Warehouse:
         """An updatable table, laid out by the date that is the last column of `schema`."""
         return SnapshotTable(self.spark, self.path(name), schema, schema.names[-1], **options)
 
-    def history(self, base: DataFrame | None = None, origin: StructType | None = None) -> AppendTable:
-        """The forecast history: the rows of `base`, then whatever was loaded into this warehouse.
+    def history(self, inputs: Tables | None = None, origin: StructType | None = None) -> AppendTable:
+        """The forecast history: that of `inputs`, then whatever was loaded into this warehouse.
+
+        If the warehouse is the input folder itself, the two are one table and every job sees a load.
 
         A loader that must keep repeated forecasts names `origin` columns, such as file and line.
         They are stored beside the forecast and identify a row in place of its slot and revision.
         """
-        if base is not None and "forecast_date" not in base.columns:
-            base = base.withColumn("forecast_date", date_of("dates"))
+        spark, path = self.spark, Tables(self.spark, self.folder).path("forecast_history")
+        if files.is_file(spark, path) or files.any_match(spark, f"{path}/*.parquet"):
+            raise ValueError(f"{path} must be laid out by forecast_date before it can be appended to")
+        base = None
+        if inputs and not files.is_same(spark, inputs.folder, self.folder):
+            base = inputs.history
+            if "forecast_date" not in base.columns:
+                base = base.withColumn("forecast_date", date_of("dates"))
         schema = record(origin or record(), HISTORY, forecast_date=DATE)
-        key = tuple(origin.names) if origin else REVISION_KEY
-        return self.append_table("history", schema, key, base=base)
+        return AppendTable(
+            spark, path, schema, origin.names if origin else REVISION_KEY, ["forecast_date"], base
+        )
 
     def quarantine(self, feed: str) -> AppendTable:
         """The rejected responses of a feed, whole and with their verdict."""

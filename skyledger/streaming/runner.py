@@ -36,7 +36,7 @@ def read_stream(tables: Tables, name: str, warehouse: Warehouse, columns: Sequen
     """
     spark, folder = tables.spark, tables.path(name)
     table = tables.read(name).select(list(columns) or "*")
-    if not files.is_folder(spark, folder):
+    if files.is_file(spark, folder):
         folder = warehouse.path("inbox/" + "-".join([name, *columns]))
         if not files.exists(spark, f"{folder}/_SUCCESS"):
             rows_per_piece = math.ceil(table.count() / PIECES_OF_A_SINGLE_FILE)

@@ -8,16 +8,19 @@ import pytest
 
 from skyledger import intake, runtime
 from skyledger.operators.revisions import with_forecast_date
+from skyledger.plans import loading, reporting
 from skyledger.schemas import DATE, HISTORY, record
 from skyledger.sources import files
 from skyledger.sources.database import Database
+from skyledger.sources.tables import Tables
 from skyledger.sources.warehouse import Warehouse
-from tests.builders import at, forecast, frame
+from tests.builders import at, forecast, frame, one_subscriber, response, slot_payload, write_tables
 from tests.comparing import rows
 
 
-def test_a_history_keeps_replays_only_when_asked_to(spark, out_dir):
-    history = Warehouse(spark, out_dir).history(base=frame(spark, "forecast_history", [forecast(humidity=1)]))
+def test_a_history_keeps_replays_only_when_asked_to(spark, tmp_path, out_dir):
+    inputs = Tables(spark, write_tables(tmp_path, forecast_history=[forecast(humidity=1)]))
+    history = Warehouse(spark, out_dir).history(inputs)
     batch = [forecast(humidity=2), forecast(location_id=2, humidity=3), forecast(location_id=2, humidity=4)]
 
     intake.append_history(frame(spark, "forecast_history", batch), history)
@@ -27,6 +30,24 @@ def test_a_history_keeps_replays_only_when_asked_to(spark, out_dir):
     assert rows(history.read(), "humidity") == [(1,), (2,), (3,), (4,), (4,)]
 
 
+def test_a_load_into_the_input_folder_is_seen_by_the_reports(spark, tmp_path):
+    data_dir = str(tmp_path)
+    for name, table in (one_subscriber() | {"slot_responses": [response(1, slot_payload())]}).items():
+        frame(spark, name, table).write.parquet(f"{data_dir}/{name}.parquet")
+
+    for spelling in (data_dir, f"file://{data_dir}/"):
+        loading.ingest_slot_feed(spark, data_dir, out_dir=spelling)
+
+    assert reporting.today_detail(spark, data_dir).count() == 8
+
+
+def test_a_history_that_is_not_laid_out_by_date_is_not_appended_to(spark, tmp_path):
+    data_dir = write_tables(tmp_path)
+
+    with pytest.raises(ValueError, match="forecast_date"):
+        loading.ingest_slot_feed(spark, data_dir, out_dir=data_dir)
+
+
 def test_the_finished_tasks_of_a_killed_append_are_not_published_by_the_next(spark, out_dir):
     history = Warehouse(spark, out_dir).history()
     batch = frame(spark, "forecast_history", [forecast()])
