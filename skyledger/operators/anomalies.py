@@ -86,6 +86,7 @@ def _expected_from_neighbours(revised: DataFrame, locations: DataFrame) -> DataF
             *SLOT_KEY, "level", "utc_second", "floor(lat) AS cell_lat", "floor(lon) AS cell_lon"
         )
     )
+    # Behind a checkpoint the totals are a plain side of the join, so a crowded cell can be split.
     totals = checkpoint(
         placed.groupBy(area).agg(F.sum("level").alias("total"), F.count("level").alias("places"))
     )

@@ -102,8 +102,8 @@ class Audience:
             per_location = per_location.join(popular, "location_id", "left").select(
                 *per_location.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
             )
-        joined = pairs.repartition(tasks, *keys).join(per_location.repartition(tasks, *keys), keys, how)
-        return joined.select(columns)
+        beside_their_pairs = per_location.repartition(tasks, *keys).hint("merge")
+        return pairs.repartition(tasks, *keys).join(beside_their_pairs, keys, how).select(columns)
 
     def _known(self, pairs: DataFrame) -> DataFrame:
         return pairs.join(self.locations, "location_id").join(self.users, "user_id")

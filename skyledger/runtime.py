@@ -1,4 +1,4 @@
-"""How intermediate results are kept, so that jobs survive the loss of executors."""
+"""Keeping intermediate results where the loss of an executor cannot harm them, and sizing work."""
 
 import tempfile
 import uuid
@@ -12,12 +12,6 @@ SMALL_INPUT_BYTES_PER_CORE = 32 * 1024 * 1024
 MOST_BROADCAST_KEYS = 1_000_000
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this application's own JVM."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
@@ -26,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not runs_in_one_process(spark):
+        if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="skyledger-")
     if context.getCheckpointDir() is None:

@@ -24,10 +24,8 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
 
 def is_same(spark: SparkSession, path: str, other: str) -> bool:
     """Whether two paths name the same place once they are made absolute."""
-    one, two = (
-        system.makeQualified(target) for system, target in (_locate(spark, path), _locate(spark, other))
-    )
-    return one.equals(two)
+    (system, target), (other_system, other_target) = _locate(spark, path), _locate(spark, other)
+    return system.makeQualified(target).equals(other_system.makeQualified(other_target))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -19,6 +19,9 @@ from skyledger.sources import files
 
 Reduce = Callable[[DataFrame], DataFrame]
 
+# Up to this many days, one file for each task and day is still large enough without a rebalance.
+FEW_DAYS = 8
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins against it disappear."""
@@ -153,13 +156,12 @@ class SnapshotTable:
 
     def replace(self, rows: DataFrame, days: Iterable[date] = (), batch_id: int | None = None) -> None:
         """Make `rows` the whole content of their days. Any of `days` without rows becomes empty."""
-        version, folder = self._version(), uuid.uuid4().hex
+        version, folder, emptied = self._version(), uuid.uuid4().hex, set(map(str, days))
         by_day = rows.selectExpr(*self.schema.names, f"{self.day_column} AS day")
-        if self.rebalance:
+        if self.rebalance and not 0 < len(emptied) <= FEW_DAYS:
             by_day = by_day.hint("rebalance", "day")
         by_day.write.partitionBy("day").parquet(f"{self.path}/data/{folder}")
 
-        emptied = set(map(str, days))
         folders = {day: kept for day, kept in version["folders"].items() if day not in emptied}
         folders.update(dict.fromkeys(self._days_in(folder), folder))
         number = version["number"] + 1

@@ -80,9 +80,8 @@ class Warehouse:
             if "forecast_date" not in base.columns:
                 base = base.withColumn("forecast_date", date_of("dates"))
         schema = record(origin or record(), HISTORY, forecast_date=DATE)
-        return AppendTable(
-            spark, path, schema, origin.names if origin else REVISION_KEY, ["forecast_date"], base
-        )
+        key = origin.names if origin else REVISION_KEY
+        return AppendTable(spark, path, schema, key, ["forecast_date"], base)
 
     def quarantine(self, feed: str) -> AppendTable:
         """The rejected responses of a feed, whole and with their verdict."""

@@ -4,9 +4,9 @@ from datetime import date
 from pathlib import Path
 
 from skyledger.plans import digests, fetching
-from skyledger.sources.service import HttpService
+from skyledger.sources.service import HttpService, Request
 from skyledger.sources.warehouse import Warehouse
-from tests.builders import at, location, one_subscriber, probe, response, slot_payload, write_tables
+from tests.builders import at, frame, location, one_subscriber, probe, response, slot_payload, write_tables
 from tests.comparing import rows
 
 # Made up for these tests.
@@ -68,6 +68,14 @@ def test_live_probes_clear_a_daily_fetch_of_unparsed_text(spark, tmp_path, out_d
     )
 
 
+def test_an_unreachable_service_gives_rows_without_a_status(spark, tmp_path):
+    service = HttpService((tmp_path / "nowhere").as_uri(), API_KEY, connections=2)
+
+    answers = service.answer(frame(spark, "locations", [location(utc_offset=None)]), Request("slot"))
+
+    assert rows(answers, "location_id", "status", "body") == [(1, None, None)]
+
+
 def test_what_a_fetch_lands_reaches_the_outbox_of_the_daily_run(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path, feed_probes=[probe(1, at("06:00"))], **one_subscriber())
     service = scripted_service(tmp_path / "calls.log", {10: [(200, response(1, slot_payload())["body"])]})
