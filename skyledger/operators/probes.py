@@ -1,19 +1,19 @@
 """What readiness probes and responses say about the feeds."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import HOUR, date_of, epoch_seconds, seconds_between
+from skyledger.functions.clock import HOUR, date_of, seconds_between
 from skyledger.functions.status import THROTTLED, is_success
-from skyledger.operators.sequences import in_blocks, merge_runs
+from skyledger.operators.sequences import in_blocks, merge_runs, time_block
 from skyledger.schemas import FEEDS
 
 REQUEST_KEY = ("location_id", "feed")
 LATE_LANDING_SECONDS = HOUR
 SESSION_GAP_SECONDS = 300
 CLEARANCE_SECONDS = 300
-# No window holds more than this stretch of one location's probes.
-BLOCK_SECONDS = HOUR // 2
+# Matching looks at no more than this stretch of one location's responses at a time.
+BLOCK_SECONDS = HOUR // 4
 
 
 def readiness(locations: DataFrame, probes: DataFrame) -> DataFrame:
@@ -40,11 +40,12 @@ def outages(probes: DataFrame) -> DataFrame:
         (~succeeded).cast("bigint").alias("failures"),
         F.when(succeeded, F.col("probed_at")).alias("recovered_at"),
     )
+    # Any number of probes can share a moment, so blocks are equal ranges of rows rather than of time.
+    order = ("started_at", "first_probe_id")
     runs = merge_runs(
-        pieces,
+        pieces.repartitionByRange(*REQUEST_KEY, *order).withColumn("block", F.spark_partition_id()),
         REQUEST_KEY,
-        order=("started_at", "first_probe_id"),
-        block_seconds=BLOCK_SECONDS,
+        order,
         continues=lambda previous: previous("recovered_at").isNull(),
         aggregates={
             "first_probe_id": F.min_by("first_probe_id", F.struct("started_at", "first_probe_id")),
@@ -123,30 +124,27 @@ def single_probe_sessions(probes: DataFrame) -> DataFrame:
 def merge_sessions(sessions: DataFrame) -> DataFrame:
     """Merge the sessions of a location and feed that overlap or lie at most five minutes apart.
 
-    Sessions that start in the same half hour merge first. That leaves at most six for each half hour,
-    however many probes a location has, before all sessions of a location meet in one window.
+    Sessions that start in the same five minutes always belong together, so a plain aggregation
+    merges them first. The window then sees at most 288 rows a day, however busy a location is.
     """
-
-    def merge(rows: DataFrame, block: Column) -> DataFrame:
-        in_order = Window.partitionBy(*REQUEST_KEY, "block").orderBy("first_probe")
-        reach = F.max("last_probe").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        starts = F.when(seconds_between(reach, "first_probe") <= SESSION_GAP_SECONDS, 0).otherwise(1)
-        return (
-            rows.withColumn("block", block)
-            .withColumn("starts", starts)
-            .withColumn("session", F.sum("starts").over(in_order))
-            .groupBy(*REQUEST_KEY, "block", "session")
-            .agg(
-                F.min("first_probe").alias("first_probe"),
-                F.max("last_probe").alias("last_probe"),
-                F.sum("probes").alias("probes"),
-                F.min("first_success").alias("first_success"),
-            )
-            .drop("block", "session")
-        )
-
-    within_blocks = merge(sessions, F.floor(epoch_seconds("first_probe") / BLOCK_SECONDS))
-    return merge(within_blocks, F.lit(0))
+    merged = [
+        F.min("first_probe").alias("first_probe"),
+        F.max("last_probe").alias("last_probe"),
+        F.sum("probes").alias("probes"),
+        F.min("first_success").alias("first_success"),
+    ]
+    in_order = Window.partitionBy(*REQUEST_KEY).orderBy("first_probe")
+    reach = F.max("last_probe").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(seconds_between(reach, "first_probe") <= SESSION_GAP_SECONDS, 0).otherwise(1)
+    return (
+        sessions.groupBy(*REQUEST_KEY, time_block("first_probe", SESSION_GAP_SECONDS).alias("block"))
+        .agg(*merged)
+        .withColumn("starts", starts)
+        .withColumn("session", F.sum("starts").over(in_order))
+        .groupBy(*REQUEST_KEY, "session")
+        .agg(*merged)
+        .drop("session")
+    )
 
 
 def match_clearances(responses: DataFrame, clearances: DataFrame) -> DataFrame:

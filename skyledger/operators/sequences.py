@@ -14,6 +14,11 @@ from skyledger.functions.clock import epoch_seconds
 Previous = Callable[[str], Column]
 
 
+def time_block(time: str, block_seconds: int) -> Column:
+    """The number of the block of time that a row falls in."""
+    return F.floor(epoch_seconds(time) / block_seconds)
+
+
 def in_blocks(rows: DataFrame, time: str, block_seconds: int, back: int, ahead: int = 0) -> DataFrame:
     """Add `second` and its `block`, and lend rows near an edge to the neighbouring block.
 
@@ -33,15 +38,14 @@ def merge_runs(
     pieces: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block_seconds: int,
     continues: Callable[[Previous], Column],
     aggregates: dict[str, Column],
 ) -> DataFrame:
     """Merge each unbroken run of consecutive pieces of a key into one piece.
 
-    `order` sorts the pieces and starts with their time. `continues` says whether a piece belongs to
-    the run of the piece before it, whose columns it reads through its argument. `aggregates` give
-    a merged piece the same columns as a single one, so that merged pieces can merge again.
+    `order` sorts the pieces, which have a `block` number that never falls along it. `continues` says
+    whether a piece belongs to the run of the piece before it, whose columns it reads through its
+    argument. `aggregates` give a merged piece the columns of a single one, so that it can merge again.
 
     Runs are first merged within each block. Only a block's first and last run can reach into
     another block, so only those two meet the rest of their key in the second pass.
@@ -60,8 +64,7 @@ def merge_runs(
             .agg(*merged)
         )
 
-    blocked = pieces.withColumn("block", F.floor(epoch_seconds(order[0]) / block_seconds))
-    runs = merge(blocked, "block", order, F.lit(True))
+    runs = merge(pieces, "block", order, F.lit(True))
     run = F.col("run")
     is_inner = (run > 1) & (run < F.max(run).over(Window.partitionBy(*keys, "block")))
     runs = runs.withColumn("inside_block", F.when(is_inner, F.col("block")))

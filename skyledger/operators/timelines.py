@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import DAY, HOUR, SLOT_SECONDS, local_time, seconds_between
 from skyledger.functions.measures import exact_difference, hundredths, is_possible, is_wet, measured_rain
 from skyledger.operators.revisions import current_forecasts
-from skyledger.operators.sequences import Previous, in_blocks, merge_runs
+from skyledger.operators.sequences import Previous, in_blocks, merge_runs, time_block
 from skyledger.schemas import SLOT_KEY
 
 BLOCK_SECONDS = 7 * DAY
@@ -26,6 +26,7 @@ def rain_spells(history: DataFrame) -> DataFrame:
 
     slots = current_forecasts(history, ["rain_3h"]).select(
         "location_id",
+        time_block("dates", BLOCK_SECONDS).alias("block"),
         F.coalesce(is_wet(), F.lit(False)).alias("wet"),
         F.col("dates").alias("first_slot"),
         F.col("dates").alias("last_slot"),
@@ -43,7 +44,7 @@ def rain_spells(history: DataFrame) -> DataFrame:
         "peak_mm": F.max("peak_mm"),
         "peak_slot": F.min_by("peak_slot", F.struct(-F.col("peak_mm"), "peak_slot")),
     }
-    runs = merge_runs(slots, ["location_id"], ["first_slot"], BLOCK_SECONDS, continues, aggregates)
+    runs = merge_runs(slots, ["location_id"], ["first_slot"], continues, aggregates)
     return runs.where("wet").selectExpr(
         "location_id", "first_slot", "last_slot", "slots", "total / 100 AS rain_mm", "peak_mm", "peak_slot"
     )
