@@ -120,8 +120,12 @@ def accepted(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("verdict") == OK)
 
 
-def explode_items(judged: DataFrame, items: str, position: str) -> DataFrame:
-    """One row for each item of an accepted response, placed where the payload says it is."""
+def explode_items(judged: DataFrame, items: str, position: str, utc_offset: int | None) -> DataFrame:
+    """One row for each item of an accepted response, placed where the payload says it is.
+
+    `dates` is on the wall clock of the payload's city, unless a `utc_offset` in seconds is given.
+    """
+    offset = F.col("timezone") if utc_offset is None else utc_offset
     return (
         accepted(judged)
         .selectExpr(
@@ -129,20 +133,20 @@ def explode_items(judged: DataFrame, items: str, position: str) -> DataFrame:
             "retrieval_time",
             "landed_at",
             "payload.city.id AS location_id",
-            "payload.city.timezone AS utc_offset",
+            "payload.city.timezone",
             f"{items} AS items",
         )
         .selectExpr("*", f"posexplode(items) AS ({position}, item)")
-        .withColumn("dates", local_time(F.col("item.dt"), F.col("utc_offset")))
+        .withColumn("dates", local_time(F.col("item.dt"), offset))
     )
 
 
-def flatten_slots(judged: DataFrame) -> DataFrame:
+def flatten_slots(judged: DataFrame, utc_offset: int | None = None) -> DataFrame:
     """40 history rows for each accepted three-hour response, led by where they came from.
 
     All 40 carry the response's retrieval time, so a fetch cannot straddle two seconds.
     """
-    return explode_items(judged, _FETCHED_SLOTS, "slot_no").selectExpr(
+    return explode_items(judged, _FETCHED_SLOTS, "slot_no", utc_offset).selectExpr(
         "response_id",
         "landed_at",
         "slot_no",
@@ -154,9 +158,9 @@ def flatten_slots(judged: DataFrame) -> DataFrame:
     )
 
 
-def flatten_daily(judged: DataFrame) -> DataFrame:
+def flatten_daily(judged: DataFrame, utc_offset: int | None = None) -> DataFrame:
     """One row for each day of each accepted daily response, led by `response_id` and `day_no`."""
-    return explode_items(judged, "payload.list", "day_no").selectExpr(
+    return explode_items(judged, "payload.list", "day_no", utc_offset).selectExpr(
         "response_id",
         "day_no",
         "location_id",

@@ -19,7 +19,8 @@ from skyledger.plans import (
     weather_sql,
 )
 
-JOBS = cli.jobs()
+# All jobs but the two that need a live service or an existing database.
+JOBS = {name: job for name, job in cli.jobs().items() if name not in ("probe_feeds", "import_database")}
 SQL_MODULES = (
     fetching_sql,
     loading_sql,

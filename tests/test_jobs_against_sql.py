@@ -29,6 +29,6 @@ def test_job_returns_what_its_sql_states(request, results, name, tables):
 
 
 @pytest.mark.parametrize("tables", ["empty"])
-@pytest.mark.parametrize("name", [name for name in JOBS if name != "probe_feeds"])
+@pytest.mark.parametrize("name", JOBS)
 def test_job_returns_no_rows_for_empty_tables(results, name, tables):
     assert results[name, tables].result().num_rows == 0

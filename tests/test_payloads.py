@@ -61,6 +61,12 @@ def test_a_long_payload_gives_forty_rows_placed_by_its_own_city(spark):
     assert found[0] == tuple(forecast(location_id=77, dates=at("01:00")).values())
 
 
+def test_a_given_offset_overrides_the_payloads_own(spark):
+    judged = payloads.judge_slot_responses(responses(spark, slot_payload()))
+
+    assert rows(payloads.flatten_slots(judged, utc_offset=0), "dates")[0] == (at("18:00", 19),)
+
+
 def test_rain_is_zero_unless_a_number_stands_there(spark):
     payload = slot_payload()
     for index, rain in enumerate([None, {}, {"3h": None}, {"3h": "2"}, {"1h": 2}, {"3h": 0.5}, {"3h": 2}]):

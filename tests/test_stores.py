@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger import intake, runtime
 from skyledger.operators.revisions import with_forecast_date
@@ -101,7 +102,22 @@ def test_the_database_returns_what_the_last_load_sent(spark, out_dir):
 
     assert database.read("history").dtypes == history.dtypes
     assert rows(database.read("history")) == rows(history)
-    assert rows(database.read("history", split_by="location_id", bounds=(0, 100))) == rows(history)
+    assert rows(database.read("history", split_by="location_id")) == rows(history)
+
+
+def test_tables_imported_from_a_database_give_the_same_report(spark, sample, tmp_path, out_dir):
+    given, database = Tables(spark, sample), Database.embedded(spark, out_dir)
+    database.load(
+        "forecasts", given.history.withColumn("temperature", F.col("temperature").cast("decimal(6, 2)"))
+    )
+    database.load("user_detail", given.users.drop("email"))
+    database.load("user_location", given.subscriptions)
+    database.load("locations", given.locations.selectExpr("int(location_id) AS location_id", "country"))
+
+    for _ in range(2):
+        loading.import_database(spark, str(tmp_path), database=database, history_table="forecasts")
+
+    assert rows(reporting.today_detail(spark, str(tmp_path))) == rows(reporting.today_detail(spark, sample))
 
 
 def test_a_cluster_gets_neither_a_local_folder_nor_an_embedded_database():
