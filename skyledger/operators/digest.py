@@ -17,6 +17,7 @@ from skyledger.operators.revisions import current_forecasts
 from skyledger.operators.slot_times import DAY_HOURS, OUTLOOK_DAYS, OUTLOOK_HOUR, within_days
 from skyledger.schemas import PAIR_KEY, SLOT_KEY
 
+# The subject of every message, and what a page shows for a value that it lacks.
 SUBJECT = "Weather forecast for today"
 MISSING = "n/a"
 

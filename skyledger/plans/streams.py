@@ -27,12 +27,24 @@ def stream_ingest(
 
 
 def stream_latest(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    late_days: int | None = None,
+    out_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
-    """Keep the current row of every slot while history rows arrive in any order."""
+    """Keep the current row of every slot while history rows arrive in any order.
+
+    With `late_days`, rows that arrive more than that many days late may be ignored. In return a
+    batch writes only the slots that it touches rather than their whole days.
+    """
     warehouse = Warehouse(spark, out_dir)
     history = runner.read_stream(Tables(spark, data_dir), "forecast_history", warehouse)
-    return runner.run(history, forecasts.CurrentSlots(warehouse), warehouse, every)
+    if late_days is None:
+        return runner.run(history, forecasts.CurrentSlots(warehouse), warehouse, every)
+    changes = forecasts.SlotChanges.changes(history, late_days)
+    return runner.run(changes, forecasts.SlotChanges(warehouse), warehouse, every)
 
 
 def stream_daily_latest(

@@ -8,12 +8,19 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger import intake
-from skyledger.functions.clock import date_of
+from skyledger.functions.clock import date_of, epoch_seconds
 from skyledger.functions.measures import exact_sum, measured_rain
 from skyledger.operators import payloads, summaries
-from skyledger.operators.revisions import current_daily_forecasts, current_forecasts, with_forecast_date
+from skyledger.operators.revisions import (
+    current_daily_forecasts,
+    current_forecasts,
+    precedence,
+    with_forecast_date,
+)
+from skyledger.operators.slot_times import OUTLOOK_DAYS
 from skyledger.operators.subscriptions import Audience
 from skyledger.runtime import cached, spread
 from skyledger.schemas import (
@@ -24,6 +31,7 @@ from skyledger.schemas import (
     HISTORY,
     INT,
     LONG,
+    REVISION_KEY,
     SLOT_KEY,
     STRING,
     record,
@@ -76,6 +84,42 @@ class CurrentSlots:
         return self.table.read().select(HISTORY.names)
 
 
+class SlotChanges:
+    """The current row of every slot, kept as a log of changes. It is fed what `changes` gives.
+
+    The slots that can still change live in Spark's state store, so a batch costs only its own size
+    and may come every few seconds. The price is that rows beyond the allowed lateness are dropped.
+    """
+
+    name = "slot_changes"
+
+    def __init__(self, warehouse: Warehouse):
+        self._log = warehouse.append_table(self.name, record(HISTORY, forecast_date=DATE), REVISION_KEY)
+
+    @staticmethod
+    def changes(history: DataFrame, late_days: int) -> DataFrame:
+        """A stream of the current row of each slot that a batch touches.
+
+        The watermark follows the furthest slot seen, which lies the feed's whole reach ahead of its
+        fetch. It trails by that reach, by a day for the spread of time zones, and by `late_days`.
+        """
+        return (
+            history.withColumn("slot_time", F.timestamp_seconds(epoch_seconds("dates")))
+            .withWatermark("slot_time", f"{OUTLOOK_DAYS + 1 + late_days} days")
+            .groupBy(*SLOT_KEY, "slot_time")
+            .agg(F.max(precedence()).alias("current"))
+            .select(*SLOT_KEY, "current.*")
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Log the changed rows. Logging one twice is harmless, because `read` keeps one for each slot."""
+        self._log.append(with_forecast_date(batch))
+
+    def read(self) -> DataFrame:
+        """One history row for each slot."""
+        return current_forecasts(self._log.read())
+
+
 class CurrentDays:
     """The newest daily forecast of every location and date."""
 

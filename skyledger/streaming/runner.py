@@ -55,6 +55,7 @@ def start(stream: DataFrame, sink: Sink, warehouse: Warehouse, every: str | None
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(sink.apply)
+        .outputMode("update")
         .option("checkpointLocation", warehouse.path(f"progress/{sink.name}"))
         .trigger(**trigger)
         .start()

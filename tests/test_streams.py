@@ -1,8 +1,8 @@
 """Streams take in files that land between runs, however late their rows are."""
 
-from skyledger.plans import streams
+from skyledger.plans import streams, streams_sql
 from tests.builders import at, forecast, probe, response, write_tables
-from tests.comparing import rows
+from tests.comparing import assert_same, rows, run_sql
 
 
 def test_a_revision_can_raise_a_low_and_an_older_one_changes_nothing(spark, tmp_path, out_dir):
@@ -18,6 +18,27 @@ def test_a_revision_can_raise_a_low_and_an_older_one_changes_nothing(spark, tmp_
     assert after(1, 250.0, 50.0) == [(1, 280.0, 1.0)]
 
 
+def test_bounded_lateness_keeps_the_newest_row_and_drops_only_what_is_later_than_allowed(
+    spark, tmp_path, out_dir
+):
+    def after(*slots_and_fetches: tuple[int, int]) -> list[tuple[int, int]]:
+        history = [
+            forecast(dates=at(day=slot), retrieval_time=at(day=day)) for slot, day in slots_and_fetches
+        ]
+        data_dir = write_tables(tmp_path, forecast_history=history)
+        current = streams.stream_latest(spark, data_dir, late_days=2, out_dir=out_dir)
+        return [(slot.day, fetched.day) for slot, fetched in rows(current, "dates", "retrieval_time")]
+
+    assert after((20, 20), (25, 20)) == [(20, 20), (25, 20)]
+    assert after((20, 19), (18, 18), (10, 10)) == [(18, 18), (20, 20), (25, 20)]
+
+
+def test_a_generous_lateness_gives_the_current_row_of_every_slot(spark, awkward):
+    current = streams.stream_latest(spark, awkward, late_days=30)
+
+    assert_same(current, run_sql(streams_sql.CURRENT_SLOTS, awkward))
+
+
 def test_a_late_probe_joins_two_sessions_across_midnight(spark, tmp_path, out_dir):
     def after(*probes: dict) -> list[tuple]:
         sessions = streams.stream_probe_sessions(
