@@ -12,18 +12,16 @@ from skyledger.operators import reports
 from skyledger.operators.subscriptions import Audience
 from skyledger.plans import DEFAULT_DAY
 from skyledger.schemas import SLOT_KEY
-from skyledger.sources.tables import Tables
-from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming import forecasts, probes, runner
+from skyledger.streaming import forecasts, probes
+from skyledger.streaming.runner import StreamRun
 
 
 def stream_ingest(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Validate and flatten three-hour responses as they land, appending each to a history once."""
-    warehouse = Warehouse(spark, out_dir)
-    responses = runner.read_stream(Tables(spark, data_dir), "slot_responses", warehouse)
-    return runner.run(responses, forecasts.IngestedHistory(warehouse), warehouse, every)
+    run = StreamRun(spark, data_dir, out_dir, every)
+    return run.feed(run.read("slot_responses"), forecasts.IngestedHistory(run.warehouse))
 
 
 def stream_latest(
@@ -39,30 +37,28 @@ def stream_latest(
     With `late_days`, rows that arrive more than that many days late may be ignored. In return a
     batch writes only the slots that it touches rather than their whole days.
     """
-    warehouse = Warehouse(spark, out_dir)
-    history = runner.read_stream(Tables(spark, data_dir), "forecast_history", warehouse)
+    run = StreamRun(spark, data_dir, out_dir, every)
+    history = run.read("forecast_history")
     if late_days is None:
-        return runner.run(history, forecasts.CurrentSlots(warehouse), warehouse, every)
+        return run.feed(history, forecasts.CurrentSlots(run.warehouse))
     changes = forecasts.SlotChanges.changes(history, late_days)
-    return runner.run(changes, forecasts.SlotChanges(warehouse), warehouse, every)
+    return run.feed(changes, forecasts.SlotChanges(run.warehouse))
 
 
 def stream_daily_latest(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the newest daily forecast of every location and date as daily responses land."""
-    warehouse = Warehouse(spark, out_dir)
-    responses = runner.read_stream(Tables(spark, data_dir), "daily_responses", warehouse)
-    return runner.run(responses, forecasts.CurrentDays(warehouse), warehouse, every)
+    run = StreamRun(spark, data_dir, out_dir, every)
+    return run.feed(run.read("daily_responses"), forecasts.CurrentDays(run.warehouse))
 
 
 def stream_daily_low_high(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each day's low, high and rain total right as revisions replace the slots behind them."""
-    warehouse = Warehouse(spark, out_dir)
-    history = runner.read_stream(Tables(spark, data_dir), "forecast_history", warehouse)
-    return runner.run(history, forecasts.DayExtremes(warehouse), warehouse, every)
+    run = StreamRun(spark, data_dir, out_dir, every)
+    return run.feed(run.read("forecast_history"), forecasts.DayExtremes(run.warehouse))
 
 
 def stream_subscriber_alerts(
@@ -74,35 +70,33 @@ def stream_subscriber_alerts(
     every: str | None = None,
 ) -> DataFrame:
     """Warn each subscriber once for each location, date from `day` on, and hazard that is forecast."""
-    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
+    run = StreamRun(spark, data_dir, out_dir, every)
     columns = [*SLOT_KEY, *(measure for measure, _ in reports.HAZARDS.values())]
-    hazards = reports.raised_hazards(runner.read_stream(tables, "forecast_history", warehouse, columns), day)
-    return runner.run(hazards, forecasts.Alerts(warehouse, Audience.of(tables)), warehouse, every)
+    hazards = reports.raised_hazards(run.read("forecast_history", columns), day)
+    return run.feed(hazards, forecasts.Alerts(run.warehouse, Audience.of(run.tables)))
 
 
 def stream_feed_health(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Watch each feed's share of failed probes in one-hour windows that start every quarter hour."""
-    warehouse = Warehouse(spark, out_dir)
-    arriving = runner.read_stream(Tables(spark, data_dir), "feed_probes", warehouse)
-    return runner.run(arriving, probes.HealthWindows(warehouse), warehouse, every)
+    run = StreamRun(spark, data_dir, out_dir, every)
+    return run.feed(run.read("feed_probes"), probes.HealthWindows(run.warehouse))
 
 
 def stream_probe_sessions(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Group probes at most five minutes apart into sessions, to show how long each fetch waited."""
-    warehouse = Warehouse(spark, out_dir)
-    arriving = runner.read_stream(Tables(spark, data_dir), "feed_probes", warehouse)
-    return runner.run(arriving, probes.ProbeSessions(warehouse), warehouse, every)
+    run = StreamRun(spark, data_dir, out_dir, every)
+    return run.feed(run.read("feed_probes"), probes.ProbeSessions(run.warehouse))
 
 
 def stream_probe_match(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Match each three-hour response to the probe that cleared it, exposing fetches made without one."""
-    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
-    responses = runner.read_stream(tables, "slot_responses", warehouse, probes.ProbeMatches.RESPONSE.names)
-    events = probes.ProbeMatches.events(responses, runner.read_stream(tables, "feed_probes", warehouse))
-    return runner.run(events, probes.ProbeMatches(warehouse), warehouse, every)
+    run = StreamRun(spark, data_dir, out_dir, every)
+    responses = run.read("slot_responses", probes.ProbeMatches.RESPONSE.names)
+    events = probes.ProbeMatches.events(responses, run.read("feed_probes"))
+    return run.feed(events, probes.ProbeMatches(run.warehouse))

@@ -34,6 +34,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(target) and system.getFileStatus(target).isFile()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in epoch milliseconds."""
+    system, target = _locate(spark, path)
+    return system.getFileStatus(target).getModificationTime()
+
+
 def file_count(spark: SparkSession, folder: str) -> int:
     """How many files lie in a folder and below it."""
     system, target = _locate(spark, folder)

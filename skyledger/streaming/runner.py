@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.sources import files
@@ -14,6 +14,8 @@ from skyledger.sources.warehouse import Warehouse
 BACKLOG_BATCHES = 3
 MOST_FILES_PER_BATCH = 10_000
 PIECES_OF_A_SINGLE_FILE = 9
+# Spark would otherwise skip a file that lands with a modification time more than a week back.
+OLDEST_FILE = "36500d"
 
 
 class Sink(Protocol):
@@ -28,41 +30,58 @@ class Sink(Protocol):
         """The table as the last finished batch left it."""
 
 
-def read_stream(tables: Tables, name: str, warehouse: Warehouse, columns: Sequence[str] = ()) -> DataFrame:
-    """An input table, or only `columns` of it, as a stream whose backlog comes in several batches.
+class StreamRun:
+    """One run of a streaming job: its input tables, its output folder and how long it lasts.
 
-    A table that is a folder is followed where it lies, so files added later flow in as well. Spark
-    cannot divide a single file among batches, so such a table is first cut into pieces, once.
+    With `every`, such as "1 minute", the run keeps looking for new input. Without it, the run takes
+    the backlog in a few batches and ends.
     """
-    spark, folder = tables.spark, tables.path(name)
-    table = tables.read(name).select(list(columns) or "*")
-    if files.is_file(spark, folder):
-        folder = warehouse.path("inbox/" + "-".join([name, *columns]))
-        if not files.exists(spark, f"{folder}/_SUCCESS"):
-            rows_per_piece = math.ceil(table.count() / PIECES_OF_A_SINGLE_FILE)
-            table.write.option("maxRecordsPerFile", rows_per_piece).parquet(folder, mode="overwrite")
-    share_of_backlog = math.ceil(files.file_count(spark, folder) / BACKLOG_BATCHES)
-    per_batch = max(min(share_of_backlog, MOST_FILES_PER_BATCH), 1)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
-
-
-def start(stream: DataFrame, sink: Sink, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Feed a sink from where its saved progress ends.
 
-    With `every`, such as "1 minute", the query keeps looking for new input. Without it, the query
-    ends once it has caught up.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(sink.apply)
-        .outputMode("update")
-        .option("checkpointLocation", warehouse.path(f"progress/{sink.name}"))
-        .trigger(**trigger)
-        .start()
-    )
-
-
-def run(stream: DataFrame, sink: Sink, warehouse: Warehouse, every: str | None = None) -> DataFrame:
-    """Feed a sink until the query ends, and return its table."""
-    start(stream, sink, warehouse, every).awaitTermination()
-    return sink.read()
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, every: str | None):
+        self.tables = Tables(spark, data_dir)
+        self.warehouse = Warehouse(spark, out_dir)
+        self._spark = spark
+        self._every = every
+
+    def read(self, name: str, columns: Sequence[str] = ()) -> DataFrame:
+        """An input table, or only `columns` of it, as a stream.
+
+        A table that is a folder is followed where it lies, so files added later flow in as well.
+        """
+        table, source = self.tables.read(name).select(list(columns) or "*"), self.tables.path(name)
+        if files.is_file(self._spark, source):
+            source = self._cut_up(table, source, self.warehouse.path("inbox/" + "-".join([name, *columns])))
+        per_batch = MOST_FILES_PER_BATCH
+        if not self._every:
+            backlog = max(files.file_count(self._spark, source), 1)
+            per_batch = min(per_batch, math.ceil(backlog / BACKLOG_BATCHES))
+        reader = self._spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge=OLDEST_FILE)
+        return reader.schema(table.schema).parquet(source)
+
+    def start(self, stream: DataFrame, sink: Sink) -> StreamingQuery:
+        """Start feeding a sink from where its saved progress ends."""
+        trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
+        return (
+            stream.writeStream.foreachBatch(sink.apply)
+            .outputMode("update")
+            .option("checkpointLocation", self.warehouse.path(f"progress/{sink.name}"))
+            .trigger(**trigger)
+            .start()
+        )
+
+    def feed(self, stream: DataFrame, sink: Sink) -> DataFrame:
+        """Feed a sink until the run ends, and return its table."""
+        self.start(stream, sink).awaitTermination()
+        return sink.read()
+
+    def _cut_up(self, table: DataFrame, file: str, inbox: str) -> str:
+        """Spark cannot divide a file among batches, so each version of it goes to an inbox in pieces.
+
+        A stop may leave some pieces there twice, which is harmless because sinks ignore repeats.
+        """
+        receipt = f"{inbox}/_cut_{files.modified_at(self._spark, file)}"
+        if not files.exists(self._spark, receipt):
+            rows_per_piece = math.ceil(table.count() / PIECES_OF_A_SINGLE_FILE)
+            table.write.option("maxRecordsPerFile", rows_per_piece).parquet(inbox, mode="append")
+            files.publish_text(self._spark, receipt, file)
+        return inbox

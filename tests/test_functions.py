@@ -125,3 +125,24 @@ def test_a_mistyped_value_is_not_coerced_and_spoils_no_other(spark):
     parsed = evaluate(spark, lambda _: parse_object("value", schema), [*map(json.dumps, documents)])
 
     assert parsed == [strictly(document, schema) for document in documents]
+
+
+def test_damaged_text_parses_exactly_when_python_parses_it(spark):
+    """The texts are corrupted on purpose, by replacing a few characters of a sound one."""
+    schema = record(items=ArrayType(record(i=INT, d=DOUBLE, s=STRING)))
+    sound = '{"items": [{"i": 10, "d": -1.5, "s": "a\\n"}, {"i": 2}], "other": {"x": [true, null, "y", 3e1]}}'
+    random = Random(2)
+    texts = []
+    for _ in range(10_000):
+        start = random.randrange(len(sound) + 1)
+        patch = random.choices('{}[],:"\\ 0.-e', k=random.randrange(3))
+        texts.append(sound[:start] + "".join(patch) + sound[start + random.randrange(3) :])
+
+    def expected(value: str) -> dict:
+        try:
+            return {"valid": True, "parsed": strictly(json.loads(value), schema)}
+        except ValueError:
+            return {"valid": False, "parsed": None}
+
+    both = F.struct(is_json("value").alias("valid"), parse_object("value", schema).alias("parsed"))
+    assert evaluate(spark, lambda _: both, texts) == [*map(expected, texts)]

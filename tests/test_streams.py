@@ -1,7 +1,14 @@
 """Streams take in files that land between runs, however late their rows are."""
 
+import os
+import time
+
+import pyarrow.parquet as pq
+
 from skyledger.plans import streams, streams_sql
-from tests.builders import at, forecast, probe, response, write_tables
+from skyledger.streaming.forecasts import CurrentSlots
+from skyledger.streaming.runner import StreamRun
+from tests.builders import arrow_table, at, epoch, forecast, frame, probe, response, write_tables
 from tests.comparing import assert_same, rows, run_sql
 
 
@@ -9,6 +16,7 @@ def test_a_revision_can_raise_a_low_and_an_older_one_changes_nothing(spark, tmp_
     def after(day: int, temp_min: float, rain: float) -> list[tuple]:
         row = forecast(retrieval_time=at(day=day), temp_min=temp_min, rain_3h=rain)
         data_dir = write_tables(tmp_path, forecast_history=[row])
+        os.utime(max(tmp_path.glob("forecast_history.parquet/*")), (0, epoch(at(day=day))))
         return rows(
             streams.stream_daily_low_high(spark, data_dir, out_dir=out_dir), "slots", "low_k", "rain_mm"
         )
@@ -16,6 +24,7 @@ def test_a_revision_can_raise_a_low_and_an_older_one_changes_nothing(spark, tmp_
     assert after(18, 270.0, 9.0) == [(1, 270.0, 9.0)]
     assert after(19, 280.0, 1.0) == [(1, 280.0, 1.0)]
     assert after(1, 250.0, 50.0) == [(1, 280.0, 1.0)]
+    assert len(list(tmp_path.glob("out/progress/*/commits/[0-9]"))) == 3
 
 
 def test_bounded_lateness_keeps_the_newest_row_and_drops_only_what_is_later_than_allowed(
@@ -65,3 +74,28 @@ def test_a_table_in_one_file_comes_in_several_batches_and_only_once(spark, sampl
 
     assert first == second
     assert len(list(tmp_path.glob("progress/*/commits/[0-9]"))) == 3
+
+
+def test_a_table_in_one_file_flows_in_again_when_the_file_is_replaced(spark, tmp_path, out_dir):
+    for count in (1, 2):
+        table = arrow_table("feed_probes", [probe(number, at()) for number in range(count)])
+        pq.write_table(table, tmp_path / "feed_probes.parquet")
+
+        windows = streams.stream_feed_health(spark, str(tmp_path), out_dir=out_dir)
+
+        assert rows(windows, "probes") == [(count,)] * 4
+
+
+def test_a_continuous_run_keeps_its_table_readable_as_files_land(spark, tmp_path, out_dir):
+    run = StreamRun(spark, write_tables(tmp_path), out_dir, every="100 milliseconds")
+    sink = CurrentSlots(run.warehouse)
+    query = run.start(run.read("forecast_history"), sink)
+    try:
+        for humidity in (1, 2):
+            landing = frame(spark, "forecast_history", [forecast(humidity=humidity)])
+            landing.write.parquet(run.tables.path("forecast_history"), mode="append")
+            deadline = time.monotonic() + 120
+            while rows(sink.read(), "humidity") != [(humidity,)]:
+                assert not query.awaitTermination(0.5) and time.monotonic() < deadline
+    finally:
+        query.stop()
