@@ -12,10 +12,12 @@ _HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&
 def title_case(text: Column) -> Column:
     """Capitalise every run of cased letters, in any script: "sand/dust" becomes "Sand/Dust".
 
-    `initcap` alone starts a word only after a space, so it is applied to each run separately.
+    `initcap` alone starts a word only after a space. That is enough for plain words; in any other
+    text it is applied to each run separately.
     """
     runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]+|[^{_CASED}]+"), 0)
-    return F.array_join(F.transform(runs, F.initcap), "")
+    run_by_run = F.array_join(F.transform(runs, F.initcap), "")
+    return F.when(text.rlike(r"\A[A-Za-z ]*+\z"), F.initcap(text)).otherwise(run_by_run)
 
 
 def display_description(description: Column) -> Column:

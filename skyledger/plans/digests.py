@@ -1,6 +1,7 @@
 """Jobs that render the daily digests and address them. Sending is left to a mailer."""
 
 from datetime import date, timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from skyledger.schemas import DATE, INT, LONG, PAIR_KEY, STRING, TIME, record
 from skyledger.sources.tables import Tables
 from skyledger.sources.warehouse import Warehouse
 
+CATCH_UP_DAYS_AT_ONCE = 7
+
 _PAGE_OF_A_DAY = record(slots_shown=INT, days_shown=INT, morning_c=INT, newest_retrieval=TIME, html=STRING)
 _STORED_DIGESTS = record(record(user_id=LONG, location_id=LONG), _PAGE_OF_A_DAY, report_date=DATE)
 
@@ -91,15 +94,15 @@ def digest_catch_up(
 ) -> DataFrame:
     """Build and store the digests of missed days, each from what was known by the end of that day.
 
-    The stored digests of these days are replaced and all other days stay as they are. With
-    `only_missing`, days that are stored already stay too. Returns the digests of all the days.
+    The stored digests of these days are replaced and all other days stay as they are. Days are
+    stored a week at a time, and `only_missing` resumes a stopped run by skipping the stored ones.
+    Returns the digests of all the days.
     """
     tables = Tables(spark, data_dir)
     stored = Warehouse(spark, out_dir).snapshot_table("digests", _STORED_DIGESTS, rebalance=False)
     days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
     done = stored.days() if only_missing else []
-    due = [day for day in days if day not in done]
-    if due:
+    for due in batched((day for day in days if day not in done), CATCH_UP_DAYS_AT_ONCE):
         pages = digest.render_digests(digest.as_known_then(tables.history, due))
         pages = pages.withColumnRenamed("newest_shown", "newest_retrieval")
         stored.replace(Audience.of(tables).fan_out(pages), due)

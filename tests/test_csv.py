@@ -5,8 +5,9 @@ from itertools import groupby, product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from skyledger.operators.csv_records import parse_history_lines
+from skyledger.operators.csv_records import first_faults, parse_history_lines
 from skyledger.plans import loading, reporting
 from skyledger.schemas import HISTORY
 from skyledger.sources import csv_files
@@ -113,6 +114,22 @@ def test_ordered_export_follows_position_and_divides_a_flood_of_equal_rows(spark
     assert max(sizes) < 300
 
 
+def parsed(spark, texts: list[str]):
+    lines = [{"file_id": number, "line_no": 2, "line_text": text} for number, text in enumerate(texts)]
+    return parse_history_lines(frame(spark, "clean_csv_lines", lines).withColumn("file_path", F.lit("")))
+
+
+def test_loaded_text_is_verbatim_whether_quoted_or_bare(spark):
+    texts = ["".join(mix) for length in range(5) for mix in product('a ,"\\\r\0', repeat=length)]
+    spellings = {'"' + text.replace('"', '""') + '"': text for text in texts}
+    spellings |= {text: text for text in texts if "," not in text and not text.startswith('"')}
+
+    records = parsed(spark, [csv_line(weather_main=spelling) for spelling in spellings])
+
+    expected = [(number, True, text or None) for number, text in enumerate(spellings.values())]
+    assert rows(records, "file_id", "is_sound", "weather_main") == expected
+
+
 def test_each_faulty_line_is_named(spark):
     cases = [
         (None, csv_line()),
@@ -134,11 +151,10 @@ def test_each_faulty_line_is_named(spark):
         ("missing location_id", csv_line(location_id='""')),
         ("missing retrieval_time", csv_line(retrieval_time="")),
     ]
-    lines = [{"file_id": number, "line_no": 2, "line_text": line} for number, (_, line) in enumerate(cases)]
 
-    records = parse_history_lines(frame(spark, "clean_csv_lines", lines))
+    faults = dict(rows(first_faults(parsed(spark, [line for _, line in cases])), "file_id", "fault"))
 
-    assert rows(records, "file_id", "fault") == list(enumerate(fault for fault, _ in cases))
+    assert faults == {number: fault for number, (fault, _) in enumerate(cases) if fault}
 
 
 def test_a_folder_of_files_loads_each_whole_or_not_at_all_and_only_once(spark, tmp_path, out_dir):
