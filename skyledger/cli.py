@@ -23,11 +23,13 @@ from skyledger.plans import (
 )
 from skyledger.session import build_session
 from skyledger.sources.database import Database
+from skyledger.sources.mailer import Mailer
 from skyledger.sources.service import HttpService, Service
 
 # Secrets come from the environment, so that they show in no process list.
 API_KEY_VARIABLE = "SKYLEDGER_API_KEY"
-DATABASE_VARIABLES = {"user": "SKYLEDGER_DB_USER", "password": "SKYLEDGER_DB_PASSWORD"}
+DATABASE_VARIABLES = ("SKYLEDGER_DB_USER", "SKYLEDGER_DB_PASSWORD")
+MAIL_VARIABLES = ("SKYLEDGER_MAIL_USER", "SKYLEDGER_MAIL_PASSWORD")
 
 _JOB_MODULES = (
     fetching,
@@ -83,12 +85,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if API_KEY_VARIABLE not in os.environ:
             parser.error(f"--service needs the key in {API_KEY_VARIABLE}")
         options["service"] = HttpService(options["service"], os.environ[API_KEY_VARIABLE])
+    if options.get("mailer"):
+        options["mailer"] = Mailer(options["mailer"], _login(*MAIL_VARIABLES))
 
     spark = build_session()
     if options.get("database"):
-        login = {
-            option: os.environ[name] for option, name in DATABASE_VARIABLES.items() if name in os.environ
-        }
+        login = dict(zip(("user", "password"), _login(*DATABASE_VARIABLES) or ()))
         options["database"] = Database(spark, options["database"], login)
 
     result = job(spark, **options)
@@ -98,14 +100,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
+def _login(user: str, password: str) -> tuple[str, str] | None:
+    """The values of two environment variables, if the first is set."""
+    return (os.environ[user], os.environ.get(password, "")) if user in os.environ else None
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     kind = (get_args(parameter.annotation) or (parameter.annotation,))[0]
+    required = parameter.default is parameter.empty
+    addresses = {Service: "URL", Database: "JDBC_URL", Mailer: "HOST:PORT"}
     if kind is bool:
         command.add_argument(flag, action="store_true")
-    elif kind in (Service, Database):
-        command.add_argument(flag, metavar="URL", required=parameter.default is parameter.empty)
+    elif kind in addresses:
+        command.add_argument(flag, metavar=addresses[kind], required=required)
     else:
-        note = None if parameter.default is None else f"default: {parameter.default}"
+        default = None if required else parameter.default
+        note = None if default is None else f"default: {default}"
         parse = date.fromisoformat if kind is date else kind
-        command.add_argument(flag, type=parse, default=parameter.default, help=note)
+        command.add_argument(flag, type=parse, required=required, default=default, help=note)

@@ -1,4 +1,4 @@
-"""Jobs that render the daily digests and address them. Sending is left to a mailer."""
+"""Jobs that render the daily digests, address them and send them."""
 
 from datetime import date, timedelta
 from itertools import batched
@@ -12,6 +12,7 @@ from skyledger.operators.subscriptions import Audience
 from skyledger.plans import DEFAULT_DAY
 from skyledger.runtime import checkpoint
 from skyledger.schemas import DATE, INT, LONG, PAIR_KEY, STRING, TIME, record
+from skyledger.sources.mailer import Mailer
 from skyledger.sources.tables import Tables
 from skyledger.sources.warehouse import Warehouse
 
@@ -19,6 +20,7 @@ CATCH_UP_DAYS_AT_ONCE = 7
 
 _PAGE_OF_A_DAY = record(slots_shown=INT, days_shown=INT, morning_c=INT, newest_retrieval=TIME, html=STRING)
 _STORED_DIGESTS = record(record(user_id=LONG, location_id=LONG), _PAGE_OF_A_DAY, report_date=DATE)
+_RECEIPTS = record(message_id=STRING, error=STRING, report_date=DATE)
 
 
 def render_digests(spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY) -> DataFrame:
@@ -83,6 +85,23 @@ def daily_digest_run(
     )
 
 
+def send_outbox(
+    spark: SparkSession, data_dir: str, *, mailer: Mailer, sender: str, out_dir: str, day: date = DEFAULT_DAY
+) -> DataFrame:
+    """Send the day's messages that the server has not accepted yet, and return the day's receipts.
+
+    A message whose subscription was cancelled after it was built is not sent. One that fails gets a
+    receipt with its `error`, and is tried again by the next run.
+    """
+    warehouse, on_day = Warehouse(spark, out_dir), F.col("report_date") == day
+    receipts = warehouse.append_table("receipts", _RECEIPTS, ("message_id",), rebalance=False)
+    active = Audience.of(Tables(spark, data_dir)).pairs()
+    wanted = warehouse.outbox.read().where(on_day).join(active, list(PAIR_KEY), "left_semi")
+    unsent = receipts.unseen(wanted, among=on_day & F.col("error").isNull())
+    receipts.append(mailer.send(unsent, sender).withColumn("report_date", F.lit(day)))
+    return receipts.read().where(on_day)
+
+
 def digest_catch_up(
     spark: SparkSession,
     data_dir: str,

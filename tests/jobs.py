@@ -19,8 +19,8 @@ from skyledger.plans import (
     weather_sql,
 )
 
-# All jobs but the two that need a live service or an existing database.
-JOBS = {name: job for name, job in cli.jobs().items() if name not in ("probe_feeds", "import_database")}
+NEED_A_SERVER = ("probe_feeds", "import_database", "send_outbox")
+JOBS = {name: job for name, job in cli.jobs().items() if name not in NEED_A_SERVER}
 SQL_MODULES = (
     fetching_sql,
     loading_sql,
