@@ -38,13 +38,15 @@ def nearest_within(seekers: DataFrame, targets: DataFrame, radius_m: int) -> Dat
         if questions is None:
             placed = seekers.select("location_id", position().alias("position"))
             pairs = _join_around(placed, _cube_of(own, edge), cubes, (), reach=1)
+            may_win = F.col("at_best.distance_m") <= radius_m
         else:
             pairs = questions.join(cubes, "parent")
+            may_win = (F.col("at_best.distance_m") <= radius_m) & (F.col("at_best") < F.col("best"))
         # No spot of a cube is nearer than the cube itself, or has a lesser id than its first member.
         at_best = offer(_distance_to_cube(own, F.col("cube"), edge), F.col("members")[0])
         pairs = (
             pairs.withColumn("at_best", at_best)
-            .where(F.col("at_best.distance_m") <= radius_m)
+            .where(may_win)
             .withColumn("offer", F.array_min(offers))
             .select("location_id", "position", "cube", "crowded", "offer", "at_best")
         )
@@ -54,7 +56,7 @@ def nearest_within(seekers: DataFrame, targets: DataFrame, radius_m: int) -> Dat
         pairs = checkpoint(pairs.withColumn("best", F.min("offer").over(Window.partitionBy("location_id"))))
         found.append(pairs.where("offer = best").drop("best"))
         still_open = pairs.where("crowded AND at_best < best")
-        questions = still_open.selectExpr("location_id", "position", "cube AS parent")
+        questions = still_open.selectExpr("location_id", "position", "best", "cube AS parent")
         if questions.isEmpty():
             break
     return (
