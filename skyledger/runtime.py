@@ -1,16 +1,25 @@
 """Keeping intermediate results where the loss of an executor cannot harm them, and sizing work."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.sources import files
+
 SMALL_INPUT_BYTES_PER_CORE = 32 * 1024 * 1024
 MOST_BROADCAST_KEYS = 1_000_000
 
+_supplied_applications: set[str] = set()
+_supplying = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
@@ -33,6 +42,26 @@ def new_run_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/skyledger-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package even if it is not installed there.
+
+    Its modules are sent once for each application, as an archive in the shared folder. A package
+    that was itself submitted as an archive is with the executors already.
+    """
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _supplying:
+        if context.applicationId in _supplied_applications or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        path = f"{new_run_folder(spark)}.zip"
+        files.publish(spark, path, content.getvalue())
+        context.addPyFile(files.uri(spark, path))
+        _supplied_applications.add(context.applicationId)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)

@@ -22,6 +22,12 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(target))
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """A path as an absolute URI, which names its file system."""
+    system, target = _locate(spark, path)
+    return system.makeQualified(target).toUri().toASCIIString()
+
+
 def is_same(spark: SparkSession, path: str, other: str) -> bool:
     """Whether two paths name the same place once they are made absolute."""
     (system, target), (other_system, other_target) = _locate(spark, path), _locate(spark, other)
@@ -64,13 +70,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
+def publish(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
     system, target = _locate(spark, path)
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):

@@ -166,7 +166,7 @@ class SnapshotTable:
         folders.update(dict.fromkeys(self._days_in(folder), folder))
         number = version["number"] + 1
         content = json.dumps({"number": number, "batch_id": batch_id, "folders": folders})
-        files.publish_text(self.spark, self._version_file(number), content)
+        files.publish(self.spark, self._version_file(number), content.encode())
 
     def merge(
         self, rows: DataFrame, days: Sequence[date], combine: Reduce, batch_id: int | None = None

@@ -83,5 +83,5 @@ class StreamRun:
         if not files.exists(self._spark, receipt):
             rows_per_piece = math.ceil(table.count() / PIECES_OF_A_SINGLE_FILE)
             table.write.option("maxRecordsPerFile", rows_per_piece).parquet(inbox, mode="append")
-            files.publish_text(self._spark, receipt, file)
+            files.publish(self._spark, receipt, file.encode())
         return inbox

@@ -83,10 +83,10 @@ def test_a_snapshot_update_touches_only_its_days_and_disturbs_no_reader(spark, o
 
 def test_a_second_writer_cannot_replace_a_published_file(spark, tmp_path):
     path = str(tmp_path / "version.json")
-    files.publish_text(spark, path, "first")
+    files.publish(spark, path, b"first")
 
     with pytest.raises(FileExistsError):
-        files.publish_text(spark, path, "second")
+        files.publish(spark, path, b"second")
     assert files.read_text(spark, path) == "first"
 
 
