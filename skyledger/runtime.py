@@ -68,6 +68,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a Parquet table in the shared folder.
+
+    Unlike a checkpoint, it is read column by column and in as few tasks as its size calls for.
+    """
+    folder = new_run_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several actions read them. Lost blocks are recomputed."""
