@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import binary_array, offsets_of, owners, places
-from skyledger.llm.packing_plan import SIZE_GROUPS, Layout, plan_layouts
+from skyledger.llm.packing_plan import Layout, plan_layouts
 from skyledger.llm.tasks import map_batches, slices, whole_text
 from skyledger.llm.tokenizer import END_ID, Vocabulary
-from skyledger.runtime import broadcast_if_few, checkpoint, new_run_folder, spread, task_count
+from skyledger.runtime import broadcast_if_few, spread, stored, task_count
 
 SEQUENCE_LENGTH = 1024
 _RUN_COLUMNS = ("length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
@@ -54,7 +54,7 @@ def cut_pieces(
     return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, size_groups: int = SIZE_GROUPS) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """Give each row a `sequence_id` and an `offset` there, so that few sequences hold them all.
 
     The rows need a `length` from 1 to `capacity`. Their other columns are carried along, except any
@@ -63,19 +63,17 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, size_groups: int =
     """
     spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
     wrapped = pieces.select(F.col("length").cast("long"), F.struct("*").alias("row"))
-    folder = new_run_folder(spark)
-    wrapped.withColumn("order", F.xxhash64("row")).write.parquet(folder)
     # The pieces of a frequent length are ranked in as many stripes as there are tasks.
     stripe = F.pmod("order", F.lit(task_count(spark, small=False)))
-    striped = spark.read.parquet(folder).withColumn("stripe", stripe)
+    striped = stored(wrapped.withColumn("order", F.xxhash64("row"))).withColumn("stripe", stripe)
 
     earlier = Window.partitionBy("length").orderBy("stripe")
     stripes = striped.groupBy("length", "stripe").count()
-    stripes = checkpoint(stripes.withColumn("before", F.sum("count").over(earlier) - F.col("count")))
+    stripes = stored(stripes.withColumn("before", F.sum("count").over(earlier) - F.col("count")))
     if not stripes.where(f"length IS NULL OR length NOT BETWEEN 1 AND {capacity}").isEmpty():
         raise ValueError(f"Every piece needs a length from 1 to {capacity}")
     histogram = dict(stripes.groupBy("length").sum("count").collect())
-    runs = spark.createDataFrame(_runs(plan_layouts(histogram, capacity, size_groups)))
+    runs = spark.createDataFrame(_runs(plan_layouts(histogram, capacity)))
 
     in_stripe = F.row_number().over(Window.partitionBy("length", "stripe").orderBy("order", "row"))
     return (

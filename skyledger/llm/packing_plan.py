@@ -12,14 +12,14 @@ Equal bins are handled together, so time and memory depend on the capacity and n
 
 from bisect import bisect_left, insort
 from collections import defaultdict, deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-SIZE_GROUPS = 256
-# A length is large if fewer than so many of it fit into one bin.
-SMALL_PER_BIN = 16
+# The settings that are tried: above which share of a bin a length is large, and into how many groups
+# those are cut. The more lengths count as large, the fewer groups the linear program can afford.
+GROUPINGS = ((1 / 4, 384), (1 / 8, 96))
 # The linear program stops once it is provably within this share of its optimum.
 TOLERANCE = 1e-4
 
@@ -31,9 +31,16 @@ class Layout(NamedTuple):
     items: tuple[tuple[int, int], ...]
 
 
-def plan_layouts(histogram: dict[int, int], capacity: int, size_groups: int = SIZE_GROUPS) -> list[Layout]:
-    """Bins that hold each length from 1 to `capacity` exactly as often as the histogram says."""
-    large = {length: n for length, n in histogram.items() if capacity / SMALL_PER_BIN < length < capacity}
+def plan_layouts(
+    histogram: dict[int, int], capacity: int, groupings: Iterable[tuple[float, int]] = GROUPINGS
+) -> list[Layout]:
+    """The fewest bins found that hold each length from 1 to `capacity` as often as the histogram says."""
+    plans = (_plan(histogram, capacity, *grouping) for grouping in groupings)
+    return min(plans, key=lambda layouts: sum(layout.bins for layout in layouts))
+
+
+def _plan(histogram: dict[int, int], capacity: int, large_share: float, size_groups: int) -> list[Layout]:
+    large = {length: n for length, n in histogram.items() if capacity * large_share < length < capacity}
     rest = defaultdict(int, {length: n for length, n in histogram.items() if length not in large})
     groups = linear_groups(large, size_groups)
     demands = [sum(n for _, n in runs) for runs in groups.values()]
@@ -49,7 +56,12 @@ def plan_layouts(histogram: dict[int, int], capacity: int, size_groups: int = SI
 
 
 def linear_groups(histogram: dict[int, int], size_groups: int) -> dict[int, deque[tuple[int, int]]]:
-    """For each rounded size, the real lengths that it stands for with their counts, longest first."""
+    """For each rounded size, the real lengths that it stands for with their counts, longest first.
+
+    Lengths that are few enough already are not rounded.
+    """
+    if len(histogram) <= size_groups:
+        return {length: deque([(length, n)]) for length, n in sorted(histogram.items(), reverse=True)}
     cardinality = -(-sum(histogram.values()) // size_groups)
     groups, rounded, room = defaultdict(deque), 0, 0
     for length, n in sorted(histogram.items(), reverse=True):
