@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import find, mix, offsets_of, row_sums
 from skyledger.llm.tasks import ROW_BYTES, SLICE_BYTES, map_batches, slices, whole_text
 from skyledger.llm.words import preceding
-from skyledger.runtime import broadcast_if_few, checkpoint, ship_package, spread
+from skyledger.runtime import broadcast_if_few, ship_package, spread, stored
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -66,7 +66,7 @@ def fit_language_models(docs: DataFrame) -> LanguageModels:
     """Count the n-grams of every `text` that has a `lang`. Repeated rows count as often as they occur."""
     known = docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
     counts = map_batches(spread(known), _count_ngrams, "lang string, gram long, count long")
-    levels = [checkpoint(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))]
+    levels = [stored(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))]
     # A shorter n-gram counts the different symbols that were seen before it, not its occurrences.
     for order in reversed(range(1, ORDER)):
         levels.append(levels[-1].groupBy("lang", F.col("gram").bitwiseAND(_mask(order)).alias("gram")).count())
@@ -82,7 +82,7 @@ def fit_language_models(docs: DataFrame) -> LanguageModels:
         .groupBy("language", "gram")
         .agg(*(F.sum(name).alias(name) for name in ("count", "total", "followers")))
     )
-    return LanguageModels(languages, checkpoint(entries))
+    return LanguageModels(languages, stored(entries))
 
 
 def with_rejection(predictions: DataFrame, known: DataFrame, false_rejections: float = 0.01) -> DataFrame:
@@ -93,10 +93,10 @@ def with_rejection(predictions: DataFrame, known: DataFrame, false_rejections: f
     fourfold step in length has its own limit. Where no known text sets a limit, nothing is rejected;
     an undetermined text always is.
     """
-    banded = checkpoint(predictions).withColumns(
+    banded = stored(predictions).withColumns(
         {"band": F.floor(F.log(4.0, F.col("n_symbols") + 1)), "centibits": F.ceil(100 * F.col("cross_entropy"))}
     )
-    limits = checkpoint(
+    limits = stored(
         banded.join(known.select("doc_id", F.col("lang").alias("lang_pred")), ["doc_id", "lang_pred"], "semi")
         .groupBy("lang_pred", "band")
         .agg(F.expr(f"percentile_disc({1 - false_rejections}) WITHIN GROUP (ORDER BY centibits) AS most"))

@@ -261,7 +261,7 @@ _MENTIONS = (
     ("ncsa", "ncsa", "ncsa open source licen[cs]e"),
     ("psf", "python", "python software foundation licen[cs]e"),
     ("php", "php", "the php licen[cs]e"),
-    ("ruby", "ruby", "ruby s? ?licen[cs]e"),
+    ("ruby", "ruby", "ruby (s )?licen[cs]e"),
     ("postgresql", "postgresql", "postgresql licen[cs]e"),
     ("openssl", "openssl", "openssl licen[cs]e"),
     ("openldap", "openldap", "openldap public licen[cs]e"),
