@@ -8,7 +8,7 @@ name of a text column and close those gaps.
 import uuid
 from collections.abc import Collection
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
@@ -32,6 +32,11 @@ _ACCEPTED = {
 }
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the session read as VARIANT an object that repeats a key, which is valid JSON. The last one counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def is_json(text: str) -> Column:
     """Whether all of the text is exactly one JSON value, of any shape."""
     return F.expr(f"{_sealed(text)} IS NOT NULL")
@@ -49,7 +54,8 @@ def parse_object(text: str, schema: StructType) -> Column:
     or mistyped makes only its own field null.
 
     Most documents fit the schema and take the direct route. The others are parsed again as VARIANT,
-    which is several times slower but remembers the JSON type of every single value.
+    which is several times slower but remembers the JSON type of every single value. That route
+    needs `allow_repeated_keys`.
     """
     parts = ArrayType(record(schema, **{_SEAL: BOOLEAN}))
     direct = f"""from_json(

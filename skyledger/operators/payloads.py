@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.clock import local_time
 from skyledger.functions.status import is_success
-from skyledger.functions.strict_json import parse_object, unquote
+from skyledger.functions.strict_json import allow_repeated_keys, parse_object, unquote
 from skyledger.schemas import (
     CITY_PAYLOAD,
     DAILY_PAYLOAD,
@@ -18,6 +18,8 @@ from skyledger.schemas import (
 )
 
 OK = "ok"
+# A daily payload that is complete, but has a time that no table could store.
+BAD_TIME = "bad_time"
 
 # Where each required column stands in `item`, one element of a payload's list. Of several weather
 # conditions, the first is the primary one.
@@ -60,6 +62,7 @@ def parse_payloads(responses: DataFrame, schema: StructType, unwrap: bool = Fals
     With `unwrap`, a body may also be a JSON string that holds the object's text. `encodings` says
     which of the two a payload was, as 1 or 2.
     """
+    allow_repeated_keys(responses.sparkSession)
     text, is_wrapped = F.col("body"), F.lit(False)
     if unwrap:
         is_wrapped = text.rlike(r'\A\s*"')
@@ -75,26 +78,28 @@ def parse_payloads(responses: DataFrame, schema: StructType, unwrap: bool = Fals
 
 def judge_slot_responses(responses: DataFrame, schema: StructType = SLOT_PAYLOAD) -> DataFrame:
     """Parse three-hour responses and add a `verdict`. Only the first 40 slots can reject one."""
-    verdict = _verdict(_FETCHED_SLOTS, SLOT_FIELDS.values(), SLOTS_PER_FETCH, "too_few_slots")
+    verdict = _verdict(_FETCHED_SLOTS, SLOT_FIELDS.values(), SLOTS_PER_FETCH, "too_few_slots", "bad_field")
     return parse_payloads(responses, schema).withColumn("verdict", verdict)
 
 
 def judge_daily_responses(responses: DataFrame) -> DataFrame:
     """Parse daily responses, encoded once or twice, and add a `verdict`."""
-    verdict = _verdict("payload.list", DAILY_FIELDS.values(), 1, "no_days")
+    verdict = _verdict("payload.list", DAILY_FIELDS.values(), 1, "no_days", BAD_TIME)
     return parse_payloads(responses, DAILY_PAYLOAD, unwrap=True).withColumn("verdict", verdict)
 
 
-def _verdict(items: str, required: Iterable[str], fewest_items: int, too_short: str) -> Column:
+def _verdict(items: str, required: Iterable[str], fewest_items: int, too_short: str, bad_time: str) -> Column:
     """The first thing that is wrong with a parsed response, or 'ok'."""
-    is_complete = " AND ".join([_IS_REAL_TIME, *(f"{path} IS NOT NULL" for path in required)])
+    paths = ("payload.city.id", "payload.city.timezone", "item.dt", *required)
+    lacks_a_field = " OR ".join(f"{path} IS NULL" for path in paths)
     return (
         F.when(~is_success(), "http_error")
         .when(F.col("payload").isNull(), "bad_json")
         .when(F.expr(f"coalesce(array_size(payload.list), 0) < {fewest_items}"), too_short)
         .when(F.expr(f"exists({items}, item -> array_size(item.weather) = 0)"), "empty_weather")
-        .when(F.expr(f"payload.city.id IS NOT NULL AND forall({items}, item -> {is_complete})"), OK)
-        .otherwise("bad_field")
+        .when(F.expr(f"exists({items}, item -> {lacks_a_field})"), "bad_field")
+        .when(F.expr(f"forall({items}, item -> {_IS_REAL_TIME})"), OK)
+        .otherwise(bad_time)
     )
 
 

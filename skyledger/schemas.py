@@ -84,7 +84,7 @@ TABLES = {
 
 
 def _payload(element: T.StructType) -> T.StructType:
-    return record(city=record(id=LONG, timezone=INT), list=T.ArrayType(element))
+    return record(city=record(id=LONG, timezone=LONG), list=T.ArrayType(element))
 
 
 def _slot(condition: T.StructType) -> T.StructType:

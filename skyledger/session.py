@@ -12,8 +12,6 @@ SETTINGS = {
     # Split a skewed join even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Otherwise a payload with both a repeated key and a mistyped field counts as invalid JSON.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every Column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -52,6 +52,35 @@ def test_slot_verdict_is_the_first_fault_that_applies(spark):
     assert rows(judged, "response_id", "verdict") == list(enumerate(verdict for verdict, _ in cases))
 
 
+def test_verdicts_need_no_setting_of_the_session(spark, tmp_path):
+    plain = spark.newSession()
+    assert plain.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    repeated_key = '{"cod": 1, "cod": 2, '
+    data_dir = write_tables(
+        tmp_path,
+        slot_responses=[response(1, repeated_key + json.dumps(changed(slot_payload(), 0, rain="x"))[1:])],
+        daily_responses=[response(1, repeated_key + json.dumps(changed(daily_payload(), 0, pop="x"))[1:])],
+    )
+
+    assert rows(loading.validate_slot_payloads(plain, data_dir), "verdict") == [("ok",)]
+    assert rows(loading.validate_daily_payloads(plain, data_dir), "verdict") == [("bad_field",)]
+
+
+def test_a_zone_beyond_32_bits_is_sound_while_the_times_are(spark):
+    judged = payloads.judge_slot_responses(responses(spark, slot_payload() | {"city": {"id": 1, "timezone": 2**31}}))
+
+    assert {dates.year for (dates,) in rows(payloads.flatten_slots(judged), "dates")} == {2092}
+
+
+def test_a_daily_time_in_milliseconds_is_complete_but_is_not_loaded(spark, tmp_path, out_dir):
+    payload = changed(daily_payload(), 0, dt=1000 * epoch(at()))
+    data_dir = write_tables(tmp_path, daily_responses=[response(1, payload)])
+
+    assert rows(loading.validate_daily_payloads(spark, data_dir, out_dir=out_dir), "verdict") == [("ok",)]
+    assert loading.daily_json_to_clean_csv(spark, data_dir, out_dir=out_dir).isEmpty()
+    assert rows(Warehouse(spark, out_dir).quarantine("daily").read(), "verdict") == [("bad_time",)]
+
+
 def test_a_long_payload_gives_forty_rows_placed_by_its_own_city(spark):
     flat = payloads.flatten_slots(payloads.judge_slot_responses(responses(spark, slot_payload(77, slots=41))))
 
