@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.runtime import checkpoint
 from skyledger.schemas import DOUBLE, STRING
 
 _COMMON = {
@@ -59,34 +60,37 @@ def _read(spark: SparkSession, folder: str, schema: StructType | None, dialect:
     # Spark reads a field equal to `nullValue` as null. With a value that no field has, only a
     # field with nothing in it is null and "" stays the empty text.
     reader = spark.read.options(**dialect, nullValue=uuid.uuid4().hex, multiLine=True, mode="FAILFAST")
-    return reader.csv(folder, schema)
+    # Unless it is given a character that escapes its escape, the parser takes NUL for one and drops it.
+    return reader.csv(folder, schema, charToEscapeQuoteEscaping='"')
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file in `folder` as (file_id, file_path, line_no, line_text).
 
-    A file's id changes when the file is rewritten. Lines are numbered within each split of a file
-    and shifted by the lines of the splits before, so a huge file is never held by one task.
+    A file's id is a hash of its path and content, so touching a file does not make it a new one.
+    Lines are numbered within each split of a file and shifted by the lines of the splits before, so
+    a huge file is never held by one task.
     """
     lines = spark.read.text(folder).select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line_text"),
     )
-    up_to_split = Window.partitionBy("file_id").orderBy("split")
+    up_to_split = Window.partitionBy("file_path").orderBy("split")
     shifts = (
-        lines.groupBy("file_id", "split")
+        lines.groupBy("file_path", "split")
         .count()
-        .select("file_id", "split", (F.sum("count").over(up_to_split) - F.col("count")).alias("shift"))
+        .select("file_path", "split", (F.sum("count").over(up_to_split) - F.col("count")).alias("shift"))
     )
-    in_split = Window.partitionBy("file_id", "split").orderBy("read_order")
-    return (
+    in_split = Window.partitionBy("file_path", "split").orderBy("read_order")
+    numbered = checkpoint(
         lines.withColumn("read_order", F.monotonically_increasing_id())
         .withColumn("number", F.row_number().over(in_split))
-        .join(shifts, ["file_id", "split"])
-        .selectExpr("file_id", "file_path", "int(shift + number) AS line_no", "line_text")
+        .join(shifts, ["file_path", "split"])
+        .selectExpr("file_path", "int(shift + number) AS line_no", "line_text")
     )
+    ids = numbered.groupBy("file_path").agg(F.expr("bit_xor(xxhash64(file_path, line_no, line_text)) AS file_id"))
+    return numbered.join(ids, "file_path").select("file_id", *numbered.columns)
 
 
 def write_csv_bundles(lines: DataFrame, folder: str) -> None:

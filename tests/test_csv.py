@@ -1,6 +1,7 @@
 """The CSV dialects, the exports and the bulk load. The broken lines are made up for these tests."""
 
 import csv
+import os
 from itertools import groupby, product
 from pathlib import Path
 
@@ -47,7 +48,7 @@ def exported_records(out_dir: str, name: str) -> list[dict]:
     ],
 )
 def test_every_short_mix_of_special_characters_reads_back(spark, out_dir, write, read):
-    texts = [None, *("".join(mix) for length in range(5) for mix in product('a ,"\\\r\n', repeat=length))]
+    texts = [None, *("".join(mix) for length in range(5) for mix in product('a ,"\\\r\n\0', repeat=length))]
     table = frame(spark, "forecast_history", [forecast(weather_description=text) for text in texts])
 
     write(table, out_dir)
@@ -166,7 +167,8 @@ def test_a_folder_of_files_loads_each_whole_or_not_at_all_and_only_once(spark, t
     (inbox / "faulty.csv").write_text("\n".join(["any header", *faulty]))
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        for _ in range(2):
+        for touched_at in (1, 2):
+            os.utime(inbox / "sound.csv", (0, touched_at))
             history = loading.load_clean_csv(spark, data_dir, csv_dir=str(inbox), out_dir=out_dir)
 
     assert rows(history, "location_id") == [(1,)] * 30 + [(9,)]
