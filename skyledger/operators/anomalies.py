@@ -11,7 +11,7 @@ from skyledger.operators.verification import HORIZON_DAYS, oldest_first
 from skyledger.runtime import checkpoint
 from skyledger.schemas import FETCH_KEY, SLOT_KEY
 
-SIGNALS = ("revision", "neighbour")
+SIGNALS = ("revision", "neighbour", "last")
 # The distance between the quartiles of a normal distribution, in standard deviations.
 NORMAL_QUARTILE_RANGE = 1.349
 # Keeps a feed that hardly ever revises from making every small change look enormous.
@@ -24,6 +24,7 @@ def score_fetches(history: DataFrame, locations: DataFrame, threshold: float) ->
     What is usual is learned for each day of lead as the median and quartile range of all
     departures, which the odd fetches themselves hardly move. A fetch's surprise is the root mean
     square of its departures in those units, and null if there was nothing to compare it with.
+    Where neither two earlier revisions nor neighbours can speak, the one revision before does.
     """
     departures = checkpoint(_departures(history, locations))
     norms = departures.groupBy("lead").agg(
@@ -35,18 +36,21 @@ def score_fetches(history: DataFrame, locations: DataFrame, threshold: float) ->
         spread = F.greatest((upper - lower) / NORMAL_QUARTILE_RANGE, F.lit(LEAST_SPREAD_KELVIN))
         return F.sqrt(F.avg(((F.col(signal) - median) / spread) ** 2)).alias(f"{signal}_surprise")
 
+    only_witness = F.when(F.col("neighbour_surprise").isNull(), F.col("last_surprise"))
     # Lead is clamped to five values, which bounds the broadcast.
     return (
         departures.join(F.broadcast(norms), "lead")
         .groupBy(*FETCH_KEY)
         .agg(F.count("*").alias("slots"), *map(surprise, SIGNALS))
-        .withColumn("score", F.greatest(*(f"{signal}_surprise" for signal in SIGNALS), F.lit(0.0)))
-        .withColumn("suspect", F.col("score") >= threshold)
+        .withColumn("revision_surprise", F.coalesce("revision_surprise", only_witness))
+        .drop("last_surprise")
+        .withColumn("score", F.greatest("revision_surprise", "neighbour_surprise"))
+        .withColumn("suspect", F.coalesce(F.col("score") >= threshold, F.lit(False)))
     )
 
 
 def _departures(history: DataFrame, locations: DataFrame) -> DataFrame:
-    """Each revision's distance in kelvin from the `revision` before and from its `neighbour` places.
+    """Each revision's distance in kelvin from an earlier `revision`, the `last` one and its `neighbour`s.
 
     One earlier revision cannot say which of the two is wrong, so a possible temperature is compared
     with the nearer of two. The sound fetch that follows a faulty one is thus not blamed for the jump.
@@ -62,12 +66,13 @@ def _departures(history: DataFrame, locations: DataFrame) -> DataFrame:
         .when(F.abs(last) > F.abs(before_last), before_last)
     )
     return (
-        revised.withColumn("revision", from_earlier)
+        revised.withColumns({"revision": from_earlier, "last": F.coalesce(last, before_last)})
         .join(_expected_from_neighbours(revised, locations), list(SLOT_KEY), "left")
         .select(
             *FETCH_KEY,
             clamp(lead_day(), 0, HORIZON_DAYS).alias("lead"),
             "revision",
+            "last",
             (temperature - F.col("expected")).alias("neighbour"),
         )
     )

@@ -2,9 +2,9 @@
 
 import math
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +18,8 @@ SEED = 7
 CLIMATE_FEATURES = ("mean_temperature", "mean_humidity", "mean_wind_speed", "wet_share")
 # Below this standard deviation a feature differs between locations by rounding error only.
 LEAST_DEVIATION = 1e-9
-# With fewer examples than this, no correction is safer than a fitted one.
-FEWEST_TRAINING_EXAMPLES = 100
-RIDGE_PENALTY = 0.01
+# The prior that corrections are zero weighs as much as so many examples, for the bias and for each slope.
+BIAS_PENALTY, SLOPE_PENALTY = 0.1, 10.0
 # A situation needs this many examples before its own wet share counts as much as its tenth's.
 PRIOR_EXAMPLES = 50
 
@@ -54,17 +53,22 @@ def cluster_locations(features: DataFrame, clusters: int) -> DataFrame:
 
 
 def correct_temperatures(training: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add `predicted` to examples: their temperature plus the correction that a ridge regression expects."""
-    if training.limit(FEWEST_TRAINING_EXAMPLES).count() < FEWEST_TRAINING_EXAMPLES:
-        return examples.withColumn("predicted", F.col("temperature"))
-    features = _correction_features()
-    labelled = training.select(
-        array_to_vector(F.array(features)).alias("features"),
-        (F.col("final_temperature") - F.col("temperature")).alias("label"),
-    )
-    model = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(labelled)
-    correction = sum(float(weight) * feature for weight, feature in zip(model.coefficients, features))
-    return examples.withColumn("predicted", F.col("temperature") + model.intercept + correction)
+    """Add `predicted` to examples: their temperature plus the correction that a ridge regression expects.
+
+    Spark sums up the normal equations. The penalty keeps them solvable however few examples there
+    are, and without any the correction is zero.
+    """
+    features = [F.lit(1.0), *_correction_features()]
+    columns = [*features, F.col("final_temperature") - F.col("temperature")]
+    pairs = np.triu_indices(len(columns))
+    products = (f"coalesce(sum(x{one} * x{other}), 0)" for one, other in zip(*pairs))
+    named = training.select([column.alias(f"x{number}") for number, column in enumerate(columns)])
+    sums = np.zeros((len(columns), len(columns)))
+    sums[pairs] = sums.T[pairs] = named.selectExpr(*products).first()
+    penalties = np.diag([BIAS_PENALTY] + [SLOPE_PENALTY] * (len(features) - 1))
+    weights = np.linalg.solve(sums[:-1, :-1] + penalties, sums[:-1, -1]).tolist()
+    correction = sum(weight * feature for weight, feature in zip(weights, features))
+    return examples.withColumn("predicted", F.col("temperature") + correction)
 
 
 def _correction_features() -> list[Column]:

@@ -42,8 +42,8 @@ def rain_probability_model(
 def suspect_fetch_scores(spark: SparkSession, data_dir: str, *, threshold: float = 3.0) -> DataFrame:
     """Score every fetch by how oddly it disagrees with earlier fetches or with nearby places.
 
-    An ordinary fetch scores about 1, and one with nothing to compare scores 0. From `threshold` on,
-    a fetch is `suspect`; temperatures sent in the wrong unit score far above it.
+    An ordinary fetch scores about 1, and one with nothing to compare has no score. From `threshold`
+    on, a fetch is `suspect`; temperatures sent in the wrong unit score far above it.
     """
     tables = Tables(spark, data_dir)
     return anomalies.score_fetches(tables.history, tables.locations, threshold)

@@ -157,4 +157,32 @@ def test_exactly_the_planted_faults_are_suspect(spark, tmp_path):
     suspects = {(row.location_id, row.retrieval_time) for row in found if row.suspect}
     assert suspects == {*shifts, (405, at("00:30"))}
     assert len(found) == len({(row["location_id"], row["retrieval_time"]) for row in history})
-    assert 0.7 < np.median([row.score for row in found]) < 1.4
+    assert 0.7 < np.median([row.score for row in found if row.location_id != 404]) < 1.4
+
+
+def test_the_second_fetch_of_a_lonely_place_is_judged_by_the_first(spark, tmp_path):
+    # Corrupted on purpose: the second fetch is 40 K off in every slot.
+    lonely = [
+        forecast(location_id=404, dates=at("07:00", day), temperature=kelvin, retrieval_time=at(day=fetched))
+        for fetched, kelvin in ((18, 290.0), (19, 330.0))
+        for day in (20, 21, 22)
+    ]
+    data_dir = write_tables(tmp_path, forecast_history=[*revised_history(), *lonely])
+
+    scores = learning.suspect_fetch_scores(spark, data_dir).where("location_id = 404")
+
+    first, second = scores.orderBy("retrieval_time").collect()
+    assert (first.score, first.suspect, second.suspect) == (None, False, True)
+
+
+@pytest.mark.parametrize(("examples", "expected"), [(0, 290), (10, 285), (99, 285), (100, 285)])
+def test_a_steady_bias_is_learned_from_any_number_of_examples(spark, tmp_path, examples, expected):
+    history = [
+        forecast(location_id=place, dates=at("07:00", day), temperature=kelvin, retrieval_time=at(day=day - lead))
+        for place, day in [(-1, 19), *((place, 10) for place in range(examples))]
+        for lead, kelvin in ((1, 290.0), (0, 285.0))
+    ]
+
+    corrected = learning.temperature_correction_model(spark, write_tables(tmp_path, forecast_history=history))
+
+    assert rows(corrected, "predicted") == [(pytest.approx(expected, abs=0.1),)]
