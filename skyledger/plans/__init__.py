@@ -2,10 +2,6 @@
 
 A job is called as `job(spark, data_dir, **options)` and returns its result as a DataFrame.
 `data_dir` holds the input tables. Jobs that store something take an `out_dir`; running one again
-with the same `out_dir` is always safe, and finishes whatever a stopped run left undone.
+with the same `out_dir` is always safe, and finishes whatever a stopped run left undone. Such jobs
+see the forecasts that earlier ones loaded into that folder. A `day` defaults to `defaults.today()`.
 """
-
-from datetime import date
-
-# The report day when none is given: the last day that the sample tables were fetched on.
-DEFAULT_DAY = date(2024, 1, 20)

@@ -6,10 +6,9 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger import intake
+from skyledger import defaults, intake
 from skyledger.operators import digest, reports, slot_times
 from skyledger.operators.subscriptions import Audience
-from skyledger.plans import DEFAULT_DAY
 from skyledger.runtime import checkpoint
 from skyledger.schemas import DATE, INT, LONG, PAIR_KEY, STRING, TIME, record
 from skyledger.sources.mailer import Mailer
@@ -23,8 +22,9 @@ _STORED_DIGESTS = record(record(user_id=LONG, location_id=LONG), _PAGE_OF_A_DAY,
 _RECEIPTS = record(message_id=STRING, error=STRING, report_date=DATE)
 
 
-def render_digests(spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY) -> DataFrame:
+def render_digests(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
     """Render each listed location's HTML page: the headline and eight times of `day`, and four more days."""
+    day = day or defaults.today()
     tables = Tables(spark, data_dir)
     pages = digest.render_digests(digest.as_known_now(tables.history, day))
     return pages.join(tables.locations, "location_id").select(
@@ -33,9 +33,10 @@ def render_digests(spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DA
 
 
 def build_outbox(
-    spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, day: date | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Put one message for each active subscription with an address into the outbox, and return the day's."""
+    day = day or defaults.today()
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
     audience = Audience.of(tables)
     envelopes = digest.envelopes(audience.recipients(), day)
@@ -48,7 +49,7 @@ def daily_digest_run(
     spark: SparkSession,
     data_dir: str,
     *,
-    day: date = DEFAULT_DAY,
+    day: date | None = None,
     since: date | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
@@ -58,6 +59,7 @@ def daily_digest_run(
     `since`, responses retrieved before that day are taken to be loaded and are not read again.
     Returns the day's messages with the key figures of their pages.
     """
+    day = day or defaults.today()
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
     is_due = F.col("retrieval_date") >= since if since else F.lit(True)
     intake.land(intake.with_retrieval_date(tables.responses("slot")).where(is_due), "slot", warehouse)
@@ -86,13 +88,14 @@ def daily_digest_run(
 
 
 def send_outbox(
-    spark: SparkSession, data_dir: str, *, mailer: Mailer, sender: str, out_dir: str, day: date = DEFAULT_DAY
+    spark: SparkSession, data_dir: str, *, mailer: Mailer, sender: str, out_dir: str, day: date | None = None
 ) -> DataFrame:
     """Send the day's messages that the server has not accepted yet, and return the day's receipts.
 
     A message whose subscription was cancelled after it was built is not sent. One that fails gets a
     receipt with its `error`, and is tried again by the next run.
     """
+    day = day or defaults.today()
     warehouse, on_day = Warehouse(spark, out_dir), F.col("report_date") == day
     receipts = warehouse.append_table("receipts", _RECEIPTS, ("message_id",), rebalance=False)
     active = Audience.of(Tables(spark, data_dir)).pairs()
@@ -106,8 +109,8 @@ def digest_catch_up(
     spark: SparkSession,
     data_dir: str,
     *,
-    first_day: date = DEFAULT_DAY - timedelta(4),
-    last_day: date = DEFAULT_DAY,
+    first_day: date | None = None,
+    last_day: date | None = None,
     only_missing: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
@@ -115,8 +118,10 @@ def digest_catch_up(
 
     The stored digests of these days are replaced and all other days stay as they are. Days are
     stored a week at a time, and `only_missing` resumes a stopped run by skipping the stored ones.
-    Returns the digests of all the days.
+    The days are by default the five that end today. Returns the digests of all the days.
     """
+    last_day = last_day or defaults.today()
+    first_day = first_day or last_day - timedelta(4)
     tables = Tables(spark, data_dir)
     stored = Warehouse(spark, out_dir).snapshot_table("digests", _STORED_DIGESTS, rebalance=False)
     days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]

@@ -7,13 +7,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger import intake
+from skyledger import defaults, intake
 from skyledger.functions.clock import date_of
 from skyledger.functions.geo import has_coordinates
 from skyledger.functions.status import is_success
 from skyledger.functions.strict_json import is_json
 from skyledger.operators import probes
-from skyledger.plans import DEFAULT_DAY
 from skyledger.runtime import checkpoint
 from skyledger.schemas import BOOLEAN, DATE, FEEDS, INT, LONG, PROBES, RESPONSES, record
 from skyledger.sources.service import ReplayService, Request, Service
@@ -55,7 +54,7 @@ def fetch_slot_feed(
     spark: SparkSession,
     data_dir: str,
     *,
-    day: date = DEFAULT_DAY,
+    day: date | None = None,
     retries: int = RETRIES,
     service: Service | None = None,
     out_dir: str | None = None,
@@ -65,6 +64,7 @@ def fetch_slot_feed(
     An answer counts only if its body is valid JSON. Without a `service`, the day's recorded
     responses are replayed. Returns each location's outcome.
     """
+    day = day or defaults.today()
     is_usable = is_success() & is_json("body")
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
     return _fetch(tables, warehouse, service, Request("slot"), is_usable, day, retries)
@@ -74,7 +74,7 @@ def fetch_daily_feed(
     spark: SparkSession,
     data_dir: str,
     *,
-    day: date = DEFAULT_DAY,
+    day: date | None = None,
     days: int = 8,
     retries: int = RETRIES,
     service: Service | None = None,
@@ -85,6 +85,7 @@ def fetch_daily_feed(
     Bodies are landed unparsed. Without a `service`, the day's recorded responses are replayed.
     Returns each location's outcome.
     """
+    day = day or defaults.today()
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
     return _fetch(tables, warehouse, service, Request("daily", days), is_success(), day, retries)
 

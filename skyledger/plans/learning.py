@@ -8,9 +8,9 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger import defaults
 from skyledger.operators import anomalies, learning, verification
 from skyledger.operators.slot_times import before_day, from_day
-from skyledger.plans import DEFAULT_DAY
 from skyledger.runtime import checkpoint
 from skyledger.schemas import REVISION_KEY
 from skyledger.sources.tables import Tables
@@ -22,18 +22,20 @@ def location_weather_clusters(spark: SparkSession, data_dir: str, *, clusters: i
 
 
 def temperature_correction_model(
-    spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY, test_days: int = 2
+    spark: SparkSession, data_dir: str, *, day: date | None = None, test_days: int = 2
 ) -> DataFrame:
     """Learn to correct early temperatures toward the final revision of their slot."""
+    day = day or defaults.today()
     examples = verification.temperature_examples(before_day(Tables(spark, data_dir).history, day))
     corrected = learning.correct_temperatures(*_split(examples, day - timedelta(test_days)))
     return corrected.select(*REVISION_KEY, "temperature", "final_temperature", "predicted")
 
 
 def rain_probability_model(
-    spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY, test_days: int = 2
+    spark: SparkSession, data_dir: str, *, day: date | None = None, test_days: int = 2
 ) -> DataFrame:
     """Learn a calibrated chance that the final revision of a slot will be wet."""
+    day = day or defaults.today()
     examples = verification.rain_examples(before_day(Tables(spark, data_dir).history, day))
     calibrated = learning.calibrate_rain(*_split(examples, day - timedelta(test_days)))
     return calibrated.select(*REVISION_KEY, "pop", "wet", "probability")

@@ -5,12 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger import intake
+from skyledger import defaults, intake
 from skyledger.functions.clock import date_of
 from skyledger.operators import payloads, revisions, slot_times
 from skyledger.operators.copies import count_copies
 from skyledger.operators.revisions import current_forecasts, with_forecast_date
-from skyledger.plans import DEFAULT_DAY
 from skyledger.runtime import new_run_folder
 from skyledger.schemas import DATE, DAY_KEY, HISTORY, REVISION_KEY, SLOT_KEY, STRING, record
 from skyledger.sources.stores import rewrite
@@ -57,13 +56,14 @@ def compact_history(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 
 
 def archive_old_revisions(
-    spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, day: date | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Split the history into a live table and an archive of superseded revisions of days before `day`.
 
     The two are the folders `tier=live` and `tier=archive` of one write, so no row can end up in
     both or in neither. Returns what each holds of every location and day.
     """
+    day = day or defaults.today()
     history = Tables(spark, data_dir).history
     past = revisions.mark_superseded(slot_times.before_day(history, day))
     marked = past.unionByName(slot_times.from_day(history, day).withColumn("superseded", F.lit(False)))

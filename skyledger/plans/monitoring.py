@@ -6,11 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger import intake
+from skyledger import defaults, intake
 from skyledger.operators import audits, delivery, payloads, probes
 from skyledger.operators.slot_times import filter_day_slots
 from skyledger.operators.subscriptions import Audience
-from skyledger.plans import DEFAULT_DAY
 from skyledger.runtime import checkpoint
 from skyledger.schemas import FEEDS
 from skyledger.sources.tables import Tables
@@ -55,8 +54,9 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
-def location_freshness(spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY) -> DataFrame:
+def location_freshness(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
     """Show how regularly and recently each location was fetched, and how many subscribers depend on it."""
+    day = day or defaults.today()
     tables = Tables(spark, data_dir)
     return audits.freshness(tables.history, tables.locations, Audience.of(tables).subscriber_counts(), day)
 
@@ -94,17 +94,19 @@ def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.refetch_queue(judged, Audience.of(tables).subscriber_counts())
 
 
-def unreached_subscriptions(spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY) -> DataFrame:
+def unreached_subscriptions(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
     """Explain each active subscription that the outbox leaves out.
 
     The reason is 'no_address', 'no_forecast' for the day, or 'off_report_hours' where a location's
     slots all fall between the eight report times.
     """
+    day = day or defaults.today()
     tables = Tables(spark, data_dir)
     return delivery.unreached(tables.history, Audience.of(tables), day)
 
 
-def single_user_rule_impact(spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY) -> DataFrame:
+def single_user_rule_impact(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
     """Count for every user how the single-user day report would differ from the one by location."""
+    day = day or defaults.today()
     tables = Tables(spark, data_dir)
     return delivery.single_user_rule_impact(filter_day_slots(tables.history, day), Audience.of(tables))

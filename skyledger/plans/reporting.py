@@ -6,20 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger import intake
+from skyledger import defaults, intake
 from skyledger.operators import ordering, payloads, reports, revisions
 from skyledger.operators.reports import DAY_MEASURES, OUTLOOK_MEASURES, project_results
 from skyledger.operators.slot_times import filter_day_slots, filter_outlook_slots
 from skyledger.operators.subscriptions import Audience
-from skyledger.plans import DEFAULT_DAY
 from skyledger.runtime import broadcast_if_few, checkpoint
 from skyledger.sources.tables import Tables
 from skyledger.sources.warehouse import Warehouse
 
-# Whom the single-user reports are for when nobody is named: a subscriber of the sample tables.
-DEFAULT_USER_NAME = "Orlivane"
-DEFAULT_COUNTRY = "Varn Oshel"
-
 
 def active_subscriptions(
     spark: SparkSession, data_dir: str, *, user_name: str | None = None, country: str | None = None
@@ -32,12 +27,13 @@ def today_detail(
     spark: SparkSession,
     data_dir: str,
     *,
-    day: date = DEFAULT_DAY,
+    day: date | None = None,
     user_name: str | None = None,
     country: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Export every subscriber's newest forecasts for the eight times of `day`, ties included."""
+    day = day or defaults.today()
     tables = Tables(spark, data_dir)
     history = filter_day_slots(tables.history, day)
     report = _subscriber_report(history, DAY_MEASURES, Audience.of(tables), user_name, country)
@@ -48,12 +44,13 @@ def five_day_outlook(
     spark: SparkSession,
     data_dir: str,
     *,
-    day: date = DEFAULT_DAY,
+    day: date | None = None,
     user_name: str | None = None,
     country: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Export every subscriber's newest 07:00 forecasts for `day` and the four days after, ties included."""
+    day = day or defaults.today()
     tables = Tables(spark, data_dir)
     history = filter_outlook_slots(tables.history, day)
     report = _subscriber_report(history, OUTLOOK_MEASURES, Audience.of(tables), user_name, country)
@@ -64,14 +61,15 @@ def named_user_today_detail(
     spark: SparkSession,
     data_dir: str,
     *,
-    day: date = DEFAULT_DAY,
-    user_name: str = DEFAULT_USER_NAME,
-    country: str = DEFAULT_COUNTRY,
+    day: date | None = None,
+    user_name: str | None = None,
+    country: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Export one user's day report, with newest decided for each time across all their locations."""
+    day = day or defaults.today()
     tables = Tables(spark, data_dir)
-    audience = Audience.of(tables).matching(user_name, country)
+    audience = _single_user(tables, user_name, country)
     report = _single_user_report(filter_day_slots(tables.history, day), DAY_MEASURES, audience)
     return Warehouse(spark, out_dir).export("named_user_today_detail", report)
 
@@ -80,38 +78,42 @@ def named_user_outlook(
     spark: SparkSession,
     data_dir: str,
     *,
-    day: date = DEFAULT_DAY,
-    user_name: str = DEFAULT_USER_NAME,
-    country: str = DEFAULT_COUNTRY,
+    day: date | None = None,
+    user_name: str | None = None,
+    country: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Export one user's outlook, with newest decided for each time across all their locations."""
+    day = day or defaults.today()
     tables = Tables(spark, data_dir)
-    audience = Audience.of(tables).matching(user_name, country)
+    audience = _single_user(tables, user_name, country)
     report = _single_user_report(filter_outlook_slots(tables.history, day), OUTLOOK_MEASURES, audience)
     return Warehouse(spark, out_dir).export("named_user_outlook", report)
 
 
 def today_display_units(
-    spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, day: date | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Export the day report without ties, read it back, and convert it to Celsius and title case."""
+    day = day or defaults.today()
     tables = Tables(spark, data_dir)
     report = _current_report(filter_day_slots(tables.history, day), DAY_MEASURES, Audience.of(tables))
     return reports.day_display_units(Warehouse(spark, out_dir).export("today_current", report))
 
 
 def outlook_display_units(
-    spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, day: date | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Export the outlook without ties, read it back, and convert it to the units that readers see."""
+    day = day or defaults.today()
     tables = Tables(spark, data_dir)
     report = _current_report(filter_outlook_slots(tables.history, day), OUTLOOK_MEASURES, Audience.of(tables))
     return reports.outlook_display_units(Warehouse(spark, out_dir).export("outlook_current", report))
 
 
-def today_detail_any_zone(spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY) -> DataFrame:
+def today_detail_any_zone(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
     """Report the day by three-hour bucket, which also serves zones whose slots miss the report hours."""
+    day = day or defaults.today()
     tables = Tables(spark, data_dir)
     return Audience.of(tables).fan_out(reports.day_buckets(tables.history, day))
 
@@ -121,36 +123,41 @@ def pivot_day_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.pivot_day_slots(Tables(spark, data_dir).history)
 
 
-def nest_outlook(spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY) -> DataFrame:
+def nest_outlook(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
     """Fold each subscriber's outlook into one row: a headline for `day` and four following days."""
+    day = day or defaults.today()
     tables = Tables(spark, data_dir)
     return Audience.of(tables).fan_out(reports.nest_outlook(tables.history, day))
 
 
-def slot_calendar_gaps(spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY) -> DataFrame:
+def slot_calendar_gaps(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
     """List the digest times that subscribed locations have no forecast for, to check before sending."""
+    day = day or defaults.today()
     tables = Tables(spark, data_dir)
     return reports.calendar_gaps(tables.history, Audience.of(tables), day)
 
 
 def extended_outlook(
-    spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY, days: int = 8
+    spark: SparkSession, data_dir: str, *, day: date | None = None, days: int = 8
 ) -> DataFrame:
     """Extend each listed location's outlook with the daily feed where the three-hour feed has nothing."""
+    day = day or defaults.today()
     tables = Tables(spark, data_dir)
     daily = payloads.flatten_daily(intake.judge(tables.responses("daily"), "daily"))
     outlook = reports.extended_outlook(tables.history, daily, day, days)
     return outlook.join(tables.locations.select("location_id"), "location_id")
 
 
-def user_day_overview(spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY) -> DataFrame:
+def user_day_overview(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
     """Sum up `day` across each user's locations, naming the warmest and the likeliest to get rain."""
+    day = day or defaults.today()
     tables = Tables(spark, data_dir)
     return reports.user_day_overview(tables.history, Audience.of(tables), day)
 
 
-def forecast_change_notices(spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY) -> DataFrame:
+def forecast_change_notices(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
     """Tell subscribers which outlook days have changed noticeably since the digest of the day before."""
+    day = day or defaults.today()
     tables = Tables(spark, data_dir)
     return Audience.of(tables).fan_out(reports.outlook_changes(tables.history, day))
 
@@ -167,9 +174,10 @@ def ordered_result_export(spark: SparkSession, data_dir: str, *, out_dir: str |
 
 
 def publish_current_json(
-    spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, day: date | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Export each location's current forecast from `day` on as one JSON line in the feed's own shape."""
+    day = day or defaults.today()
     tables = Tables(spark, data_dir)
     documents = checkpoint(reports.current_documents(tables.history, tables.locations, day))
     folder = Warehouse(spark, out_dir).export_path("current_json")
@@ -190,6 +198,13 @@ def _subscriber_report(
     return reports.for_subscribers(history, measures, audience)
 
 
+def _single_user(tables: Tables, user_name: str | None, country: str | None) -> Audience:
+    return Audience.of(tables).matching(
+        defaults.required(user_name, defaults.USER_VARIABLE),
+        defaults.required(country, defaults.COUNTRY_VARIABLE),
+    )
+
+
 def _single_user_report(history: DataFrame, measures: Sequence[str], audience: Audience) -> DataFrame:
     newest = reports.newest_across(history, audience.followed_locations())
     return reports.order_results(project_results(newest, measures))

@@ -8,9 +8,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger import defaults
 from skyledger.operators import reports
 from skyledger.operators.subscriptions import Audience
-from skyledger.plans import DEFAULT_DAY
 from skyledger.schemas import SLOT_KEY
 from skyledger.streaming import forecasts, probes
 from skyledger.streaming.runner import StreamRun
@@ -65,11 +65,12 @@ def stream_subscriber_alerts(
     spark: SparkSession,
     data_dir: str,
     *,
-    day: date = DEFAULT_DAY,
+    day: date | None = None,
     out_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Warn each subscriber once for each location, date from `day` on, and hazard that is forecast."""
+    day = day or defaults.today()
     run = StreamRun(spark, data_dir, out_dir, every)
     columns = [*SLOT_KEY, *(measure for measure, _ in reports.HAZARDS.values())]
     hazards = reports.raised_hazards(run.read("forecast_history", columns), day)

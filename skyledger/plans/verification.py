@@ -4,17 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger import intake
+from skyledger import defaults, intake
 from skyledger.functions.clock import date_of
 from skyledger.operators import payloads, verification
 from skyledger.operators.revisions import current_forecasts
 from skyledger.operators.slot_times import before_day
-from skyledger.plans import DEFAULT_DAY
 from skyledger.sources.tables import Tables
 
 
-def forecast_as_of(spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY) -> DataFrame:
+def forecast_as_of(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
     """Restore the current row of every slot as it stood when `day` began, to retrace what readers saw."""
+    day = day or defaults.today()
     history = Tables(spark, data_dir).history
     return current_forecasts(history.where(date_of("retrieval_time") < day))
 
@@ -29,14 +29,16 @@ def revision_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return verification.validity_intervals(Tables(spark, data_dir).history)
 
 
-def lead_time_drift(spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY) -> DataFrame:
+def lead_time_drift(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
     """Measure how far early temperatures lie from the final one, by country and day of lead."""
+    day = day or defaults.today()
     tables = Tables(spark, data_dir)
     return verification.temperature_drift(before_day(tables.history, day), tables.locations)
 
 
-def rain_probability_reliability(spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY) -> DataFrame:
+def rain_probability_reliability(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
     """Check whether a stated chance of rain matches how often the final forecast was wet."""
+    day = day or defaults.today()
     return verification.rain_reliability(before_day(Tables(spark, data_dir).history, day))
 
 

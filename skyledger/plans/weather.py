@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger import defaults
 from skyledger.functions.units import to_celsius
 from skyledger.operators import places, sketches, summaries, timelines
 from skyledger.operators.revisions import current_forecasts
 from skyledger.operators.subscriptions import Audience
-from skyledger.plans import DEFAULT_DAY
 from skyledger.sources.tables import Tables
 
 
@@ -52,9 +52,10 @@ def hourly_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_covered_location(
-    spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY, radius_m: int = 50_000
+    spark: SparkSession, data_dir: str, *, day: date | None = None, radius_m: int = 50_000
 ) -> DataFrame:
     """Find for each location without a fresh forecast the nearest one whose forecast can stand in."""
+    day = day or defaults.today()
     tables = Tables(spark, data_dir)
     return places.stand_ins(tables.history, tables.locations, day, radius_m)
 
@@ -76,8 +77,9 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.measure_quantiles(tables.history, tables.locations)
 
 
-def approx_condition_reach(spark: SparkSession, data_dir: str, *, day: date = DEFAULT_DAY) -> DataFrame:
+def approx_condition_reach(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
     """Estimate how many subscribers face each condition on each outlook day and over all five."""
+    day = day or defaults.today()
     tables = Tables(spark, data_dir)
     return sketches.condition_reach(tables.history, Audience.of(tables).pairs(), day)
 

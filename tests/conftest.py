@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from skyledger import defaults
 from skyledger.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.builders import write_tables
@@ -14,6 +15,16 @@ from tests.builders import write_tables
 pytest.register_assert_rewrite("tests.comparing")
 
 
+@pytest.fixture(scope="session", autouse=True)
+def sample_defaults() -> Iterator[None]:
+    """Jobs run for the last day of the sample tables, and single-user reports for one of their subscribers."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(defaults.DAY_VARIABLE, "2024-01-20")
+        patch.setenv(defaults.USER_VARIABLE, "Orlivane")
+        patch.setenv(defaults.COUNTRY_VARIABLE, "Varn Oshel")
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone far from UTC and off the whole hour, which no result may depend on."""
@@ -35,7 +46,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample() -> str:
-    """The sample tables."""
+    """The sample tables. Tests that need them are skipped where nobody says where they are."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

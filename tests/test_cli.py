@@ -1,8 +1,11 @@
 """The command line."""
 
+from datetime import date, datetime, time
+
 import pytest
 
-from skyledger import cli
+from skyledger import cli, defaults
+from skyledger.plans import reporting
 from tests.builders import at, forecast, one_subscriber, write_tables
 from tests.comparing import rows
 
@@ -44,3 +47,15 @@ def test_the_live_service_is_refused_without_its_key(monkeypatch, capsys):
         cli.main(["fetch_slot_feed", "tables", "--service", "https://weather.example"])
 
     assert cli.API_KEY_VARIABLE in capsys.readouterr().err
+
+
+def test_a_report_is_for_today_and_for_nobody_in_particular_by_default(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv(defaults.DAY_VARIABLE)
+    monkeypatch.delenv(defaults.USER_VARIABLE)
+    this_morning = datetime.combine(date.today(), time(7))
+    history = [forecast(), forecast(dates=this_morning)]
+    data_dir = write_tables(tmp_path, forecast_history=history, **one_subscriber())
+
+    assert rows(reporting.today_detail(spark, data_dir), "dates") == [(this_morning,)]
+    with pytest.raises(ValueError, match=defaults.USER_VARIABLE):
+        reporting.named_user_outlook(spark, data_dir)

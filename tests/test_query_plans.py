@@ -6,10 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from skyledger.operators import payloads, revisions, slot_times
-from skyledger.plans import DEFAULT_DAY
 from skyledger.sources.stores import rewrite
 from skyledger.sources.tables import Tables
-from tests.builders import settings
+from tests.builders import at, settings
 from tests.comparing import rows
 from tests.jobs import JOBS
 
@@ -79,7 +78,7 @@ def test_a_history_laid_out_by_date_is_pruned_and_gives_the_same_reports(spark,
     for name in ("locations", "user_detail", "user_location"):
         (tmp_path / f"{name}.parquet").symlink_to(plain.path(name))
 
-    plan = plan_of(slot_times.filter_outlook_slots(Tables(spark, str(tmp_path)).history, DEFAULT_DAY))
+    plan = plan_of(slot_times.filter_outlook_slots(Tables(spark, str(tmp_path)).history, at().date()))
 
     assert re.search(r"PartitionFilters: .*forecast_date#\d+ >= 2024-01-20.*< 2024-01-25", plan)
     for name in ("five_day_outlook", "render_digests", "archive_old_revisions", "stream_subscriber_alerts"):
