@@ -11,10 +11,11 @@ from skyledger.functions.measures import hundredths, possible
 from skyledger.functions.text import display_description
 from skyledger.functions.units import to_celsius, to_kilometres, to_percent
 from skyledger.operators import revisions, slot_times
-from skyledger.operators.copies import repeat_copies
+from skyledger.operators.copies import count_copies, repeat_copies, split_copies
 from skyledger.operators.revisions import current_forecasts
 from skyledger.operators.slot_times import DAY_HOURS, OUTLOOK_DAYS
 from skyledger.operators.subscriptions import Audience
+from skyledger.runtime import checkpoint, task_count
 from skyledger.schemas import DAY_KEY, PAIR_KEY, SLOT_KEY
 
 # The measures of the two reports, in the order of their exported columns.
@@ -30,6 +31,9 @@ OUTLOOK_MEASURES = (
     "visibility",
 )
 
+# A location with more report rows than this, ties and repeats included, is divided among tasks.
+FLOOD_ROWS = 500
+
 # The least changes that are worth a notice, in kelvin and in probability.
 NOTICEABLE_CHANGE = {"temperature": 2.0, "pop": 0.3}
 
@@ -50,10 +54,23 @@ def order_results(report: DataFrame) -> DataFrame:
 def for_subscribers(history: DataFrame, measures: Sequence[str], audience: Audience) -> DataFrame:
     """The newest rows of each slot, ties included, for every active pair.
 
-    Each pair's rows are written together and in time order. Repeats travel as a count until then.
+    Each pair's rows are written together and in time order, and repeats travel as a count until
+    then. A shard yields at most `FLOOD_ROWS` for each of its subscribers. The rows of a location that
+    has more are sorted into even ranges instead, so they may run on from one partition to the next.
     """
-    newest = revisions.latest_with_copies(project_results(history, measures))
-    return repeat_copies(audience.fan_out(newest).sortWithinPartitions(*PAIR_KEY, "dates"))
+    order = (*PAIR_KEY, "dates")
+    newest = checkpoint(count_copies(revisions.latest_forecasts(project_results(history, measures))))
+    flooded = newest.groupBy("location_id").agg(F.sum("copies").alias("rows")).where(f"rows > {FLOOD_ROWS}")
+    if flooded.isEmpty():
+        return repeat_copies(audience.fan_out(newest).sortWithinPartitions(*order))
+    usual = audience.fan_out(newest.join(flooded, "location_id", "left_anti")).sortWithinPartitions(*order)
+    floods = (
+        audience.fan_out_flood(split_copies(newest.join(flooded, "location_id", "left_semi"), FLOOD_ROWS))
+        .repartitionByRange(task_count(history.sparkSession, small=False), *order, *measures, "done")
+        .sortWithinPartitions(*order)
+        .drop("done")
+    )
+    return repeat_copies(usual.unionByName(floods))
 
 
 def newest_across(history: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import date_of
-from skyledger.operators.copies import count_copies
 from skyledger.schemas import DAY_KEY, MEASURES, REVISION_KEY, SLOT_KEY
 
 
@@ -86,12 +85,6 @@ def latest_forecasts(history: DataFrame) -> DataFrame:
     return join_back_latest(history, newest_retrieval(history))
 
 
-def latest_with_copies(history: DataFrame) -> DataFrame:
-    """The distinct rows of `latest_forecasts` with their number of `copies`, in a single scan."""
-    rank = F.rank().over(Window.partitionBy(*SLOT_KEY).orderBy(F.desc("retrieval_time")))
-    return count_copies(history).withColumn("rank", rank).where("rank = 1").drop("rank")
-
-
 def upsert(rows: DataFrame) -> DataFrame:
     """Decide between the stored row and the update of each slot, and keep `change` up to date.
 

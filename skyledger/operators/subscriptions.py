@@ -9,15 +9,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.runtime import estimated_bytes, task_count
+from skyledger.runtime import task_count
 from skyledger.schemas import PAIR_KEY
 from skyledger.sources.tables import Tables
 
 IS_ACTIVE = "is_activated = 1"
 SUBSCRIBERS_PER_SHARD = 2_000
 MOST_SHARDS_PER_TASK = 4
-# A subscription table below this size is light work even for one task, and is joined without shards.
-SHARD_FROM_BYTES = 128 * 1024
 # Bounds the broadcast list of sharded locations. A location that misses the list is joined without
 # shards, and holds less than one part in this many of all subscriptions.
 MOST_SHARDED_LOCATIONS = 10_000
@@ -35,7 +33,6 @@ class Audience:
     subscriptions: DataFrame
     locations: DataFrame
     subscribers_per_shard: int = SUBSCRIBERS_PER_SHARD
-    shard_from_bytes: int = SHARD_FROM_BYTES
 
     @classmethod
     def of(cls, tables: Tables) -> "Audience":
@@ -90,20 +87,24 @@ class Audience:
         """
         pairs = self.pairs() if pairs is None else pairs
         columns = [*pairs.columns, *per_location.drop("location_id").columns]
-        small = estimated_bytes(self.subscriptions) < self.shard_from_bytes
-        tasks, keys = task_count(pairs.sparkSession, small), ["location_id"]
-        if not small:
-            keys.append("shard")
-            popular = F.broadcast(self._popular_locations())
-            shards = F.least(F.coalesce("shards", F.lit(1)), F.lit(MOST_SHARDS_PER_TASK * tasks))
-            pairs = pairs.join(popular, "location_id", "left").select(
-                *pairs.columns, F.pmod(F.xxhash64("user_id"), shards).alias("shard")
-            )
-            per_location = per_location.join(popular, "location_id", "left").select(
-                *per_location.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
-            )
-        beside_their_pairs = per_location.repartition(tasks, *keys).hint("merge")
-        return pairs.repartition(tasks, *keys).join(beside_their_pairs, keys, how).select(columns)
+        tasks = task_count(pairs.sparkSession, small=False)
+        popular = F.broadcast(self._popular_locations())
+        shards = F.least(F.coalesce("shards", F.lit(1)), F.lit(MOST_SHARDS_PER_TASK * tasks))
+        pairs = pairs.join(popular, "location_id", "left").select(
+            *pairs.columns, F.pmod(F.xxhash64("user_id"), shards).alias("shard")
+        )
+        per_location = per_location.join(popular, "location_id", "left").select(
+            *per_location.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
+        )
+        return _join_shards(pairs, per_location, tasks, how).select(columns)
+
+    def fan_out_flood(self, per_location: DataFrame) -> DataFrame:
+        """Like `fan_out`, for locations with so many rows that those must be dealt into shards instead."""
+        tasks = task_count(per_location.sparkSession, small=False)
+        dealt = per_location.withColumn("shard", F.pmod(F.xxhash64(*per_location.columns), F.lit(tasks)))
+        pairs = self.fan_out(dealt.selectExpr("location_id", "shard AS wanted").distinct())
+        joined = _join_shards(pairs.withColumnRenamed("wanted", "shard"), dealt, tasks, "inner")
+        return joined.select(*PAIR_KEY, *per_location.drop("location_id").columns)
 
     def _known(self, pairs: DataFrame) -> DataFrame:
         return pairs.join(self.locations, "location_id").join(self.users, "user_id")
@@ -117,3 +118,8 @@ class Audience:
             .orderBy(F.desc("shards"), "location_id")
             .limit(MOST_SHARDED_LOCATIONS)
         )
+
+
+def _join_shards(pairs: DataFrame, per_location: DataFrame, tasks: int, how: str) -> DataFrame:
+    keys = ["location_id", "shard"]
+    return pairs.repartition(tasks, *keys).join(per_location.repartition(tasks, *keys).hint("merge"), keys, how)

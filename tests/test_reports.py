@@ -7,7 +7,9 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from skyledger.operators import reports
 from skyledger.operators.copies import COPIES_PER_ARRAY, count_copies, repeat_copies
 from skyledger.operators.subscriptions import Audience
 from skyledger.plans import reporting, reporting_sql
@@ -72,7 +74,7 @@ def test_counted_copies_are_restored_exactly_across_array_boundaries(spark):
 def test_sharding_popular_places_changes_no_row(spark, sample, how):
     tables = Tables(spark, sample)
     plain = Audience.of(tables)
-    sharded = replace(plain, subscribers_per_shard=5, shard_from_bytes=0)
+    sharded = replace(plain, subscribers_per_shard=5)
     per_location = tables.history.where("dates = TIMESTAMP_NTZ '2024-01-24 07:00:00'").select(
         "location_id", "pop"
     )
@@ -80,6 +82,20 @@ def test_sharding_popular_places_changes_no_row(spark, sample, how):
     assert rows(sharded.fan_out(per_location, how=how)) == rows(plain.fan_out(per_location, how=how))
 
 
+@pytest.mark.parametrize("differing", [1, 6000])
+def test_a_flood_of_ties_on_one_slot_is_divided_among_tasks(spark, tmp_path, differing):
+    flood = [forecast(humidity=number % differing) for number in range(6000)]
+    history = [forecast(dates=at("10:00")), *flood, forecast(dates=at("04:00"))]
+    tables = Tables(spark, write_tables(tmp_path, forecast_history=history, **one_subscriber()))
+
+    report = reports.for_subscribers(tables.history, ["humidity"], Audience.of(tables))
+    found = report.select("dates", "humidity", F.spark_partition_id().alias("task")).collect()
+
+    assert [row.dates for row in found] == sorted(row["dates"] for row in history)
+    assert Counter(row.humidity for row in found) == Counter(row["humidity"] for row in history)
+    assert max(Counter(row.task for row in found).values()) < len(history) / 3
+
+
 def document_rows(document: dict):
     city = document["city"]
     for item in document["list"]:
