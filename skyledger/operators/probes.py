@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import HOUR, date_of, seconds_between
 from skyledger.functions.status import THROTTLED, is_success
 from skyledger.operators.sequences import in_blocks, merge_runs, time_block
-from skyledger.schemas import FEEDS
+from skyledger.runtime import broadcast_if_few
+from skyledger.schemas import FEEDS, FETCH_KEY
 
 REQUEST_KEY = ("location_id", "feed")
 LATE_LANDING_SECONDS = HOUR
 SESSION_GAP_SECONDS = 300
 CLEARANCE_SECONDS = 300
-# Matching looks at no more than this stretch of one location's responses at a time.
+# Matching looks at no more than so many seconds of one location at a time.
 BLOCK_SECONDS = HOUR // 4
 
 
@@ -147,25 +148,31 @@ def merge_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
+def within_reach(responses: DataFrame, clearances: DataFrame) -> DataFrame:
+    """The responses in the five-minute block of one of their location's `clearances`, or in the next."""
+    block = time_block("probed_at", CLEARANCE_SECONDS)
+    reached = clearances.select("location_id", F.explode(F.array(block, block + 1)).alias("block")).distinct()
+    in_blocks_of_time = responses.withColumn("block", time_block("retrieval_time", CLEARANCE_SECONDS))
+    return in_blocks_of_time.join(broadcast_if_few(reached), reached.columns, "left_semi").drop("block")
+
+
 def match_clearances(responses: DataFrame, clearances: DataFrame) -> DataFrame:
     """Give each response the latest of its location's `clearances` from the five minutes before it.
 
-    Both kinds of row are put on one time line, so no response is paired with every candidate.
+    Both kinds of row are put on one time line, so no response is paired with every candidate. The
+    line holds each second only once, however many responses or probes share it.
     """
     per_second = clearances.groupBy("location_id", F.col("probed_at").alias("retrieval_time")).agg(
         F.max("probe_id").alias("probe_id")
     )
-    events = responses.unionByName(per_second, allowMissingColumns=True)
+    events = responses.select(*FETCH_KEY).distinct().unionByName(per_second, allowMissingColumns=True)
     up_to_now = Window.partitionBy("location_id", "block").orderBy("second")
     latest = F.max(F.when(F.col("probe_id").isNotNull(), F.struct("second", "probe_id"))).over(up_to_now)
     lag = F.col("second") - F.col("latest.second")
-    return (
+    matches = (
         in_blocks(events, "retrieval_time", BLOCK_SECONDS, back=CLEARANCE_SECONDS)
         .withColumn("latest", latest)
-        .where("is_own AND response_id IS NOT NULL")
-        .select(
-            *responses.columns,
-            F.when(lag <= CLEARANCE_SECONDS, F.col("latest.probe_id")).alias("probe_id"),
-            F.when(lag <= CLEARANCE_SECONDS, lag.cast("int")).alias("lag_seconds"),
-        )
+        .where(F.expr("is_own AND probe_id IS NULL") & (lag <= CLEARANCE_SECONDS))
+        .select(*FETCH_KEY, "latest.probe_id", lag.cast("int").alias("lag_seconds"))
     )
+    return responses.join(matches, list(FETCH_KEY), "left").select(*responses.columns, "probe_id", "lag_seconds")

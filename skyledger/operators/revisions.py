@@ -86,10 +86,10 @@ def latest_forecasts(history: DataFrame) -> DataFrame:
 
 
 def upsert(rows: DataFrame) -> DataFrame:
-    """Decide between the stored row and the update of each slot, and keep `change` up to date.
+    """Decide between the stored row and the updates of each slot, and keep `change` up to date.
 
-    Stored rows have a `change` of 'kept', 'inserted' or 'updated'; updates have none, and there is
-    at most one of each for a slot. An update wins only if it ranks strictly higher.
+    A slot has at most one stored row, with a `change` of 'kept', 'inserted' or 'updated'. Updates
+    have none. An update wins only if it ranks strictly higher.
     """
     before = F.max("change").over(Window.partitionBy(*SLOT_KEY))
     order = descending("retrieval_time", *MEASURES, "change")

@@ -12,7 +12,7 @@ from skyledger.operators.copies import count_copies
 from skyledger.operators.revisions import current_forecasts, with_forecast_date
 from skyledger.runtime import new_run_folder
 from skyledger.schemas import DATE, DAY_KEY, HISTORY, REVISION_KEY, SLOT_KEY, STRING, record
-from skyledger.sources.stores import rewrite
+from skyledger.sources.stores import distinct_days, rewrite
 from skyledger.sources.tables import Tables
 from skyledger.sources.warehouse import Warehouse
 
@@ -31,19 +31,18 @@ def merge_current_forecasts(spark: SparkSession, data_dir: str, *, out_dir: str
     'updated' or 'kept'. Every batch is published whole, and applying one again changes nothing.
     """
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
-    table = warehouse.snapshot_table("current_forecasts", _MERGED)
-    if not table.exists():
+    table = warehouse.delta_table("current_forecasts", _MERGED, revisions.upsert)
+    if not table.layers.updates():
         start = with_forecast_date(current_forecasts(tables.history))
-        table.replace(start.withColumn("change", F.lit("kept")))
+        table.add(start.withColumn("change", F.lit("kept")))
 
     with intake.screened(tables.responses("slot"), "slot", warehouse) as judged:
         landed = payloads.flatten_slots(judged).withColumn("landed_date", date_of("landed_at"))
         updates = with_forecast_date(current_forecasts(landed, keys=(*SLOT_KEY, "landed_date")))
         updates = rewrite(updates, new_run_folder(spark), ["landed_date"])
-    days_by_batch = updates.groupBy("landed_date").agg(F.collect_set("forecast_date"))
-    for landed_date, days in sorted(days_by_batch.collect()):
+    for landed_date in distinct_days(updates, "landed_date"):
         batch = updates.where(F.col("landed_date") == landed_date)
-        table.merge(batch.withColumn("change", F.lit(None).cast("string")), days, revisions.upsert)
+        table.add(batch.withColumn("change", F.lit(None).cast("string")))
     return table.read().drop("forecast_date")
 
 

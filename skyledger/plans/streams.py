@@ -25,24 +25,11 @@ def stream_ingest(
 
 
 def stream_latest(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    late_days: int | None = None,
-    out_dir: str | None = None,
-    every: str | None = None,
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the current row of every slot while history rows arrive in any order.
-
-    With `late_days`, rows that arrive more than that many days late may be ignored. In return a
-    batch writes only the slots that it touches rather than their whole days.
-    """
+    """Keep the current row of every slot while history rows arrive in any order."""
     run = StreamRun(spark, data_dir, out_dir, every)
-    history = run.read("forecast_history")
-    if late_days is None:
-        return run.feed(history, forecasts.CurrentSlots(run.warehouse))
-    changes = forecasts.SlotChanges.changes(history, late_days)
-    return run.feed(changes, forecasts.SlotChanges(run.warehouse))
+    return run.feed(run.read("forecast_history"), forecasts.CurrentSlots(run.warehouse))
 
 
 def stream_daily_latest(

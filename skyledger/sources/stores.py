@@ -8,7 +8,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +19,8 @@ from skyledger.sources import files
 
 Reduce = Callable[[DataFrame], DataFrame]
 
-# Up to this many days, one file for each task and day is still large enough without a rebalance.
-FEW_DAYS = 8
+# A day of a `DeltaTable` is compacted once its readers would have to resolve more layers than this.
+MOST_LAYERS = 64
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -73,6 +73,7 @@ class AppendTable:
     base: DataFrame | None = None
     format: str = "parquet"
     rebalance: bool = True
+    write_options: dict[str, object] = field(default_factory=dict)
 
     def appended(self) -> DataFrame:
         """The rows in the folder itself."""
@@ -94,7 +95,7 @@ class AppendTable:
         # Hadoop publishes all finished tasks that it finds under the write's attempt number. With the
         # default number, that would include the leftovers of an earlier write that was killed.
         writer = rows.write.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
-        writer.save(self.path, self.format, "append", list(self.partition_by))
+        writer.save(self.path, self.format, "append", list(self.partition_by), **self.write_options)
 
     def append_new(self, rows: DataFrame, one_per_key: Reduce | None = None) -> None:
         """Add one row for each key of `rows` that is not stored yet.
@@ -119,10 +120,10 @@ class AppendTable:
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """A table that is updated by replacing whole days, all of them at once.
+    """A table laid out by day, whose every update appears at once.
 
-    An update writes its days to a new folder and then publishes a small version file that says
-    which folder holds each day. Readers follow the newest version file, so they see an update
+    An update writes its rows to a new folder and then publishes a small version file that says
+    which folders hold each day. Readers follow the newest version file, so they see an update
     entirely or not at all, and days that an update does not touch are neither read nor rewritten.
     """
 
@@ -132,18 +133,14 @@ class SnapshotTable:
     day_column: str
     rebalance: bool = True
 
-    def exists(self) -> bool:
-        """Whether any update has been published."""
-        return self._version()["number"] > 0
+    def updates(self) -> int:
+        """How many updates have been published."""
+        return self._version()["number"]
 
-    def days(self) -> list[date]:
-        """The days that have rows."""
-        return sorted(map(date.fromisoformat, self._version()["folders"]))
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether the update of this micro-batch has been published."""
-        last = self._version()["batch_id"]
-        return last is not None and last >= batch_id
+    def days(self, beyond_layers: int = 0) -> list[date]:
+        """The days that have rows, or rows from more than so many updates."""
+        folders = self._version()["folders"]
+        return sorted(date.fromisoformat(day) for day in folders if len(folders[day]) > beyond_layers)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of the given days, or of all days."""
@@ -151,28 +148,20 @@ class SnapshotTable:
         wanted = folders if days is None else set(map(str, days)) & set(folders)
         if not wanted:
             return no_rows(self.spark, self.schema)
-        paths = [f"{self.path}/data/{folders[day]}/day={day}" for day in sorted(wanted)]
+        paths = [f"{self.path}/data/{folder}/day={day}" for day in sorted(wanted) for folder in folders[day]]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def replace(self, rows: DataFrame, days: Iterable[date] = (), batch_id: int | None = None) -> None:
-        """Make `rows` the whole content of their days. Any of `days` without rows becomes empty."""
-        version, folder, emptied = self._version(), uuid.uuid4().hex, set(map(str, days))
-        by_day = rows.selectExpr(*self.schema.names, f"{self.day_column} AS day")
-        if self.rebalance and not 0 < len(emptied) <= FEW_DAYS:
-            by_day = by_day.hint("rebalance", "day")
-        by_day.write.partitionBy("day").parquet(f"{self.path}/data/{folder}")
-
-        folders = {day: kept for day, kept in version["folders"].items() if day not in emptied}
-        folders.update(dict.fromkeys(self._days_in(folder), folder))
-        number = version["number"] + 1
-        content = json.dumps({"number": number, "batch_id": batch_id, "folders": folders})
-        files.publish(self.spark, self._version_file(number), content.encode())
+    def add(self, rows: DataFrame) -> None:
+        """Add `rows` to what their days hold, as one more layer."""
+        version = self._version()
+        added = {day: version["folders"].get(day, []) + new for day, new in self._write(rows).items()}
+        self._publish(version["number"] + 1, version["folders"] | added)
 
-    def merge(
-        self, rows: DataFrame, days: Sequence[date], combine: Reduce, batch_id: int | None = None
-    ) -> None:
-        """Rewrite `days` as `combine` of their stored rows and `rows`, which must all fall on them."""
-        self.replace(combine(self.read(days).unionByName(rows.selectExpr(self.schema.names))), days, batch_id)
+    def replace(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
+        """Make `rows` the whole content of their days. Any of `days` without rows becomes empty."""
+        version, emptied = self._version(), set(map(str, days))
+        kept = {day: folders for day, folders in version["folders"].items() if day not in emptied}
+        self._publish(version["number"] + 1, kept | self._write(rows))
 
     def superseded(self) -> list[str]:
         """Folders that the newest version no longer uses, for a retention job to clear between updates."""
@@ -181,9 +170,21 @@ class SnapshotTable:
             f"{self.path}/data/{folder}/day={day}"
             for folder in files.names_in(self.spark, f"{self.path}/data")
             for day in self._days_in(folder)
-            if folders.get(day) != folder
+            if folder not in folders.get(day, [])
         ]
 
+    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+        folder = uuid.uuid4().hex
+        by_day = rows.selectExpr(*self.schema.names, f"{self.day_column} AS day")
+        if self.rebalance:
+            by_day = by_day.hint("rebalance", "day")
+        by_day.write.partitionBy("day").parquet(f"{self.path}/data/{folder}")
+        return {day: [folder] for day in self._days_in(folder)}
+
+    def _publish(self, number: int, folders: dict[str, list[str]]) -> None:
+        content = json.dumps({"number": number, "folders": folders})
+        files.publish(self.spark, self._version_file(number), content.encode())
+
     def _days_in(self, folder: str) -> list[str]:
         names = files.names_in(self.spark, f"{self.path}/data/{folder}")
         return [name.removeprefix("day=") for name in names if name.startswith("day=")]
@@ -202,5 +203,31 @@ class SnapshotTable:
             beyond *= 2
         newest = bisect_left(range(1, beyond), True, key=is_absent)
         if newest == 0:
-            return {"number": 0, "batch_id": None, "folders": {}}
+            return {"number": 0, "folders": {}}
         return json.loads(files.read_text(self.spark, self._version_file(newest)))
+
+
+@dataclass(frozen=True)
+class DeltaTable:
+    """A table that is updated by writing only what changed, however large the table is.
+
+    The changes lie in `layers`, and `resolve` turns any set of them into the rows that they amount
+    to. It must give the same result whether or not some of them were resolved before.
+    """
+
+    layers: SnapshotTable
+    resolve: Reduce
+
+    def read(self) -> DataFrame:
+        """The rows as all changes so far have left them."""
+        return self.resolve(self.layers.read())
+
+    def add(self, changes: DataFrame) -> None:
+        """Publish changes. Now and then this is followed by the compaction of a much changed day."""
+        self.layers.add(changes)
+        self.compact(MOST_LAYERS)
+
+    def compact(self, most_layers: int = 1) -> None:
+        """Rewrite as one layer each day that has more than `most_layers`. Readers see no difference."""
+        if days := self.layers.days(most_layers):
+            self.layers.replace(self.resolve(self.layers.read(days)), days)

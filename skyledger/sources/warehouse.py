@@ -7,7 +7,7 @@ from skyledger.functions.clock import date_of
 from skyledger.runtime import new_run_folder
 from skyledger.schemas import DATE, HISTORY, LONG, RESPONSES, REVISION_KEY, STRING, record
 from skyledger.sources import csv_files, files
-from skyledger.sources.stores import AppendTable, SnapshotTable
+from skyledger.sources.stores import AppendTable, DeltaTable, Reduce, SnapshotTable
 from skyledger.sources.tables import Tables
 
 RAW_RESPONSES = record(RESPONSES, feed=STRING, retrieval_date=DATE)
@@ -63,6 +63,10 @@ class Warehouse:
         """An updatable table, laid out by the date that is the last column of `schema`."""
         return SnapshotTable(self.spark, self.path(name), schema, schema.names[-1], **options)
 
+    def delta_table(self, name: str, schema: StructType, resolve: Reduce, **options) -> DeltaTable:
+        """A table of changes, laid out by the date that is the last column of `schema`."""
+        return DeltaTable(self.snapshot_table(name, schema, **options), resolve)
+
     def history(self, inputs: Tables | None = None, origin: StructType | None = None) -> AppendTable:
         """The forecast history: that of `inputs`, then whatever was loaded into this warehouse.
 

@@ -1,6 +1,6 @@
 """Tables that Structured Streaming keeps up to date.
 
-By default no row is dropped for being late, so no watermark could evict state. The state therefore
-lives in tables laid out by day rather than in the executors' state store: a micro-batch reads and
-writes only the days that it touches, and old days cost nothing until a late row arrives for them.
+No row is dropped for being late, so no watermark could evict state. The state therefore lives in
+tables laid out by day rather than in the executors' state store. A micro-batch writes only the keys
+that it touches, and old days cost nothing until a late row arrives for them.
 """

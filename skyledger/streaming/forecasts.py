@@ -1,28 +1,26 @@
 """Sinks for streams of responses and of history rows.
 
-Each merge keeps the best row of a key or skips stored keys. Applying a batch twice, or batches in
+Each table keeps the best row of a key or skips stored keys. Applying a batch twice, or batches in
 another order, therefore gives the same table.
 """
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import intake
-from skyledger.functions.clock import date_of, epoch_seconds
 from skyledger.functions.measures import exact_sum, measured_rain
 from skyledger.operators import payloads, summaries
 from skyledger.operators.revisions import (
     current_daily_forecasts,
     current_forecasts,
-    precedence,
+    descending,
+    first_per_group,
     with_forecast_date,
 )
-from skyledger.operators.slot_times import OUTLOOK_DAYS
 from skyledger.operators.subscriptions import Audience
-from skyledger.runtime import cached, spread
+from skyledger.runtime import broadcast_if_few, checkpoint, spread
 from skyledger.schemas import (
     DAILY_FORECASTS,
     DATE,
@@ -31,12 +29,11 @@ from skyledger.schemas import (
     HISTORY,
     INT,
     LONG,
-    REVISION_KEY,
     SLOT_KEY,
     STRING,
     record,
 )
-from skyledger.sources.stores import distinct_days
+from skyledger.sources.stores import distinct_days, spanned_by
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -50,7 +47,7 @@ class IngestedHistory:
         self._warehouse = warehouse
         self._history = warehouse.history(origin=self._ORIGIN)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         """Append the slots of the responses that are new."""
         with intake.screened(spread(batch), "slot", self._warehouse) as judged:
             self._history.append_new(with_forecast_date(payloads.flatten_slots(judged)))
@@ -66,58 +63,16 @@ class CurrentSlots:
 
     def __init__(self, warehouse: Warehouse, name: str = "current_slots"):
         self.name = name
-        self.table = warehouse.snapshot_table(name, record(HISTORY, forecast_date=DATE))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Let the batch's rows replace those that they outrank."""
-        self.merge(batch)
-
-    def merge(self, batch: DataFrame) -> list[date]:
-        """Apply a batch and return the days that it touched."""
-        days = distinct_days(batch, date_of("dates"))
         keep_current = partial(current_forecasts, keys=(*SLOT_KEY, "forecast_date"))
-        self.table.merge(with_forecast_date(batch), days, keep_current)
-        return days
-
-    def read(self) -> DataFrame:
-        """One history row for each slot."""
-        return self.table.read().select(HISTORY.names)
-
-
-class SlotChanges:
-    """The current row of every slot, kept as a log of changes. It is fed what `changes` gives.
+        self.table = warehouse.delta_table(name, record(HISTORY, forecast_date=DATE), keep_current)
 
-    The slots that can still change live in Spark's state store, so a batch costs only its own size
-    and may come every few seconds. The price is that rows beyond the allowed lateness are dropped.
-    """
-
-    name = "slot_changes"
-
-    def __init__(self, warehouse: Warehouse):
-        self._log = warehouse.append_table(self.name, record(HISTORY, forecast_date=DATE), REVISION_KEY)
-
-    @staticmethod
-    def changes(history: DataFrame, late_days: int) -> DataFrame:
-        """A stream of the current row of each slot that a batch touches.
-
-        The watermark follows the furthest slot seen, which lies the feed's whole reach ahead of its
-        fetch. It trails by that reach, by a day for the spread of time zones, and by `late_days`.
-        """
-        return (
-            history.withColumn("slot_time", F.timestamp_seconds(epoch_seconds("dates")))
-            .withWatermark("slot_time", f"{OUTLOOK_DAYS + 1 + late_days} days")
-            .groupBy(*SLOT_KEY, "slot_time")
-            .agg(F.max(precedence()).alias("current"))
-            .select(*SLOT_KEY, "current.*")
-        )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Log the changed rows. Logging one twice is harmless, because `read` keeps one for each slot."""
-        self._log.append(with_forecast_date(batch))
+    def apply(self, batch: DataFrame) -> None:
+        """Let the batch's best row for each slot compete with the stored one."""
+        self.table.add(self.table.resolve(with_forecast_date(batch)))
 
     def read(self) -> DataFrame:
         """One history row for each slot."""
-        return current_forecasts(self._log.read())
+        return self.table.read().select(HISTORY.names)
 
 
 class CurrentDays:
@@ -128,13 +83,12 @@ class CurrentDays:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._table = warehouse.snapshot_table(self.name, self._SCHEMA, rebalance=False)
+        self._table = warehouse.delta_table(self.name, self._SCHEMA, current_daily_forecasts, rebalance=False)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         """Let the days of the accepted responses replace older ones."""
         with intake.screened(spread(batch), "daily", self._warehouse) as judged:
-            arrived = with_forecast_date(payloads.flatten_daily(judged))
-            self._table.merge(arrived, distinct_days(arrived, "forecast_date"), current_daily_forecasts)
+            self._table.add(current_daily_forecasts(payloads.flatten_daily(judged)))
 
     def read(self) -> DataFrame:
         """One daily forecast for each location and `forecast_date`."""
@@ -145,23 +99,27 @@ class DayExtremes:
     """The low, high and rain total of every location and date.
 
     A revision can raise a low or shrink a total, which no running aggregate could undo. So the
-    current slots are kept as well, and the touched days are summed up again from them.
+    current slots are kept as well, and each touched day of a location is summed up again from them.
     """
 
     name = "day_extremes"
     _SCHEMA = record(
-        location_id=LONG, slots=INT, low_k=DOUBLE, high_k=DOUBLE, rain_mm=DOUBLE, forecast_date=DATE
+        location_id=LONG, slots=INT, low_k=DOUBLE, high_k=DOUBLE, rain_mm=DOUBLE, turn=LONG, forecast_date=DATE
     )
 
     def __init__(self, warehouse: Warehouse):
         self._slots = CurrentSlots(warehouse, f"state/{self.name}")
-        self._table = warehouse.snapshot_table(self.name, self._SCHEMA, rebalance=False)
+        keep_last = partial(first_per_group, keys=DAY_KEY, order=descending("turn"))
+        self._table = warehouse.delta_table(self.name, self._SCHEMA, keep_last, rebalance=False)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         """Update the slots, then the days that they belong to."""
-        days = self._slots.merge(batch)
-        rain = exact_sum(measured_rain()).alias("rain_mm")
-        self._table.replace(summaries.low_high(self._slots.table.read(days), rain))
+        self._slots.apply(batch)
+        slots, touched = self._slots.table, checkpoint(with_forecast_date(batch).select(*DAY_KEY).distinct())
+        layers = slots.layers.read(distinct_days(touched, "forecast_date"))
+        current = slots.resolve(layers.join(broadcast_if_few(touched), list(DAY_KEY), "left_semi"))
+        sums = summaries.low_high(current, exact_sum(measured_rain()).alias("rain_mm"))
+        self._table.add(sums.withColumn("turn", F.lit(self._table.layers.updates()).cast("bigint")))
 
     def read(self) -> DataFrame:
         """One row for each location and `forecast_date`."""
@@ -173,16 +131,26 @@ class Alerts:
 
     name = "alerts"
     _KEY = ("user_id", "location_id", "forecast_date", "hazard")
-    _SCHEMA = record(user_id=LONG, location_id=LONG, hazard=STRING, forecast_date=DATE)
+    _HAZARD = record(location_id=LONG, hazard=STRING, forecast_date=DATE)
 
     def __init__(self, warehouse: Warehouse, audience: Audience):
         self._audience = audience
-        self._table = warehouse.append_table(self.name, self._SCHEMA, self._KEY)
+        self._table = warehouse.append_table(self.name, record(record(user_id=LONG), self._HAZARD), self._KEY)
+        self._announced = warehouse.append_table(
+            f"state/{self.name}", self._HAZARD, self._KEY[1:], rebalance=False
+        )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the alerts that have not been given yet."""
-        with cached(batch.distinct()) as hazards:
-            self._table.append_new(hazards, self._audience.fan_out)
+    def apply(self, batch: DataFrame) -> None:
+        """Alert the subscribers of the hazards that are new, and only then note those as announced."""
+        hazards = checkpoint(batch.distinct())
+        on_their_days = spanned_by(hazards, ["forecast_date"])
+        new = checkpoint(self._announced.unseen(hazards, on_their_days))
+        if new.isEmpty():
+            return
+        # A stop may have left some of these alerts behind.
+        given = self._table.read().where(on_their_days).join(broadcast_if_few(new), new.columns, "left_semi")
+        self._table.append(self._audience.fan_out(new).join(given, list(self._KEY), "left_anti"))
+        self._announced.append(new)
 
     def read(self) -> DataFrame:
         """All alerts so far."""

@@ -1,6 +1,7 @@
 """Sinks for streams of readiness probes."""
 
-from datetime import date, timedelta
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,32 +10,32 @@ from skyledger import intake
 from skyledger.functions.clock import date_of, plus_seconds, seconds_between
 from skyledger.functions.status import is_success
 from skyledger.operators import probes
+from skyledger.operators.revisions import first_per_group
+from skyledger.runtime import broadcast_if_few, checkpoint
 from skyledger.schemas import DATE, INT, LONG, PROBES, STRING, TIME, record
-from skyledger.sources.stores import distinct_days
+from skyledger.sources.stores import AppendTable, DeltaTable, distinct_days
 from skyledger.sources.warehouse import Warehouse
 
 
 class ProbeLog:
-    """Every probe that a sink has seen, with the batch that brought it first."""
+    """Every probe that a table has been offered, with the `turn` of the update that takes it in."""
 
-    def __init__(self, warehouse: Warehouse, sink_name: str):
-        schema = record(PROBES, batch_id=LONG, probe_date=DATE)
-        self._table = warehouse.append_table(f"state/{sink_name}", schema, ("probe_id",), rebalance=False)
+    def __init__(self, warehouse: Warehouse, name: str, fed: DeltaTable):
+        schema, path = record(PROBES, probe_date=DATE, turn=LONG), warehouse.path(f"state/{name}")
+        self.table = AppendTable(warehouse.spark, path, schema, ["probe_id"], schema.names[-2:], rebalance=False)
+        self._fed = fed
 
-    def add(self, batch: DataFrame, days: list[date], batch_id: int) -> DataFrame:
-        """Log the new probes of a batch, which fall on `days`, and return the whole log of those days.
+    def add(self, batch: DataFrame) -> DataFrame:
+        """Log the new probes of a batch, and return all that the table's next update must take in.
 
-        The new probes are the ones logged with this `batch_id`, even if the batch is being repeated.
+        The turn moves on only when an update is published. So each probe counts exactly once,
+        wherever a run stopped and however the next one numbers or cuts its batches.
         """
-        on_days = F.col("probe_date").isin(days)
-        new = self._table.unseen(batch.select(PROBES.names).distinct(), among=on_days)
-        stamps = {"batch_id": F.lit(batch_id).cast("bigint"), "probe_date": date_of("probed_at")}
-        self._table.append(new.withColumns(stamps))
-        return self._table.read().where(on_days)
-
-
-def _with_eves(days: list[date]) -> list[date]:
-    return sorted({*days, *(day - timedelta(1) for day in days)})
+        turn = self._fed.layers.updates()
+        dated = batch.select(*PROBES.names, date_of("probed_at").alias("probe_date"))
+        on_their_days = F.col("probe_date").isin(distinct_days(dated, "probe_date"))
+        self.table.append(self.table.unseen(dated.distinct(), on_their_days).withColumn("turn", F.lit(turn)))
+        return self.table.read().where(F.col("turn") == turn)
 
 
 class HealthWindows:
@@ -45,17 +46,13 @@ class HealthWindows:
     _SCHEMA = record(feed=STRING, window_start=TIME, **dict.fromkeys(_COUNTS, LONG), window_date=DATE)
 
     def __init__(self, warehouse: Warehouse):
-        self._log = ProbeLog(warehouse, self.name)
-        self._table = warehouse.snapshot_table(self.name, self._SCHEMA, rebalance=False)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Add the new probes to their windows, unless this batch has been added already."""
-        if self._table.has_batch(batch_id):
-            return
-        days = distinct_days(batch, date_of("probed_at"))
-        new = self._log.add(batch, days, batch_id).where(F.col("batch_id") == batch_id)
-        counts = probes.window_counts(new).withColumn("window_date", date_of("window_start"))
-        self._table.merge(counts, _with_eves(days), self._add_up, batch_id)
+        self._table = warehouse.delta_table(self.name, self._SCHEMA, self._add_up, rebalance=False)
+        self._log = ProbeLog(warehouse, self.name, self._table)
+
+    def apply(self, batch: DataFrame) -> None:
+        """Add the new probes to their windows."""
+        counts = probes.window_counts(self._log.add(batch))
+        self._table.add(counts.withColumn("window_date", date_of("window_start")))
 
     def read(self) -> DataFrame:
         """One row for each feed and window, with its `failure_share`."""
@@ -82,25 +79,22 @@ class ProbeSessions:
     )
 
     def __init__(self, warehouse: Warehouse):
-        self._log = ProbeLog(warehouse, self.name)
-        self._table = warehouse.snapshot_table(self.name, self._SCHEMA, rebalance=False)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge the new probes with the sessions that end late enough to reach one of them."""
-        if self._table.has_batch(batch_id):
-            return
-        days = distinct_days(batch, date_of("probed_at"))
-        new = self._log.add(batch, days, batch_id).where(F.col("batch_id") == batch_id)
-        in_reach = [day for day in self._table.days() if day >= min(_with_eves(days), default=date.max)]
-        stored = self._table.read(in_reach).drop("end_date")
-        merged = probes.merge_sessions(stored.unionByName(probes.single_probe_sessions(new)))
-        self._table.replace(merged.withColumn("end_date", date_of("last_probe")), in_reach, batch_id)
+        self._table = warehouse.delta_table(self.name, self._SCHEMA, self._merge, rebalance=False)
+        self._log = ProbeLog(warehouse, self.name, self._table)
+
+    def apply(self, batch: DataFrame) -> None:
+        """Add the sessions that the new probes form. They merge with the stored ones that they reach."""
+        self._table.add(self._merge(probes.single_probe_sessions(self._log.add(batch))))
 
     def read(self) -> DataFrame:
         """One row for each session, with the seconds that it waited for its first success."""
         wait = seconds_between("first_probe", "first_success")
         return self._table.read().withColumn("wait_seconds", wait).drop("first_success", "end_date")
 
+    @staticmethod
+    def _merge(sessions: DataFrame) -> DataFrame:
+        return probes.merge_sessions(sessions).withColumn("end_date", date_of("last_probe"))
+
 
 class ProbeMatches:
     """Each three-hour response with the probe that cleared it. It is fed what `events` gives."""
@@ -110,8 +104,10 @@ class ProbeMatches:
     _SCHEMA = record(RESPONSE, probe_id=LONG, lag_seconds=INT, retrieval_date=DATE)
 
     def __init__(self, warehouse: Warehouse):
-        self._log = ProbeLog(warehouse, self.name)
-        self._table = warehouse.snapshot_table(self.name, self._SCHEMA, rebalance=False)
+        order = ["lag_seconds NULLS LAST", "probe_id DESC"]
+        keep_best = partial(first_per_group, keys=["response_id"], order=order)
+        self._table = warehouse.delta_table(self.name, self._SCHEMA, keep_best, rebalance=False)
+        self._log = ProbeLog(warehouse, self.name, self._table)
 
     @classmethod
     def events(cls, responses: DataFrame, feed_probes: DataFrame) -> DataFrame:
@@ -119,16 +115,20 @@ class ProbeMatches:
         clearances = feed_probes.where((F.col("feed") == "slot") & is_success())
         return responses.select(cls.RESPONSE.names).unionByName(clearances, allowMissingColumns=True)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Match again the days that gained a response, or a probe that may clear a stored one."""
-        times = F.array("retrieval_time", "probed_at", plus_seconds("probed_at", probes.CLEARANCE_SECONDS))
-        days = distinct_days(batch, F.explode(F.array_compact(times).cast("array<date>")))
-        clearances = self._log.add(batch.where("probe_id IS NOT NULL"), _with_eves(days), batch_id)
-
-        columns = self.RESPONSE.names
-        arrived = batch.where("response_id IS NOT NULL").select(columns)
-        responses = self._table.read(days).select(columns).unionByName(arrived).distinct()
-        self._table.replace(intake.with_retrieval_date(probes.match_clearances(responses, clearances)))
+    def apply(self, batch: DataFrame) -> None:
+        """Match the new responses, and again the stored ones that a new probe may clear."""
+        clearances = batch.where("probe_id IS NOT NULL")
+        self._log.add(clearances)
+        reach = plus_seconds("probed_at", probes.CLEARANCE_SECONDS)
+        times = F.array_compact(F.array("retrieval_time", "probed_at", reach))
+        days, columns = distinct_days(batch, F.explode(times.cast("array<date>"))), self.RESPONSE.names
+
+        stored = probes.within_reach(self._table.layers.read(days), clearances).select(columns)
+        responses = checkpoint(batch.where("response_id IS NOT NULL").select(columns).union(stored).distinct())
+        places = broadcast_if_few(responses.select("location_id").distinct())
+        logged = self._log.table.read().where(F.col("probe_date").isin(*days, *(d - timedelta(1) for d in days)))
+        matches = probes.match_clearances(responses, logged.join(places, "location_id", "left_semi"))
+        self._table.add(intake.with_retrieval_date(matches))
 
     def read(self) -> DataFrame:
         """One row for each response; `probe_id` is null if nothing cleared it."""

@@ -23,8 +23,8 @@ class Sink(Protocol):
 
     name: str
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in a batch. After a stop, Spark offers the last batch again; that must change nothing."""
+    def apply(self, batch: DataFrame) -> None:
+        """Take in a batch. Rows that come again, after a stop or with progress lost, must change nothing."""
 
     def read(self) -> DataFrame:
         """The table as the last finished batch left it."""
@@ -62,8 +62,7 @@ class StreamRun:
         """Start feeding a sink from where its saved progress ends."""
         trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(sink.apply)
-            .outputMode("update")
+            stream.writeStream.foreachBatch(lambda batch, _: sink.apply(batch))
             .option("checkpointLocation", self.warehouse.path(f"progress/{sink.name}"))
             .trigger(**trigger)
             .start()

@@ -68,17 +68,17 @@ def test_a_snapshot_update_touches_only_its_days_and_disturbs_no_reader(spark, o
         return with_forecast_date(frame(spark, "forecast_history", forecasts))
 
     table = Warehouse(spark, out_dir).snapshot_table("days", record(HISTORY, forecast_date=DATE))
-    assert not table.exists()
+    assert table.updates() == 0
     table.replace(days(1, 18, 19, 20))
     opened_before, untouched = table.read(), table.read([date(2024, 1, 18)]).inputFiles()
 
-    table.replace(days(2, 19), [date(2024, 1, 19), date(2024, 1, 20)], batch_id=0)
+    table.replace(days(2, 19), [date(2024, 1, 19), date(2024, 1, 20)])
 
     assert rows(table.read(), "dates", "humidity") == [(at(day=18), 1), (at(day=19), 2)]
     assert rows(opened_before, "humidity") == [(1,)] * 3
     assert table.read([date(2024, 1, 18)]).inputFiles() == untouched
     assert [Path(path).name for path in table.superseded()] == ["day=2024-01-19", "day=2024-01-20"]
-    assert table.has_batch(0) and not table.has_batch(1)
+    assert table.updates() == 2
 
 
 def test_a_second_writer_cannot_replace_a_published_file(spark, tmp_path):

@@ -1,15 +1,37 @@
 """Streams take in files that land between runs, however late their rows are."""
 
 import os
+import shutil
 import time
+from collections import Counter
+from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
-from skyledger.plans import streams, streams_sql
+from skyledger.functions.clock import wall_clock
+from skyledger.operators.probes import match_clearances
+from skyledger.plans import streams
+from skyledger.runtime import checkpoint
 from skyledger.streaming.forecasts import CurrentSlots
 from skyledger.streaming.runner import StreamRun
-from tests.builders import arrow_table, at, epoch, forecast, frame, probe, response, write_tables
+from tests.builders import (
+    arrow_table,
+    at,
+    daily_payload,
+    epoch,
+    forecast,
+    frame,
+    one_subscriber,
+    probe,
+    response,
+    settings,
+    write_tables,
+)
 from tests.comparing import assert_same, rows, run_sql
+from tests.jobs import JOBS, STATEMENTS
 
 
 def test_a_revision_can_raise_a_low_and_an_older_one_changes_nothing(spark, tmp_path, out_dir):
@@ -27,25 +49,81 @@ def test_a_revision_can_raise_a_low_and_an_older_one_changes_nothing(spark, tmp_
     assert len(list(tmp_path.glob("out/progress/*/commits/[0-9]"))) == 3
 
 
-def test_bounded_lateness_keeps_the_newest_row_and_drops_only_what_is_later_than_allowed(
-    spark, tmp_path, out_dir
-):
-    def after(*slots_and_fetches: tuple[int, int]) -> list[tuple[int, int]]:
-        history = [
-            forecast(dates=at(day=slot), retrieval_time=at(day=day)) for slot, day in slots_and_fetches
-        ]
-        data_dir = write_tables(tmp_path, forecast_history=history)
-        current = streams.stream_latest(spark, data_dir, late_days=2, out_dir=out_dir)
-        return [(slot.day, fetched.day) for slot, fetched in rows(current, "dates", "retrieval_time")]
+def stored_rows(folder: str) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
 
-    assert after((20, 20), (25, 20)) == [(20, 20), (25, 20)]
-    assert after((20, 19), (18, 18), (10, 10)) == [(18, 18), (20, 20), (25, 20)]
 
+def one_fetch(place: int, number: int) -> dict[str, list[dict]]:
+    """What one fetch of a place adds to each input table."""
+    moment, row_id = at("00:30") + timedelta(hours=number), 1000 * number + place
+    slots = [at("01:00") + timedelta(hours=3 * slot) for slot in range(40)]
+    answer = response(row_id, daily_payload(place), location_id=place, retrieval_time=moment)
+    return {
+        "forecast_history": [
+            forecast(location_id=place, dates=slot, rain_3h=20.0, retrieval_time=moment) for slot in slots
+        ],
+        "slot_responses": [answer],
+        "daily_responses": [answer],
+        "feed_probes": [probe(row_id, moment, location_id=place)],
+    }
 
-def test_a_generous_lateness_gives_the_current_row_of_every_slot(spark, awkward):
-    current = streams.stream_latest(spark, awkward, late_days=30)
 
-    assert_same(current, run_sql(streams_sql.CURRENT_SLOTS, awkward))
+@pytest.mark.parametrize(
+    ("job", "written"),
+    [
+        (streams.stream_latest, 40),
+        (streams.stream_daily_latest, 8),
+        (streams.stream_daily_low_high, 40 + 5),
+        (streams.stream_subscriber_alerts, 0),
+        (streams.stream_probe_sessions, 1 + 1),
+        (streams.stream_probe_match, 1 + 1),
+    ],
+)
+def test_a_small_batch_writes_only_its_own_rows(spark, tmp_path, out_dir, job, written):
+    fetches = [one_fetch(place, 0) for place in range(50)]
+    backlog = {name: [row for fetch in fetches for row in fetch[name]] for name in fetches[0]}
+    job(spark, write_tables(tmp_path, **backlog, **one_subscriber()), out_dir=out_dir)
+    before = stored_rows(out_dir)
+
+    job(spark, write_tables(tmp_path, **one_fetch(1, 1)), out_dir=out_dir)
+
+    assert stored_rows(out_dir) - before == written
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_daily_low_high", "stream_feed_health", "stream_probe_sessions", "merge_current_forecasts"]
+)
+def test_compacting_between_batches_changes_no_row(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr("skyledger.sources.stores.MOST_LAYERS", 1)
+
+    assert_same(JOBS[name](spark, awkward), run_sql(STATEMENTS[name], awkward))
+
+
+def test_probes_count_once_even_if_the_saved_progress_is_lost(spark, tmp_path, out_dir):
+    streams.stream_feed_health(spark, write_tables(tmp_path, feed_probes=[probe(1, at())]), out_dir=out_dir)
+    restored = shutil.copytree(out_dir, f"{out_dir}-restored", ignore=shutil.ignore_patterns("progress"))
+
+    data_dir = write_tables(tmp_path, feed_probes=[probe(2, at())])
+
+    assert rows(streams.stream_feed_health(spark, data_dir, out_dir=restored), "probes") == [(2,)] * 4
+
+
+def test_a_flood_of_responses_in_one_second_is_matched_in_several_tasks(spark):
+    flood = spark.range(0, 8000, numPartitions=8).select(
+        F.col("id").alias("response_id"), F.lit(1).alias("location_id"), wall_clock(at()).alias("retrieval_time")
+    )
+    unbroadcast_and_easily_skewed = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+
+    with settings(spark, unbroadcast_and_easily_skewed):
+        matches = match_clearances(checkpoint(flood), frame(spark, "feed_probes", [probe(7, at())]))
+        found = rows(matches.select("probe_id", F.spark_partition_id().alias("task")))
+
+    assert [probe_id for probe_id, _ in found] == [7] * 8000
+    assert max(Counter(found).values()) <= 2000
 
 
 def test_a_late_probe_joins_two_sessions_across_midnight(spark, tmp_path, out_dir):
