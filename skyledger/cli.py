@@ -23,7 +23,7 @@ from skyledger.plans import (
 )
 from skyledger.session import build_session
 from skyledger.sources.database import Database
-from skyledger.sources.mailer import Mailer
+from skyledger.sources.mailer import Mailer, SmtpMailer
 from skyledger.sources.service import HttpService, Service
 
 # Secrets come from the environment, so that they show in no process list.
@@ -31,6 +31,12 @@ API_KEY_VARIABLE = "SKYLEDGER_API_KEY"
 DATABASE_VARIABLES = ("SKYLEDGER_DB_USER", "SKYLEDGER_DB_PASSWORD")
 MAIL_VARIABLES = ("SKYLEDGER_MAIL_USER", "SKYLEDGER_MAIL_PASSWORD")
 
+# How each kind of remote system is named, and over how many connections it is reached by default.
+_REMOTE_KINDS = {
+    Service: ("URL", HttpService.connections),
+    Mailer: ("HOST:PORT", SmtpMailer.connections),
+    Database: ("JDBC_URL", Database.connections),
+}
 _JOB_MODULES = (
     fetching,
     loading,
@@ -81,17 +87,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save")
+    connections = {name: options.pop(f"{name}_connections", None) for name in ("service", "mailer", "database")}
+    sender = options.pop("sender", None)
     if options.get("service"):
         if API_KEY_VARIABLE not in os.environ:
             parser.error(f"--service needs the key in {API_KEY_VARIABLE}")
-        options["service"] = HttpService(options["service"], os.environ[API_KEY_VARIABLE])
+        options["service"] = HttpService(options["service"], os.environ[API_KEY_VARIABLE], connections["service"])
     if options.get("mailer"):
-        options["mailer"] = Mailer(options["mailer"], _login(*MAIL_VARIABLES))
+        if not sender:
+            parser.error("--mailer needs a --sender")
+        options["mailer"] = SmtpMailer(options["mailer"], sender, _login(*MAIL_VARIABLES), connections["mailer"])
 
     spark = build_session()
     if options.get("database"):
         login = dict(zip(("user", "password"), _login(*DATABASE_VARIABLES) or ()))
-        options["database"] = Database(spark, options["database"], login)
+        options["database"] = Database(spark, options["database"], login, connections["database"])
 
     result = job(spark, **options)
     if save_to:
@@ -109,11 +119,14 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag = "--" + parameter.name.replace("_", "-")
     kind = (get_args(parameter.annotation) or (parameter.annotation,))[0]
     required = parameter.default is parameter.empty
-    addresses = {Service: "URL", Database: "JDBC_URL", Mailer: "HOST:PORT"}
     if kind is bool:
         command.add_argument(flag, action="store_true")
-    elif kind in addresses:
-        command.add_argument(flag, metavar=addresses[kind], required=required)
+    elif kind in _REMOTE_KINDS:
+        address, connections = _REMOTE_KINDS[kind]
+        command.add_argument(flag, metavar=address, required=required)
+        command.add_argument(f"{flag}-connections", type=int, default=connections, help=f"default: {connections}")
+        if kind is Mailer:
+            command.add_argument("--sender", metavar="ADDRESS")
     else:
         default = None if required else parameter.default
         note = None if default is None else f"default: {default}"

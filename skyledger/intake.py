@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import date_of
 from skyledger.operators import payloads
-from skyledger.operators.revisions import distinct_revisions, with_forecast_date
-from skyledger.runtime import cached
-from skyledger.schemas import RESPONSES
+from skyledger.operators.revisions import descending, first_per_group, with_forecast_date
+from skyledger.runtime import cached, checkpoint, spread
+from skyledger.schemas import MEASURES, RESPONSES, REVISION_KEY
 from skyledger.sources.stores import AppendTable
 from skyledger.sources.warehouse import Warehouse
 
@@ -27,7 +27,7 @@ def with_retrieval_date(responses: DataFrame) -> DataFrame:
 
 def land(responses: DataFrame, feed: str, warehouse: Warehouse) -> None:
     """Add a feed's responses to the raw archive, each once."""
-    warehouse.raw.append_new(with_retrieval_date(responses).withColumn("feed", F.lit(feed)))
+    warehouse.raw.land(with_retrieval_date(responses).withColumn("feed", F.lit(feed)))
 
 
 def judge(responses: DataFrame, feed: str) -> DataFrame:
@@ -56,13 +56,28 @@ def append_history(rows: DataFrame, history: AppendTable, skip_existing: bool =
     With `skip_existing`, each slot and retrieval time is stored once: a stored row wins over a new
     one, and among new ones the greatest measures win. Without it, every row is appended.
     """
+    source = F.col("response_id") if "response_id" in rows.columns else F.lit(None).cast("bigint")
+    rows = with_forecast_date(rows).withColumn("loaded_from", source)
     if skip_existing:
-        history.append_new(with_forecast_date(rows), lambda new: with_forecast_date(distinct_revisions(new)))
+        order = descending(*MEASURES, "loaded_from")
+        history.append_new(rows, lambda new: first_per_group(new, REVISION_KEY, order))
     else:
-        history.append(with_forecast_date(rows))
+        history.append(rows)
 
 
 def ingest(responses: DataFrame, history: AppendTable, warehouse: Warehouse) -> None:
     """Take three-hour responses into a history, and the rejected ones into quarantine."""
     with screened(responses, "slot", warehouse) as judged:
         append_history(payloads.flatten_slots(judged), history)
+
+
+def ingest_landed(history: AppendTable, warehouse: Warehouse) -> None:
+    """Ingest the archived three-hour responses that no run has ingested yet, however late they landed.
+
+    They are found by comparing two ledgers of ids, so a run with nothing new reads no body.
+    """
+    is_slot = F.col("feed") == "slot"
+    pending = checkpoint(warehouse.ingested.unseen(warehouse.raw.ledger.read().where(is_slot)))
+    if not pending.isEmpty():
+        ingest(spread(warehouse.raw.fetch(pending).where(is_slot)), history, warehouse)
+        warehouse.ingested.append(pending)

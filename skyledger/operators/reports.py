@@ -51,22 +51,22 @@ def order_results(report: DataFrame) -> DataFrame:
     return report.orderBy("dates", F.desc("retrieval_time"), "location_id")
 
 
-def for_subscribers(history: DataFrame, measures: Sequence[str], audience: Audience) -> DataFrame:
-    """The newest rows of each slot, ties included, for every active pair.
+def for_subscribers(latest: DataFrame, measures: Sequence[str], audience: Audience) -> DataFrame:
+    """Some rows of `latest_forecasts` as a report for every active pair.
 
     Each pair's rows are written together and in time order, and repeats travel as a count until
     then. A shard yields at most `FLOOD_ROWS` for each of its subscribers. The rows of a location that
     has more are sorted into even ranges instead, so they may run on from one partition to the next.
     """
     order = (*PAIR_KEY, "dates")
-    newest = checkpoint(count_copies(revisions.latest_forecasts(project_results(history, measures))))
+    newest = checkpoint(count_copies(project_results(latest, measures)))
     flooded = newest.groupBy("location_id").agg(F.sum("copies").alias("rows")).where(f"rows > {FLOOD_ROWS}")
     if flooded.isEmpty():
         return repeat_copies(audience.fan_out(newest).sortWithinPartitions(*order))
     usual = audience.fan_out(newest.join(flooded, "location_id", "left_anti")).sortWithinPartitions(*order)
     floods = (
         audience.fan_out_flood(split_copies(newest.join(flooded, "location_id", "left_semi"), FLOOD_ROWS))
-        .repartitionByRange(task_count(history.sparkSession, small=False), *order, *measures, "done")
+        .repartitionByRange(task_count(latest.sparkSession, small=False), *order, *measures, "done")
         .sortWithinPartitions(*order)
         .drop("done")
     )

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.runtime import task_count
+from skyledger.runtime import checkpoint, task_count
 from skyledger.schemas import PAIR_KEY
 from skyledger.sources.tables import Tables
 
@@ -33,6 +33,7 @@ class Audience:
     subscriptions: DataFrame
     locations: DataFrame
     subscribers_per_shard: int = SUBSCRIBERS_PER_SHARD
+    settled_pairs: DataFrame | None = None
 
     @classmethod
     def of(cls, tables: Tables) -> "Audience":
@@ -46,10 +47,16 @@ class Audience:
             users = users.where(F.col("user_name") == user_name)
         if country is not None:
             locations = locations.where(F.col("country") == country)
-        return replace(self, users=users, locations=locations)
+        return replace(self, users=users, locations=locations, settled_pairs=None)
+
+    def settled(self) -> "Audience":
+        """The same audience with its pairs worked out once, for a job that needs them several times."""
+        return replace(self, settled_pairs=checkpoint(self.pairs("user_name", "email", "country")))
 
     def pairs(self, *columns: str) -> DataFrame:
-        """The active pairs, with the named columns of their user and location."""
+        """The active pairs, with any of the columns `user_name`, `email` and `country`."""
+        if self.settled_pairs is not None:
+            return self.settled_pairs.select(*PAIR_KEY, *columns)
         active = self.subscriptions.where(IS_ACTIVE).select(*PAIR_KEY).distinct()
         return self._known(active).select(*PAIR_KEY, *columns)
 

@@ -1,5 +1,6 @@
 """Jobs that render the daily digests, address them and send them."""
 
+import time
 from datetime import date, timedelta
 from itertools import batched
 
@@ -7,19 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import defaults, intake
-from skyledger.operators import digest, reports, slot_times
+from skyledger.operators import digest, reports, revisions, slot_times
 from skyledger.operators.subscriptions import Audience
-from skyledger.runtime import checkpoint
+from skyledger.plans import fetching
+from skyledger.runtime import broadcast_if_few, checkpoint, stored
 from skyledger.schemas import DATE, INT, LONG, PAIR_KEY, STRING, TIME, record
-from skyledger.sources.mailer import Mailer
+from skyledger.sources.mailer import Mailer, TableMailer
+from skyledger.sources.service import Service
 from skyledger.sources.tables import Tables
 from skyledger.sources.warehouse import Warehouse
 
 CATCH_UP_DAYS_AT_ONCE = 7
+RETRIES = 2
+PAUSE_SECONDS = 60.0
 
 _PAGE_OF_A_DAY = record(slots_shown=INT, days_shown=INT, morning_c=INT, newest_retrieval=TIME, html=STRING)
 _STORED_DIGESTS = record(record(user_id=LONG, location_id=LONG), _PAGE_OF_A_DAY, report_date=DATE)
-_RECEIPTS = record(message_id=STRING, error=STRING, report_date=DATE)
 
 
 def render_digests(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
@@ -35,74 +39,124 @@ def render_digests(spark: SparkSession, data_dir: str, *, day: date | None = Non
 def build_outbox(
     spark: SparkSession, data_dir: str, *, day: date | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Put one message for each active subscription with an address into the outbox, and return the day's."""
+    """Put one message for each active subscription with an address into the outbox, and return the day's.
+
+    A rerun replaces the day's messages that have not been sent, and keeps the others as they were sent.
+    """
     day = day or defaults.today()
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
-    audience = Audience.of(tables)
-    envelopes = digest.envelopes(audience.recipients(), day)
-    pages = digest.render_digests(digest.as_known_now(tables.history, day))
-    _post(envelopes, pages, audience, warehouse, day)
-    return warehouse.outbox.read().where(F.col("report_date") == day).select(*envelopes.columns, "html")
+    pages = digest.render_digests(digest.as_known_now(warehouse.forecasts(tables), day))
+    _post(pages, Audience.of(tables), warehouse, day)
+    messages = warehouse.outbox.read([day])
+    return messages.select("message_id", *PAIR_KEY, "report_date", "recipient", "subject", "html")
 
 
 def daily_digest_run(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    day: date | None = None,
-    since: date | None = None,
-    out_dir: str | None = None,
+    spark: SparkSession, data_dir: str, *, day: date | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Run the whole day: landed responses to history, both report exports, digests and the outbox.
 
-    The responses are those of the input table and those that fetch jobs landed in `out_dir`. With
-    `since`, responses retrieved before that day are taken to be loaded and are not read again.
-    Returns the day's messages with the key figures of their pages.
+    The responses are those of the input table and those that fetch jobs landed in `out_dir`. Each is
+    parsed by the first run after it lands, and by no other. Returns the day's outbox with the key
+    figures of each location's current page.
     """
     day = day or defaults.today()
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
-    is_due = F.col("retrieval_date") >= since if since else F.lit(True)
-    intake.land(intake.with_retrieval_date(tables.responses("slot")).where(is_due), "slot", warehouse)
-    history = warehouse.history(tables)
-    intake.ingest(warehouse.raw.read().where((F.col("feed") == "slot") & is_due), history, warehouse)
+    intake.land(tables.read("slot_responses"), "slot", warehouse)
+    _, pages = _load_and_report(tables, Audience.of(tables).settled(), warehouse, day)
+    figures = pages.selectExpr(
+        "location_id", "low_c", "high_c", "headline", "days_shown", "newest_of_day AS newest_retrieval"
+    )
+    messages = warehouse.outbox.read([day]).join(figures, "location_id")
+    return messages.select("message_id", *PAIR_KEY, "recipient", *figures.columns[1:], "html")
 
-    audience, known = Audience.of(tables), history.read()
-    today, outlook = slot_times.filter_day_slots(known, day), slot_times.filter_outlook_slots(known, day)
-    warehouse.export("today_detail", reports.for_subscribers(today, reports.DAY_MEASURES, audience))
-    warehouse.export("five_day_outlook", reports.for_subscribers(outlook, reports.OUTLOOK_MEASURES, audience))
 
-    pages = checkpoint(digest.render_digests(digest.as_known_now(known, day)).drop("report_date"))
-    envelopes = digest.envelopes(audience.recipients(), day)
-    _post(envelopes, pages, audience, warehouse, day)
-    return audience.fan_out(pages, envelopes).selectExpr(
-        "message_id",
-        *PAIR_KEY,
-        "recipient",
-        "low_c",
-        "high_c",
-        "headline",
-        "days_shown",
-        "newest_of_day AS newest_retrieval",
-        "html",
+def send_outbox(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    mailer: Mailer,
+    out_dir: str,
+    day: date | None = None,
+    retries: int = RETRIES,
+    pause_seconds: float = PAUSE_SECONDS,
+) -> DataFrame:
+    """Send the day's outbox, trying refused messages again after a pause, and return each one's outcome.
+
+    Every attempt leaves a receipt, so a restart resends nothing that was accepted and goes on
+    counting attempts. The `outcome` is 'sent', 'failed', or 'cancelled' where the subscription ended
+    before the message could go out. Only sent messages show their subject and page. Outcomes and
+    attempts are also kept in the table `deliveries`.
+    """
+    day = day or defaults.today()
+    warehouse, active = Warehouse(spark, out_dir), Audience.of(Tables(spark, data_dir)).pairs()
+    outbox = warehouse.outbox.read([day])
+    wanted = outbox.join(active.withColumn("is_wanted", F.lit(True)), list(PAIR_KEY), "left")
+    wanted = checkpoint(wanted.select("message_id", "is_wanted", "report_date"))
+    log = _deliveries(wanted, warehouse, day)
+    for turn in range(1 + retries):
+        due = log.where(f"outcome = 'failed' AND attempts <= {retries}").select("message_id")
+        if due.isEmpty():
+            break
+        time.sleep(pause_seconds if turn else 0)
+        answers = mailer.send(outbox.join(broadcast_if_few(due), "message_id", "left_semi"))
+        warehouse.receipts.append(answers.withColumn("report_date", F.lit(day)))
+        log = _deliveries(wanted, warehouse, day)
+    warehouse.snapshot_table("deliveries", log.schema, rebalance=False).replace(log, [day])
+    if_sent = (f"IF(outcome = 'sent', {name}, NULL) AS {name}" for name in ("subject", "html"))
+    return outbox.join(log, "message_id").selectExpr(
+        "message_id", *PAIR_KEY, "recipient", "outcome", "attempts", *if_sent
     )
 
 
-def send_outbox(
-    spark: SparkSession, data_dir: str, *, mailer: Mailer, sender: str, out_dir: str, day: date | None = None
+def probe_to_mail_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: date | None = None,
+    service: Service | None = None,
+    mailer: Mailer | None = None,
+    pause_seconds: float = PAUSE_SECONDS,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Send the day's messages that the server has not accepted yet, and return the day's receipts.
+    """Run a live day from end to end: probe, fetch, load, report, fill the outbox and send it.
 
-    A message whose subscription was cancelled after it was built is not sent. One that fails gets a
-    receipt with its `error`, and is tried again by the next run.
+    Without a `service`, the day's recorded probes and responses are replayed. Without a `mailer`,
+    messages are delivered to the table `mailbox` in `out_dir`, and then count as sent. Returns for
+    each active subscription how its location was fetched and loaded, and what was mailed.
     """
     day = day or defaults.today()
-    warehouse, on_day = Warehouse(spark, out_dir), F.col("report_date") == day
-    receipts = warehouse.append_table("receipts", _RECEIPTS, ("message_id",), rebalance=False)
-    active = Audience.of(Tables(spark, data_dir)).pairs()
-    wanted = warehouse.outbox.read().where(on_day).join(active, list(PAIR_KEY), "left_semi")
-    unsent = receipts.unseen(wanted, among=on_day & F.col("error").isNull())
-    receipts.append(mailer.send(unsent, sender).withColumn("report_date", F.lit(day)))
-    return receipts.read().where(on_day)
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
+    audience, shared = Audience.of(tables).settled(), {"day": day, "out_dir": warehouse.folder}
+    if service:
+        fetching.probe_feeds(spark, data_dir, service=service, feed="slot", out_dir=warehouse.folder)
+    fetched = fetching.fetch_slot_feed(spark, data_dir, service=service, **shared)
+    latest, pages = _load_and_report(tables, audience, warehouse, day)
+    mailer = mailer or TableMailer(spark, warehouse.path("mailbox"))
+    sent = send_outbox(spark, data_dir, mailer=mailer, pause_seconds=pause_seconds, **shared)
+
+    loaded = warehouse.history(tables).appended().groupBy("location_id").agg(F.count("loaded_from").alias("n"))
+    per_location = (
+        fetched.selectExpr("location_id", "outcome AS fetch_outcome")
+        .join(loaded, "location_id", "left")
+        .join(revisions.newest_retrieval(slot_times.within_days(latest, day), ["location_id"]), "location_id", "left")
+        .join(pages.select("location_id", "low_c", "high_c"), "location_id", "left")
+    )
+    return (
+        audience.fan_out(per_location)
+        .join(sent.where("outcome = 'sent'"), list(PAIR_KEY), "left")
+        .selectExpr(
+            *PAIR_KEY,
+            "fetch_outcome",
+            "coalesce(n, 0) AS rows_loaded",
+            "retrieval_time AS newest_retrieval",
+            "low_c",
+            "high_c",
+            "outcome IS NOT NULL AS mailed",
+            "recipient",
+            "html",
+        )
+    )
 
 
 def digest_catch_up(
@@ -122,20 +176,48 @@ def digest_catch_up(
     """
     last_day = last_day or defaults.today()
     first_day = first_day or last_day - timedelta(4)
-    tables = Tables(spark, data_dir)
-    stored = Warehouse(spark, out_dir).snapshot_table("digests", _STORED_DIGESTS, rebalance=False)
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
+    table = warehouse.snapshot_table("digests", _STORED_DIGESTS, rebalance=False)
     days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
-    done = stored.days() if only_missing else []
+    done = table.days() if only_missing else []
     for due in batched((day for day in days if day not in done), CATCH_UP_DAYS_AT_ONCE):
-        pages = digest.render_digests(digest.as_known_then(tables.history, due))
+        pages = digest.render_digests(digest.as_known_then(warehouse.forecasts(tables), due))
         pages = pages.withColumnRenamed("newest_shown", "newest_retrieval")
-        stored.replace(Audience.of(tables).fan_out(pages), due)
-    return stored.read(days).select("report_date", *PAIR_KEY, *_PAGE_OF_A_DAY.names)
+        table.replace(Audience.of(tables).fan_out(pages), due)
+    return table.read(days).select("report_date", *PAIR_KEY, *_PAGE_OF_A_DAY.names)
 
 
-def _post(
-    envelopes: DataFrame, pages: DataFrame, audience: Audience, warehouse: Warehouse, day: date
-) -> None:
-    """Add the messages that the outbox lacks. Pages are attached last, so none is shuffled per user."""
-    new = warehouse.outbox.unseen(envelopes, among=F.col("report_date") == day)
-    warehouse.outbox.append(audience.fan_out(pages.select("location_id", "html"), new))
+def _load_and_report(
+    tables: Tables, audience: Audience, warehouse: Warehouse, day: date
+) -> tuple[DataFrame, DataFrame]:
+    """Ingest what has landed, export both reports and fill the outbox, all from one slice of the history.
+
+    Returns that slice, which is the newest rows of the five days, and the pages.
+    """
+    intake.ingest_landed(warehouse.history(tables), warehouse)
+    five_days = slot_times.within_days(warehouse.forecasts(tables), day, slot_times.OUTLOOK_DAYS)
+    latest = stored(revisions.latest_forecasts(five_days))
+    today, outlook = slot_times.filter_day_slots(latest, day), slot_times.filter_outlook_slots(latest, day)
+    warehouse.export("today_detail", reports.for_subscribers(today, reports.DAY_MEASURES, audience))
+    warehouse.export("five_day_outlook", reports.for_subscribers(outlook, reports.OUTLOOK_MEASURES, audience))
+    pages = checkpoint(digest.render_digests(digest.as_known_now(latest, day)))
+    _post(pages, audience, warehouse, day)
+    return latest, pages
+
+
+def _post(pages: DataFrame, audience: Audience, warehouse: Warehouse, day: date) -> None:
+    """Replace the day's unsent messages. Pages are attached last, so none is shuffled per user."""
+    sent = warehouse.receipts.read().where((F.col("report_date") == day) & F.col("error").isNull())
+    unsent = digest.envelopes(audience.recipients(), day).join(sent, "message_id", "left_anti")
+    fresh = audience.fan_out(pages.select("location_id", "html"), unsent)
+    kept = warehouse.outbox.read([day]).join(sent, "message_id", "left_semi")
+    warehouse.outbox.replace(fresh.unionByName(kept), [day])
+
+
+def _deliveries(messages: DataFrame, warehouse: Warehouse, day: date) -> DataFrame:
+    """Each message's `outcome` and `attempts` by the receipts so far. One not tried yet counts as failed."""
+    receipts = warehouse.receipts.read().where(F.col("report_date") == day)
+    tally = receipts.groupBy("message_id").agg(F.count("*").alias("n"), F.expr("any(error IS NULL) AS is_sent"))
+    outcome = "CASE WHEN is_sent THEN 'sent' WHEN is_wanted THEN 'failed' ELSE 'cancelled' END AS outcome"
+    log = messages.join(tally, "message_id", "left")
+    return checkpoint(log.selectExpr("message_id", outcome, "int(coalesce(n, 0)) AS attempts", "report_date"))

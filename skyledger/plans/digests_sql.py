@@ -1,14 +1,17 @@
 """The figures that the digest jobs return beside their pages and message ids, as DuckDB SQL."""
 
+from skyledger.plans.fetching_sql import FETCH_SLOT_FEED
 from skyledger.plans.loading_sql import INGEST_SLOT_FEED
 from skyledger.plans.shared_sql import (
     AT_REPORT_HOUR,
     AT_SEVEN,
     CURRENT,
     GREATEST_MEASURES,
+    HISTORY_LIST,
     IN_DAY_REPORT,
     IN_OUTLOOK,
     PAIRS,
+    SLOT_ROWS,
     celsius,
     current_of,
 )
@@ -44,6 +47,33 @@ figures AS (
     FROM ({current_of("extended")}) GROUP BY ALL HAVING bool_or({IN_DAY_REPORT}))
 SELECT * FROM recipients JOIN figures USING (location_id)"""
 
+LIVE_DAY_FIGURES = f"""
+WITH {_RECIPIENTS}, {SLOT_ROWS},
+fetched AS ({FETCH_SLOT_FEED}),
+landed AS (
+    SELECT response_id FROM slot_responses JOIN fetched USING (location_id)
+    WHERE outcome = 'landed' AND retrieval_time::DATE = DATE '2024-01-20'
+    QUALIFY dense_rank() OVER (PARTITION BY location_id ORDER BY retrieval_time, response_id) = attempts),
+extended AS MATERIALIZED (
+    SELECT *, false AS is_loaded FROM forecast_history
+    UNION ALL
+    SELECT {HISTORY_LIST}, true
+    FROM slot_rows SEMI JOIN landed USING (response_id)
+        ANTI JOIN forecast_history USING (location_id, dates, retrieval_time)
+    QUALIFY row_number() OVER (
+        PARTITION BY location_id, dates, retrieval_time ORDER BY {GREATEST_MEASURES}) = 1),
+loads AS (
+    SELECT location_id, count(*) FILTER (is_loaded) AS n, max(retrieval_time) FILTER ({_TODAY}) AS newest
+    FROM extended GROUP BY ALL),
+pages AS (
+    SELECT location_id, {_LOW_HIGH}, bool_or({IN_DAY_REPORT}) AS has_page
+    FROM ({current_of("extended")}) GROUP BY ALL HAVING has_page)
+SELECT user_id, location_id, outcome AS fetch_outcome, coalesce(n, 0) AS rows_loaded,
+    newest AS newest_retrieval, low_c, high_c, has_page IS NOT NULL AND recipient IS NOT NULL AS mailed,
+    CASE WHEN has_page THEN recipient END AS recipient
+FROM pairs JOIN fetched USING (location_id) LEFT JOIN loads USING (location_id)
+    LEFT JOIN pages USING (location_id) LEFT JOIN recipients USING (user_id, location_id)"""
+
 _SHOWN = f"dates::DATE = report_date AND {AT_REPORT_HOUR}"
 
 CATCH_UP_FIGURES = f"""

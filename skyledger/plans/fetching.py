@@ -1,10 +1,9 @@
 """Jobs that ask the service and keep its answers."""
 
-import time
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import defaults, intake
@@ -14,7 +13,7 @@ from skyledger.functions.status import is_success
 from skyledger.functions.strict_json import is_json
 from skyledger.operators import probes
 from skyledger.runtime import checkpoint
-from skyledger.schemas import BOOLEAN, DATE, FEEDS, INT, LONG, PROBES, RESPONSES, record
+from skyledger.schemas import BOOLEAN, DATE, FEEDS, INT, PROBES, RESPONSES, record
 from skyledger.sources.service import ReplayService, Request, Service
 from skyledger.sources.stores import AppendTable
 from skyledger.sources.tables import Tables
@@ -22,32 +21,32 @@ from skyledger.sources.warehouse import Warehouse
 
 RETRIES = 2
 
-_JOURNAL = record(RESPONSES, run=LONG, attempt=INT, succeeded=BOOLEAN, fetch_date=DATE)
+_JOURNAL = record(RESPONSES, attempt=INT, succeeded=BOOLEAN, fetch_date=DATE)
 
 
 def probe_feeds(
-    spark: SparkSession, data_dir: str, *, service: Service, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, service: Service, feed: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Ask both feeds once for every location, and store whether they answered.
+    """Ask one `feed`, or both, once for every location, and store whether they answered.
 
-    Fetch jobs that are given the same `out_dir` consider these probes beside the input table's.
+    Jobs that are given the same `out_dir` consider these probes beside the input table's.
     """
     tables = Tables(spark, data_dir)
     stored = _probes(tables, Warehouse(spark, out_dir))
-    for feed in FEEDS:
-        answers = service.answer(tables.locations.where(has_coordinates()), Request(feed))
+    for name in [feed] if feed else FEEDS:
+        answers = service.answer(tables.locations.where(has_coordinates()), Request(name))
         stored.append(
             answers.withColumnsRenamed({"response_id": "probe_id", "retrieval_time": "probed_at"})
-            .withColumn("feed", F.lit(feed))
+            .withColumn("feed", F.lit(name))
             .withColumn("probe_date", date_of("probed_at"))
         )
     return stored.appended().select(PROBES.names)
 
 
-def ready_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def ready_feeds(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Say for each location and feed whether its latest probe succeeded, and when one last did."""
     tables = Tables(spark, data_dir)
-    return probes.readiness(tables.locations, tables.probes)
+    return probes.readiness(tables.locations, _probes(tables, Warehouse(spark, out_dir)).read())
 
 
 def fetch_slot_feed(
@@ -93,7 +92,7 @@ def fetch_daily_feed(
 def land_raw(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Archive every response of both feeds once, and return the size and hash of what reads back."""
     raw = Warehouse(spark, out_dir).raw
-    raw.append_new(intake.with_retrieval_date(Tables(spark, data_dir).all_responses))
+    raw.land(intake.with_retrieval_date(Tables(spark, data_dir).all_responses))
     return raw.read().selectExpr(
         "feed",
         "response_id",
@@ -125,11 +124,11 @@ def _fetch(
     """Request the ready locations until they succeed or run out of retries, and land the successes.
 
     Every attempt is written to a journal before anything else looks at it. So no request is
-    repeated for the sake of a later step, and a restart asks only for what has not succeeded.
+    repeated for the sake of a later step, and a restart goes on with each location's next attempt.
     """
     service = service or ReplayService(tables.responses(request.feed), day, 1 + retries)
     journal = warehouse.append_table(
-        f"requests/{request.feed}", _JOURNAL, ("location_id", "run", "attempt"), rebalance=False
+        f"requests/{request.feed}", _JOURNAL, ("location_id", "attempt"), rebalance=False
     )
 
     def requests_made() -> DataFrame:
@@ -143,21 +142,19 @@ def _fetch(
         .distinct()
     )
     ready = checkpoint(tables.locations.where(has_coordinates()).join(cleared, "location_id"))
-    run = {"run": F.lit(time.time_ns()), "fetch_date": F.lit(day), "succeeded": is_usable}
     for attempt in range(1, retries + 2):
-        pending = ready.join(requests_made().where("succeeded"), "location_id", "left_anti")
-        answers = service.answer(pending, replace(request, attempt=attempt))
-        entries, tally = answers.withColumns({**run, "attempt": F.lit(attempt)}), Observation()
-        journal.append(entries.observe(tally, F.count_if(~F.col("succeeded")).alias("failures")))
-        if not tally.get.get("failures"):
-            break
+        settled = requests_made().where(f"succeeded OR attempt >= {attempt}")
+        pending = checkpoint(ready.join(settled, "location_id", "left_anti"))
+        if not pending.isEmpty():
+            stamps = {"attempt": F.lit(attempt), "fetch_date": F.lit(day), "succeeded": is_usable}
+            journal.append(service.answer(pending, replace(request, attempt=attempt)).withColumns(stamps))
     intake.land(requests_made().where("succeeded"), request.feed, warehouse)
     return _outcomes(tables.locations, requests_made())
 
 
 def _outcomes(locations: DataFrame, requests: DataFrame) -> DataFrame:
     """What became of each location, by its last request."""
-    request = F.expr("struct(succeeded, run, attempt, status, IF(succeeded, sha2(body, 256), NULL) AS hash)")
+    request = F.expr("struct(succeeded, attempt, status, IF(succeeded, sha2(body, 256), NULL) AS hash)")
     outcome = (
         F.when(~has_coordinates(), "no_coordinates")
         .when(F.col("last").isNull(), "not_ready")

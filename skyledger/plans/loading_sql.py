@@ -1,5 +1,6 @@
 """What the loading jobs return, as DuckDB SQL."""
 
+from skyledger.plans.reporting_sql import subscriber_outlook, subscriber_today
 from skyledger.plans.shared_sql import (
     DAILY_LIST,
     DAILY_ROWS,
@@ -102,3 +103,12 @@ DATABASE_LOAD_AND_EXTRACT = f"""
 WITH {SUBSCRIBERS}
 SELECT {HISTORY_LIST}, country, coalesce(subscribers, 0) AS subscribers
 FROM forecast_history LEFT JOIN locations USING (location_id) LEFT JOIN subscribed USING (location_id)"""
+
+DATABASE_APPEND_AND_REPORT = f"""
+WITH loaded AS MATERIALIZED ({LOAD_CLEAN_CSV}),
+reports AS (
+    SELECT 'outlook' AS report, * FROM ({subscriber_outlook("loaded")})
+    UNION ALL BY NAME
+    SELECT 'today' AS report, * FROM ({subscriber_today("loaded")}))
+SELECT reports.*, stored_rows
+FROM reports JOIN (SELECT location_id, count(*) AS stored_rows FROM loaded GROUP BY ALL) USING (location_id)"""

@@ -33,7 +33,7 @@ def merge_current_forecasts(spark: SparkSession, data_dir: str, *, out_dir: str
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
     table = warehouse.delta_table("current_forecasts", _MERGED, revisions.upsert)
     if not table.layers.updates():
-        start = with_forecast_date(current_forecasts(tables.history))
+        start = with_forecast_date(current_forecasts(warehouse.forecasts(tables)))
         table.add(start.withColumn("change", F.lit("kept")))
 
     with intake.screened(tables.responses("slot"), "slot", warehouse) as judged:
@@ -48,8 +48,9 @@ def merge_current_forecasts(spark: SparkSession, data_dir: str, *, out_dir: str
 
 def compact_history(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Rewrite the history by forecast date with each distinct row once, counting its `copies`."""
-    compacted = with_forecast_date(count_copies(Tables(spark, data_dir).history.select(HISTORY.names)))
-    folder = Warehouse(spark, out_dir).path("compacted_history")
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
+    compacted = with_forecast_date(count_copies(warehouse.forecasts(tables).select(HISTORY.names)))
+    folder = warehouse.path("compacted_history")
     stored = rewrite(compacted, folder, ["forecast_date"], sort_by=REVISION_KEY)
     return stored.select(*HISTORY.names, "forecast_date", "copies")
 
@@ -63,13 +64,14 @@ def archive_old_revisions(
     both or in neither. Returns what each holds of every location and day.
     """
     day = day or defaults.today()
-    history = Tables(spark, data_dir).history
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
+    history = warehouse.forecasts(tables)
     past = revisions.mark_superseded(slot_times.before_day(history, day))
     marked = past.unionByName(slot_times.from_day(history, day).withColumn("superseded", F.lit(False)))
     tiered = with_forecast_date(
         marked.selectExpr(*HISTORY.names, "IF(superseded, 'archive', 'live') AS tier")
     )
-    stored = rewrite(tiered, Warehouse(spark, out_dir).path("tiered_history"), ["tier", "forecast_date"])
+    stored = rewrite(tiered, warehouse.path("tiered_history"), ["tier", "forecast_date"])
     is_archived = F.col("tier") == "archive"
     return stored.groupBy(*DAY_KEY).agg(
         F.count_if(~is_archived).alias("live_rows"),

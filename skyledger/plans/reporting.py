@@ -34,10 +34,10 @@ def today_detail(
 ) -> DataFrame:
     """Export every subscriber's newest forecasts for the eight times of `day`, ties included."""
     day = day or defaults.today()
-    tables = Tables(spark, data_dir)
-    history = filter_day_slots(tables.history, day)
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
+    history = filter_day_slots(warehouse.forecasts(tables), day)
     report = _subscriber_report(history, DAY_MEASURES, Audience.of(tables), user_name, country)
-    return Warehouse(spark, out_dir).export("today_detail", report)
+    return warehouse.export("today_detail", report)
 
 
 def five_day_outlook(
@@ -51,10 +51,10 @@ def five_day_outlook(
 ) -> DataFrame:
     """Export every subscriber's newest 07:00 forecasts for `day` and the four days after, ties included."""
     day = day or defaults.today()
-    tables = Tables(spark, data_dir)
-    history = filter_outlook_slots(tables.history, day)
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
+    history = filter_outlook_slots(warehouse.forecasts(tables), day)
     report = _subscriber_report(history, OUTLOOK_MEASURES, Audience.of(tables), user_name, country)
-    return Warehouse(spark, out_dir).export("five_day_outlook", report)
+    return warehouse.export("five_day_outlook", report)
 
 
 def named_user_today_detail(
@@ -68,10 +68,11 @@ def named_user_today_detail(
 ) -> DataFrame:
     """Export one user's day report, with newest decided for each time across all their locations."""
     day = day or defaults.today()
-    tables = Tables(spark, data_dir)
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
     audience = _single_user(tables, user_name, country)
-    report = _single_user_report(filter_day_slots(tables.history, day), DAY_MEASURES, audience)
-    return Warehouse(spark, out_dir).export("named_user_today_detail", report)
+    history = filter_day_slots(warehouse.forecasts(tables), day)
+    report = _single_user_report(history, DAY_MEASURES, audience)
+    return warehouse.export("named_user_today_detail", report)
 
 
 def named_user_outlook(
@@ -85,10 +86,11 @@ def named_user_outlook(
 ) -> DataFrame:
     """Export one user's outlook, with newest decided for each time across all their locations."""
     day = day or defaults.today()
-    tables = Tables(spark, data_dir)
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
     audience = _single_user(tables, user_name, country)
-    report = _single_user_report(filter_outlook_slots(tables.history, day), OUTLOOK_MEASURES, audience)
-    return Warehouse(spark, out_dir).export("named_user_outlook", report)
+    history = filter_outlook_slots(warehouse.forecasts(tables), day)
+    report = _single_user_report(history, OUTLOOK_MEASURES, audience)
+    return warehouse.export("named_user_outlook", report)
 
 
 def today_display_units(
@@ -96,9 +98,10 @@ def today_display_units(
 ) -> DataFrame:
     """Export the day report without ties, read it back, and convert it to Celsius and title case."""
     day = day or defaults.today()
-    tables = Tables(spark, data_dir)
-    report = _current_report(filter_day_slots(tables.history, day), DAY_MEASURES, Audience.of(tables))
-    return reports.day_display_units(Warehouse(spark, out_dir).export("today_current", report))
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
+    history = filter_day_slots(warehouse.forecasts(tables), day)
+    report = _current_report(history, DAY_MEASURES, Audience.of(tables))
+    return reports.day_display_units(warehouse.export("today_current", report))
 
 
 def outlook_display_units(
@@ -106,9 +109,10 @@ def outlook_display_units(
 ) -> DataFrame:
     """Export the outlook without ties, read it back, and convert it to the units that readers see."""
     day = day or defaults.today()
-    tables = Tables(spark, data_dir)
-    report = _current_report(filter_outlook_slots(tables.history, day), OUTLOOK_MEASURES, Audience.of(tables))
-    return reports.outlook_display_units(Warehouse(spark, out_dir).export("outlook_current", report))
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
+    history = filter_outlook_slots(warehouse.forecasts(tables), day)
+    report = _current_report(history, OUTLOOK_MEASURES, Audience.of(tables))
+    return reports.outlook_display_units(warehouse.export("outlook_current", report))
 
 
 def today_detail_any_zone(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
@@ -167,9 +171,10 @@ def ordered_result_export(spark: SparkSession, data_dir: str, *, out_dir: str |
 
     The files follow `position` when they are read in name order.
     """
-    rows = project_results(Tables(spark, data_dir).history, DAY_MEASURES)
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
+    rows = project_results(warehouse.forecasts(tables), DAY_MEASURES)
     numbered = ordering.with_position(rows, ["dates", F.desc("retrieval_time"), "location_id", *DAY_MEASURES])
-    Warehouse(spark, out_dir).export("ordered_history", numbered)
+    warehouse.export("ordered_history", numbered)
     return numbered
 
 
@@ -178,9 +183,9 @@ def publish_current_json(
 ) -> DataFrame:
     """Export each location's current forecast from `day` on as one JSON line in the feed's own shape."""
     day = day or defaults.today()
-    tables = Tables(spark, data_dir)
-    documents = checkpoint(reports.current_documents(tables.history, tables.locations, day))
-    folder = Warehouse(spark, out_dir).export_path("current_json")
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
+    documents = checkpoint(reports.current_documents(warehouse.forecasts(tables), tables.locations, day))
+    folder = warehouse.export_path("current_json")
     documents.select("document").write.mode("overwrite").text(folder)
     return documents
 
@@ -195,7 +200,7 @@ def _subscriber_report(
     if user_name is not None or country is not None:
         audience = audience.matching(user_name, country)
         history = history.join(broadcast_if_few(audience.followed_locations()), "location_id", "left_semi")
-    return reports.for_subscribers(history, measures, audience)
+    return reports.for_subscribers(revisions.latest_forecasts(history), measures, audience)
 
 
 def _single_user(tables: Tables, user_name: str | None, country: str | None) -> Audience:

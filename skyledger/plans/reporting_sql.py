@@ -22,15 +22,25 @@ _TITLE = r"""nullif(array_to_string([upper(run[1]) || lower(run[2:]) FOR run IN
     regexp_extract_all(weather_description, '[\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+')], ''), '')"""
 
 
-def _subscriber_report(times: str, columns: str) -> str:
+def _subscriber_report(history: str, times: str, columns: str) -> str:
     return f"""
 WITH {PAIRS},
 newest AS (
-    SELECT * FROM forecast_history WHERE {times}
+    SELECT * FROM {history} WHERE {times}
     QUALIFY rank() OVER (PARTITION BY location_id, dates ORDER BY retrieval_time DESC) = 1)
 SELECT user_id, location_id, {columns} FROM pairs JOIN newest USING (location_id)"""
 
 
+def subscriber_today(history: str) -> str:
+    """Every active pair's day report from a table of forecasts."""
+    return _subscriber_report(history, IN_DAY_REPORT, _DAY_COLUMNS)
+
+
+def subscriber_outlook(history: str) -> str:
+    """Every active pair's outlook from a table of forecasts."""
+    return _subscriber_report(history, IN_OUTLOOK, _OUTLOOK_COLUMNS)
+
+
 def _single_user_report(times: str, columns: str) -> str:
     return f"""
 WITH {PAIRS},
@@ -57,9 +67,9 @@ SELECT user_id, location_id, user_name, email, country,
 FROM user_location JOIN user_detail USING (user_id) JOIN locations USING (location_id)
 GROUP BY ALL HAVING active_rows > 0"""
 
-TODAY_DETAIL = _subscriber_report(IN_DAY_REPORT, _DAY_COLUMNS)
+TODAY_DETAIL = subscriber_today("forecast_history")
 
-FIVE_DAY_OUTLOOK = _subscriber_report(IN_OUTLOOK, _OUTLOOK_COLUMNS)
+FIVE_DAY_OUTLOOK = subscriber_outlook("forecast_history")
 
 NAMED_USER_TODAY_DETAIL = _single_user_report(IN_DAY_REPORT, _DAY_COLUMNS)
 

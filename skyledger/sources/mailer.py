@@ -1,4 +1,4 @@
-"""Handing messages to a mail server from the executors."""
+"""Handing messages over from the executors: to a mail server, or to a table that stands in for one."""
 
 import smtplib
 import ssl
@@ -6,24 +6,62 @@ from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass, field
 from email.message import EmailMessage
+from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.runtime import checkpoint
 from skyledger.schemas import STRING, record
+from skyledger.sources.stores import AppendTable
+
+MAIL = record(message_id=STRING, recipient=STRING, subject=STRING, html=STRING)
+
+
+class Mailer(Protocol):
+    """Anything that can take a table of messages."""
+
+    def send(self, messages: DataFrame) -> DataFrame:
+        """Try each row of the outbox once, and give its `message_id` and `error`: null if it was accepted."""
+
+
+class TableMailer:
+    """Delivers into a Parquet table, to rehearse a day without sending anything.
+
+    `refusals` is SQL over a row of the outbox that says how often the message is refused before it
+    is accepted, which lets retries be rehearsed too.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, refusals: str = "0"):
+        self._log = AppendTable(spark, path, record(MAIL, error=STRING), ["message_id"], rebalance=False)
+        self._refusals = refusals
+
+    def send(self, messages: DataFrame) -> DataFrame:
+        """Each message's `message_id` and `error`."""
+        earlier = self._log.read().groupBy("message_id").agg(F.count("*").alias("offers"))
+        error = F.expr(f"IF(coalesce(offers, 0) < ({self._refusals}), 'refused', NULL)")
+        answered = checkpoint(messages.join(earlier, "message_id", "left").withColumn("error", error))
+        self._log.append(answered)
+        return answered.select("message_id", "error")
+
+    def accepted(self) -> DataFrame:
+        """The messages as they were accepted. Like a receiver, it drops exact repeats."""
+        return self._log.read().where("error IS NULL").select(MAIL.names).distinct()
 
 
 @dataclass(frozen=True)
-class Mailer:
+class SmtpMailer:
     """An SMTP server at `host:port`, reached with STARTTLS over at most `connections` connections."""
 
     server: str
+    sender: str
     login: tuple[str, str] | None = field(default=None, repr=False)
     connections: int = 8
     timeout_seconds: float = 60
     client: Callable[..., smtplib.SMTP] = smtplib.SMTP
 
-    def send(self, messages: DataFrame, sender: str) -> DataFrame:
+    def send(self, messages: DataFrame) -> DataFrame:
         """Each message's `message_id` and `error`, which is null if the server accepted it.
 
         Every evaluation sends again, so write the result before doing anything else. A retried task
@@ -32,6 +70,7 @@ class Mailer:
         """
         host, _, port = self.server.rpartition(":")
         client, login, timeout, port = self.client, self.login, self.timeout_seconds, int(port)
+        sender = self.sender
 
         def compose(row) -> EmailMessage:
             mail = EmailMessage()
@@ -61,7 +100,7 @@ class Mailer:
                 yield pd.DataFrame({"message_id": batch["message_id"], "error": errors})
 
         return (
-            messages.select("message_id", "recipient", "subject", "html")
+            messages.select(MAIL.names)
             .repartition(self.connections, "message_id")
             .mapInPandas(send_all, record(message_id=STRING, error=STRING))
         )

@@ -110,8 +110,8 @@ class AppendTable:
             new = self.unseen(new, spanned_by(rows, [*self.partition_by, *times]))
         self.append(new)
 
-    def unseen(self, rows: DataFrame, among: Column) -> DataFrame:
-        """The rows whose key is not among the stored rows that meet a condition."""
+    def unseen(self, rows: DataFrame, among: Column | str = "true") -> DataFrame:
+        """The rows whose key is not among the stored rows, or among those that meet a condition."""
         key = list(self.key)
         stored = self.read().where(among).select(key).distinct().withColumn("is_stored", F.lit(True))
         # The optimizer would move an anti join ahead of the step that removed the copies in `rows`.

@@ -7,10 +7,10 @@ from skyledger.functions.clock import date_of
 from skyledger.runtime import new_run_folder
 from skyledger.schemas import DATE, HISTORY, LONG, RESPONSES, REVISION_KEY, STRING, record
 from skyledger.sources import csv_files, files
+from skyledger.sources.archive import RawArchive, id_ledger
 from skyledger.sources.stores import AppendTable, DeltaTable, Reduce, SnapshotTable
 from skyledger.sources.tables import Tables
 
-RAW_RESPONSES = record(RESPONSES, feed=STRING, retrieval_date=DATE)
 QUARANTINED_RESPONSES = record(RESPONSES, verdict=STRING, retrieval_date=DATE)
 MESSAGES = record(
     message_id=STRING,
@@ -21,14 +21,9 @@ MESSAGES = record(
     html=STRING,
     report_date=DATE,
 )
+RECEIPTS = record(message_id=STRING, error=STRING, report_date=DATE)
 
-
-def raw_folder(spark: SparkSession, path: str) -> AppendTable:
-    """Responses as JSON lines with their bodies verbatim, laid out by feed and retrieval date."""
-    layout = ("feed", "retrieval_date")
-    return AppendTable(
-        spark, path, RAW_RESPONSES, ("feed", "response_id"), layout, format="json", rebalance=False
-    )
+_HISTORY = "forecast_history.parquet"
 
 
 class Warehouse:
@@ -74,8 +69,9 @@ class Warehouse:
 
         A loader that must keep repeated forecasts names `origin` columns, such as file and line.
         They are stored beside the forecast and identify a row in place of its slot and revision.
+        Without those, a row has the id of the response that it was `loaded_from`, if any.
         """
-        spark, path = self.spark, Tables(self.spark, self.folder).path("forecast_history")
+        spark, path = self.spark, self.path(_HISTORY)
         if files.is_file(spark, path) or files.any_match(spark, f"{path}/*.parquet"):
             raise ValueError(f"{path} must be laid out by forecast_date before it can be appended to")
         base = None
@@ -83,21 +79,38 @@ class Warehouse:
             base = inputs.history
             if "forecast_date" not in base.columns:
                 base = base.withColumn("forecast_date", date_of("dates"))
-        schema = record(origin or record(), HISTORY, forecast_date=DATE)
+        schema = record(origin or record(loaded_from=LONG), HISTORY, forecast_date=DATE)
         key = origin.names if origin else REVISION_KEY
         return AppendTable(spark, path, schema, key, ["forecast_date"], base)
 
+    def forecasts(self, inputs: Tables) -> DataFrame:
+        """All rows of that history, for a job that only reads it."""
+        has_loads = files.exists(self.spark, self.path(_HISTORY))
+        if not has_loads or files.is_same(self.spark, inputs.folder, self.folder):
+            return inputs.history
+        return self.history(inputs).read().drop("loaded_from")
+
     def quarantine(self, feed: str) -> AppendTable:
         """The rejected responses of a feed, whole and with their verdict."""
         name = f"quarantine/{feed}_responses"
         return self.append_table(name, QUARANTINED_RESPONSES, ("response_id",), rebalance=False)
 
     @property
-    def raw(self) -> AppendTable:
+    def raw(self) -> RawArchive:
         """The archive of responses as they were received."""
-        return raw_folder(self.spark, self.path("raw"))
+        return RawArchive(self.spark, self.path("raw"), self.path("ledger/landed"))
+
+    @property
+    def ingested(self) -> AppendTable:
+        """The archived responses that have reached the history or the quarantine."""
+        return id_ledger(self.spark, self.path("ledger/ingested"))
+
+    @property
+    def outbox(self) -> SnapshotTable:
+        """The addressed digests, sent or not."""
+        return self.snapshot_table("outbox", MESSAGES, rebalance=False)
 
     @property
-    def outbox(self) -> AppendTable:
-        """The addressed digests that wait for a mailer."""
-        return self.append_table("outbox", MESSAGES, ("message_id",), rebalance=False)
+    def receipts(self) -> AppendTable:
+        """One row for each attempt to send a message; its `error` is null if the message was accepted."""
+        return self.append_table("receipts", RECEIPTS, ("message_id",), rebalance=False)

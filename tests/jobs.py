@@ -19,7 +19,7 @@ from skyledger.plans import (
     weather_sql,
 )
 
-NEED_A_SERVER = ("probe_feeds", "import_database", "send_outbox")
+NEED_A_SERVER = ("probe_feeds", "import_database", "set_up_database", "send_outbox")
 JOBS = {name: job for name, job in cli.jobs().items() if name not in NEED_A_SERVER}
 SQL_MODULES = (
     fetching_sql,
@@ -41,6 +41,7 @@ STATEMENTS = {
     "render_digests": digests_sql.DIGEST_FIGURES,
     "build_outbox": digests_sql.OUTBOX_ENVELOPES,
     "daily_digest_run": digests_sql.DAILY_RUN_FIGURES,
+    "probe_to_mail_run": digests_sql.LIVE_DAY_FIGURES,
     "digest_catch_up": digests_sql.CATCH_UP_FIGURES,
     "approx_heavy_locations": weather_sql.HEAVY_LOCATIONS,
     "location_weather_clusters": learning_sql.CLIMATE_FEATURES,

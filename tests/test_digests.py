@@ -3,8 +3,12 @@
 import re
 from datetime import date
 
-from skyledger.plans import digests
-from tests.builders import at, forecast, one_subscriber, write_tables
+from skyledger import intake
+from skyledger.plans import digests, maintenance, reporting
+from skyledger.sources.archive import RawArchive
+from skyledger.sources.mailer import TableMailer
+from skyledger.sources.warehouse import Warehouse
+from tests.builders import at, forecast, one_subscriber, response, slot_payload, write_tables
 from tests.comparing import rows
 
 
@@ -78,3 +82,36 @@ def test_catching_up_replaces_only_the_days_asked_for(spark, tmp_path, out_dir):
     write_tables(tmp_path, forecast_history=history(275.15, 17))
     assert mornings(19, 19) == {19: "2°C"}
     assert mornings(18, 20, only_missing=True) == {18: "1°C", 19: "2°C", 20: "3°C"}
+
+
+def test_a_response_that_lands_days_late_is_loaded_and_no_body_is_read_twice(spark, tmp_path, out_dir, monkeypatch):
+    timely = response(1, slot_payload(2), retrieval_time=at("00:30"))
+    late = response(2, slot_payload(1), retrieval_time=at("00:30", 17), landed_at=at("09:00"))
+    data_dir = write_tables(tmp_path, slot_responses=[timely], **one_subscriber())
+    assert digests.daily_digest_run(spark, data_dir, out_dir=out_dir).isEmpty()
+
+    write_tables(tmp_path, slot_responses=[late])
+    messages = rows(digests.daily_digest_run(spark, data_dir, out_dir=out_dir), "newest_retrieval")
+    assert messages == [(at("00:30", 17),)]
+
+    monkeypatch.delattr(RawArchive, "read")
+    monkeypatch.delattr(intake, "judge")
+    assert rows(digests.daily_digest_run(spark, data_dir, out_dir=out_dir), "newest_retrieval") == messages
+
+
+def test_a_newer_load_reaches_the_reports_and_the_unsent_messages(spark, tmp_path, out_dir):
+    tables = one_subscriber()
+    tables["user_detail"].append({"user_id": 2, "email": "birch@mail.example"})
+    tables["user_location"].append({"user_id": 2, "location_id": 1, "is_activated": 1})
+    data_dir = write_tables(tmp_path, forecast_history=[forecast(temperature=274.15, retrieval_time=at())], **tables)
+    digests.build_outbox(spark, data_dir, out_dir=out_dir)
+    only_the_first = TableMailer(spark, str(tmp_path / "mailbox"), refusals="user_id - 1")
+    digests.send_outbox(spark, data_dir, mailer=only_the_first, retries=0, out_dir=out_dir)
+
+    write_tables(tmp_path, slot_responses=[response(1, slot_payload())])
+    messages = rows(digests.daily_digest_run(spark, data_dir, out_dir=out_dir), "user_id", "html")
+
+    assert messages == rows(Warehouse(spark, out_dir).outbox.read(), "user_id", "html")
+    assert [table_rows(html)["07:00"][0] for _, html in messages] == ["1°C", "17°C"]
+    assert rows(reporting.today_detail(spark, data_dir, out_dir=out_dir), "temperature") == [(290.0,)] * 16
+    assert maintenance.compact_history(spark, data_dir, out_dir=out_dir).count() == 41

@@ -1,9 +1,10 @@
 """Fetching through the HTTP service, with a transport that opens no connection."""
 
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
 from pathlib import Path
 
 from skyledger.plans import digests, fetching
+from skyledger.sources.mailer import TableMailer
 from skyledger.sources.service import HttpService, Request
 from skyledger.sources.warehouse import Warehouse
 from tests.builders import at, frame, location, one_subscriber, probe, response, slot_payload, write_tables
@@ -37,16 +38,17 @@ def test_only_ready_places_are_fetched_and_a_restart_repeats_no_success(spark, t
     scripts = {1: [(200, '{"é":\n1}')], 2: [None, (200, "{"), (200, "[]")], 3: [(500, "")] * 3 + [(200, "3")]}
     service = scripted_service(log, scripts)
 
-    def fetch() -> list[tuple]:
-        outcomes = fetching.fetch_slot_feed(spark, data_dir, service=service, out_dir=out_dir)
+    def fetch(**options) -> list[tuple]:
+        outcomes = fetching.fetch_slot_feed(spark, data_dir, service=service, out_dir=out_dir, **options)
         return rows(outcomes, "location_id", "outcome", "attempts", "status")
 
     landed = [(1, "landed", 1, 200), (2, "landed", 3, 200)]
     skipped = [(4, "not_ready", 0, None), (5, "no_coordinates", 0, None)]
-    assert fetch() == [*landed, (3, "failed", 3, 500), *skipped]
+    assert fetch(retries=0)[1:3] == [(2, "failed", 1, None), (3, "failed", 1, 500)]
+    assert fetch() == fetch() == [*landed, (3, "failed", 3, 500), *skipped]
     assert len(log.read_text().splitlines()) == 7
 
-    assert fetch() == [*landed, (3, "landed", 1, 200), *skipped]
+    assert fetch(retries=3) == [*landed, (3, "landed", 4, 200), *skipped]
     assert len(log.read_text().splitlines()) == 8
     raw = Warehouse(spark, out_dir).raw.read()
     assert rows(raw, "location_id", "body") == [(1, '{"é":\n1}'), (2, "[]"), (3, "3")]
@@ -63,6 +65,7 @@ def test_live_probes_clear_a_daily_fetch_of_unparsed_text(spark, tmp_path, out_d
 
     assert abs((probed["slot"].date() - date.today()).days) <= 1
     assert rows(outcomes, "outcome", "attempts") == [("landed", 1)]
+    assert rows(fetching.ready_feeds(spark, data_dir, out_dir=out_dir), "ready") == [(True,)] * 2
     assert log.read_text().splitlines()[-1] == (
         "https://weather.example/v1/forecast/daily?lat=1.000000&lon=-0.000010&cnt=16&appid=not-a-real+key"
     )
@@ -81,9 +84,28 @@ def test_what_a_fetch_lands_reaches_the_outbox_of_the_daily_run(spark, tmp_path,
     service = scripted_service(tmp_path / "calls.log", {10: [(200, response(1, slot_payload())["body"])]})
 
     fetching.fetch_slot_feed(spark, data_dir, service=service, out_dir=out_dir)
-    messages = digests.daily_digest_run(spark, data_dir, since=date(2024, 1, 20), out_dir=out_dir)
+    messages = digests.daily_digest_run(spark, data_dir, out_dir=out_dir)
 
     assert rows(messages, "recipient", "headline", "days_shown") == [("ash@mail.example", "patchy cloud", 5)]
     outbox = Warehouse(spark, out_dir).outbox.read()
     assert rows(outbox, "message_id", "html") == rows(messages, "message_id", "html")
     assert {path.name for path in Path(out_dir, "exports").iterdir()} == {"today_detail", "five_day_outlook"}
+
+
+def test_a_live_day_goes_from_probe_to_mail_and_a_rerun_only_probes(spark, tmp_path, out_dir):
+    # A place where it is noon now, so that its day cannot end during the test.
+    now = datetime.now(UTC).replace(tzinfo=None)
+    day, offset = now.date(), (datetime.combine(now.date(), time(12)) - now) // timedelta(seconds=1)
+    data_dir = write_tables(tmp_path, **one_subscriber() | {"locations": [location(utc_offset=offset)]})
+    body = response(1, slot_payload(first=datetime.combine(day, time(1))))["body"]
+    log, mailer = tmp_path / "calls.log", TableMailer(spark, str(tmp_path / "mailbox"))
+    options = {"service": scripted_service(log, {10: [(200, body)]}), "mailer": mailer, "out_dir": out_dir}
+
+    for _ in range(2):
+        result = digests.probe_to_mail_run(spark, data_dir, day=day, **options)
+
+    assert rows(result, "fetch_outcome", "rows_loaded", "low_c", "mailed") == [("landed", 40, 15, True)]
+    assert rows(spark.read.parquet(str(tmp_path / "mailbox")), "recipient", "html") == rows(
+        result, "recipient", "html"
+    )
+    assert len(log.read_text().splitlines()) == 3

@@ -5,12 +5,13 @@ import smtplib
 from pathlib import Path
 
 from skyledger.plans import digests
-from skyledger.sources.mailer import Mailer
+from skyledger.sources.mailer import SmtpMailer
+from skyledger.sources.warehouse import Warehouse
 from tests.builders import forecast, location, write_tables
 from tests.comparing import rows
 
 
-def filing_mailer(folder: Path, refused: str) -> Mailer:
+def filing_mailer(folder: Path, refused: str) -> SmtpMailer:
     """A mailer whose server keeps each accepted message as a new file, and refuses one address."""
 
     class Client:
@@ -33,7 +34,8 @@ def filing_mailer(folder: Path, refused: str) -> Mailer:
         def close(self):
             self.steps.clear()
 
-    return Mailer("mail.example:587", ("digests", "not-a-real-password"), connections=1, client=Client)
+    login = ("digests", "not-a-real-password")
+    return SmtpMailer("mail.example:587", "Digests <sky@mail.example>", login, connections=1, client=Client)
 
 
 def test_each_message_is_sent_once_and_failures_stop_no_other(spark, tmp_path, out_dir):
@@ -50,13 +52,14 @@ def test_each_message_is_sent_once_and_failures_stop_no_other(spark, tmp_path, o
     server = tmp_path / "server"
     server.mkdir()
 
-    def send(refused: str) -> list[str]:
-        options = {"mailer": filing_mailer(server, refused), "sender": "Digests <sky@mail.example>"}
-        receipts = digests.send_outbox(spark, after_cancelling, out_dir=out_dir, **options)
-        return [error and error.partition(":")[0] for (error,) in rows(receipts, "error")]
+    def send(refused: str, **options) -> list[tuple]:
+        options |= {"mailer": filing_mailer(server, refused), "pause_seconds": 0, "out_dir": out_dir}
+        return rows(digests.send_outbox(spark, after_cancelling, **options), "user_id", "outcome", "attempts")
 
-    assert send(refused="b@mail.example") == ["SMTPRecipientsRefused", "ValueError", None]
-    assert send(refused="") == ["SMTPRecipientsRefused", "ValueError", "ValueError", None, None]
+    assert send("b@mail.example", retries=0)[:3] == [(0, "sent", 1), (1, "failed", 1), (2, "failed", 1)]
+    assert send("") == send("") == [(0, "sent", 1), (1, "sent", 2), (2, "failed", 3), (3, "cancelled", 0)]
+    errors = [error and error.partition(":")[0] for (error,) in rows(Warehouse(spark, out_dir).receipts.read(), "error")]
+    assert errors == ["SMTPRecipientsRefused", *["ValueError"] * 3, None, None]
 
     mails = [
         email.message_from_bytes(path.read_bytes(), policy=email.policy.default) for path in server.iterdir()

@@ -1,5 +1,6 @@
 """Stored tables, the database and the shared folder."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -35,9 +36,11 @@ def test_a_load_into_the_input_folder_is_seen_by_the_reports(spark, tmp_path):
     data_dir = str(tmp_path)
     for name, table in (one_subscriber() | {"slot_responses": [response(1, slot_payload())]}).items():
         frame(spark, name, table).write.parquet(f"{data_dir}/{name}.parquet")
+    earlier = with_forecast_date(frame(spark, "forecast_history", [forecast(dates=at(day=9))]))
+    earlier.write.partitionBy("forecast_date").parquet(f"{data_dir}/forecast_history.parquet")
 
     for spelling in (data_dir, f"file://{data_dir}/"):
-        loading.ingest_slot_feed(spark, data_dir, out_dir=spelling)
+        assert loading.ingest_slot_feed(spark, data_dir, out_dir=spelling).count() == 40
 
     assert reporting.today_detail(spark, data_dir).count() == 8
 
@@ -98,21 +101,44 @@ def test_the_database_returns_what_the_last_load_sent(spark, out_dir):
     database = Database.embedded(spark, out_dir)
 
     for _ in range(2):
-        database.load("history", history)
+        database.mirror("history", history, "location_id")
 
-    assert database.read("history").dtypes == history.dtypes
-    assert rows(database.read("history")) == rows(history)
-    assert rows(database.read("history", split_by="location_id")) == rows(history)
+    assert database.read("history", "location_id").dtypes == history.dtypes
+    assert rows(database.read("history", "location_id")) == rows(history)
+
+
+def test_a_table_of_the_databases_own_is_appended_to_but_never_replaced(spark, out_dir):
+    database = replace(Database.embedded(spark, out_dir), connections=4)
+    database._transact(
+        "CREATE TABLE readings (place INT, kelvin DECIMAL(6, 2) NOT NULL, note VARCHAR(9) DEFAULT 'own')",
+        "INSERT INTO readings VALUES (NULL, 280, 'old')",
+    )
+
+    def append(*records: tuple) -> None:
+        database.append("readings", spark.createDataFrame(records, "kelvin double, place long, file long"), "file")
+
+    append((281.0, 1, 1), (281.0, 1, 1))
+    with pytest.raises(Exception, match="cannot accept a NULL"):
+        append((282.0, 2, 2), (None, 3, 2))
+    append((281.0, 1, 1), (282.0, 2, 2), (283.0, 3, 2))
+    database.create("readings", spark.range(1), "id")
+    with pytest.raises(ValueError, match="no mirror"):
+        database.mirror("readings", spark.range(1), "id")
+
+    assert rows(database.read("readings", "place")) == [
+        *((place, 280 + place, "own") for place in (1, 1, 2, 3)),
+        (None, 280, "old"),
+    ]
 
 
 def test_tables_imported_from_a_database_give_the_same_report(spark, sample, tmp_path, out_dir):
     given, database = Tables(spark, sample), Database.embedded(spark, out_dir)
-    database.load(
-        "forecasts", given.history.withColumn("temperature", F.col("temperature").cast("decimal(6, 2)"))
-    )
-    database.load("user_detail", given.users.drop("email"))
-    database.load("user_location", given.subscriptions)
-    database.load("locations", given.locations.selectExpr("int(location_id) AS location_id", "country"))
+    in_decimals = given.history.withColumn("temperature", F.col("temperature").cast("decimal(6, 2)"))
+    countries = given.locations.selectExpr("int(location_id) AS location_id", "country")
+    database.create("forecasts", in_decimals, "location_id")
+    database.create("user_detail", given.users.drop("email"), "user_id")
+    database.create("user_location", given.subscriptions, "user_id")
+    database.create("locations", countries, "location_id")
 
     for _ in range(2):
         loading.import_database(spark, str(tmp_path), database=database, history_table="forecasts")
