@@ -10,10 +10,11 @@ from skyledger.llm.licenses import scan_licenses
 from skyledger.llm.line_quality import fit_line_model
 from skyledger.llm.near_duplicates import NearDuplicates
 from skyledger.llm.quality_classifier import fit_quality_model
+from skyledger.llm.tasks import on_all_cores
 from skyledger.llm.tokenizer import Vocabulary
 from skyledger.llm.top_k import quantise, top_k
 from skyledger.llm.toxicity import fit_toxicity_model
-from skyledger.runtime import new_run_folder, spread
+from skyledger.runtime import new_run_folder
 
 # The fold that each model never learns from, and the number of folds.
 QUALITY_FOLD, TOXICITY_FOLD, LANGUAGE_FOLD = (0, 5), (1, 3), (2, 4)
@@ -25,7 +26,7 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, label its lines as content or boilerplate, and say whether to keep it."""
     corpus = Corpus(spark, data_dir)
     model = fit_line_model(corpus.documents, corpus.training_labels("quality", in_fold(*QUALITY_FOLD)))
-    assessed = spread(corpus.documents).select("doc_id", model.assess().alias("assessment"))
+    assessed = on_all_cores(corpus.documents).select("doc_id", model.assess().alias("assessment"))
     return assessed.select("doc_id", "assessment.*").drop("content_lines")
 
 
@@ -102,5 +103,5 @@ def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer: str | Non
 
 
 def _predictions(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
-    scored = spread(docs).select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    scored = on_all_cores(docs).select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

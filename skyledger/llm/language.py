@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import find, mix, offsets_of, row_sums
-from skyledger.llm.tasks import ROW_BYTES, SLICE_BYTES, map_batches, slices, whole_text
+from skyledger.llm.tasks import ROW_BYTES, SLICE_BYTES, map_batches, on_all_cores, slices, whole_text
 from skyledger.llm.words import preceding
-from skyledger.runtime import broadcast_if_few, ship_package, spread, stored
+from skyledger.runtime import broadcast_if_few, ship_package, stored
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -55,7 +55,7 @@ class LanguageModels:
         Models of up to `most_broadcast_entries` are broadcast. Beyond that, the documents are dealt
         into blocks and each block is sent just the entries that it needs, with the same result.
         """
-        texts = spread(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
+        texts = on_all_cores(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
         if self.entries.count() > most_broadcast_entries:
             return _identify_in_blocks(texts, self.languages, self.entries)
         shared = docs.sparkSession.sparkContext.broadcast(HashedModels(self.languages, self.entries.toArrow()))
@@ -65,7 +65,7 @@ class LanguageModels:
 def fit_language_models(docs: DataFrame) -> LanguageModels:
     """Count the n-grams of every `text` that has a `lang`. Repeated rows count as often as they occur."""
     known = docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
-    counts = map_batches(spread(known), _count_ngrams, "lang string, gram long, count long")
+    counts = map_batches(on_all_cores(known), _count_ngrams, "lang string, gram long, count long")
     levels = [stored(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))]
     # A shorter n-gram counts the different symbols that were seen before it, not its occurrences.
     for order in reversed(range(1, ORDER)):

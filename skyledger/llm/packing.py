@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import binary_array, offsets_of, owners, places
 from skyledger.llm.packing_plan import Layout, plan_layouts
-from skyledger.llm.tasks import map_batches, slices, whole_text
+from skyledger.llm.tasks import map_batches, on_all_cores, slices, whole_text
 from skyledger.llm.tokenizer import END_ID, Vocabulary
-from skyledger.runtime import broadcast_if_few, spread, stored, task_count
+from skyledger.runtime import broadcast_if_few, stored, task_count
 
 SEQUENCE_LENGTH = 1024
 _RUN_COLUMNS = ("length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
@@ -50,7 +50,7 @@ def cut_pieces(
                 }
             )
 
-    texts = spread(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
+    texts = on_all_cores(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
     return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 

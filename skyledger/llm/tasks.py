@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import offsets_of
-from skyledger.runtime import ship_package
+from skyledger.runtime import estimated_bytes, ship_package
 
 SLICE_BYTES = 2 * 1024 * 1024
 # Even an empty text has a result, so every row counts for this much on top of its text.
 ROW_BYTES = 256
+# Spark gives no scan task less than this, so a smaller share for each core leaves cores idle.
+LEAST_SCAN_BYTES = 4 * 1024 * 1024
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -25,6 +27,12 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def on_all_cores(docs: DataFrame) -> DataFrame:
+    """Deal out an input that is too small to be scanned by all cores. Any other is not shuffled."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return docs.repartition(cores) if estimated_bytes(docs) < cores * LEAST_SCAN_BYTES else docs
+
+
 def spans(texts: pa.Array) -> Iterator[slice]:
     """Consecutive runs of at most `SLICE_BYTES`. A longer text is a run of its own."""
     ends = offsets_of(pc.binary_length(texts).to_numpy() + ROW_BYTES)

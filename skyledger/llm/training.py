@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.tasks import ROW_BYTES, whole_text
-from skyledger.runtime import spread
+from skyledger.llm.tasks import ROW_BYTES, on_all_cores, whole_text
 
 
 def labelled_sample(
@@ -43,7 +42,7 @@ def labelled_sample(
     fitting = int(np.searchsorted(np.cumsum(sizes["size"].to_numpy()), most_bytes, "right"))
     chosen = sizes.select(["doc_id", "label"])[:fitting].append_column("turn", [np.arange(fitting)])
     sample = (
-        spread(texts)
+        on_all_cores(texts)
         .join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), "doc_id")
         .select("turn", F.xxhash64("text").alias("version"), "label", features.alias("features"))
         .toArrow()
