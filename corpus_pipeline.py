@@ -16,21 +16,22 @@ from skyledger.llm.jobs import LEAST_QUALITY, QUALITY_FOLD
 from skyledger.llm.line_quality import fit_line_model
 from skyledger.llm.near_duplicates import NearDuplicates
 from skyledger.llm.quality_classifier import fit_quality_model
+from skyledger.llm.tasks import on_all_cores
 from skyledger.llm.tokenizer import Vocabulary
-from skyledger.runtime import new_run_folder, spread
+from skyledger.runtime import new_run_folder
 from skyledger.session import build_session
 
 
 def keep_well_scored(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = fit_quality_model(*_quality_examples(spark, sf_dir))
-    return spread(docs).where(model.score() >= LEAST_QUALITY)
+    return on_all_cores(docs).where(model.score() >= LEAST_QUALITY)
 
 
 def keep_mostly_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, too repetitive or mostly boilerplate."""
     model = fit_line_model(*_quality_examples(spark, sf_dir))
-    return spread(docs).where(model.assess()["kept"])
+    return on_all_cores(docs).where(model.assess()["kept"])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
