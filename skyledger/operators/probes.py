@@ -15,6 +15,7 @@ SESSION_GAP_SECONDS = 300
 CLEARANCE_SECONDS = 300
 # Matching looks at no more than so many seconds of one location at a time.
 BLOCK_SECONDS = HOUR // 4
+RESPONSE_SALTS = 256
 
 
 def readiness(locations: DataFrame, probes: DataFrame) -> DataFrame:
@@ -160,12 +161,15 @@ def match_clearances(responses: DataFrame, clearances: DataFrame) -> DataFrame:
     """Give each response the latest of its location's `clearances` from the five minutes before it.
 
     Both kinds of row are put on one time line, so no response is paired with every candidate. The
-    line holds each second only once, however many responses or probes share it.
+    line holds each second only once, however many responses or probes share it, and its answer is
+    joined back on a salt.
     """
     per_second = clearances.groupBy("location_id", F.col("probed_at").alias("retrieval_time")).agg(
         F.max("probe_id").alias("probe_id")
     )
-    events = responses.select(*FETCH_KEY).distinct().unionByName(per_second, allowMissingColumns=True)
+    salted = responses.withColumn("salt", F.pmod(F.xxhash64("response_id"), F.lit(RESPONSE_SALTS)))
+    asked = salted.groupBy(*FETCH_KEY).agg(F.collect_set("salt").alias("salts"))
+    events = asked.unionByName(per_second, allowMissingColumns=True)
     up_to_now = Window.partitionBy("location_id", "block").orderBy("second")
     latest = F.max(F.when(F.col("probe_id").isNotNull(), F.struct("second", "probe_id"))).over(up_to_now)
     lag = F.col("second") - F.col("latest.second")
@@ -173,6 +177,8 @@ def match_clearances(responses: DataFrame, clearances: DataFrame) -> DataFrame:
         in_blocks(events, "retrieval_time", BLOCK_SECONDS, back=CLEARANCE_SECONDS)
         .withColumn("latest", latest)
         .where(F.expr("is_own AND probe_id IS NULL") & (lag <= CLEARANCE_SECONDS))
-        .select(*FETCH_KEY, "latest.probe_id", lag.cast("int").alias("lag_seconds"))
+        .select(*FETCH_KEY, "latest.probe_id", lag.cast("int").alias("lag_seconds"), "salts")
+        .withColumn("salt", F.explode("salts"))
     )
-    return responses.join(matches, list(FETCH_KEY), "left").select(*responses.columns, "probe_id", "lag_seconds")
+    matched = salted.join(matches, [*FETCH_KEY, "salt"], "left")
+    return matched.select(*responses.columns, "probe_id", "lag_seconds")

@@ -112,13 +112,12 @@ def test_a_flood_of_responses_in_one_second_is_matched_in_several_tasks(spark):
     flood = spark.range(0, 8000, numPartitions=8).select(
         F.col("id").alias("response_id"), F.lit(1).alias("location_id"), wall_clock(at()).alias("retrieval_time")
     )
-    unbroadcast_and_easily_skewed = {
+    as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
 
-    with settings(spark, unbroadcast_and_easily_skewed):
+    with settings(spark, as_if_large):
         matches = match_clearances(checkpoint(flood), frame(spark, "feed_probes", [probe(7, at())]))
         found = rows(matches.select("probe_id", F.spark_partition_id().alias("task")))
 
