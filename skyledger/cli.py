@@ -5,6 +5,7 @@ import inspect
 import os
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -51,21 +52,21 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name."""
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job of some modules by name."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="skyledger", description="Run a forecast job on Spark.")
+    parser = argparse.ArgumentParser(prog="skyledger", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -82,9 +83,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Run the job that the arguments name."""
-    parser = build_parser()
+    parser = build_parser(modules)
     options = vars(parser.parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save")
     connections = {name: options.pop(f"{name}_connections", None) for name in ("service", "mailer", "database")}
