@@ -58,7 +58,8 @@ def test_each_message_is_sent_once_and_failures_stop_no_other(spark, tmp_path, o
 
     assert send("b@mail.example", retries=0)[:3] == [(0, "sent", 1), (1, "failed", 1), (2, "failed", 1)]
     assert send("") == send("") == [(0, "sent", 1), (1, "sent", 2), (2, "failed", 3), (3, "cancelled", 0)]
-    errors = [error and error.partition(":")[0] for (error,) in rows(Warehouse(spark, out_dir).receipts.read(), "error")]
+    receipts = Warehouse(spark, out_dir).receipts.read()
+    errors = [error and error.partition(":")[0] for (error,) in rows(receipts, "error")]
     assert errors == ["SMTPRecipientsRefused", *["ValueError"] * 3, None, None]
 
     mails = [
