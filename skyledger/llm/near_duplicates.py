@@ -26,9 +26,9 @@ from skyledger.llm.arrays import list_array
 from skyledger.llm.darts import band_keys, shingle_sets, signatures
 from skyledger.llm.groups import with_group_values
 from skyledger.llm.linking import link_cells
-from skyledger.llm.tasks import ROW_BYTES, map_batches, text_function, whole_text
+from skyledger.llm.tasks import ROW_BYTES, map_batches, on_all_cores, text_function, whole_text
 from skyledger.operators.components import with_component
-from skyledger.runtime import broadcast_if_few, checkpoint, spread
+from skyledger.runtime import broadcast_if_few, stored
 
 
 @dataclass(frozen=True)
@@ -60,36 +60,29 @@ class NearDuplicates:
         Of several rows with that id, one with the document's text stays. Rows without an id all stay.
         """
         rows = docs.select("doc_id", _digest().alias("digest"), F.struct("*").alias("row"))
-        affected = checkpoint(self._classes(docs).where("doc_id != class_id OR n_rows > 1"))
+        affected = stored(self._classes(docs).where("doc_id != class_id OR n_rows > 1"))
         untouched = rows.join(broadcast_if_few(affected.select("doc_id")), "doc_id", "anti")
         repeated = broadcast_if_few(affected.where("doc_id = class_id").select("doc_id", "digest"))
-        once = rows.join(repeated, ["doc_id", "digest"], "semi").groupBy("doc_id")
-        return untouched.select("row.*").union(once.agg(F.expr("min_by(row, string(row)) AS row")).select("row.*"))
+        once = (
+            rows.join(repeated, ["doc_id", "digest"], "semi")
+            .groupBy("doc_id")
+            .agg(F.expr("min_by(row, string(row)) AS row"))
+        )
+        return untouched.select("row.*").union(once.select("row.*"))
 
     def _classes(self, docs: DataFrame) -> DataFrame:
         texts = docs.where(F.col("doc_id").isNotNull()).select(
             F.col("doc_id").cast("long"), _digest().alias("digest"), whole_text().alias("text")
         )
-        sketches = checkpoint(self._sketches(texts))
-        copies = with_group_values(
-            sketches.select("doc_id", "digest"), "digest", "doc_id", "n > 1", n=F.count("*"), first=F.min("doc_id")
-        )
-        originals = sketches.join(copies.where("doc_id != first"), "doc_id", "anti")
-        entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
-        members = checkpoint(with_group_values(entries, "bucket", "doc_id", "crowd > 1", crowd=F.count("*")))
-
-        homes = _homes(members).join(sketches.drop("buckets"), "doc_id")
-        homes = checkpoint(self._with_part(homes, F.col("home"), "cell"))
-        bodies = checkpoint(_texts_of(texts, homes))
-        settled = checkpoint(self._compare_at_home(homes, bodies))
-        edges = settled.selectExpr("doc_id AS node", "leader AS other").union(
-            self._compare_open_buckets(members, settled, bodies)
-        )
-
-        linked = with_component(homes.select("doc_id", F.col("doc_id").alias("node")), edges)
-        least = with_group_values(checkpoint(linked), "component", "doc_id", least=F.min("doc_id"))
-        documents = sketches.select("doc_id", "digest", "n_rows").join(least, "doc_id", "left")
-        return with_group_values(documents, "digest", "doc_id", class_id=F.min(F.coalesce("least", "doc_id")))
+        sketches = stored(self._sketches(texts))
+        members = stored(_members(sketches))
+        bodies = stored(_bodies(texts, members))
+        settled = stored(self._compare_at_home(members, bodies))
+        linked = _least_linked(settled, self._compare_open_buckets(members, settled, bodies))
+        # What is known about the one copy that went on reaches the others through their digest.
+        known = sketches.selectExpr("doc_id", "digest", "n_rows", "doc_id AS least")
+        known = known.unionByName(linked, allowMissingColumns=True)
+        return with_group_values(known, "digest", "doc_id", class_id=F.min("least")).where("n_rows > 0")
 
     def _sketches(self, texts: DataFrame) -> DataFrame:
         """For each id, its number of rows and the digest, size and buckets of its text."""
@@ -104,74 +97,98 @@ class NearDuplicates:
             text_function(buckets_of, "array<long>", "text").alias("buckets"),
         )
         return (
-            spread(texts)
+            on_all_cores(texts)
             .select("doc_id", sketch.alias("sketch"))
             .groupBy("doc_id")
             .agg(F.count("*").alias("n_rows"), F.min("sketch").alias("sketch"))
             .select("doc_id", "n_rows", "sketch.*")
         )
 
-    def _with_part(self, documents: DataFrame, group: Column, name: str) -> DataFrame:
-        """Add a key that divides each group into parts of about `cell_bytes`."""
-        sized = with_group_values(documents.withColumn("group", group), "group", "doc_id", total=F.sum("size"))
-        part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("total") / self.cell_bytes))
-        return sized.select(*documents.columns, F.xxhash64("group", part).alias(name))
+    def _part(self, total_bytes: str) -> Column:
+        """A number that divides documents with so many bytes between them into parts of `cell_bytes`."""
+        return F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(total_bytes) / self.cell_bytes))
 
-    def _compare_at_home(self, homes: DataFrame, bodies: DataFrame) -> DataFrame:
-        """Add the `leader` that each document is linked to in its cell, which is its home if it can be."""
-        seats = homes.selectExpr("cell", "doc_id", "false AS guest").union(
-            homes.selectExpr("cell", "home", "true").distinct()
+    def _compare_at_home(self, members: DataFrame, bodies: DataFrame) -> DataFrame:
+        """Each member's `home`, `cell` and the `leader` that it is linked to there: its home if it can be."""
+        entries = members.select("doc_id", "reach", F.explode("buckets").alias("bucket"))
+        homes = (
+            with_group_values(entries, "bucket", "doc_id", hub=F.max(F.struct("reach", "doc_id")))
+            .groupBy("doc_id")
+            .agg(F.max("hub").alias("hub"))
+            .withColumn("home", F.col("hub.doc_id"))
         )
-        linked = self._link(seats.withColumn("leader", F.col("doc_id")), bodies)
-        return homes.join(linked.where("NOT guest").selectExpr("doc_id", "root AS leader"), "doc_id")
+        # All who pick a home share a bucket with it, so its reach bounds their bytes.
+        homes = stored(homes.select("doc_id", "home", F.xxhash64("home", self._part("hub.reach")).alias("cell")))
+        guests = homes.selectExpr("home AS doc_id", "home", "cell", "true AS guest").distinct()
+        seats = guests.unionByName(homes.withColumn("guest", F.lit(False)))
+        linked = self._link(seats.withColumn("leader", F.col("doc_id")), bodies, F.desc("guest"))
+        return linked.where("NOT guest").selectExpr("doc_id", "digest", "home", "cell", "root AS leader")
 
     def _compare_open_buckets(self, members: DataFrame, settled: DataFrame, bodies: DataFrame) -> DataFrame:
         """Edges between the leaders of linked documents that share a bucket but had no cell in common."""
-        blocked = self._with_part(settled, F.xxhash64("home", F.col("leader") == F.col("home")), "block")
         sole = {f"sole_{name}": F.when(F.min(name) == F.max(name), F.min(name)) for name in ("leader", "cell")}
-        placed = members.join(blocked, "doc_id").select("bucket", "doc_id", "leader", "cell", "block")
-        undecided = with_group_values(placed, "bucket", "doc_id", "coalesce(sole_leader, sole_cell) IS NULL", **sole)
-        undecided = checkpoint(undecided.drop(*sole))
-
-        blocks = undecided.groupBy("bucket", "block").agg(*(value.alias(name) for name, value in sole.items()))
+        entries = members.join(settled, "doc_id").selectExpr(
+            "doc_id", "size", "leader", "cell", "xxhash64(home, leader = home) AS side", "explode(buckets) AS bucket"
+        )
+        is_open = "sole_leader IS NULL AND sole_cell IS NULL"
+        undecided = stored(
+            with_group_values(entries, "bucket", "doc_id", is_open, **sole)
+            .groupBy("doc_id", "size", "leader", "cell", "side")
+            .agg(F.collect_list("bucket").alias("buckets"))
+        )
+        # Those who are linked to their home get blocks of their own, which need not meet each other.
+        blocked = stored(
+            with_group_values(undecided, "side", "doc_id", total=F.sum("size"))
+            .withColumn("block", F.xxhash64("side", self._part("total")))
+            .selectExpr("doc_id", "leader", "cell", "block", "explode(buckets) AS bucket")
+        )
+        blocks = blocked.groupBy("bucket", "block").agg(*(value.alias(name) for name, value in sole.items()))
         meetings = (
             blocks.alias("own")
             .join(blocks.alias("other"), "bucket")
             .where("(own.sole_leader = other.sole_leader OR own.sole_cell = other.sole_cell) IS NOT TRUE")
-            .selectExpr(
-                "bucket",
-                "own.block",
-                "xxhash64(least(own.block, other.block), greatest(own.block, other.block)) AS cell",
-            )
-        )
-        seats = undecided.drop("cell").join(meetings, ["bucket", "block"])
-        linked = self._link(seats.selectExpr("cell", "doc_id", "false AS guest", "leader").distinct(), bodies)
-        return linked.where("leader != root").select("leader", "root").distinct()
-
-    def _link(self, seats: DataFrame, bodies: DataFrame) -> DataFrame:
-        seated = (
-            seats.join(bodies, "doc_id")
-            .select("cell", "doc_id", "guest", "leader", "text")
-            .repartition("cell")
-            .sortWithinPartitions("cell", F.desc("guest"), "doc_id")
+            .selectExpr("bucket", "own.block", "xxhash64(sort_array(array(own.block, other.block))) AS cell")
         )
+        seats = blocked.drop("cell").join(meetings, ["bucket", "block"]).select("doc_id", "leader", "cell")
+        return self._link(seats.distinct(), bodies).where("leader != root").select("leader", "root")
+
+    def _link(self, seats: DataFrame, bodies: DataFrame, *first: Column) -> DataFrame:
+        seated = seats.join(bodies, "doc_id").repartition("cell").sortWithinPartitions("cell", *first, "doc_id")
         link = partial(link_cells, shingle_words=self.shingle_words, threshold=self.threshold)
-        return map_batches(seated, link, "cell long, doc_id long, guest boolean, leader long, root long")
+        columns = [f"{name} {kind}" for name, kind in seated.drop("text").dtypes]
+        return map_batches(seated, link, ", ".join([*columns, "root long"]))
 
 
 def _digest() -> Column:
     return F.unhex(F.md5(whole_text()))
 
 
-def _homes(members: DataFrame) -> DataFrame:
-    """Each document's `home`: of all that share a bucket with it, the one whose buckets are fullest."""
-    reach = members.groupBy("doc_id").agg(F.sum("crowd").alias("reach"), F.collect_list("bucket").alias("own"))
-    entries = reach.select("doc_id", "reach", F.explode("own").alias("bucket"))
-    hubs = with_group_values(entries, "bucket", "doc_id", hub=F.max(F.struct("reach", "doc_id")))
-    return hubs.groupBy("doc_id").agg(F.max("hub")["doc_id"].alias("home"))
-
-
-def _texts_of(texts: DataFrame, documents: DataFrame) -> DataFrame:
-    """The one text of each of these documents."""
-    wanted = broadcast_if_few(documents.select("doc_id", "digest"))
-    return texts.join(wanted, ["doc_id", "digest"], "semi").groupBy("doc_id").agg(F.first("text").alias("text"))
+def _members(sketches: DataFrame) -> DataFrame:
+    """One copy of each text that shares `buckets` with another, and its `reach`: the bytes in those."""
+    entries = (
+        sketches.groupBy("digest")
+        .agg(F.min(F.struct("doc_id", "size", "buckets")).alias("first"))
+        .select("first.doc_id", "first.size", F.explode("first.buckets").alias("bucket"))
+    )
+    return (
+        with_group_values(entries, "bucket", "doc_id", "crowd > 1", crowd=F.count("*"), load=F.sum("size"))
+        .groupBy("doc_id", "size")
+        .agg(F.sum("load").alias("reach"), F.collect_list("bucket").alias("buckets"))
+    )
+
+
+def _bodies(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The one digest and text of each member."""
+    wanted = texts.join(broadcast_if_few(members.select("doc_id")), "doc_id", "semi")
+    return wanted.groupBy("doc_id").agg(F.min(F.struct("digest", "text")).alias("body")).select("doc_id", "body.*")
+
+
+def _least_linked(settled: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each member with the `least` id of its component. Only leaders take part in the search for those."""
+    leaders = stored(settled.groupBy("leader").agg(F.min("doc_id").alias("first")))
+    # A home leads others as a guest, while in its own cell it may follow another.
+    followed = settled.selectExpr("doc_id AS node", "leader AS other")
+    followed = followed.join(leaders.selectExpr("leader AS node"), "node", "semi")
+    components = stored(with_component(leaders.withColumn("node", F.col("leader")), followed.union(edges)))
+    least = with_group_values(components, "component", "leader", least=F.min("first"))
+    return stored(settled.join(least, "leader").select("doc_id", "digest", "least"))
