@@ -9,7 +9,7 @@ import pytest
 
 from skyledger.operators import sketches
 from skyledger.operators.learning import CLIMATE_FEATURES
-from skyledger.plans import DEFAULT_DAY, learning, learning_sql, weather, weather_sql
+from skyledger.plans import learning, learning_sql, weather, weather_sql
 from tests.builders import at, forecast, frame, location, write_tables
 from tests.comparing import rows, run_sql
 
@@ -71,7 +71,7 @@ def test_reach_counts_a_large_audience_once_across_places(spark):
     history = frame(spark, "forecast_history", [forecast(location_id=place) for place in range(3)])
     pairs = spark.range(600_000).selectExpr("id div 2 AS user_id", "id % 3 AS location_id")
 
-    reach = rows(sketches.condition_reach(history, pairs, DEFAULT_DAY), "users")
+    reach = rows(sketches.condition_reach(history, pairs, at().date()), "users")
 
     assert reach == [(pytest.approx(300_000, rel=0.03),)] * 2
 

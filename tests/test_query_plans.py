@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from skyledger.operators import payloads, revisions, slot_times
 from skyledger.sources.stores import rewrite
@@ -45,7 +45,41 @@ def test_large_inputs_meet_no_single_task_nested_loop_or_python(spark, sample, p
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(JOBS[name](spark, sample))
 
-    assert not re.findall("SinglePartition|CartesianProduct|Broadcast|Python|Pandas", plan)
+    assert not re.findall("SinglePartition|CartesianProduct|NestedLoop|Python|Pandas", plan)
+    # The only thing that may be broadcast is a list that has just been cut to a fixed length.
+    broadcast = re.findall(r"BroadcastExchange \(\d+\)\W+(?:Filter \(\d+\)\W+)?(\w+)", plan)
+    assert set(broadcast) <= {"TakeOrderedAndProject"}
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_digest_run",
+        "fetch_slot_feed",
+        "load_clean_csv",
+        "slot_json_to_clean_csv",
+        "ingest_slot_feed",
+        "today_detail",
+        "merge_current_forecasts",
+        "stream_latest",
+        "database_load_and_extract",
+    ],
+)
+def test_no_step_of_a_costly_job_meets_a_single_task_nested_loop_or_python(spark, awkward, monkeypatch, name):
+    plans, frame_type = [], type(spark.range(0))
+    make_writer, checkpoint = DataFrameWriter.__init__, frame_type.checkpoint
+
+    def noted(frame: DataFrame) -> DataFrame:
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return frame
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, frame: make_writer(writer, noted(frame)))
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: checkpoint(noted(frame)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        noted(JOBS[name](spark, awkward))
+
+    assert len(plans) > 1
+    assert not re.findall("SinglePartition|CartesianProduct|NestedLoop|Python|Pandas", "".join(plans))
 
 
 def test_current_rows_are_reduced_before_their_one_shuffle_and_read_no_spare_measure(spark, sample, plan_of):
