@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.sources import files
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -23,6 +25,11 @@ class Corpus:
         """One row for each vector, with `vec_id` and `embedding`."""
         return self._read("embeddings")
 
+    @property
+    def has_labels(self) -> bool:
+        """Whether the folder has a table of labels."""
+        return files.exists(self.spark, f"{self.folder}/labels.parquet")
+
     def training_labels(self, column: str, held_out: Column) -> DataFrame:
         """`doc_id` and one column of the labels as `label`, without the rows that are `held_out`."""
         return self._read("labels").where(~held_out).select("doc_id", F.col(column).alias("label"))

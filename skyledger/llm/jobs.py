@@ -7,7 +7,7 @@ from skyledger.llm import bpe, packing, token_files
 from skyledger.llm.corpus import Corpus, in_fold
 from skyledger.llm.language import fit_language_models, with_rejection
 from skyledger.llm.licenses import scan_licenses
-from skyledger.llm.line_quality import fit_line_model
+from skyledger.llm.line_quality import LineModel, fit_line_model
 from skyledger.llm.near_duplicates import NearDuplicates
 from skyledger.llm.quality_classifier import fit_quality_model
 from skyledger.llm.tasks import on_all_cores
@@ -23,9 +23,13 @@ LEAST_TOXICITY = 0.7
 
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every document, label its lines as content or boilerplate, and say whether to keep it."""
-    corpus = Corpus(spark, data_dir)
-    model = fit_line_model(corpus.documents, corpus.training_labels("quality", in_fold(*QUALITY_FOLD)))
+    """Measure every document, label its lines as content or boilerplate, and say whether to keep it.
+
+    Where the folder has quality labels, the rule weights are adapted to them first.
+    """
+    corpus, model = Corpus(spark, data_dir), LineModel()
+    if corpus.has_labels:
+        model = fit_line_model(corpus.documents, corpus.training_labels("quality", in_fold(*QUALITY_FOLD)))
     assessed = on_all_cores(corpus.documents).select("doc_id", model.assess().alias("assessment"))
     return assessed.select("doc_id", "assessment.*").drop("content_lines")
 

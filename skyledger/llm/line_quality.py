@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import flat_bytes, flat_values, list_array, offsets_of, owners, places, row_sums
+from skyledger.llm.arrays import flat_bytes, flat_values, list_array, mix, offsets_of, owners, places, row_sums
 from skyledger.llm.tasks import struct_array, text_function, whole_text
 from skyledger.llm.training import labelled_sample, minimise, sigmoid
 from skyledger.llm.words import Words, byte_class, preceding, split_words
@@ -46,6 +46,7 @@ SITE_NOTICE = (
 )
 LONGEST_NOTICE_WORDS = 30
 FULL_LENGTH_WORDS = 40
+TRAINING_PASSAGE_LINES = 3
 TRAINING_CHAIN_LINES = 16
 
 ASSESSMENT_TYPE = (
@@ -136,8 +137,11 @@ def fit_line_model(
     features, chains = values.reshape(-1, len(FEATURES)).astype(float), offsets // len(FEATURES)
     marked = features[:, [FEATURES.index("duplicate"), FEATURES.index("site_notice")]].any(axis=1)
     content = good[owners(chains)] & ~marked
-    # Long documents are cut into short chains, which can all be stepped through side by side.
-    steps = places(chains) % TRAINING_CHAIN_LINES
+    # Within a document these labels hardly ever change, which would teach the field to ignore a bad
+    # line between good ones. So passages of all documents are shuffled into chains of one length.
+    passage = np.cumsum(places(chains) % TRAINING_PASSAGE_LINES == 0, dtype=np.uint64)
+    order = np.argsort(mix(passage), kind="stable")
+    features, content, steps = features[order], content[order], np.arange(len(order)) % TRAINING_CHAIN_LINES
     prior = np.array([*LineModel.weights, LineModel.cohesion])
 
     def gradient(point: np.ndarray) -> np.ndarray:

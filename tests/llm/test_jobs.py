@@ -140,3 +140,14 @@ def test_scoring_reads_two_columns_and_goes_through_python_once(spark, sample, j
 
     assert plan.count("ArrowEvalPython") == 1
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+
+
+@pytest.mark.parametrize("names", [["documents"], ["documents", "labels"]])
+def test_line_rules_keep_good_documents_and_drop_bad_ones_with_or_without_labels(spark, sample, tmp_path, names):
+    for name in names:
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sample}/{name}.parquet")
+
+    result = jobs.line_quality(spark, str(tmp_path)).where("NOT base_failed").toArrow()
+
+    judged = result.join(table(sample, "labels"), "doc_id", join_type="inner").to_pydict()
+    assert judged["kept"] == [quality == 1 for quality in judged["quality"]]
