@@ -143,13 +143,7 @@ class NearDuplicates:
             .selectExpr("doc_id", "leader", "cell", "block", "explode(buckets) AS bucket")
         )
         blocks = blocked.groupBy("bucket", "block").agg(*(value.alias(name) for name, value in sole.items()))
-        meetings = (
-            blocks.alias("own")
-            .join(blocks.alias("other"), "bucket")
-            .where("(own.sole_leader = other.sole_leader OR own.sole_cell = other.sole_cell) IS NOT TRUE")
-            .selectExpr("bucket", "own.block", "xxhash64(sort_array(array(own.block, other.block))) AS cell")
-        )
-        seats = blocked.drop("cell").join(meetings, ["bucket", "block"]).select("doc_id", "leader", "cell")
+        seats = blocked.drop("cell").join(_meetings(blocks), ["bucket", "block"]).select("doc_id", "leader", "cell")
         return self._link(seats.distinct(), bodies).where("leader != root").select("leader", "root")
 
     def _link(self, seats: DataFrame, bodies: DataFrame, *first: Column) -> DataFrame:
@@ -183,6 +177,23 @@ def _bodies(texts: DataFrame, members: DataFrame) -> DataFrame:
     return wanted.groupBy("doc_id").agg(F.min(F.struct("digest", "text")).alias("body")).select("doc_id", "body.*")
 
 
+def _meetings(blocks: DataFrame) -> DataFrame:
+    """A new `cell` for each two blocks of a bucket that may hold an unknown link, listed under both.
+
+    A block is paired first with the other classes of its bucket and only then with their blocks, so
+    the many blocks of one large class are never paired with each other.
+    """
+    others = blocks.selectExpr("bucket", "sole_leader AS leader", "sole_cell AS cell", "block AS partner")
+    others = others.withColumn("kind", F.xxhash64("leader"))
+    return (
+        blocks.join(others.select("bucket", "leader", "kind").distinct(), "bucket")
+        .where("(sole_leader = leader) IS NOT TRUE")
+        .join(others.drop("leader"), ["bucket", "kind"])
+        .where("(sole_cell = cell) IS NOT TRUE")
+        .selectExpr("bucket", "block", "xxhash64(least(block, partner), greatest(block, partner)) AS cell")
+    )
+
+
 def _least_linked(settled: DataFrame, edges: DataFrame) -> DataFrame:
     """Each member with the `least` id of its component. Only leaders take part in the search for those."""
     leaders = stored(settled.groupBy("leader").agg(F.min("doc_id").alias("first")))
@@ -191,4 +202,6 @@ def _least_linked(settled: DataFrame, edges: DataFrame) -> DataFrame:
     followed = followed.join(leaders.selectExpr("leader AS node"), "node", "semi")
     components = stored(with_component(leaders.withColumn("node", F.col("leader")), followed.union(edges)))
     least = with_group_values(components, "component", "leader", least=F.min("first"))
-    return stored(settled.join(least, "leader").select("doc_id", "digest", "least"))
+    rows = settled.unionByName(least.selectExpr("leader", "least AS found"), allowMissingColumns=True)
+    led = with_group_values(rows, "leader", "doc_id", least=F.min("found"))
+    return stored(led.where("doc_id IS NOT NULL").select("doc_id", "digest", "least"))
