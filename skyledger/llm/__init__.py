@@ -1 +1,6 @@
-"""Preparing text for language-model training: filters, de-duplication, search, tokens and packing."""
+"""Preparing text for language-model training: filters, de-duplication, search, tokens and packing.
+
+All operators read a text whole, however long it is, and take a null text for an empty one. They
+give an empty result for an empty table. They read only the columns that they name, so other columns
+may hold nulls and have any name. Each operator's docstring says what becomes of ties and repeated rows.
+"""

@@ -36,7 +36,8 @@ def encode(
 
     The ids are those of the tokenizer without added special tokens, truncation or padding. A null or
     empty text has none. Rows with a null or repeated id are encoded like any other. `with_decoded`
-    adds what the ids decode to as `decoded`, which spares a second trip through Python.
+    adds what the ids decode to as `decoded`, which spares a second trip through Python. Texts of any
+    length are encoded whole, other columns are ignored, and an empty table gives no rows.
     """
     if not vocabulary.encoder().is_byte_level:
         raise ValueError("Chunks can only be reused with a plain byte-level BPE tokenizer")

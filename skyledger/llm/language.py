@@ -50,7 +50,8 @@ class LanguageModels:
         `n_symbols`; a tie goes to the first language by name. `score` is that language's posterior
         probability, with the evidence growing as the root of the length, since neighbouring n-grams
         are far from independent. A null text, a text without letters, and any text if no language was
-        learned, is "und" with a score of 0 and no cross-entropy.
+        learned, is "und" with a score of 0 and no cross-entropy. Texts of any length are read whole, a
+        null id is passed on, other columns are ignored, and an empty table gives no rows.
 
         Models of up to `most_broadcast_entries` are broadcast. Beyond that, the documents are dealt
         into blocks and each block is sent just the entries that it needs, with the same result.

@@ -44,7 +44,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
       matches that stand. Lists are distinct, sorted and joined by commas.
     - `score` is the confidence in the strongest match, and 0 without one.
 
-    A null text is an empty one: it has no words, no matches and empty lists.
+    A null text is an empty one: it has no words, no matches and empty lists. Texts of any length are
+    scanned whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def labels_where(condition: Column) -> Column:

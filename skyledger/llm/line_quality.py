@@ -84,7 +84,8 @@ class LineModel:
         - `kept` says that the text did not fail and has at least `least_content_share`.
 
         A null text is an empty one: its counts are 0 and it is not kept. Each row is judged on its
-        own, repeated or not, and equally good labellings are decided in favour of content.
+        own, repeated or not, and equally good labellings are decided in favour of content. Texts of
+        any length are read whole, no other column is read or changed, and an empty table stays empty.
         """
 
         def assess_texts(texts: pa.Array) -> pa.Array:

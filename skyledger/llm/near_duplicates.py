@@ -50,7 +50,8 @@ class NearDuplicates:
 
         A text shorter than a shingle is linked only to texts with the same words. Null, empty and
         blank texts form one class. Rows that share an id are one document, whose text is the one with
-        the least MD5 digest. Rows without an id take no part.
+        the least MD5 digest. Rows without an id take no part. Texts of any length are compared whole,
+        other columns are ignored, and an empty table gives no rows.
         """
         return self._classes(docs).select("doc_id", "class_id")
 

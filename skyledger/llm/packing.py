@@ -30,6 +30,7 @@ def cut_pieces(
     A row has `doc_id`, `piece` from 0, the `start` and `length` of the piece among the document's
     ids, and those `ids` as little-endian unsigned 32-bit integers. A null or empty text is one piece
     with the end id alone. Every input row is a document, also with a null or repeated `doc_id`.
+    Other columns are ignored, and an empty table gives no pieces.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

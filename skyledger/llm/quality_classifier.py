@@ -41,7 +41,8 @@ class QualityModel:
         """The probability that a whole text is of good quality.
 
         A null or empty text has no features and scores by the intercept alone. Each row is scored
-        on its own, so equal texts get equal scores.
+        on its own, so equal texts get equal scores. Texts of any length are read whole, no other column
+        is read or changed, and an empty table stays empty.
         """
 
         def score_texts(texts: pa.Array) -> pa.Array:

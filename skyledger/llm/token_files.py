@@ -45,7 +45,7 @@ def write_token_files(
     `folder` must be new and on a file system that both Spark and PyArrow reach. A file is closed soon
     after it has `tokens_per_file`. A null or empty text is the end id alone. Every row is written:
     those without an id first, and those that share an id in the order of a hash of their text. No rows
-    give an empty manifest and no files.
+    give an empty manifest and no files. A text of any length is written whole, and other columns are ignored.
     """
     spark = docs.sparkSession
     if files.exists(spark, f"{folder}/manifest"):

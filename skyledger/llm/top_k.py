@@ -46,6 +46,7 @@ def top_k(
     `vec_id` and `score`. Ties go to the smaller id, and no query finds its own id. Rows with a null id,
     vector or component take no part. Of rows that share an id, the least vector counts. Shorter
     vectors are padded with zeros. A score beyond the range of a long counts as the nearest long.
+    Other columns are ignored, and if either table is empty so is the result.
     """
 
     def search_block(asked: pa.Table, offered: pa.Table) -> pa.Table:

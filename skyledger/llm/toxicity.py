@@ -45,7 +45,8 @@ class ToxicityModel:
         """The probability that a whole text is toxic.
 
         A null or empty text scores like any other without known terms. Each row is scored on its
-        own, so equal texts get equal scores.
+        own, so equal texts get equal scores. Texts of any length are read whole, no other column is
+        read or changed, and an empty table stays empty.
         """
 
         def score_texts(texts: pa.Array) -> pa.Array:
