@@ -2,8 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input
 tables, from which the two quality stages learn. All but the last return rows of `docs` with their
-columns unchanged. Null and empty texts are rejected, nulls elsewhere do not matter, repeated rows
-stay until near duplicates are dropped, and an empty table gives an empty result.
+columns unchanged, whatever those are named. Texts of any length are read whole, nulls in other
+columns do not matter, and an empty table gives an empty result.
 """
 
 import sys
@@ -23,24 +23,36 @@ from skyledger.session import build_session
 
 
 def keep_well_scored(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    A null text scores as an empty one, a score at the threshold passes, and repeated rows stay or go together.
+    """
     model = fit_quality_model(*_quality_examples(spark, sf_dir))
     return on_all_cores(docs).where(model.score() >= LEAST_QUALITY)
 
 
 def keep_mostly_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive or mostly boilerplate."""
+    """Drop the documents that are too short, too repetitive or mostly boilerplate.
+
+    Null and empty texts are too short, exactly half of content is enough, and repeated rows stay or go together.
+    """
     model = fit_line_model(*_quality_examples(spark, sf_dir))
     return on_all_cores(docs).where(model.assess()["kept"])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of exact and near copies, keep the document with the least id."""
+    """Of each class of exact and near copies, keep the document with the least id.
+
+    Null and empty texts are copies of each other, a repeated row stays once, and rows without an id all stay.
+    """
     return NearDuplicates().drop(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document, with its token ids and its place in a sequence."""
+    """One row for each piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is the end id alone, and every row is packed, repeated or not.
+    """
     return packing.pack(packing.cut_pieces(docs, Vocabulary.load(spark)))
 
 
