@@ -6,14 +6,16 @@ such safe cuts encodes piece by piece to exactly the ids of the whole, so the li
 about the pieces that a worker has not met yet.
 """
 
+import codecs
 import hashlib
 import json
 import os
+import re
 import string
 from array import array
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched, pairwise
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -28,10 +30,15 @@ from skyledger.llm.words import byte_class
 DEFAULT_FILE = "byte_bpe_50k.json"
 END_ID = 2
 ID_TYPE = np.dtype("<u4")
-# A worker remembers so many pieces of up to so many bytes, which takes about 100 MB.
-REMEMBERED_PIECES = 650_000
+# A worker remembers so many pieces of up to so many bytes, which takes about 60 MB.
+REMEMBERED_PIECES = 400_000
 REMEMBERED_PIECE_BYTES = 32
-PIECES_PER_CALL = 2048
+
+# In a byte-level token, printable Latin-1 bytes stand for themselves and U+0100 onwards for the others.
+_PRINTABLE, _STAND_INS = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}, count(0x100)
+_ALPHABET = "".join(chr(byte if byte in _PRINTABLE else next(_STAND_INS)) for byte in range(0x100))
+# Latin-1 letters in UTF-8 after at most one blank, which the byte-level pattern never splits.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
 
 _encoders: dict[str, "Encoder"] = {}
 
@@ -68,11 +75,10 @@ class Encoder:
         self.tokenizer.no_padding()
         self._safe_pairs = _safe_pairs(json.loads(definition)).ravel()
         self._remembered: dict[bytes, bytes] = {}
-
-    @property
-    def is_byte_level(self) -> bool:
-        """Whether the tokenizer is plain byte-level BPE, whose tokens spell out the text's bytes."""
-        return bool(self._safe_pairs.any())
+        # Plain byte-level BPE, whose tokens spell out the text's bytes.
+        self.is_byte_level = bool(self._safe_pairs.any())
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self._words_stay_whole = self.is_byte_level and all(re.search(r"[^\w ]", token) for token in added)
 
     @cached_property
     def id_limit(self) -> int:
@@ -82,12 +88,10 @@ class Encoder:
     @cached_property
     def token_bytes(self) -> pa.BinaryArray:
         """What each id of a byte-level vocabulary spells. A last, empty entry stands for unknown ids."""
-        # Printable Latin-1 bytes stand for themselves in a token, and the others for U+0100 onwards.
-        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        to_byte = dict(enumerate(sorted(set(range(0x100)) - set(printable)), 0x100))
+        to_bytes = codecs.charmap_build(_ALPHABET)
         spelled = [b""] * (self.id_limit + 1)
         for token, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
-            spelled[number] = token.translate(to_byte).encode("latin-1", "ignore")
+            spelled[number] = codecs.charmap_encode(token, "ignore", to_bytes)[0]
         for number, token in self.tokenizer.get_added_tokens_decoder().items():
             spelled[number] = token.content.encode()
         return pa.array(spelled, pa.binary())
@@ -102,6 +106,9 @@ class Encoder:
         pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
         safe = np.zeros(len(data) + 1, bool)
         safe[1:-1] = self._safe_pairs.take(pairs)
+        # All white space beyond ASCII starts with one of these bytes, so no cut follows such a character.
+        wide = np.flatnonzero(data >= 0xC2)
+        safe[wide[data[wide] == 0xC2] + 2] = safe[wide[np.isin(data[wide], [0xE1, 0xE2, 0xE3])] + 3] = False
         safe[offsets] = True
         return np.flatnonzero(safe)
 
@@ -132,14 +139,20 @@ class Encoder:
             for _ in range(len(self._remembered) - REMEMBERED_PIECES * 3 // 4):
                 self._remembered.popitem()
         encoded = list(map(self._remembered.get, pieces))
-        for new in batched((index for index, ids in enumerate(encoded) if ids is None), PIECES_PER_CALL):
-            texts = [pieces[index].decode() for index in new]
-            for index, result in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                encoded[index] = array("I", result.ids).tobytes()
-                if len(pieces[index]) <= REMEMBERED_PIECE_BYTES:
-                    self._remembered[pieces[index]] = encoded[index]
+        for index in [index for index, ids in enumerate(encoded) if ids is None]:
+            piece = pieces[index]
+            encoded[index] = array("I", self._ask_library(piece)).tobytes()
+            if len(piece) <= REMEMBERED_PIECE_BYTES:
+                self._remembered[piece] = encoded[index]
         return pa.array(encoded, pa.binary())
 
+    def _ask_library(self, piece: bytes) -> list[int]:
+        """A plain word goes straight to the BPE model, which is three times as fast as splitting it first."""
+        if self._words_stay_whole and _PLAIN_WORD.fullmatch(piece):
+            spelled, _ = codecs.charmap_decode(piece, "strict", _ALPHABET)
+            return [token.id for token in self.tokenizer.model.tokenize(spelled)]
+        return self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+
 
 def flat_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids and offsets of binary values that hold little-endian unsigned 32-bit ids."""
@@ -148,7 +161,7 @@ def flat_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _safe_pairs(settings: dict) -> np.ndarray:
-    """For each pair of bytes, whether the tokenizer always splits between them.
+    """For each pair of bytes, whether the tokenizer splits between them, wide white space aside.
 
     The byte-level pattern ends a piece wherever white space follows something else, and wherever a
     letter is followed by punctuation. No pair is safe with any other kind of tokenizer, whose texts
@@ -166,9 +179,6 @@ def _safe_pairs(settings: dict) -> np.ndarray:
         return np.zeros((256, 256), bool)
     ends_no_space = byte_class(string.ascii_letters + string.digits + string.punctuation)
     ends_no_space[0x80:0xC0] = True
-    # U+180E and U+200B were white space in older versions of Unicode.
-    spaces = [chr(point) for point in range(0x80, 0x3001) if chr(point).isspace()] + [chr(0x180E), chr(0x200B)]
-    ends_no_space[[space.encode()[-1] for space in spaces]] = False
     safe = np.outer(ends_no_space, byte_class(" \t\r\n"))
     safe |= np.outer(byte_class(string.ascii_letters), byte_class(string.punctuation))
     for token in added:
