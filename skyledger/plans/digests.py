@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import defaults, intake
+from skyledger.functions.clock import date_of
 from skyledger.operators import digest, reports, revisions, slot_times
 from skyledger.operators.subscriptions import Audience
 from skyledger.plans import fetching
@@ -135,11 +136,12 @@ def probe_to_mail_run(
     mailer = mailer or TableMailer(spark, warehouse.path("mailbox"))
     sent = send_outbox(spark, data_dir, mailer=mailer, pause_seconds=pause_seconds, **shared)
 
-    loaded = warehouse.history(tables).appended().groupBy("location_id").agg(F.count("loaded_from").alias("n"))
+    loaded = warehouse.history(tables).appended().where(date_of("retrieval_time") == day)
+    newest = revisions.newest_retrieval(slot_times.within_days(latest, day), ["location_id"])
     per_location = (
         fetched.selectExpr("location_id", "outcome AS fetch_outcome")
-        .join(loaded, "location_id", "left")
-        .join(revisions.newest_retrieval(slot_times.within_days(latest, day), ["location_id"]), "location_id", "left")
+        .join(loaded.groupBy("location_id").agg(F.count("loaded_from").alias("n")), "location_id", "left")
+        .join(newest, "location_id", "left")
         .join(pages.select("location_id", "low_c", "high_c"), "location_id", "left")
     )
     return (
