@@ -19,7 +19,7 @@ _LAYOUT = ["feed", "retrieval_date"]
 def raw_folder(spark: SparkSession, path: str) -> AppendTable:
     """Responses as compressed JSON lines with their bodies verbatim, laid out by feed and retrieval date."""
     schema = record(RESPONSES, feed=STRING, retrieval_date=DATE)
-    options = {"compression": "gzip", "maxRecordsPerFile": RESPONSES_PER_FILE}
+    options = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": RESPONSES_PER_FILE}
     return AppendTable(spark, path, schema, _KEY, _LAYOUT, format="json", rebalance=False, write_options=options)
 
 
