@@ -58,14 +58,16 @@ def cut_pieces(
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """Give each row a `sequence_id` and an `offset` there, so that few sequences hold them all.
 
-    The rows need a `length` from 1 to `capacity`. Their other columns are carried along, except any
-    named like the two new ones. Sequences are numbered from 0 and filled without gaps. Pieces of one
-    length take their places in an order that depends on their values alone; equal rows get a place each.
+    The rows need a `length` from 1 to `capacity`. Their other columns, which must be sortable, are
+    carried along, except any named like the two new ones. Sequences are numbered from 0 and filled
+    without gaps. Pieces of one length take their places in an order that depends on their values
+    alone; equal rows get a place each.
     """
     spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
     wrapped = pieces.select(F.col("length").cast("long"), F.struct("*").alias("row"))
-    # The pieces of a frequent length are ranked in as many stripes as there are tasks.
-    stripe = F.pmod("order", F.lit(task_count(spark, small=False)))
+    # Each task ranks one stripe of the pieces of every length, so a frequent length burdens all alike.
+    tasks = task_count(spark, small=False)
+    stripe = F.pmod("order", F.lit(tasks)).cast("int")
     striped = stored(wrapped.withColumn("order", F.xxhash64("row"))).withColumn("stripe", stripe)
 
     earlier = Window.partitionBy("length").orderBy("stripe")
@@ -76,9 +78,12 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     histogram = dict(stripes.groupBy("length").sum("count").collect())
     runs = spark.createDataFrame(_runs(plan_layouts(histogram, capacity)))
 
-    in_stripe = F.row_number().over(Window.partitionBy("length", "stripe").orderBy("order", "row"))
+    befores = stripes.groupBy("stripe").agg(F.expr("map_from_entries(collect_list((length, before))) AS before"))
+    in_stripe = F.row_number().over(Window.partitionBy("stripe", "length").orderBy("order", "row"))
     return (
-        striped.join(broadcast_if_few(stripes), ["length", "stripe"])
+        striped.repartitionById(tasks, "stripe")
+        .join(befores.repartitionById(tasks, "stripe").hint("shuffle_hash"), "stripe")
+        .withColumn("before", F.expr("before[length]"))
         .withColumn("rank", F.col("before") + in_stripe - 1)
         .join(broadcast_if_few(runs), "length")
         .where("rank >= first_rank AND rank < end_rank")

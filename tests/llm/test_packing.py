@@ -87,3 +87,13 @@ def test_equal_rows_get_a_place_each_however_they_are_partitioned(spark):
 def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
     with pytest.raises(ValueError, match="from 1 to 10"):
         pack(spark.range(1).select(F.lit(length).cast("int").alias("length")), capacity=10)
+
+
+def test_pieces_of_one_length_are_shuffled_once_and_evenly(spark):
+    packed = pack(spark.range(8000).withColumn("length", F.lit(10)), capacity=10)
+
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    per_task = Counter(rows(packed.select("sequence_id", F.spark_partition_id().alias("task")), "task"))
+
+    assert len([line for line in plan.splitlines() if "ENSURE_REQUIREMENTS" in line]) == 1
+    assert len(per_task) == 8 and max(per_task.values()) < 1100
