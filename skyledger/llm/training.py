@@ -48,6 +48,8 @@ def labelled_sample(
         .toArrow()
         .sort_by([("turn", "ascending"), ("version", "ascending")])
     )
+    # Arrow would otherwise hold on to the memory of the unsorted copies for the rest of the job.
+    pa.default_memory_pool().release_unused()
     return sample["features"].combine_chunks(), sample["label"].to_numpy()
 
 
