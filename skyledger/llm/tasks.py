@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import offsets_of
 from skyledger.runtime import estimated_bytes, ship_package
 
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
+BATCH_BYTES = 2 * SLICE_BYTES
 # Even an empty text has a result, so every row counts for this much on top of its text.
 ROW_BYTES = 256
 # Spark gives no scan task less than this, so a smaller share for each core leaves cores idle.
@@ -52,7 +53,7 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def text_function(work: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str) -> Column:
     """A column that holds what `work` makes of each whole text."""
-    ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
 
     def on_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(texts[span]) for span in spans(texts)])
@@ -64,10 +65,20 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for functions that use this package."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Equally long arrays as the fields of one struct array."""
     return pa.record_batch(fields).to_struct_array()
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Send the package to the executors, and keep Arrow batches small unless the session sets their size.
+
+    Spark's default of 64 MB is held several times over outside the heap and again in each Python worker.
+    """
+    ship_package(spark)
+    if spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
