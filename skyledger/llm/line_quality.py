@@ -125,7 +125,7 @@ def fit_line_model(
     The lines of a good document count as content, except for duplicates and site notices; those of a
     bad one count as boilerplate. The fit maximises the conditional likelihood of these labellings
     under a Gaussian prior around the rule weights, so without labels it returns those. It uses a
-    sample of at most `most_rows` documents and `most_bytes` of text; see `labelled_sample`.
+    sample of at most `most_rows` documents and `most_bytes` of text; see `draw_sample`.
     """
 
     def features_of(texts: pa.Array) -> pa.Array:

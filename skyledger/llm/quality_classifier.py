@@ -96,7 +96,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from a sample of at most `most_rows` documents and `most_bytes` of text.
 
-    `labelled_sample` says how `labels` are read. Without labels, every text scores 0.5.
+    `draw_sample` says how `labels` are read. Without labels, every text scores 0.5.
     """
 
     def features_of(texts: pa.Array) -> pa.Array:

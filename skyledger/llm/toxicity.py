@@ -6,16 +6,17 @@ weights can express. Terms count by presence, so an insult is not diluted by a l
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import (
     binary_array,
-    find,
     flat_bytes,
     flat_values,
     list_array,
@@ -24,11 +25,15 @@ from skyledger.llm.arrays import (
     owners,
     row_sums,
 )
-from skyledger.llm.tasks import text_function
-from skyledger.llm.training import labelled_sample, minimise, sigmoid
-from skyledger.llm.words import byte_class, hash_strings, split_words
-
-STEM_LETTERS = 4
+from skyledger.llm.tasks import map_batches, slices, text_function, whole_text
+from skyledger.llm.training import draw_sample, gather_features, minimise, sigmoid
+from skyledger.llm.words import Words, byte_class, hash_strings, split_words
+from skyledger.runtime import cached
+
+# Where a stem ends differs from word to word, so the labels choose among these numbers of letters.
+STEM_LETTERS = range(3, 9)
+# The G statistic that chance exceeds once in a thousand.
+LEAST_EVIDENCE = 10.83
 _WITHOUT_PUNCTUATION = np.where(byte_class(string.punctuation), ord(" "), np.arange(256)).astype(np.uint8)
 
 
@@ -50,7 +55,7 @@ class ToxicityModel:
         """
 
         def score_texts(texts: pa.Array) -> pa.Array:
-            margins, _ = self.margins(*_known(self.terms, *hashed_terms(texts)))
+            margins, _ = self.margins(*_held(self.terms, *_hashed_terms(texts)))
             return pa.array(sigmoid(margins))
 
         return text_function(score_texts, "double", text)
@@ -75,48 +80,38 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from a sample of at most `most_rows` documents and `most_bytes` of text.
 
-    `labelled_sample` says how `labels` are read. The model keeps up to `most_terms` terms that are
+    `draw_sample` says how `labels` are read. The model keeps up to `most_terms` terms that are
     clearly more frequent in toxic texts, each with `rank` factors. Without labels, every text scores 0.5.
     """
-    column = text_function(lambda texts: list_array(*hashed_terms(texts)), "array<int>", "text")
-    sample, toxic = labelled_sample(docs, labels, column, most_rows, most_bytes)
-    return train(*flat_values(sample), toxic, most_terms, rank)
-
-
-def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct 32-bit hashes of each text's lower-cased words and of their first letters.
-
-    The first letters stand in for a stem, which lets inflected forms share what is learned.
-    """
-    data, offsets = flat_bytes(texts)
-    words = split_words(binary_array(_WITHOUT_PUNCTUATION[data], offsets).view(pa.string()))
-    lowered = pc.utf8_lower(words.vocabulary)
-    stems = mix(hash_strings(pc.utf8_slice_codeunits(lowered, 0, STEM_LETTERS)))
-    by_code = (np.stack([hash_strings(lowered), stems]) >> 32).astype(np.int64)
-    keys, _ = np.unique(owners(words.offsets) << 32 | by_code[:, words.codes], return_counts=True)
-    return keys.astype(np.int32), np.searchsorted(keys, np.arange(len(texts) + 1) << 32)
+    with cached(draw_sample(docs, labels, most_rows, most_bytes)) as sample:
+        terms, evidence = _telling_terms(sample, most_terms)
+        column = text_function(lambda texts: list_array(*_held(terms, *_hashed_terms(texts))), "array<int>", "text")
+        held, toxic = gather_features(sample, column)
+    return train(terms, evidence, *flat_values(held), toxic, rank)
 
 
 def train(
     terms: np.ndarray,
+    evidence: np.ndarray,
+    held: np.ndarray,
     offsets: np.ndarray,
     toxic: np.ndarray,
-    most_terms: int,
     rank: int,
     weight_penalty: float = 0.1,
     factor_penalty: float = 1.0,
 ) -> ToxicityModel:
-    """Minimise the logistic loss with an L1 penalty on the weights and an L2 penalty on the factors."""
-    kept, evidence = _telling_terms(terms, np.repeat(toxic, np.diff(offsets)), toxic, most_terms)
-    held, offsets = _known(kept, terms, offsets)
+    """Minimise the logistic loss with an L1 penalty on the weights and an L2 penalty on the factors.
+
+    `held` and `offsets` give each text's indexes into `terms`, and `evidence` each term's G statistic.
+    """
     by_term = owners(offsets)[np.argsort(held, kind="stable")]
-    term_offsets = offsets_of(np.bincount(held, minlength=len(kept)))
+    term_offsets = offsets_of(np.bincount(held, minlength=len(terms)))
     # Weak evidence is penalised more, so that of two terms that explain a text the surer one is used.
     doubt = np.sqrt(evidence.max(initial=1) / evidence)[:, None]
 
     def model_at(point: np.ndarray) -> ToxicityModel:
         table = point[1:].reshape(-1, rank + 1)
-        return ToxicityModel(kept, float(point[0]), table[:, 0], table[:, 1:])
+        return ToxicityModel(terms, float(point[0]), table[:, 0], table[:, 1:])
 
     def gradient(point: np.ndarray) -> np.ndarray:
         model = model_at(point)
@@ -128,31 +123,68 @@ def train(
         for_factors += factor_penalty * doubt * model.factors
         return np.append(errors.sum() + 0.01 * model.bias, np.hstack([for_weights, for_factors]))
 
-    start = np.append(0, np.random.default_rng(0).normal(0, 0.01, len(kept) * (rank + 1)))
+    start = np.append(0, np.random.default_rng(0).normal(0, 0.01, len(terms) * (rank + 1)))
     rates = np.append(0.5, np.array([0.5] + [0.1] * rank) / doubt)
     return model_at(minimise(gradient, start, steps=300, rate=rates))
 
 
-def _telling_terms(
-    terms: np.ndarray, in_toxic: np.ndarray, toxic: np.ndarray, most_terms: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted terms whose presence at least doubles the odds of toxicity, and their G statistics.
-
-    A term is left out unless its G statistic exceeds 10.83, which chance does once in a thousand.
+def _telling_terms(sample: DataFrame, most_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted terms whose presence at least doubles the odds of toxicity, and their G statistics."""
+    n_toxic, n_clean = sample.selectExpr("double(count_if(label))", "double(count_if(NOT label))").first()
+    toxic, clean = F.col("toxic"), F.col("clean")
+    apart = _log_likelihood(toxic, clean) + _log_likelihood(n_toxic - toxic, n_clean - clean)
+    best = (
+        map_batches(sample.withColumn("text", whole_text()), _count_terms, "term int, toxic long, clean long")
+        .groupBy("term")
+        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+        .where(toxic * (n_clean - clean) >= 2 * clean * (n_toxic - toxic))
+        .select("term", (2 * (apart - _log_likelihood(F.lit(n_toxic), F.lit(n_clean)))).alias("evidence"))
+        .where(F.col("evidence") > LEAST_EVIDENCE)
+        .orderBy(F.desc("evidence"), "term")
+        .limit(most_terms)
+        .toArrow()
+        .sort_by("term")
+    )
+    return best["term"].to_numpy(), best["evidence"].to_numpy()
+
+
+def _log_likelihood(toxic: Column, clean: Column) -> Column:
+    """The log-probability of so many toxic and clean labels, at the rate that fits them best."""
+    return sum(F.when(count > 0, count * F.log(count / (toxic + clean))).otherwise(0) for count in (toxic, clean))
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each slice of labelled texts, how many toxic and how many clean ones hold each term."""
+    for rows in slices(batches):
+        words, hashes = _hashed_terms(rows["text"])
+        terms = np.sort(pc.unique(hashes.ravel()))
+        held, offsets = _held(terms, words, hashes)
+        in_toxic = np.repeat(np.asarray(rows["label"]), np.diff(offsets))
+        toxic, clean = (np.bincount(held[side], minlength=len(terms)) for side in (in_toxic, ~in_toxic))
+        yield pa.record_batch({"term": terms, "toxic": toxic, "clean": clean})
+
+
+def _hashed_terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words of the texts, and for each distinct one the 32-bit hashes of its lower case and its stems.
+
+    The first letters stand in for a stem, which lets inflected forms share what is learned. A word
+    that is too short for a stem stands in its place, so short words do not count many times over.
     """
-    candidates, with_toxic = np.unique(terms[in_toxic], return_counts=True)
-    clean_terms = np.sort(terms[~in_toxic])
-    with_clean = np.searchsorted(clean_terms, candidates, "right") - np.searchsorted(clean_terms, candidates)
-    table = np.array([[with_toxic, with_clean], [toxic.sum() - with_toxic, (~toxic).sum() - with_clean]])
-    expected = table.sum(axis=0, keepdims=True) * table.sum(axis=1, keepdims=True) / max(len(toxic), 1)
-    evidence = 2 * (table * np.log(np.maximum(table, 1) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
-    raises_odds = table[0, 0] * table[1, 1] >= 2 * table[0, 1] * table[1, 0]
-    telling = np.flatnonzero(raises_odds & (evidence > 10.83))
-    best = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:most_terms]])
-    return candidates[best], evidence[best]
-
-
-def _known(known: np.ndarray, terms: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's terms as indexes into `known`, without those that are not there."""
-    present = np.flatnonzero(np.asarray(pc.is_in(terms, pa.array(known))))
-    return find(known, terms[present]), np.searchsorted(present, offsets)
+    data, offsets = flat_bytes(texts)
+    words = split_words(binary_array(_WITHOUT_PUNCTUATION[data], offsets).view(pa.string()))
+    lowered = pc.utf8_lower(words.vocabulary)
+    lengths = pc.utf8_length(lowered).to_numpy()
+    hashes = np.repeat(hash_strings(lowered)[:, None], 1 + len(STEM_LETTERS), axis=1)
+    for column, letters in enumerate(STEM_LETTERS, 1):
+        stems = pc.utf8_slice_codeunits(lowered.filter(lengths > letters), 0, letters).dictionary_encode()
+        hashes[lengths > letters, column] = mix(hash_strings(stems.dictionary))[stems.indices.to_numpy()]
+    return words, (hashes >> 32).astype(np.int32)
+
+
+def _held(terms: np.ndarray, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct indexes into `terms` that each text holds, and the texts' offsets into those."""
+    indexes = pc.index_in(hashes.ravel(), pa.array(terms)).fill_null(-1).to_numpy().reshape(hashes.shape)
+    with_terms = np.flatnonzero((indexes >= 0).any(axis=1)[words.codes])
+    found = indexes[words.codes[with_terms]]
+    keys, _ = np.unique((owners(words.offsets)[with_terms, None] << 32 | found)[found >= 0], return_counts=True)
+    return keys.astype(np.int32), np.searchsorted(keys, np.arange(len(words.offsets)) << 32)

@@ -13,7 +13,12 @@ from skyledger.llm.tasks import ROW_BYTES, on_all_cores, whole_text
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, features: Column, most_rows: int, most_bytes: int
 ) -> tuple[pa.Array, np.ndarray]:
-    """The `features` of a sample of labelled documents, computed on the executors, and their labels.
+    """The `features` and the labels of the texts that `draw_sample` picks."""
+    return gather_features(draw_sample(docs, labels, most_rows, most_bytes), features)
+
+
+def draw_sample(docs: DataFrame, labels: DataFrame, most_rows: int, most_bytes: int) -> DataFrame:
+    """The `text` and boolean `label` of some labelled documents, and the `turn` in which each was drawn.
 
     `labels` has `doc_id` and a `label` of 0 or 1. Rows with a null in either are ignored, and of
     several labels for one id the greatest counts. Ids are drawn in the order of their hashes until
@@ -41,16 +46,19 @@ def labelled_sample(
     )
     fitting = int(np.searchsorted(np.cumsum(sizes["size"].to_numpy()), most_bytes, "right"))
     chosen = sizes.select(["doc_id", "label"])[:fitting].append_column("turn", [np.arange(fitting)])
-    sample = (
-        on_all_cores(texts)
-        .join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), "doc_id")
-        .select("turn", F.xxhash64("text").alias("version"), "label", features.alias("features"))
+    return on_all_cores(texts).join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), "doc_id")
+
+
+def gather_features(sample: DataFrame, features: Column) -> tuple[pa.Array, np.ndarray]:
+    """The `features` of a drawn sample, computed on the executors, and its labels, in the order of the draw."""
+    rows = (
+        sample.select("turn", F.xxhash64("text").alias("version"), "label", features.alias("features"))
         .toArrow()
         .sort_by([("turn", "ascending"), ("version", "ascending")])
     )
     # Arrow would otherwise hold on to the memory of the unsorted copies for the rest of the job.
     pa.default_memory_pool().release_unused()
-    return sample["features"].combine_chunks(), sample["label"].to_numpy()
+    return rows["features"].combine_chunks(), rows["label"].to_numpy()
 
 
 def sigmoid(margins: np.ndarray | float) -> np.ndarray:

@@ -60,6 +60,26 @@ def test_an_insult_counts_at_the_very_end_of_a_long_text(spark):
     assert clean[1] == clean[2]
 
 
+def test_an_unseen_form_of_an_insult_is_told_from_harmless_words_that_begin_alike(spark):
+    texts = [f"{prose(seed)} {'grubbel' if seed % 5 else INSULTS[0]}{seed}" for seed in range(300)]
+    model = fit_toxicity_model(documents(spark, texts), labels(spark, [int(n % 5 == 0) for n in range(300)]))
+
+    toxic, clean = scores(spark, model, [f"{prose(900)} {stem}ish" for stem in (INSULTS[0], "grubbel")])
+
+    assert toxic > 0.7 and clean < 0.3
+
+
+def test_the_surest_terms_are_kept_however_the_texts_are_partitioned(spark):
+    docs = documents(spark, [f"{prose(seed)} {INSULTS[0] if seed % 5 == 0 else ''}" for seed in range(100)])
+    toxic = labels(spark, [int(n % 5 == 0) for n in range(100)])
+
+    one, other = (fit_toxicity_model(source, toxic, most_terms=2) for source in (docs, docs.repartition(3)))
+
+    assert len(one.terms) == 2 and one.terms.tolist() == other.terms.tolist()
+    assert one.weights.tolist() == other.weights.tolist()
+    assert (scores(spark, one, [INSULTS[0], prose(900)]) >= 0.7).tolist() == [True, False]
+
+
 def test_quality_is_right_on_held_out_texts_even_of_another_language(spark):
     docs = documents(spark, [junk(seed) if seed % 3 == 0 else prose(seed) for seed in range(240)])
     model = fit_quality_model(docs, labels(spark, [int(seed % 3 > 0) for seed in range(240)]))
