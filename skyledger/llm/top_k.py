@@ -16,8 +16,10 @@ from skyledger.llm.arrays import flat_values, owners, places
 from skyledger.runtime import ship_package
 
 SCALE = 1024
-CANDIDATES_PER_BLOCK = 16_384
-QUERIES_PER_BLOCK = 4096
+# Each side is shuffled once for every block of the other, which costs least when both are equally large.
+CANDIDATES_PER_BLOCK = QUERIES_PER_BLOCK = 32_768
+# Long vectors get blocks of fewer rows, so that a task's memory does not grow with the dimension.
+COMPONENTS_PER_BLOCK = 2 * 1024 * 1024
 QUERIES_PER_WALK = 64
 
 _LONG = np.iinfo(np.int64)
@@ -57,8 +59,8 @@ def top_k(
 
     ship_package(queries.sparkSession)
     blocks = {
-        "query_block": queries.count() // queries_per_block + 1,
-        "candidate_block": candidates.count() // candidates_per_block + 1,
+        "query_block": block_count(queries, queries_per_block),
+        "candidate_block": block_count(candidates, candidates_per_block),
     }
 
     def dealt(vectors: DataFrame, own: str, other: str) -> DataFrame:
@@ -121,6 +123,12 @@ def threshold_walk(
     return best, scores, int(met.sum())
 
 
+def block_count(vectors: DataFrame, rows_per_block: int) -> int:
+    """How many blocks it takes to keep both their rows and their components within bounds."""
+    rows, components = vectors.selectExpr("count(*)", "coalesce(sum(array_size(vector)), 0)").first()
+    return max(rows // rows_per_block, components // COMPONENTS_PER_BLOCK) + 1
+
+
 def _merge(
     best: np.ndarray, scores: np.ndarray, new: np.ndarray, new_scores: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from skyledger.llm.top_k import quantise, search, threshold_walk, top_k
+from skyledger.llm.top_k import block_count, quantise, search, threshold_walk, top_k
 from tests.comparing import rows
 
 LONG = np.iinfo(np.int64)
@@ -49,6 +49,16 @@ def test_blocks_do_not_change_the_result(spark, block):
     assert rows(found) == list(by_brute_force(vectors[::10], vectors, 10))
 
 
+def test_long_vectors_get_more_blocks_and_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr("skyledger.llm.top_k.COMPONENTS_PER_BLOCK", 1000)
+    vectors = list(enumerate(np.random.default_rng(2).integers(-3, 4, (50, 90)).tolist()))
+
+    found = top_k(frame(spark, vectors[::2]), frame(spark, vectors), 3)
+
+    assert block_count(frame(spark, vectors), rows_per_block=100) == 5
+    assert rows(found) == list(by_brute_force(vectors[::2], vectors, 3))
+
+
 def test_odd_vectors_have_defined_results(spark):
     sound = [(1, [1, 2]), (2, []), (3, [5]), (4, [1, 2, 3]), (5, [2**30 + 1, 1]), (6, [2**30 + 3]), (7, [LONG.min])]
     vectors = frame(spark, [*sound, (1, [1, 2]), (3, [6]), (None, [1, 1]), (8, None), (9, [1, None])])
