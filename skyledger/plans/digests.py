@@ -1,6 +1,7 @@
 """Jobs that render the daily digests, address them and send them."""
 
 import time
+from collections.abc import Sequence
 from datetime import date, timedelta
 from itertools import batched
 
@@ -12,7 +13,7 @@ from skyledger.functions.clock import date_of
 from skyledger.operators import digest, reports, revisions, slot_times
 from skyledger.operators.subscriptions import Audience
 from skyledger.plans import fetching
-from skyledger.runtime import broadcast_if_few, checkpoint, stored
+from skyledger.runtime import broadcast_if_few, checkpoint, concurrently, stored
 from skyledger.schemas import DATE, INT, LONG, PAIR_KEY, STRING, TIME, record
 from skyledger.sources.mailer import Mailer, TableMailer
 from skyledger.sources.service import Service
@@ -64,7 +65,8 @@ def daily_digest_run(
     day = day or defaults.today()
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
     intake.land(tables.read("slot_responses"), "slot", warehouse)
-    _, pages = _load_and_report(tables, Audience.of(tables).settled(), warehouse, day)
+    latest, audience = concurrently(spark, lambda: _load(tables, warehouse, day), Audience.of(tables).settled)
+    pages = _report(latest, audience, warehouse, day)
     figures = pages.selectExpr(
         "location_id", "low_c", "high_c", "headline", "days_shown", "newest_of_day AS newest_retrieval"
     )
@@ -128,11 +130,12 @@ def probe_to_mail_run(
     """
     day = day or defaults.today()
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
-    audience, shared = Audience.of(tables).settled(), {"day": day, "out_dir": warehouse.folder}
+    shared = {"day": day, "out_dir": warehouse.folder}
     if service:
         fetching.probe_feeds(spark, data_dir, service=service, feed="slot", out_dir=warehouse.folder)
     fetched = fetching.fetch_slot_feed(spark, data_dir, service=service, **shared)
-    latest, pages = _load_and_report(tables, audience, warehouse, day)
+    latest, audience = concurrently(spark, lambda: _load(tables, warehouse, day), Audience.of(tables).settled)
+    pages = _report(latest, audience, warehouse, day)
     mailer = mailer or TableMailer(spark, warehouse.path("mailbox"))
     sent = send_outbox(spark, data_dir, mailer=mailer, pause_seconds=pause_seconds, **shared)
 
@@ -189,22 +192,28 @@ def digest_catch_up(
     return table.read(days).select("report_date", *PAIR_KEY, *_PAGE_OF_A_DAY.names)
 
 
-def _load_and_report(
-    tables: Tables, audience: Audience, warehouse: Warehouse, day: date
-) -> tuple[DataFrame, DataFrame]:
-    """Ingest what has landed, export both reports and fill the outbox, all from one slice of the history.
-
-    Returns that slice, which is the newest rows of the five days, and the pages.
-    """
+def _load(tables: Tables, warehouse: Warehouse, day: date) -> DataFrame:
+    """Ingest what has landed, and return the newest rows of the five days that all reports draw on."""
     intake.ingest_landed(warehouse.history(tables), warehouse)
     five_days = slot_times.within_days(warehouse.forecasts(tables), day, slot_times.OUTLOOK_DAYS)
-    latest = stored(revisions.latest_forecasts(five_days))
+    return stored(revisions.latest_forecasts(five_days))
+
+
+def _report(latest: DataFrame, audience: Audience, warehouse: Warehouse, day: date) -> DataFrame:
+    """Export both reports while the pages are rendered, then fill the outbox. Returns the pages."""
     today, outlook = slot_times.filter_day_slots(latest, day), slot_times.filter_outlook_slots(latest, day)
-    warehouse.export("today_detail", reports.for_subscribers(today, reports.DAY_MEASURES, audience))
-    warehouse.export("five_day_outlook", reports.for_subscribers(outlook, reports.OUTLOOK_MEASURES, audience))
-    pages = checkpoint(digest.render_digests(digest.as_known_now(latest, day)))
+
+    def export(name: str, rows: DataFrame, measures: Sequence[str]) -> None:
+        warehouse.export(name, reports.for_subscribers(rows, measures, audience))
+
+    pages, *_ = concurrently(
+        warehouse.spark,
+        lambda: checkpoint(digest.render_digests(digest.as_known_now(latest, day))),
+        lambda: export("today_detail", today, reports.DAY_MEASURES),
+        lambda: export("five_day_outlook", outlook, reports.OUTLOOK_MEASURES),
+    )
     _post(pages, audience, warehouse, day)
-    return latest, pages
+    return pages
 
 
 def _post(pages: DataFrame, audience: Audience, warehouse: Warehouse, day: date) -> None:

@@ -5,10 +5,12 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ MOST_BROADCAST_KEYS = 1_000_000
 
 _supplied_applications: set[str] = set()
 _supplying = threading.Lock()
+_choosing_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,13 +30,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="skyledger-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _choosing_folder:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not folder:
+            if not context.master.startswith("local"):
+                raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
+            folder = tempfile.mkdtemp(prefix="skyledger-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -88,6 +92,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that each uses the cores that the others leave idle.
+
+    Returns their results in order. All steps end before the first error is raised, so none is still
+    writing when the job is started again. They stay in the caller's job group and scheduler pool.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Count narrow rows and mark them for broadcast if they are few; many are left to be shuffled.
 
