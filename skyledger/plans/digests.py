@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import defaults, intake
@@ -95,19 +95,20 @@ def send_outbox(
     warehouse, active = Warehouse(spark, out_dir), Audience.of(Tables(spark, data_dir)).pairs()
     outbox = warehouse.outbox.read([day])
     wanted = outbox.join(active.withColumn("is_wanted", F.lit(True)), list(PAIR_KEY), "left")
-    wanted = checkpoint(wanted.select("message_id", "is_wanted", "report_date"))
+    wanted = checkpoint(wanted.select("message_id", *PAIR_KEY, "is_wanted", "report_date"))
     log = _deliveries(wanted, warehouse, day)
+    is_due = F.expr(f"outcome = 'failed' AND attempts <= {retries}")
     for turn in range(1 + retries):
-        due = log.where(f"outcome = 'failed' AND attempts <= {retries}").select("message_id")
-        if due.isEmpty():
+        if log.where(is_due).isEmpty():
             break
         time.sleep(pause_seconds if turn else 0)
-        answers = mailer.send(outbox.join(broadcast_if_few(due), "message_id", "left_semi"))
+        answers = mailer.send(_due_messages(outbox, log, is_due))
         warehouse.receipts.append(answers.withColumn("report_date", F.lit(day)))
         log = _deliveries(wanted, warehouse, day)
-    warehouse.snapshot_table("deliveries", log.schema, rebalance=False).replace(log, [day])
+    warehouse.snapshot_table("deliveries", log.drop(*PAIR_KEY).schema, rebalance=False).replace(log, [day])
     if_sent = (f"IF(outcome = 'sent', {name}, NULL) AS {name}" for name in ("subject", "html"))
-    return outbox.join(log, "message_id").selectExpr(
+    # A pair has one message a day. Joined by pair, pages need no second shuffle to meet the subscriptions.
+    return outbox.join(log.drop("message_id"), list(PAIR_KEY)).selectExpr(
         "message_id", *PAIR_KEY, "recipient", "outcome", "attempts", *if_sent
     )
 
@@ -225,10 +226,22 @@ def _post(pages: DataFrame, audience: Audience, warehouse: Warehouse, day: date)
     warehouse.outbox.replace(fresh.unionByName(kept), [day])
 
 
+def _due_messages(outbox: DataFrame, log: DataFrame, is_due: Column) -> DataFrame:
+    """The messages that are due by their log, picked by the shorter list: their own ids or all the others.
+
+    Nearly all are due at the first attempt and few at a retry, so neither has to shuffle the pages.
+    """
+    due, others = (log.where(which).select("message_id") for which in (is_due, ~is_due))
+    ids, how = (due, "left_semi") if due.count() <= others.count() else (others, "left_anti")
+    return outbox.join(broadcast_if_few(ids), "message_id", how)
+
+
 def _deliveries(messages: DataFrame, warehouse: Warehouse, day: date) -> DataFrame:
     """Each message's `outcome` and `attempts` by the receipts so far. One not tried yet counts as failed."""
     receipts = warehouse.receipts.read().where(F.col("report_date") == day)
     tally = receipts.groupBy("message_id").agg(F.count("*").alias("n"), F.expr("any(error IS NULL) AS is_sent"))
     outcome = "CASE WHEN is_sent THEN 'sent' WHEN is_wanted THEN 'failed' ELSE 'cancelled' END AS outcome"
     log = messages.join(tally, "message_id", "left")
-    return checkpoint(log.selectExpr("message_id", outcome, "int(coalesce(n, 0)) AS attempts", "report_date"))
+    return checkpoint(
+        log.selectExpr("message_id", *PAIR_KEY, outcome, "int(coalesce(n, 0)) AS attempts", "report_date")
+    )

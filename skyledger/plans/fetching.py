@@ -126,7 +126,7 @@ def _fetch(
     Every attempt is written to a journal before anything else looks at it. So no request is
     repeated for the sake of a later step, and a restart goes on with each location's next attempt.
     """
-    service = service or ReplayService(tables.responses(request.feed), day, 1 + retries)
+    service = service or ReplayService(tables.read(f"{request.feed}_responses"), day, 1 + retries)
     journal = warehouse.append_table(
         f"requests/{request.feed}", _JOURNAL, ("location_id", "attempt"), rebalance=False
     )

@@ -10,7 +10,7 @@ from skyledger.functions.clock import date_of
 from skyledger.operators import payloads, revisions, slot_times
 from skyledger.operators.copies import count_copies
 from skyledger.operators.revisions import current_forecasts, with_forecast_date
-from skyledger.runtime import new_run_folder
+from skyledger.runtime import in_bounded_tasks, new_run_folder
 from skyledger.schemas import DATE, DAY_KEY, HISTORY, REVISION_KEY, SLOT_KEY, STRING, record
 from skyledger.sources.stores import distinct_days, rewrite
 from skyledger.sources.tables import Tables
@@ -36,7 +36,7 @@ def merge_current_forecasts(spark: SparkSession, data_dir: str, *, out_dir: str
         start = with_forecast_date(current_forecasts(warehouse.forecasts(tables)))
         table.add(start.withColumn("change", F.lit("kept")))
 
-    with intake.screened(tables.responses("slot"), "slot", warehouse) as judged:
+    with intake.screened(in_bounded_tasks(tables.responses("slot")), "slot", warehouse) as judged:
         landed = payloads.flatten_slots(judged).withColumn("landed_date", date_of("landed_at"))
         updates = with_forecast_date(current_forecasts(landed, keys=(*SLOT_KEY, "landed_date")))
         updates = rewrite(updates, new_run_folder(spark), ["landed_date"])

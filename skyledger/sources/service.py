@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import date_of, local_time
-from skyledger.runtime import checkpoint
+from skyledger.runtime import broadcast_if_few, checkpoint
 from skyledger.schemas import INT, LONG, RESPONSES, STRING, record
 
 # The path of each feed below the service's base address.
@@ -112,12 +112,14 @@ class ReplayService:
     """Answers a place's nth attempt with the nth response recorded for it on a day.
 
     Attempts beyond the recording time out. This reruns a day's fetch without spending any quota.
+    Attempts are numbered from ids and times alone, so a body is shuffled once, and only if it is asked for.
     """
 
     def __init__(self, recorded: DataFrame, day: date, attempts: int):
         in_order = Window.partitionBy("location_id").orderBy("retrieval_time", "response_id")
-        self._answers = checkpoint(
-            recorded.where(date_of("retrieval_time") == day)
+        self._recorded = recorded.where(date_of("retrieval_time") == day)
+        self._attempts = checkpoint(
+            self._recorded.select("response_id", "location_id", "retrieval_time")
             .dropDuplicates(["response_id"])
             .withColumn("attempt", F.row_number().over(in_order))
             .where(F.col("attempt") <= attempts)
@@ -125,6 +127,9 @@ class ReplayService:
 
     def answer(self, places: DataFrame, request: Request) -> DataFrame:
         """The recorded response of each place to this attempt."""
+        key = ["response_id", "location_id"]
+        asked = self._attempts.where(F.col("attempt") == request.attempt).join(places, "location_id", "left_semi")
+        with_copies = self._recorded.join(broadcast_if_few(asked.select(key)), key, "left_semi")
         # Bodies are many times larger than their files suggest, so they must not be broadcast.
-        answers = self._answers.where(F.col("attempt") == request.attempt).hint("merge")
+        answers = with_copies.dropDuplicates(["location_id"]).hint("merge")
         return places.join(answers, "location_id", "left").select(RESPONSES.names)
