@@ -12,6 +12,7 @@ from tests.jobs import JOBS
 SHARES = 6
 SORTING_JOBS = [
     "daily_weather_summary",
+    "rain_spells",
 ]
 
 
