@@ -13,6 +13,7 @@ SHARES = 6
 SORTING_JOBS = [
     "daily_weather_summary",
     "rain_spells",
+    "rolling_rain_24h",
 ]
 
 
