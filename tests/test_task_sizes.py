@@ -14,6 +14,7 @@ SORTING_JOBS = [
     "daily_weather_summary",
     "rain_spells",
     "rolling_rain_24h",
+    "approx_measure_quantiles",
 ]
 
 
