@@ -15,6 +15,7 @@ SORTING_JOBS = [
     "rain_spells",
     "rolling_rain_24h",
     "approx_measure_quantiles",
+    "forecast_as_of",
 ]
 
 
