@@ -16,6 +16,7 @@ SORTING_JOBS = [
     "rolling_rain_24h",
     "approx_measure_quantiles",
     "forecast_as_of",
+    "revision_intervals",
 ]
 
 
