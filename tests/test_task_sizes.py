@@ -17,6 +17,7 @@ SORTING_JOBS = [
     "approx_measure_quantiles",
     "forecast_as_of",
     "revision_intervals",
+    "compact_history",
 ]
 
 
