@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import date_of
 from skyledger.functions.text import display_description, html_escape
 from skyledger.functions.units import to_celsius, to_kilometres, to_percent
-from skyledger.operators.revisions import current_forecasts
+from skyledger.operators.revisions import current_forecasts, deciding_measures
 from skyledger.operators.slot_times import DAY_HOURS, OUTLOOK_DAYS, OUTLOOK_HOUR, within_days
-from skyledger.schemas import PAIR_KEY, SLOT_KEY
+from skyledger.schemas import MEASURES, PAIR_KEY, SLOT_KEY
 
 # The subject of every message, and what a page shows for a value that it lacks.
 SUBJECT = "Weather forecast for today"
@@ -83,6 +83,17 @@ def as_known_then(history: DataFrame, days: Sequence[date]) -> DataFrame:
     )
 
 
+def without_spare_measures(history: DataFrame, day: date) -> DataFrame:
+    """Every row of `history`, with null for the values that cannot affect the pages or reports of `day`.
+
+    Outside the hours that they show, a slot only gives its day's low and high.
+    """
+    hour = F.hour("dates")
+    is_shown = (hour == OUTLOOK_HOUR) | (hour.isin(*DAY_HOURS) & (date_of("dates") == day))
+    needed = deciding_measures(("temp_min", "temp_max"))
+    return history.withColumns({name: F.when(is_shown, F.col(name)) for name in MEASURES if name not in needed})
+
+
 def render_digests(known: DataFrame) -> DataFrame:
     """The page and key figures of each location and `report_date` that has a day report."""
     return (

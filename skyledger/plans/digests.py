@@ -197,7 +197,7 @@ def _load(tables: Tables, warehouse: Warehouse, day: date) -> DataFrame:
     """Ingest what has landed, and return the newest rows of the five days that all reports draw on."""
     intake.ingest_landed(warehouse.history(tables), warehouse)
     five_days = slot_times.within_days(warehouse.forecasts(tables), day, slot_times.OUTLOOK_DAYS)
-    return stored(revisions.latest_forecasts(five_days))
+    return stored(revisions.latest_forecasts(digest.without_spare_measures(five_days, day)))
 
 
 def _report(latest: DataFrame, audience: Audience, warehouse: Warehouse, day: date) -> DataFrame:

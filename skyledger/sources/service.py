@@ -112,24 +112,34 @@ class ReplayService:
     """Answers a place's nth attempt with the nth response recorded for it on a day.
 
     Attempts beyond the recording time out. This reruns a day's fetch without spending any quota.
-    Attempts are numbered from ids and times alone, so a body is shuffled once, and only if it is asked for.
+    Attempts are numbered from ids and times alone, so a body is shuffled only if it or its place repeats.
     """
 
     def __init__(self, recorded: DataFrame, day: date, attempts: int):
         in_order = Window.partitionBy("location_id").orderBy("retrieval_time", "response_id")
         self._recorded = recorded.where(date_of("retrieval_time") == day)
         self._attempts = checkpoint(
-            self._recorded.select("response_id", "location_id", "retrieval_time")
-            .dropDuplicates(["response_id"])
+            self._recorded.groupBy("response_id")
+            .agg(
+                F.first("location_id").alias("location_id"),
+                F.first("retrieval_time").alias("retrieval_time"),
+                F.count("*").alias("copies"),
+            )
             .withColumn("attempt", F.row_number().over(in_order))
             .where(F.col("attempt") <= attempts)
         )
 
     def answer(self, places: DataFrame, request: Request) -> DataFrame:
         """The recorded response of each place to this attempt."""
-        key = ["response_id", "location_id"]
-        asked = self._attempts.where(F.col("attempt") == request.attempt).join(places, "location_id", "left_semi")
-        with_copies = self._recorded.join(broadcast_if_few(asked.select(key)), key, "left_semi")
+        attempts = self._attempts.where(F.col("attempt") == request.attempt)
+        asked = checkpoint(attempts.join(places.groupBy("location_id").count(), "location_id"))
+        repeats = F.expr("copies > 1 OR count > 1")
+        single = asked.where(~repeats)
         # Bodies are many times larger than their files suggest, so they must not be broadcast.
-        answers = with_copies.dropDuplicates(["location_id"]).hint("merge")
-        return places.join(answers, "location_id", "left").select(RESPONSES.names)
+        repeated = self._responses(asked.where(repeats)).dropDuplicates(["location_id"]).hint("merge")
+        others = places.join(single, "location_id", "left_anti").join(repeated, "location_id", "left")
+        return self._responses(single).unionByName(others.select(RESPONSES.names))
+
+    def _responses(self, attempts: DataFrame) -> DataFrame:
+        key = ["response_id", "location_id"]
+        return self._recorded.join(broadcast_if_few(attempts.select(key)), key, "left_semi").select(RESPONSES.names)
