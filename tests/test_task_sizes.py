@@ -18,6 +18,7 @@ SORTING_JOBS = [
     "forecast_as_of",
     "revision_intervals",
     "compact_history",
+    "rain_systems",
 ]
 
 
