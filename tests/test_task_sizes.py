@@ -19,6 +19,7 @@ SORTING_JOBS = [
     "revision_intervals",
     "compact_history",
     "rain_systems",
+    "location_weather_clusters",
 ]
 
 
