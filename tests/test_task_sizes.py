@@ -21,6 +21,7 @@ SORTING_JOBS = [
     "rain_systems",
     "location_weather_clusters",
     "country_day_rollup",
+    "utc_map_grid",
 ]
 
 
