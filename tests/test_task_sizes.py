@@ -22,6 +22,7 @@ SORTING_JOBS = [
     "location_weather_clusters",
     "country_day_rollup",
     "utc_map_grid",
+    "blended_revisions",
 ]
 
 
