@@ -231,4 +231,4 @@ class DeltaTable:
     def compact(self, most_layers: int = 1) -> None:
         """Rewrite as one layer each day that has more than `most_layers`. Readers see no difference."""
         if days := self.layers.days(most_layers):
-            self.layers.replace(self.resolve(self.layers.read(days)), days)
+            self.layers.replace(self.resolve(in_bounded_tasks(self.layers.read(days))), days)

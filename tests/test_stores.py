@@ -163,3 +163,18 @@ def test_runs_without_an_output_folder_get_their_own_in_the_shared_one(spark):
 
     assert first != second
     assert str(Path(first).parent) == spark.conf.get("spark.checkpoint.dir")
+
+
+def test_compaction_takes_as_many_tasks_as_its_layers_call_for(spark, out_dir, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    changes = with_forecast_date(frame(session, "forecast_history", [forecast()]))
+    table = Warehouse(session, out_dir).delta_table("slots", changes.schema, lambda layers: layers.distinct())
+    table.add(changes)
+    table.add(changes)
+    monkeypatch.setattr(runtime, "STORED_BYTES_PER_TASK", runtime.estimated_bytes(table.layers.read()) // 4)
+
+    table.compact()
+
+    assert int(session.conf.get("spark.sql.shuffle.partitions")) >= 4
+    assert rows(table.layers.read()) == rows(changes)
