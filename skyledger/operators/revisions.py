@@ -5,6 +5,7 @@ order with nulls lowest. That order is total, so no choice here depends on load
 
 Every choice is made within each task before the shuffle as well. A location, a slot or even one
 repeated row that makes up much of the history therefore reaches the shuffle once for each task.
+Rows that are dealt by slot already, as in `Tables.history_by_slot`, are not shuffled again.
 """
 
 from collections.abc import Sequence

@@ -26,7 +26,7 @@ def temperature_correction_model(
 ) -> DataFrame:
     """Learn to correct early temperatures toward the final revision of their slot."""
     day = day or defaults.today()
-    examples = verification.temperature_examples(before_day(Tables(spark, data_dir).history, day))
+    examples = verification.temperature_examples(before_day(Tables(spark, data_dir).history_by_slot, day))
     corrected = learning.correct_temperatures(*_split(examples, day - timedelta(test_days)))
     return corrected.select(*REVISION_KEY, "temperature", "final_temperature", "predicted")
 
@@ -36,7 +36,7 @@ def rain_probability_model(
 ) -> DataFrame:
     """Learn a calibrated chance that the final revision of a slot will be wet."""
     day = day or defaults.today()
-    examples = verification.rain_examples(before_day(Tables(spark, data_dir).history, day))
+    examples = verification.rain_examples(before_day(Tables(spark, data_dir).history_by_slot, day))
     calibrated = learning.calibrate_rain(*_split(examples, day - timedelta(test_days)))
     return calibrated.select(*REVISION_KEY, "pop", "wet", "probability")
 
@@ -48,7 +48,7 @@ def suspect_fetch_scores(spark: SparkSession, data_dir: str, *, threshold: float
     on, a fetch is `suspect`; temperatures sent in the wrong unit score far above it.
     """
     tables = Tables(spark, data_dir)
-    return anomalies.score_fetches(tables.history, tables.locations, threshold)
+    return anomalies.score_fetches(tables.history_by_slot, tables.locations, threshold)
 
 
 def _split(examples: DataFrame, first_test_day: date) -> tuple[DataFrame, DataFrame]:

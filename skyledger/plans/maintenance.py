@@ -10,7 +10,7 @@ from skyledger.functions.clock import date_of
 from skyledger.operators import payloads, revisions, slot_times
 from skyledger.operators.copies import count_copies
 from skyledger.operators.revisions import current_forecasts, with_forecast_date
-from skyledger.runtime import in_bounded_tasks, new_run_folder
+from skyledger.runtime import in_bounded_tasks, in_shares, new_run_folder
 from skyledger.schemas import DATE, DAY_KEY, HISTORY, REVISION_KEY, SLOT_KEY, STRING, record
 from skyledger.sources.stores import distinct_days, rewrite
 from skyledger.sources.tables import Tables
@@ -33,7 +33,7 @@ def merge_current_forecasts(spark: SparkSession, data_dir: str, *, out_dir: str
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
     table = warehouse.delta_table("current_forecasts", _MERGED, revisions.upsert)
     if not table.layers.updates():
-        start = with_forecast_date(current_forecasts(warehouse.forecasts(tables)))
+        start = with_forecast_date(current_forecasts(in_shares(warehouse.forecasts(tables), SLOT_KEY)))
         table.add(start.withColumn("change", F.lit("kept")))
 
     with intake.screened(in_bounded_tasks(tables.responses("slot")), "slot", warehouse) as judged:

@@ -27,7 +27,7 @@ FOREIGN_KEYS = (
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the fetches that were loaded twice, cut short, stamped across two seconds or contradicted."""
-    return audits.audit_fetches(Tables(spark, data_dir).history)
+    return audits.audit_fetches(Tables(spark, data_dir).history_by_slot)
 
 
 def measure_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,7 +124,7 @@ def today_detail_any_zone(spark: SparkSession, data_dir: str, *, day: date | Non
 
 def pivot_day_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each location's day into one row with columns for the eight report times."""
-    return reports.pivot_day_slots(Tables(spark, data_dir).history)
+    return reports.pivot_day_slots(Tables(spark, data_dir).history_by_slot)
 
 
 def nest_outlook(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:

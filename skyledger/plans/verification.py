@@ -21,7 +21,7 @@ def forecast_as_of(spark: SparkSession, data_dir: str, *, day: date | None = Non
 
 def forecast_at_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover what was being forecast for every slot 24, 48, 72 and 96 hours before it."""
-    return verification.at_horizons(Tables(spark, data_dir).history)
+    return verification.at_horizons(Tables(spark, data_dir).history_by_slot)
 
 
 def revision_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,24 +33,24 @@ def lead_time_drift(spark: SparkSession, data_dir: str, *, day: date | None = No
     """Measure how far early temperatures lie from the final one, by country and day of lead."""
     day = day or defaults.today()
     tables = Tables(spark, data_dir)
-    return verification.temperature_drift(before_day(tables.history, day), tables.locations)
+    return verification.temperature_drift(before_day(tables.history_by_slot, day), tables.locations)
 
 
 def rain_probability_reliability(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
     """Check whether a stated chance of rain matches how often the final forecast was wet."""
     day = day or defaults.today()
-    return verification.rain_reliability(before_day(Tables(spark, data_dir).history, day))
+    return verification.rain_reliability(before_day(Tables(spark, data_dir).history_by_slot, day))
 
 
 def condition_revision_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often the first forecast condition of a slot ended as each final condition."""
-    return verification.condition_matrix(Tables(spark, data_dir).history)
+    return verification.condition_matrix(Tables(spark, data_dir).history_by_slot)
 
 
 def most_revised_slots(spark: SparkSession, data_dir: str, *, top: int = 20) -> DataFrame:
     """Rank each country's slots by how far their temperature moved across revisions."""
     tables = Tables(spark, data_dir)
-    return verification.most_revised(tables.history, tables.locations, top)
+    return verification.most_revised(tables.history_by_slot, tables.locations, top)
 
 
 def blended_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +62,4 @@ def feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the daily feed's temperature and chance of rain with the three-hour feed's."""
     tables = Tables(spark, data_dir)
     daily = payloads.flatten_daily(intake.judge(tables.responses("daily"), "daily"))
-    return verification.compare_feeds(tables.history, daily)
+    return verification.compare_feeds(tables.history_by_slot, daily)

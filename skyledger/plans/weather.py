@@ -15,13 +15,13 @@ from skyledger.sources.tables import Tables
 
 def daily_low_high(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each location's low and high of every day, in kelvin and in whole degrees Celsius."""
-    days = summaries.low_high(current_forecasts(Tables(spark, data_dir).history, ("temp_min", "temp_max")))
+    days = summaries.low_high(current_forecasts(Tables(spark, data_dir).history_by_slot, ("temp_min", "temp_max")))
     return days.withColumns({"low_c": to_celsius(F.col("low_k")), "high_c": to_celsius(F.col("high_k"))})
 
 
 def daily_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each whole day: mean temperature, rain, top gust, main condition and prevailing wind."""
-    return summaries.describe_days(Tables(spark, data_dir).history)
+    return summaries.describe_days(Tables(spark, data_dir).history_by_slot)
 
 
 def country_day_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def rolling_rain_24h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resample temperatures to whole hours, so that all time zones share one clock grid."""
-    return timelines.hourly_temperatures(Tables(spark, data_dir).history)
+    return timelines.hourly_temperatures(Tables(spark, data_dir).history_by_slot)
 
 
 def nearest_covered_location(

@@ -6,7 +6,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -21,6 +21,8 @@ SMALL_INPUT_BYTES_PER_CORE = 32 * 1024 * 1024
 MOST_BROADCAST_KEYS = 1_000_000
 # A forecast takes about 17 bytes in Parquet and over 200 in a sort, so this is about a million rows.
 STORED_BYTES_PER_TASK = 16 * 1024 * 1024
+ROWS_PER_TASK = 500_000
+SAMPLED_ROWS_PER_TASK = 200
 
 _supplied_applications: set[str] = set()
 _supplying = threading.Lock()
@@ -128,10 +130,9 @@ def task_count(spark: SparkSession, small: bool) -> int:
 def in_bounded_tasks(scan: DataFrame) -> DataFrame:
     """Return a scan after giving its session enough tasks to read and shuffle it in shares of a fixed size.
 
-    Revisions are sorted or hashed on both sides of a shuffle, so with a fixed number of tasks each
-    one's memory would grow with the table. A `repartition` would cost the reduction ahead of the
-    shuffle that keeps a flooded slot out of a single task. The two settings are only ever raised,
-    and stay so because Spark reads them when the result is computed.
+    With a fixed number of tasks, each one's memory would grow with the table. The two settings are
+    only ever raised, and stay so because Spark reads them when the result is computed. They cannot
+    divide a Parquet row group, so use `in_shares` as well before sorting or hashing a whole scan.
     """
     spark = scan.sparkSession
     tasks = math.ceil(estimated_bytes(scan) / STORED_BYTES_PER_TASK)
@@ -141,6 +142,27 @@ def in_bounded_tasks(scan: DataFrame) -> DataFrame:
     return scan
 
 
+def in_shares(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal all rows of a large scan by `keys` to tasks of about `ROWS_PER_TASK`, whatever its row groups.
+
+    This shuffle takes the place of the one that a window or grouping over at least `keys` needs, so
+    the tasks that read the files sort and hash nothing. A key with more rows than a share is spread
+    over all tasks instead; Spark then reduces it in each and shuffles what is left once more.
+
+    A sample of the keys decides where rows go, never which rows there are. A flooded key is dealt by
+    position, so `scan` must come straight from files, which a retried task reads in the same order.
+    """
+    if estimated_bytes(scan) <= STORED_BYTES_PER_TASK:
+        return scan
+    key, share = F.xxhash64(*keys), min(SAMPLED_ROWS_PER_TASK, ROWS_PER_TASK)
+    sizes = scan.select(key.alias("key")).sample(share / ROWS_PER_TASK, seed=0).groupBy("key").count()
+    # There are fewer flooded keys than tasks.
+    sampled, flooded = sizes.selectExpr("sum(count)", f"collect_list(key) FILTER (WHERE count > {share})").first()
+    tasks = max(task_count(scan.sparkSession, small=True), math.ceil((sampled or 0) / share))
+    salt = [F.when(key.isin(flooded), F.monotonically_increasing_id())] if flooded else []
+    return scan.repartition(tasks, *keys, *salt)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether one task for each core is enough for `rows`."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.runtime import in_bounded_tasks, spread
-from skyledger.schemas import FEEDS, TABLES
+from skyledger.runtime import in_bounded_tasks, in_shares, spread
+from skyledger.schemas import FEEDS, SLOT_KEY, TABLES
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,11 @@ class Tables:
         """Every forecast ever loaded, worked on in as many tasks as its size calls for."""
         return in_bounded_tasks(self.read("forecast_history"))
 
+    @property
+    def history_by_slot(self) -> DataFrame:
+        """The same rows in shares of a fixed size, for a job that sorts or groups the revisions of most slots."""
+        return in_shares(self.history, SLOT_KEY)
+
     @property
     def locations(self) -> DataFrame:
         """One row for each listed place."""
