@@ -38,7 +38,7 @@ def utc_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every unbroken spell of forecast rain, with its length, total and peak."""
-    return timelines.rain_spells(Tables(spark, data_dir).history)
+    return timelines.rain_spells(Tables(spark, data_dir).history_by_slot)
 
 
 def rolling_rain_24h(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ JOBS_BY_SLOT = [
     "load_audit",
     "pivot_day_slots",
     "merge_current_forecasts",
+    "rain_spells",
 ]
 
 
