@@ -43,7 +43,7 @@ def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_rain_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each slot the rain of the last 24 hours and the temperature change since the day before."""
-    return timelines.rolling_day(Tables(spark, data_dir).history)
+    return timelines.rolling_day(Tables(spark, data_dir).history_by_slot)
 
 
 def hourly_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ JOBS_BY_SLOT = [
     "pivot_day_slots",
     "merge_current_forecasts",
     "rain_spells",
+    "rolling_rain_24h",
 ]
 
 
