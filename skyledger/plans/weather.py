@@ -74,7 +74,7 @@ def rain_systems(spark: SparkSession, data_dir: str, *, radius_m: int = 10_000)
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and extreme temperature, wind and rain for each country, to set alerts by."""
     tables = Tables(spark, data_dir)
-    return sketches.measure_quantiles(tables.history, tables.locations)
+    return sketches.measure_quantiles(tables.history_by_slot, tables.locations)
 
 
 def approx_condition_reach(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
