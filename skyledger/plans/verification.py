@@ -15,7 +15,7 @@ from skyledger.sources.tables import Tables
 def forecast_as_of(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
     """Restore the current row of every slot as it stood when `day` began, to retrace what readers saw."""
     day = day or defaults.today()
-    history = Tables(spark, data_dir).history
+    history = Tables(spark, data_dir).history_by_slot
     return current_forecasts(history.where(date_of("retrieval_time") < day))
 
 

@@ -35,6 +35,7 @@ JOBS_BY_SLOT = [
     "rain_spells",
     "rolling_rain_24h",
     "approx_measure_quantiles",
+    "forecast_as_of",
 ]
 
 
