@@ -26,7 +26,7 @@ def forecast_at_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revision_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every revision its period of validity, so that any past moment can be looked up."""
-    return verification.validity_intervals(Tables(spark, data_dir).history)
+    return verification.validity_intervals(Tables(spark, data_dir).history_by_slot)
 
 
 def lead_time_drift(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
