@@ -18,7 +18,7 @@ from skyledger.sources.tables import Tables
 
 def location_weather_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 8) -> DataFrame:
     """Group locations by their mean temperature, humidity, wind and share of wet slots."""
-    return learning.cluster_locations(learning.climate_features(Tables(spark, data_dir).history), clusters)
+    return learning.cluster_locations(learning.climate_features(Tables(spark, data_dir).history_by_slot), clusters)
 
 
 def temperature_correction_model(
