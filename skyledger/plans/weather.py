@@ -27,7 +27,7 @@ def daily_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_day_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the forecast by country and day, with a subtotal for each country and a grand total."""
     tables = Tables(spark, data_dir)
-    return summaries.country_rollup(tables.history, tables.locations)
+    return summaries.country_rollup(tables.history_by_slot, tables.locations)
 
 
 def utc_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
