@@ -33,7 +33,7 @@ def country_day_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def utc_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all forecasts on one UTC time axis and a one-degree grid, for drawing maps."""
     tables = Tables(spark, data_dir)
-    return summaries.map_grid(tables.history, tables.locations)
+    return summaries.map_grid(tables.history_by_slot, tables.locations)
 
 
 def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:

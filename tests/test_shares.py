@@ -39,6 +39,7 @@ JOBS_BY_SLOT = [
     "revision_intervals",
     "location_weather_clusters",
     "country_day_rollup",
+    "utc_map_grid",
 ]
 
 
