@@ -55,7 +55,7 @@ def most_revised_slots(spark: SparkSession, data_dir: str, *, top: int = 20) ->
 
 def blended_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steady each slot's forecast by blending all its revisions, the newer ones weighing more."""
-    return verification.blend(Tables(spark, data_dir).history)
+    return verification.blend(Tables(spark, data_dir).history_by_slot)
 
 
 def feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
