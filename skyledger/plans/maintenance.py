@@ -49,7 +49,8 @@ def merge_current_forecasts(spark: SparkSession, data_dir: str, *, out_dir: str
 def compact_history(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Rewrite the history by forecast date with each distinct row once, counting its `copies`."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
-    compacted = with_forecast_date(count_copies(warehouse.forecasts(tables).select(HISTORY.names)))
+    history = in_shares(warehouse.forecasts(tables), SLOT_KEY)
+    compacted = with_forecast_date(count_copies(history.select(HISTORY.names)))
     folder = warehouse.path("compacted_history")
     stored = rewrite(compacted, folder, ["forecast_date"], sort_by=REVISION_KEY)
     return stored.select(*HISTORY.names, "forecast_date", "copies")

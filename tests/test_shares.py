@@ -41,6 +41,7 @@ JOBS_BY_SLOT = [
     "country_day_rollup",
     "utc_map_grid",
     "blended_revisions",
+    "compact_history",
 ]
 
 
