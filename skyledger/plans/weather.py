@@ -68,7 +68,7 @@ def nearby_location_groups(spark: SparkSession, data_dir: str, *, radius_m: int
 def rain_systems(spark: SparkSession, data_dir: str, *, radius_m: int = 10_000) -> DataFrame:
     """Trace connected areas of forecast rain across neighbouring locations and consecutive slots."""
     tables = Tables(spark, data_dir)
-    return places.rain_systems(tables.history, tables.locations, radius_m)
+    return places.rain_systems(tables.history_by_slot, tables.locations, radius_m)
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,7 @@ JOBS_BY_SLOT = [
     "utc_map_grid",
     "blended_revisions",
     "compact_history",
+    "rain_systems",
 ]
 
 
